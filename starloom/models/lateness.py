@@ -46,7 +46,8 @@ def backtest_lateness(sales: DataFrame, films: DataFrame, as_of: date) -> DataFr
         excess = F.coalesce("_excess", F.lit(0.0)) - F.coalesce(F.col("stay") - usual, F.lit(0.0))
         others = F.expr("coalesce(_loans - int(stay IS NOT NULL), 0)")
         habit = F.when(F.col("_loans") > 0, excess / (others + _PRIOR_LOANS)).otherwise(0.0)
-        described = lookup_join(described, habits, [key]).withColumn(f"{key}_habit", habit).drop("_excess", "_loans")
+        described = lookup_join(described, habits, [key], like=loans)
+        described = described.withColumn(f"{key}_habit", habit).drop("_excess", "_loans")
         features.append(f"{key}_habit")
     described = materialize(described)
     probability = fit_probability(described.where("stay IS NOT NULL"), "is_late", features).alias("late_probability")

@@ -72,7 +72,7 @@ def flag_orphans(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame
     for name, target in targets.items():
         known = target.toDF(name).distinct().withColumn("_known", F.lit(True))
         is_orphan = F.expr(f"is_orphan OR (`{name}` IS NOT NULL AND _known IS NULL)")
-        flagged = lookup_join(flagged, known, [name]).withColumn("is_orphan", is_orphan).drop("_known")
+        flagged = lookup_join(flagged, known, [name], like=rows).withColumn("is_orphan", is_orphan).drop("_known")
     return flagged
 
 

@@ -8,17 +8,43 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import shuffle_partitions
-from starloom.session import materialize
+from starloom.functions.text import fingerprint
+from starloom.operators.joins import lookup_join
+from starloom.session import materialize, shuffle_partitions
+
+_GIANT_BASKET_ROWS = 200
 
 
 def frequent_sets(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int) -> DataFrame:
     """Every set of two or more items that at least ``min_baskets`` baskets contain.
 
-    Gives the sorted ``items``, their number of ``baskets``, and ``support``, the share of all baskets.
+    Gives the sorted ``items``, their number of ``baskets``, and ``support``, the share of all baskets. FP-growth
+    holds a basket in one array, so the few giant ones that a shared account makes are kept out of it and counted
+    by joins instead. Any number below ``min_baskets`` can be kept out without losing a set.
     """
-    baskets = materialize(rows.groupBy(*basket).agg(F.collect_set(item).alias("items")).select("items"))
-    all_baskets, minable = baskets.agg(F.count("*"), F.count_if(F.size("items") > 1)).first()
-    miner = FPGrowth(minSupport=min(1.0, (min_baskets - 0.5) / max(minable, 1)), numPartitions=shuffle_partitions(rows))
-    sets = miner.fit(baskets.where("size(items) > 1")).freqItemsets.where(f"size(items) > 1 AND freq >= {min_baskets}")
-    return sets.selectExpr("sort_array(items) AS items", "freq AS baskets", f"freq / {max(all_baskets, 1)}L AS support")
+    rows = rows.select(*basket, item)
+    sizes = materialize(rows.groupBy(*basket).count())
+    giants = sizes.where(F.col("count") > _GIANT_BASKET_ROWS).orderBy(F.desc("count")).limit(min_baskets - 1)
+    sets = _mine(rows, basket, item, min_baskets, [row[0] for row in giants.select(fingerprint(*basket)).collect()])
+    return sets.withColumn("support", F.col("baskets") / sizes.agg(F.count("*")).scalar())
+
+
+def _mine(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, giants: Sequence[str]) -> DataFrame:
+    """A set is either frequent without the first giant, or lies within it and needs one basket less among the rest."""
+    if not giants:
+        return _fp_growth(rows.groupBy(*basket).agg(F.collect_set(item).alias("items")), min_baskets)
+    in_giant = fingerprint(*basket) == giants[0]
+    others = rows.where(~in_giant)
+    shared = lookup_join(others, rows.where(in_giant).select(item).distinct(), [item], "left_semi")
+    within = _mine(shared, basket, item, min_baskets - 1, giants[1:]).withColumn("baskets", F.col("baskets") + 1)
+    found = _mine(others, basket, item, min_baskets, giants[1:]).unionByName(within)
+    return found.groupBy("items").agg(F.max("baskets").alias("baskets"))
+
+
+def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    minable = materialize(baskets.select("items").where("size(items) > 1"))
+    # Spark rounds the share up to a count again; the half keeps floating point from adding one.
+    share = min(1.0, (min_baskets - 0.5) / max(minable.count(), 1))
+    sets = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(minable).freqItemsets
+    frequent = sets.where(f"size(items) > 1 AND freq >= {min_baskets}")
+    return frequent.selectExpr("sort_array(items) AS items", "freq AS baskets")

@@ -7,74 +7,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
-
-# The most keys that are treated as hot, and the most tasks over which one of them is spread.
-_MOST_HOT_KEYS = 4096
-_MOST_SALTS = 4096
+from starloom.session import broadcast_limit, estimated_bytes, input_bytes, materialize, shuffle_partitions
 
 # Inputs of up to this many times the broadcast limit fit one task, however their keys fall.
 _ONE_TASK_FACTOR = 8
 
+# Hot keys are spotted in this share of the rows, where a key must show up a few times to count.
+_PROBED_SHARE = 0.01
+_FEWEST_SIGHTINGS = 5
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the row's ``xxhash64`` of ``keys`` is among ``hashes``."""
-    names = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
+_MOST_SALTS = 4096
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join with a ``lookup`` that has few rows per key.
 
     The lookup is broadcast only if its estimated or, failing that, its measured size is within
     ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the hot keys of ``rows`` are salted. Adaptive execution
     cannot be left to do this: it does not split a skewed join whose other side was just aggregated on the same key.
+
+    Finding the hot keys takes a pass over ``rows``. If that is costly, give a table whose keys fall ``like`` theirs.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _input_bytes(rows) <= _ONE_TASK_FACTOR * limit or _estimated_bytes(lookup) <= limit:
+    limit = broadcast_limit(rows.sparkSession)
+    if input_bytes(rows) <= _ONE_TASK_FACTOR * limit or estimated_bytes(lookup) <= limit:
         return rows.join(lookup, list(keys), how)
     if limit > 0:
         lookup = materialize(lookup)
         if _measures_at_most(lookup, limit):
             return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, hot_key_hashes(rows if like is None else like, keys))
+
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys, null included, that would fill half a shuffle partition: at most two per partition."""
+    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBED_SHARE, seed=0).groupBy("key").count()
+    half_partition = sightings.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+    hot = sightings.where(F.col("count") >= F.greatest(half_partition, F.lit(_FEWEST_SIGHTINGS)))
+    return [row.key for row in hot.collect()]
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join in which the rows of each hot key, null included, are spread over all partitions.
 
-    One pass over the key columns finds every key that would fill more than a partition. Only their lookup rows are
-    replicated. The salt is a hash of the whole row, so a repeated task sends each row to the same place again.
+def hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the row's ``xxhash64`` of ``keys`` is among ``hashes``."""
+    names = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+    """A shuffle join that spreads the rows of the ``hot`` keys over all partitions and copies only their lookup rows.
+
+    The result is that of a plain join whichever keys are called hot. The salt comes from a row's leading values and,
+    so that exact copies are spread too, from its input partition; a repeated task computes the same salts.
     """
-    partitions = shuffle_partitions(rows)
-    share = 1 / min(2 * partitions, _MOST_HOT_KEYS)
-    hot_hashes = rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
-    if not hot_hashes:
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot, salts = hash_in(keys, hot_hashes), min(4 * partitions, _MOST_SALTS)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")).otherwise(0)
+    is_hot, salts = hash_in(keys, hot), min(4 * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    scatter = F.hash(F.spark_partition_id(), *[name for name in rows.columns if name not in keys][:2])
+    salt = F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _measures_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether the rows, as Spark holds them in memory, take at most ``limit`` bytes."""
+    """Whether the rows take at most ``limit`` bytes: eight for each value, plus the text of those that vary in size."""
     fixed = rows.count() * 8 * (len(rows.columns) + 1)
-    varying = [field.name for field in rows.schema if field.dataType.typeName() in ("string", "array", "struct")]
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
     if fixed > limit or not varying:
         return fixed <= limit
     return fixed + (rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0) <= limit

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import hash_in, shuffle_partitions
+from starloom.operators.joins import hash_in
+from starloom.session import shuffle_partitions
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 65_536
@@ -113,7 +114,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple
 
     They are drawn at random, like the bounds of a range partitioning, and only decide where the work is done.
     """
-    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows), _MOST_CUTS)
+    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
     drawn = (
         rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
         .select(F.xxhash64(*keys) if keys else F.lit(0), F.to_json(position))

@@ -19,7 +19,7 @@ from starloom.operators.rows import labelled, union_all
 from starloom.plans.dimensions import dates_of_sales, load_dates, load_films, load_stores_and_customers
 from starloom.plans.facts import SaleSources, load_sales
 from starloom.plans.loading import BatchReport
-from starloom.plans.validation import ValidatedDrop, validate_typed_drop
+from starloom.plans.validation import TYPED_DROPS, ValidatedDrop, validate_typed_drop
 from starloom.schemas import DATED_SOURCES
 from starloom.session import in_parallel
 from starloom.sources.files import Journal
@@ -68,6 +68,10 @@ class RunLog:
             entry = {"task": task, "status": status, "at": datetime.now(UTC), **details}
             self._journal.add({**entry, "progress": {**self.progress(), **progress}})
 
+    def start_over(self) -> None:
+        """Forget all progress, as a warehouse that is reset must."""
+        self._journal.add({"task": "reset", "status": "succeeded", "at": datetime.now(UTC), "progress": {}})
+
 
 class DailyJob:
     """Loads a warehouse from a lake. All that it knows between runs is on storage."""
@@ -102,6 +106,10 @@ class DailyJob:
             reports += [report for outcome in in_parallel(self.warehouse.spark, *steps) for report in outcome]
         return reports
 
+    def catch_up(self) -> list[BatchReport]:
+        """Run up to the latest batch that has landed."""
+        return self.run(date.max)
+
     def replay(self, from_date: date, without: Collection[date] = ()) -> list[BatchReport]:
         """Withdraw everything that batches from ``from_date`` on loaded, and load them again from the lake.
 
@@ -142,9 +150,8 @@ class DailyJob:
 
     def _stages(self) -> list[dict[str, Task]]:
         """The tasks by name. Those of one stage are independent and run together."""
-        drops = ("payment_drop", "rental_drop")
         return [
-            {f"validate_{source}": partial(validate_typed_drop, self.lake, source) for source in drops},
+            {f"validate_{source}": partial(validate_typed_drop, self.lake, source) for source in TYPED_DROPS},
             {
                 "load_dim_date": self._load_dates,
                 "load_dim_film": self._load_films,
@@ -178,7 +185,7 @@ class DailyJob:
         self.log.record("rewind", "succeeded", {**marks, "rewinding": None})
 
     def _cleaned_drops(self) -> list[DataFrame]:
-        return [ValidatedDrop.of(self.lake, source).cleaned.read() for source in ("payment_drop", "rental_drop")]
+        return [ValidatedDrop.of(self.lake, source).cleaned.read() for source in TYPED_DROPS]
 
     def _load_dates(self, batches: Sequence[date]) -> list[BatchReport]:
         return load_dates(self.warehouse, *self._cleaned_drops(), batches)

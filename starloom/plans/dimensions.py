@@ -12,7 +12,6 @@ from starloom import schemas
 from starloom.operators.calendar import describe_dates, distinct_dates, union_dates
 from starloom.operators.dedup import collapse_copies
 from starloom.operators.history import mark_new_versions
-from starloom.operators.joins import lookup_join
 from starloom.operators.rows import drop_incomplete, filter_not_null, stamp_batch, union_all
 from starloom.plans.loading import BatchReport, append_new_rows, of_batches
 from starloom.plans.quality import broken_film_links
@@ -21,7 +20,7 @@ from starloom.schemas import DATE, ID, TEXT, columns
 from starloom.session import in_parallel, materialize
 from starloom.sources.inputs import no_rows
 from starloom.sources.table import BY_BATCH, StoredTable
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, append_in_bulk
 
 
 def dates_of_sales(sales: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def load_placeholder_customers(warehouse: Warehouse, uses: Sequence[DataFrame],
     Each frame in ``uses`` has two columns: a customer id and the date of its use. The placeholder is dated on the
     earliest use and so makes the customer known from then on, which is why a second run finds nobody.
     """
-    daily_uses = filter_not_null(union_all(use.toDF("customer_id", "used_on") for use in uses), "customer_id")
+    all_uses = filter_not_null(union_all(use.toDF("customer_id", "used_on") for use in uses), "customer_id")
     descriptions = [warehouse.dim_customer.read(), stamp_batch(customers)]
     known = (
         union_all(rows.select("customer_id", "insert_date") for rows in descriptions)
@@ -115,13 +114,15 @@ def load_placeholder_customers(warehouse: Warehouse, uses: Sequence[DataFrame],
         .agg(F.min("insert_date").alias("resolved_on"))
     )
     inferred = materialize(
-        lookup_join(daily_uses, known, ["customer_id"])
+        all_uses.groupBy("customer_id", "used_on")
+        .count()
+        .join(known, "customer_id", "left")
         .where("resolved_on IS NULL OR used_on < resolved_on")
         .groupBy("customer_id", "resolved_on")
-        .agg(F.min("used_on").alias("inferred_on"), F.count("*").alias("early_uses"))
+        .agg(F.min("used_on").alias("inferred_on"), F.sum("count").alias("early_uses"))
         .select("customer_id", "inferred_on", "resolved_on", "early_uses")
     )
     placeholders = inferred.selectExpr("customer_id", "inferred_on AS insert_date")
     blank = no_rows(warehouse.spark, schemas.DIM_CUSTOMER)
-    warehouse.dim_customer.append(union_all([blank, placeholders], fill_missing=True))
+    append_in_bulk(warehouse.dim_customer, union_all([blank, placeholders], fill_missing=True))
     return inferred

@@ -17,14 +17,7 @@ from starloom.operators.history import as_of_join
 from starloom.operators.joins import lookup_join
 from starloom.operators.rows import absent_values, stamp_batch, union_all
 from starloom.plans.loading import BatchReport, append_new_rows, of_batches
-from starloom.plans.star import (
-    as_sales,
-    match_payments,
-    priced_payments,
-    sound_rentals,
-    valid_payments,
-    with_film_and_store,
-)
+from starloom.plans.star import as_sales, priced_payments, sound_rentals, valid_payments, with_film, with_store
 from starloom.schemas import COUNT, DATE, ID, MOMENT, TEXT, columns
 from starloom.session import in_parallel, materialize
 from starloom.sources.table import BY_BATCH, StoredTable
@@ -53,7 +46,9 @@ def settle_payments(sources: SaleSources, stored_sales: DataFrame) -> DataFrame:
     ``no_inventory``, ``no_staff`` or ``loaded``, whichever applies first.
     """
     payments = collapse_copies(valid_payments(sources.payments), _DELIVERY_KEY)
-    matched = match_payments(payments, sources.rentals, sources.inventory, sources.staff)
+    rentals = with_film(sound_rentals(sources.rentals), sources.inventory, like=sources.rentals)
+    with_rental = lookup_join(payments, rentals, ["batch_date", "rental_id"], like=sources.payments)
+    matched = with_store(with_rental, sources.staff, like=sources.payments)
     stored = keys_near(stored_sales, sources.payments, "payment_id").distinct().withColumn("_stored", F.lit(True))
     loadable_on = F.expr("if(NOT conflict AND unmatched IS NULL, batch_date, NULL)")
     outcome = """CASE WHEN conflict THEN 'conflict'
@@ -147,9 +142,9 @@ def load_sales_with_history(warehouse: Warehouse, sources: SaleSources, batches:
     )
     refused = open_payments.where("unmatched != 'no_rental'")
     waiting = open_payments.where("unmatched IS NULL OR unmatched = 'no_rental'").drop("unmatched")
-    states = stamp_batch(history.read().join(waiting.select("rental_id").distinct(), "rental_id", "left_semi"))
-    with_rental = as_of_join(waiting, states, "rental_id", "batch_date")
-    matched = materialize(with_film_and_store(with_rental, sources.inventory, sources.staff))
+    awaited = history.read().join(waiting.select("rental_id").distinct(), "rental_id", "left_semi")
+    states = stamp_batch(with_film(awaited, sources.inventory, like=sources.rentals))
+    matched = materialize(with_store(as_of_join(waiting, states, "rental_id", "batch_date"), sources.staff, waiting))
 
     loaded_on = F.greatest("batch_date", "version_date")
     dated = matched.withColumns({"batch_date": loaded_on, "days_waited": F.datediff(loaded_on, "batch_date")})

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.calendar import fill_days
+from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.intervals import blocked_intervals
 from starloom.operators.joins import lookup_join
-from starloom.operators.rows import filter_not_null, labelled
+from starloom.operators.rows import filter_not_null, labelled, union_all
 from starloom.plans.star import current_rentals, name_list
+from starloom.schemas import PRIMARY_KEYS
 from starloom.sources.lake import REPLAY_DAYS
 
 _INTACT = "CAST(NULL AS STRUCT<missing_link: STRING, missing_id: BIGINT>)"
@@ -58,6 +60,24 @@ def broken_chains(
     return unplaced.unionByName(unlisted.withColumn("entity", F.lit("film")))
 
 
+def audit_star(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that break each primary key of the star and each of the fact's six foreign keys."""
+    findings = []
+    for name, key in PRIMARY_KEYS.items():
+        claims = star[name].groupBy(*key).count()
+        broken = claims.where(" OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)]))
+        findings.append((name, "primary key", broken.selectExpr("coalesce(sum(count), 0) AS bad_rows")))
+    targets = {f"{name}_id": star[f"dim_{name}"].select(f"{name}_id") for name in ("customer", "film", "store")}
+    targets |= {f"{role}_date": star["dim_date"].select("date") for role in ("payment", "rental", "return")}
+    for column, target in targets.items():
+        orphans = foreign_key_violations(star["fact_sale"], [], {column: target})
+        findings.append(("fact_sale", f"foreign key {column}", orphans.selectExpr("count(*) AS bad_rows")))
+    return union_all(
+        count.select(F.lit(name).alias("table_name"), F.lit(rule).alias("constraint_name"), "bad_rows")
+        for name, rule, count in findings
+    )
+
+
 def volume_anomalies(sales: DataFrame) -> DataFrame:
     """Each day's loaded rows against the median of the same weekday in the four weeks before.
 

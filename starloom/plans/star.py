@@ -36,7 +36,7 @@ def geography(addresses: DataFrame, lookups: DataFrame) -> DataFrame:
 def flatten_films(films: DataFrame, lookups: DataFrame) -> DataFrame:
     """Film snapshots in the shape of ``dim_film``, one row per snapshot row whose language and category resolve."""
     prices = {name: to_cents(name) for name in ("rental_rate", "replacement_cost")}
-    flat = tidy_text(films).withColumns(prices)
+    flat = tidy_text(films.drop("last_update")).withColumns(prices).distinct()
     for kind in ("language", "category"):
         flat = lookup_join(flat, name_list(lookups, kind), ["batch_date", f"{kind}_id"], "inner")
     return stamp_batch(flat).select(*schemas.DIM_FILM.names)
@@ -64,7 +64,7 @@ def film_listings(films: DataFrame, *attributes: str) -> DataFrame:
 
 def store_places(stores: DataFrame, addresses: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each store's ``city`` and ``country`` in the latest batch that places it."""
-    store_addresses = addresses.join(stores, ["batch_date", "address_id"], "left_semi")
+    store_addresses = lookup_join(addresses, stores.select("address_id").distinct(), ["address_id"], "left_semi")
     placed = flatten_stores(stores, geography(store_addresses, lookups))
     latest = greatest_per_key(placed.select("store_id", "insert_date", "city", "country"), ["store_id"], ["insert_date"])
     return latest.drop("insert_date")
@@ -91,25 +91,24 @@ def current_rentals(rentals: DataFrame) -> DataFrame:
     return greatest_per_key(states, ["rental_id"], RENTAL_RECENCY)
 
 
-def with_film_and_store(payments: DataFrame, inventory: DataFrame, staff: DataFrame) -> DataFrame:
-    """Complete payments that carry their rental's ``inventory_id``, or null if they have no rental.
+def with_film(rentals: DataFrame, inventory: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Rentals with the ``film_id`` of their disc, and ``has_disc`` if the inventory knows it."""
+    discs = inventory.selectExpr("inventory_id", "film_id", "true AS has_disc")
+    return lookup_join(rentals, discs, ["inventory_id"], like=like)
 
-    The film is that of the disc, but the store is that of the clerk who took the money. ``unmatched`` names the
-    first row that is lacking (``no_rental``, ``no_inventory``, ``no_staff``) and is null for a sale.
-    """
-    discs = inventory.selectExpr("inventory_id", "film_id", "true AS _has_disc")
-    clerks = staff.selectExpr("staff_id", "store_id", "true AS _has_clerk")
-    unmatched = """CASE WHEN inventory_id IS NULL THEN 'no_rental'
-                        WHEN _has_disc IS NULL THEN 'no_inventory'
-                        WHEN _has_clerk IS NULL THEN 'no_staff' END"""
-    joined = lookup_join(lookup_join(payments, discs, ["inventory_id"]), clerks, ["staff_id"])
-    return joined.withColumn("unmatched", F.expr(unmatched)).drop("_has_disc", "_has_clerk")
 
+def with_store(payments: DataFrame, staff: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Complete payments that carry the columns of their rental ``with_film``, null if they have no rental.
 
-def match_payments(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, staff: DataFrame) -> DataFrame:
-    """Every payment with the rental of its own batch, its film and its store, as far as they can be found."""
-    with_rental = lookup_join(payments, sound_rentals(rentals), ["batch_date", "rental_id"])
-    return with_film_and_store(with_rental, inventory, staff)
+    The store is that of the clerk who took the money, not that of the disc. ``unmatched`` names the first row that
+    is lacking (``no_rental``, ``no_inventory``, ``no_staff``) and is null for a sale.
+    """
+    clerks = staff.selectExpr("staff_id", "store_id", "true AS has_clerk")
+    unmatched = """CASE WHEN inventory_id IS NULL THEN 'no_rental'
+                        WHEN has_disc IS NULL THEN 'no_inventory'
+                        WHEN has_clerk IS NULL THEN 'no_staff' END"""
+    staffed = lookup_join(payments, clerks, ["staff_id"], like=like)
+    return staffed.withColumn("unmatched", F.expr(unmatched)).drop("has_disc", "has_clerk")
 
 
 def as_sales(matched: DataFrame, *also: str) -> DataFrame:

@@ -25,6 +25,7 @@ from starloom.sources.csv_files import CSV_OPTIONS
 from starloom.sources.lake import Lake
 from starloom.sources.table import StoredTable
 
+TYPED_DROPS = ("payment_drop", "rental_drop")
 CSV_SCHEMAS = {"payment.csv": schemas.PAYMENT, "rental.csv": schemas.RENTAL}
 
 _PROFILE = columns(batch_date=DATE, column_name=TEXT, line_count=COUNT, missing_count=COUNT)

@@ -25,6 +25,11 @@ def tidied(*names: str) -> str:
     return ", ".join(f"{tidy(name)} AS {name.rpartition('.')[2]}" for name in names)
 
 
+def is_nan(number: str) -> str:
+    """DuckDB can fold ``isnan`` to false from Parquet statistics, which leave NaN out, so this goes by the text."""
+    return f"CAST({number} AS VARCHAR) LIKE '%nan'"
+
+
 def cents(amount: str) -> str:
     return f"TRY_CAST(CAST({amount} AS VARCHAR) AS DECIMAL(10, 2))"
 
@@ -99,7 +104,7 @@ def parsed_lines(file_name: str) -> str:
             FROM {CSV_CELLS} WHERE file_name = '{file_name}' AND line_no <> 1 AND line_text <> ''))"""
 
 
-COMPLETE_PAYMENTS = "(SELECT * FROM payment_drop WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(amount))"
+COMPLETE_PAYMENTS = f"(SELECT * FROM payment_drop WHERE COLUMNS(*) IS NOT NULL AND NOT {is_nan('amount')})"
 COMPLETE_RENTALS = "(SELECT * FROM rental_drop WHERE COLUMNS(* EXCLUDE (return_date)) IS NOT NULL)"
 PRICED_PAYMENTS = f"(SELECT * REPLACE ({cents('amount')} AS amount) FROM payment_drop)"
 VALID_PAYMENTS = f"(SELECT * FROM {PRICED_PAYMENTS} WHERE COLUMNS(*) IS NOT NULL)"

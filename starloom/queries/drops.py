@@ -13,6 +13,7 @@ from starloom.operators.rows import labelled, union_all
 from starloom.plans.landing import land_csv_lines
 from starloom.plans.validation import (
     CSV_SCHEMAS,
+    TYPED_DROPS,
     ValidatedDrop,
     profile_csv_drops,
     validate_csv_drop,
@@ -51,9 +52,8 @@ def csv_cleaned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both typed drops in a lake; returns, per batch, the rows kept and rejected and the missing cells."""
-    sources = ("payment_drop", "rental_drop")
-    lake = new_lake(spark, data_dir, *sources)
-    in_parallel(spark, *[partial(validate_typed_drop, lake, source, lake.batches(source)) for source in sources])
+    lake = new_lake(spark, data_dir, *TYPED_DROPS)
+    in_parallel(spark, *[partial(validate_typed_drop, lake, source, lake.batches(source)) for source in TYPED_DROPS])
 
     def outputs(drop: ValidatedDrop) -> DataFrame:
         parts = [
@@ -63,7 +63,7 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         return union_all(parts, fill_missing=True)
 
-    stored = labelled({source: outputs(ValidatedDrop.of(lake, source)) for source in sources}, "table_name")
+    stored = labelled({source: outputs(ValidatedDrop.of(lake, source)) for source in TYPED_DROPS}, "table_name")
     return stored.groupBy("table_name", "batch_date").agg(
         F.count("accepted").alias("accepted_rows"),
         F.count("rejected").alias("rejected_rows"),

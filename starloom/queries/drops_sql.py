@@ -17,7 +17,8 @@ CSV_SCAN_TYPED = f"SELECT {', '.join(common.PAYMENT_COLUMNS)} FROM ({VALIDATE_PA
 VALIDATE_BATCH = f"""
 WITH judged AS (
     SELECT 'payment_drop' AS table_name, batch_date, 0 AS optional,
-           {" + ".join(f"({name} IS NULL)::INT" for name in common.PAYMENT_COLUMNS)} + if(isnan(amount), 1, 0) AS missing
+           {" + ".join(f"({name} IS NULL)::INT" for name in common.PAYMENT_COLUMNS)}
+           + if({common.is_nan("amount")}, 1, 0) AS missing
     FROM payment_drop
     UNION ALL
     SELECT 'rental_drop', batch_date, (return_date IS NULL)::INT,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from starloom.plans.loading import of_batches
 from starloom.plans.rental_state import merge_rentals, rental_state
 from starloom.plans.validation import CSV_SCHEMAS, ValidatedDrop, validate_csv_drop
 from starloom.queries.staging import loaded_rows, new_daily_job, new_lake, new_warehouse, sale_sources
-from starloom.schemas import DATED_SOURCES
 from starloom.session import in_parallel
 from starloom.sources.inputs import read_input, read_inputs
 from starloom.sources.warehouse import LOAD_BATCH, import_history
@@ -112,5 +110,5 @@ def upsert_rental_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job up to the lake's last batch and report how each batch grew each table."""
     job = new_daily_job(spark, data_dir)
-    job.run(max(job.lake.batches(*DATED_SOURCES), default=date.min))
+    job.catch_up()
     return job.growth()

@@ -6,8 +6,10 @@ from starloom.schemas import DOUBLE, FILM_SNAPSHOT, TEXT
 
 def _missing_film_columns(missing_text: str) -> str:
     """The list of a film row's missing columns, given the pattern that missing text matches."""
-    extra = {TEXT: f" OR regexp_matches({{0}}, '{missing_text}')", DOUBLE: " OR isnan({0})"}
-    tests = [f"if({{0}} IS NULL{extra.get(field.dataType, '')}, '{{0}}', NULL)".format(field.name) for field in FILM_SNAPSHOT]
+    tests = []
+    for field in FILM_SNAPSHOT:
+        by_type = {TEXT: f"regexp_matches({field.name}, '{missing_text}')", DOUBLE: common.is_nan(field.name)}
+        tests.append(f"if({field.name} IS NULL OR {by_type.get(field.dataType, 'false')}, '{field.name}', NULL)")
     return f"list_filter([{', '.join(tests)}], lambda x: x IS NOT NULL)"
 
 

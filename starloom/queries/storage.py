@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total
+from starloom.operators.changes import new_keys
 from starloom.operators.ordered import OrderedRows, sum_of
-from starloom.operators.rows import labelled, preview
+from starloom.operators.rows import filter_not_null, labelled, preview
 from starloom.plans.marts import SalesMart, dimension_keys, wide_sales
 from starloom.plans.star import store_places
 from starloom.queries.staging import new_lake, new_warehouse
@@ -37,14 +38,17 @@ DECLARED_RANGES = (
 
 # What the raw, uncleaned sales join would hold. Repeats are multiplied as counts instead of being paired up.
 RAW_SALES_JOIN = """
-WITH rented AS (
-    SELECT batch_date, rental_id, film_id, count(*) AS states, count_if(return_date IS NULL) AS unreturned
-    FROM rental_drop JOIN inventory USING (inventory_id)
-    GROUP BY batch_date, rental_id, film_id
+WITH rental_counts AS (
+    SELECT batch_date, rental_id, inventory_id, count(*) AS states, count_if(return_date IS NULL) AS unreturned
+    FROM rental_drop GROUP BY batch_date, rental_id, inventory_id
+), payment_counts AS (
+    SELECT batch_date, rental_id, staff_id, payment_id, count(*) AS deliveries
+    FROM payment_drop GROUP BY batch_date, rental_id, staff_id, payment_id
+), rented AS (
+    SELECT batch_date, rental_id, film_id, sum(states) AS states, sum(unreturned) AS unreturned
+    FROM rental_counts JOIN inventory USING (inventory_id) GROUP BY batch_date, rental_id, film_id
 ), paid AS (
-    SELECT batch_date, rental_id, store_id, payment_id, count(*) AS deliveries
-    FROM payment_drop JOIN staff USING (staff_id)
-    GROUP BY batch_date, rental_id, store_id, payment_id
+    SELECT batch_date, rental_id, store_id, payment_id, deliveries FROM payment_counts JOIN staff USING (staff_id)
 ), rentals AS (
     SELECT batch_date, rental_id, sum(states) AS states, sum(unreturned) AS unreturned
     FROM rented GROUP BY batch_date, rental_id
@@ -127,6 +131,17 @@ def range_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled({name: table.read(only=[(name,)]).agg(*contents) for name in names}, "range_name")
 
 
+def append_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the delivered payment ids to a table twice; ``writes`` shows that the empty second delta left no trace."""
+    payments = filter_not_null(read_input(spark, data_dir, "payment_drop"), "payment_id")
+    first_seen = payments.groupBy("payment_id").agg(F.min("batch_date").alias("batch_date"))
+    table = new_warehouse(spark, data_dir).table("seen_payment", first_seen.schema)
+    for _ in range(2):
+        table.append(new_keys(first_seen, table.read(), ["payment_id"]))
+    stored = table.read().groupBy("batch_date").agg(F.count("*").alias("row_count"))
+    return stored.withColumn("writes", F.lit(table.version()))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's first twenty rows in a stable order; its column names and types go to the log."""
     sales = read_input(spark, data_dir, "stored_sale")
@@ -166,7 +181,7 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
     with _database(spark) as database:
         database.append(table, sales.where(~is_offered))
         for _ in range(2):
-            database.append_unseen(table, sales.where(is_offered), "payment_id")
+            database.append_unseen(table, sales.where(is_offered), ["payment_id"])
         per_date = database.read(table, split_by="payment_id").groupBy("insert_date")
         return materialize(
             per_date.agg(

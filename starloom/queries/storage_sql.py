@@ -38,6 +38,11 @@ SELECT range_name, count(payment_id) AS row_count, {common.total("sale_amount")}
 FROM (SELECT unnest(['fact_sale_2007h1', 'fact_sale_2007h2', 'unrouted']) AS range_name) AS r
 LEFT JOIN routed USING (range_name) GROUP BY ALL"""
 
+APPEND_IF_NONEMPTY = """
+SELECT batch_date, count(*) AS row_count, 1 AS writes
+FROM (SELECT min(batch_date) AS batch_date FROM payment_drop WHERE payment_id IS NOT NULL GROUP BY payment_id)
+GROUP BY batch_date"""
+
 PREVIEW_ROWS = """
 SELECT (row_number() OVER (ORDER BY payment_date, payment_id))::INT AS row_no, * FROM stored_sale QUALIFY row_no <= 20"""
 

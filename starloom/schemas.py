@@ -126,6 +126,15 @@ FACT_SALE = columns(
     insert_date=DATE,
 )
 
+# The primary keys of the star, in load order: dimensions before the fact that refers to them.
+PRIMARY_KEYS = {
+    "dim_date": ["datekey"],
+    "dim_film": ["film_id", "insert_date"],
+    "dim_store": ["store_id", "insert_date"],
+    "dim_customer": ["customer_id", "insert_date"],
+    "fact_sale": ["payment_id", "payment_date"],
+}
+
 # Sources that are delivered into one dated folder per day.
 DATED_SOURCES = {
     "payment_drop": PAYMENT_DROP,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import new_keys
-from starloom.session import materialize
+from starloom.session import materialize, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 
@@ -62,18 +62,19 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.options(isolationLevel="SERIALIZABLE", numPartitions=self.connections).mode("append").save()
 
-    def append_unseen(self, table: str, rows: DataFrame, key: str) -> int:
-        """Append the rows whose integer ``key`` the table does not hold yet, and return how many there were.
+    def append_unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Append the rows whose key the table does not hold yet, and return how many there were.
 
-        Only the delivered range of keys is fetched. The new rows are fixed before the first insert, and those of
-        one key share a transaction, so offering a delivery again after a failure adds exactly what is missing.
+        The first key column is an integer, and only its delivered range is fetched. The new rows are fixed before
+        the first insert, and those of one key share a transaction, so offering a delivery again after a failure
+        adds exactly what is missing.
         """
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        stored = self.read(table, split_by=key).where(F.col(key).between(low, high))
-        unseen = materialize(new_keys(rows, stored, [key]))
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored = self.read(table, split_by=keys[0]).where(F.col(keys[0]).between(low, high))
+        unseen = materialize(new_keys(rows, stored, keys))
         count = unseen.count()
         if count:
-            self.append(table, unseen.repartition(self.connections, key))
+            self.append(table, unseen.repartition(self.connections, *keys))
         return count
 
 
@@ -90,6 +91,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It opens no port, so executors in other processes cannot see it.
     """
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url.")
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     connect = getattr(spark._jvm, "java.sql.DriverManager").getConnection

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -54,14 +55,17 @@ class Warehouse:
             table.create()
 
 
-def import_history(table: StoredTable, rows: DataFrame) -> None:
-    """Start a star table from rows that were loaded before the lake's first batch.
+def append_in_bulk(table: StoredTable, rows: DataFrame) -> None:
+    """Append rows that no lake batch loaded: under a null ``load_batch``, not in a small folder for each past day."""
+    replace(table, rebalance=False).append(rows.withColumn(LOAD_BATCH.name, F.lit(None).cast("date")))
 
-    They are filed in bulk, under a null ``load_batch``, rather than in one small folder for every past day.
-    """
+
+def import_history(table: StoredTable, rows: DataFrame) -> None:
+    """Start a star table from the rows that were loaded before the lake's first batch."""
     if table.folders():
         raise ValueError(f"{table.name} already holds rows; reset the warehouse before importing history.")
-    table.append(rows.withColumn(LOAD_BATCH.name, F.lit(None).cast("date")))
+    append_in_bulk(table, rows)
+    table.create()
 
 
 class Mart:

@@ -28,6 +28,10 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def files_under(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def arrow_table(schema: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows are tuples in column order, or mappings in which absent columns are null."""
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]

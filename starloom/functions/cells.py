@@ -10,8 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Any number of this many digits fits 64 bits; some of one more do.
+SAFE_DIGITS = 18
+
 # The written forms of each type.
-INTEGER_FORM = r"-?[0-9]{1,18}"
 DECIMAL_FORM = r"-?[0-9]+(\.[0-9]+)?"
 DOUBLE_FORM = rf"{DECIMAL_FORM}([eE][+-]?[0-9]+)?|NaN"
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -37,12 +39,13 @@ def unwrap_cell(cell: Column) -> Column:
     return F.trim(F.when(cell.startswith('"'), unquoted).otherwise(cell))
 
 
-def parse_cell(cell: Column, kind: T.DataType) -> Column:
+def parse_cell(cell: Column, kind: T.DataType, most_digits: int = SAFE_DIGITS) -> Column:
     """The cell as a value of ``kind``, or null if it has another form or does not fit."""
     if isinstance(kind, T.StringType):
         return cell
     if isinstance(kind, T.IntegralType):
-        return F.when(has_form(cell, rf"{INTEGER_FORM}(\.0)?"), F.substring_index(cell, ".", 1).try_cast(kind))
+        is_whole = has_form(cell, rf"-?[0-9]{{1,{most_digits}}}(\.0)?")
+        return F.when(is_whole, F.substring_index(cell, ".", 1).try_cast(kind))
     forms = {
         T.DecimalType: DECIMAL_FORM,
         T.DoubleType: rf"{DOUBLE_FORM}|-?Infinity",
@@ -57,7 +60,7 @@ def parse_cell(cell: Column, kind: T.DataType) -> Column:
 def fitting_types(cell: Column) -> dict[str, Column]:
     """For each type that can be inferred, narrowest first, whether a filled cell can be read as it."""
     return {
-        "bigint": has_form(cell, INTEGER_FORM),
+        "bigint": has_form(cell, rf"-?[0-9]{{1,{SAFE_DIGITS}}}"),
         "double": has_form(cell, DOUBLE_FORM),
         "timestamp": parse_cell(cell, T.DateType()).isNotNull(),
     }

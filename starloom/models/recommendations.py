@@ -95,7 +95,8 @@ def _rankings(seen: DataFrame, customers: DataFrame, films: DataFrame, customer_
             priors.selectExpr(f"{_EVERYBODY} AS ranking", "film_id", "prior AS liking"),
         ]
     )
-    ordered = OrderedRows.of(materialize(likings.withColumn("_down", -F.col("liking"))), ["ranking"], ["_down", "film_id"])
+    descending = materialize(likings.withColumn("_down", -F.col("liking")))
+    ordered = OrderedRows.of(descending, ["ranking"], ["_down", "film_id"])
     placed = ordered.with_preceding(_above=sum_of(F.lit(1))).rows
     return materialize(placed.selectExpr("ranking", "coalesce(_above, 0) + 1 AS place", "film_id", "liking"))
 

@@ -26,6 +26,7 @@ def segment_customers(sales: DataFrame, segments: int = 5, attempts: int = 3) ->
         return customers.withColumn("segment", F.lit(0))
     axes = [(F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(_AXES, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    learners = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment") for seed in range(attempts)]
+    settings = {"k": segments, "maxIter": 40, "tol": 0.01, "predictionCol": "segment"}
+    learners = [KMeans(seed=seed, **settings) for seed in range(attempts)]
     models = in_parallel(sales.sparkSession, *[partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -28,7 +28,8 @@ def keys_near(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     years of stored keys are discarded at the scan instead of being shuffled.
     """
     block = F.shiftright(key, 10).alias("_block")
-    return lookup_join(stored.select(key, block), delivered.select(block).distinct(), ["_block"], "left_semi").select(key)
+    touched = delivered.select(block).distinct()
+    return lookup_join(stored.select(key, block), touched, ["_block"], "left_semi").select(key)
 
 
 def changed_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

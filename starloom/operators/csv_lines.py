@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.cells import fitting_types, parse_cell, split_cells, unwrap_cell
 from starloom.functions.missing import is_missing_cell
 from starloom.functions.text import names_where
+from starloom.operators.rows import with_computed_once
 
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
@@ -24,7 +25,7 @@ def _line_cells() -> Column:
 
 
 def bind_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines with their cells in text columns, bound by position. Absent cells are null, surplus ones ignored."""
+    """The data lines with their cells bound to text columns by position; absent cells are null."""
     split = lines.where(IS_DATA_LINE).withColumn("_cells", _line_cells())
     cells = {name: unwrap_cell(F.get("_cells", index)) for index, name in enumerate(names)}
     return split.withColumns(cells).drop("_cells")
@@ -43,12 +44,8 @@ def parse_lines(lines: DataFrame, schema: StructType, optional: Collection[str]
     missing = F.struct(*[flag.alias(name) for name, flag in missing_cells(schema.names).items()])
     typed = {field.name: parse_cell(F.col(field.name), field.dataType) for field in schema}
     unreadable = names_where({name: F.isnull(name) for name in schema.names if name not in optional})
-    return (
-        bind_cells(lines, schema.names)
-        .withColumns({**typed, "missing": missing})
-        .withColumn("unreadable", unreadable)
-        .withColumn("accepted", F.expr("unreadable = ''"))
-    )
+    parsed = with_computed_once(bind_cells(lines, schema.names).withColumn("missing", missing), typed)
+    return parsed.withColumn("unreadable", unreadable).withColumn("accepted", F.expr("unreadable = ''"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -74,16 +74,17 @@ def validity_intervals(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumns(derived).drop(SINCE)
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, moment: str, like: DataFrame | None = None) -> DataFrame:
     """Give each row the attributes and ``version_date`` of the version in force on the day of its ``moment``.
 
     A key's first version also covers the time before it; rows of unknown keys get nulls. Each row meets its key's
-    history once, as a sorted array that it searches, rather than once per version as in a range join.
+    history once, as a sorted array that it searches, rather than once per version as in a range join. ``like``
+    is passed on to ``lookup_join``.
     """
     attributes = [name for name in versions.columns if name not in (key, SINCE)]
     version = F.struct(F.col(SINCE).alias("version_date"), *attributes)
     timelines = versions.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_timeline"))
-    joined = lookup_join(rows, timelines, [key]).withColumn("_day", F.to_date(moment))
+    joined = lookup_join(rows, timelines, [key], like=like).withColumn("_day", F.to_date(moment))
     ranked = with_rank_in(
         joined, "_begun", lambda index: f"get(_timeline, {index}).version_date <= _day", _DAYS_IN_THE_CALENDAR
     )

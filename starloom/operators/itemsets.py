@@ -43,7 +43,7 @@ def _mine(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, g
 
 def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
     minable = materialize(baskets.select("items").where("size(items) > 1"))
-    # Spark rounds the share up to a count again; the half keeps floating point from adding one.
+    # Spark takes the ceiling of share times baskets; the half keeps floating point from adding one.
     share = min(1.0, (min_baskets - 0.5) / max(minable.count(), 1))
     sets = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(minable).freqItemsets
     frequent = sets.where(f"size(items) > 1 AND freq >= {min_baskets}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -11,13 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import hash_in
-from starloom.session import shuffle_partitions
+from starloom.operators.rows import with_computed_once
+from starloom.session import materialize, shuffle_partitions
 
-_CUTS_PER_PARTITION = 16
-_MOST_CUTS = 65_536
+# Slices vary in size and are hashed to partitions; with this many, the fullest gets about 1.5 times its share.
+_CUTS_PER_PARTITION = 64
+_MOST_CUTS = 262_144
 
-# A key that draws fewer cut points than this is too small to be worth slicing.
-_CUTS_OF_A_HOT_KEY = 4
+# A key that fills less than a quarter of a partition is not worth slicing.
+_CUTS_OF_A_HOT_KEY = _CUTS_PER_PARTITION // 4
 
 
 class Fold(NamedTuple):
@@ -50,8 +51,7 @@ def with_rank_in(rows: DataFrame, name: str, is_at_most: Callable[[str], str], l
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
         rows = rows.withColumn(name, F.expr(f"{name} + if({is_at_most(f'{name} + {step - 1}')}, {step}, 0)"))
-    # Filters cannot be pushed below a generator. One that was pushed through the steps would double in size with each.
-    return rows.withColumn(name, F.expr(f"explode(array({name}))"))
+    return with_computed_once(rows, {name: F.col(name)})
 
 
 @dataclass(frozen=True)
@@ -73,15 +73,16 @@ class OrderedRows:
 
         Without keys, all rows form one sequence. ``rows`` is read several times; materialize it if it is costly.
         """
-        position = F.struct(*keys, *order)
-        cuts, hot_hashes = _cut_points(rows, keys, position)
-        if not cuts:
+        # Cut points are drawn at random, like the bounds of a range partitioning; they only place the work.
+        wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
+        drawn = materialize(rows.select(*keys, *order).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0))
+        is_sliced = _has_hot_key(drawn, keys) if keys else F.lit(True)
+        if is_sliced is None:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), tuple(order), None)
-        cut_type = rows.select(F.array(position)).schema[0].dataType.simpleString()
-        sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-        placed = rows.withColumns({"_cuts": sorted_cuts, "_position": position})
-        sliced = with_rank_in(placed, "_slice", lambda index: f"get(_cuts, {index}) <= _position", len(cuts))
-        is_sliced = hash_in(keys, hot_hashes) if keys else F.lit(True)
+        position = F.struct(*keys, *order)
+        cuts = drawn.where(is_sliced).agg(F.sort_array(F.collect_list(position))).scalar()
+        placed = rows.withColumns({"_cuts": cuts, "_position": position})
+        sliced = with_rank_in(placed, "_slice", lambda index: f"get(_cuts, {index}) <= _position", wanted)
         return cls(sliced.drop("_cuts", "_position"), tuple(keys), tuple(order), is_sliced)
 
     @property
@@ -109,17 +110,8 @@ class OrderedRows:
         return replace(self, sliced=merged.select(*within.columns))
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[list[str], list[int]]:
-    """Positions at which to cut, as JSON, and the hashes of the keys that they cut.
-
-    They are drawn at random, like the bounds of a range partitioning, and only decide where the work is done.
-    """
-    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
-    drawn = (
-        rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-        .select(F.xxhash64(*keys) if keys else F.lit(0), F.to_json(position))
-        .collect()
-    )
-    cuts_per_key = Counter(key for key, _ in drawn)
-    hot = {key for key, count in cuts_per_key.items() if count >= _CUTS_OF_A_HOT_KEY}
-    return [cut for key, cut in drawn if key in hot], sorted(hot)
+def _has_hot_key(drawn: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The test for the keys that drew enough cut points to be sliced; None if there are none."""
+    counts = drawn.groupBy(F.xxhash64(*keys).alias("key")).count()
+    hot = [row.key for row in counts.where(F.col("count") >= _CUTS_OF_A_HOT_KEY).collect()]
+    return hash_in(keys, hot) if hot else None

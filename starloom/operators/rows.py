@@ -24,6 +24,17 @@ def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all((rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()), fill_missing=True)
 
 
+def with_computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for values that are costly to compute.
+
+    The optimizer pushes a filter below a projection by copying the projection's expressions into it, once per use.
+    It cannot do that with a generator, so the values come out of one that yields exactly one row.
+    """
+    row = F.struct(*[value.alias(name) for name, value in values.items()])
+    generated = rows.select(*[name for name in rows.columns if name not in values], F.inline(F.array(row)))
+    return generated.select(*dict.fromkeys([*rows.columns, *values]))
+
+
 def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the columns in ``names``, in that order, each under its new name."""
     return rows.select(*names).toDF(*names.values())

@@ -43,6 +43,12 @@ def import_warehouse(warehouse: Warehouse, sales: DataFrame, customers: DataFram
     )
 
 
+def reset_warehouse(warehouse: Warehouse) -> None:
+    """Empty the star and forget all progress, so that the next run starts from the lake's oldest batch."""
+    RunLog(warehouse).start_over()
+    warehouse.recreate_star()
+
+
 class RunLog:
     """The outcome of every task, on storage. Each entry also carries the progress so far, so a restart reads one file.
 
@@ -69,7 +75,6 @@ class RunLog:
             self._journal.add({**entry, "progress": {**self.progress(), **progress}})
 
     def start_over(self) -> None:
-        """Forget all progress, as a warehouse that is reset must."""
         self._journal.add({"task": "reset", "status": "succeeded", "at": datetime.now(UTC), "progress": {}})
 
 
@@ -92,11 +97,9 @@ class DailyJob:
         self._complete_rewind()
         if batch_date <= self.log.reached(RELEASE):
             return []
-        through = max(batch_date, self.log.reached("started"))
-        released, skipped = self.log.reached(RELEASE), self.log.progress().get("skipped", [])
-        due = [day for day in self.lake.batches(*DATED_SOURCES) if released < day <= through and str(day) not in skipped]
+        due = self._unreleased(through=max(batch_date, self.log.reached("started")))
         if not due:
-            log.warning("The lake holds no batch to load up to %s.", through)
+            log.warning("The lake holds no batch that is due.")
             return []
 
         self.log.record("run", "started", {"started": due[-1]}, batches=due)
@@ -148,6 +151,11 @@ class DailyJob:
         totals = added.select("batch_date", "table_name", "rows_added", rows_total.alias("rows_total"), "amount_added")
         return totals.where("batch_date IS NOT NULL")
 
+    def _unreleased(self, through: date) -> list[date]:
+        released, skipped = self.log.reached(RELEASE), self.log.progress().get("skipped", [])
+        landed = self.lake.batches(*DATED_SOURCES)
+        return [day for day in landed if released < day <= through and str(day) not in skipped]
+
     def _stages(self) -> list[dict[str, Task]]:
         """The tasks by name. Those of one stage are independent and run together."""
         return [

@@ -57,7 +57,9 @@ def rejected_films(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("rejected_film", columns(batch_date=DATE, film_id=ID, reason=TEXT), BY_BATCH)
 
 
-def load_films(warehouse: Warehouse, films: DataFrame, lookups: DataFrame, batches: Sequence[date]) -> list[BatchReport]:
+def load_films(
+    warehouse: Warehouse, films: DataFrame, lookups: DataFrame, batches: Sequence[date]
+) -> list[BatchReport]:
     """Append new versions to ``dim_film``.
 
     A film that a batch describes in two ways, as when it is in two categories, cannot have one version for that

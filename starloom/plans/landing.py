@@ -18,6 +18,8 @@ from starloom.session import in_parallel
 from starloom.sources.csv_files import read_csv_typed
 from starloom.sources.lake import Lake
 
+LOOKUP_KINDS = ("city", "country", "category", "language")
+
 _NAME_LIST = columns(lookup_id=ID, lookup_name=TEXT, last_update=MOMENT)
 
 # The thirteen tables of the shops' operational database, with their columns in the order of its CSV export.
@@ -70,6 +72,6 @@ def land_export(lake: Lake, folder: str, batch_date: date | None = None) -> None
         "customer_snapshot": dated("customer"),
         "address_snapshot": dated("address"),
         "store_snapshot": dated("store"),
-        "lookup_snapshot": labelled({kind: dated(kind) for kind in ("city", "country", "category", "language")}, "kind"),
+        "lookup_snapshot": labelled({kind: dated(kind) for kind in LOOKUP_KINDS}, "kind"),
     }
     in_parallel(lake.spark, *[partial(lake.land, source, rows) for source, rows in deliveries.items()])

@@ -17,7 +17,6 @@ from starloom.schemas import PRIMARY_KEYS
 from starloom.sources.lake import REPLAY_DAYS
 
 _INTACT = "CAST(NULL AS STRUCT<missing_link: STRING, missing_id: BIGINT>)"
-_WEEKS_COMPARED = 4
 
 
 def _follow(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
@@ -84,15 +83,15 @@ def volume_anomalies(sales: DataFrame) -> DataFrame:
     ``status`` is ``low`` below half of that, ``high`` above twice that, and ``unknown`` during the first weeks.
     """
     daily = sales.groupBy(F.col("insert_date").alias("batch_date")).agg(F.count("*").alias("row_count"))
-    earlier_weeks = Window.partitionBy(F.dayofweek("batch_date")).orderBy("batch_date").rowsBetween(-_WEEKS_COMPARED, -1)
-    counts = F.sort_array(F.collect_list("row_count").over(earlier_weeks))
+    same_weekday = Window.partitionBy(F.dayofweek("batch_date")).orderBy("batch_date")
+    counts = F.sort_array(F.collect_list("row_count").over(same_weekday.rowsBetween(-4, -1)))
     status = """CASE WHEN expected_rows IS NULL THEN 'unknown'
                      WHEN row_count < expected_rows / 2 THEN 'low'
                      WHEN row_count > expected_rows * 2 THEN 'high'
                      ELSE 'normal' END"""
     return (
         fill_days(daily, "batch_date")
-        .withColumn("expected_rows", F.when(F.size(counts) == _WEEKS_COMPARED, (counts[1] + counts[2]) / 2))
+        .withColumn("expected_rows", F.when(F.size(counts) == 4, (counts[1] + counts[2]) / 2))
         .withColumn("status", F.expr(status))
     )
 
@@ -100,7 +99,7 @@ def volume_anomalies(sales: DataFrame) -> DataFrame:
 def arrival_delays(events: Mapping[str, DataFrame], replay_days: int = REPLAY_DAYS) -> DataFrame:
     """How long after their event rows reach the lake. Each frame has two columns: batch date and event time."""
     rows = labelled({name: frame.toDF("batch_date", "event") for name, frame in events.items()}, "table_name")
-    delays = rows.groupBy("table_name", "batch_date", F.datediff("batch_date", F.to_date("event")).alias("delay")).count()
+    delays = rows.groupBy("table_name", "batch_date", F.expr("datediff(batch_date, to_date(event)) AS delay")).count()
     lateness = f"""CASE WHEN delay IS NULL THEN 'unknown'
                         WHEN delay < 0 THEN 'future'
                         WHEN delay = 0 THEN 'on_time'

@@ -62,12 +62,16 @@ def film_listings(films: DataFrame, *attributes: str) -> DataFrame:
     return latest.select("film_id", *attributes)
 
 
+def locate_stores(stores: DataFrame, addresses: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``flatten_stores`` for when no customers are flattened too: only the stores' few addresses are resolved."""
+    store_addresses = lookup_join(addresses, stores.select("address_id").distinct(), ["address_id"], "left_semi")
+    return flatten_stores(stores, geography(store_addresses, lookups))
+
+
 def store_places(stores: DataFrame, addresses: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each store's ``city`` and ``country`` in the latest batch that places it."""
-    store_addresses = lookup_join(addresses, stores.select("address_id").distinct(), ["address_id"], "left_semi")
-    placed = flatten_stores(stores, geography(store_addresses, lookups))
-    latest = greatest_per_key(placed.select("store_id", "insert_date", "city", "country"), ["store_id"], ["insert_date"])
-    return latest.drop("insert_date")
+    places = locate_stores(stores, addresses, lookups).select("store_id", "insert_date", "city", "country")
+    return greatest_per_key(places, ["store_id"], ["insert_date"]).drop("insert_date")
 
 
 def priced_payments(payments: DataFrame) -> DataFrame:

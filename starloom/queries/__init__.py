@@ -1,7 +1,8 @@
-"""Ready-made entry points. Each takes ``(spark, data_dir)``, runs one job on the input tables there and returns its result.
+"""Ready-made entry points.
 
-They never write to ``data_dir``: a job that stores something does so in a fresh folder under
-``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
+Each takes ``(spark, data_dir)``, runs one job on the input tables there and returns its result. None writes to
+``data_dir``: a job that stores something does so in a fresh folder under ``spark.checkpoint.dir``. Beside each
+module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """
 
 from __future__ import annotations
@@ -14,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-THEMES = ("drops", "transforms", "loads", "recovery", "storage", "quality", "history", "reports", "streams", "estimates")
+THEMES = (
+    "drops",
+    "transforms",
+    "loads",
+    "recovery",
+    "storage",
+    "quality",
+    "history",
+    "reports",
+    "streams",
+    "estimates",
+)
 
 
 def catalogue(*themes: str) -> dict[str, Query]:

@@ -71,7 +71,8 @@ def new_versions(snapshots: str, key: str, attributes: str, stored: str | None =
             SELECT *, true AS offered FROM {snapshots} AS s ANTI JOIN {stored} AS t USING ({key}, insert_date)
             UNION ALL BY NAME SELECT *, false AS offered FROM {stored})
         WINDOW w AS (PARTITION BY {key} ORDER BY insert_date)
-        QUALIFY offered AND (row_number() OVER w = 1 OR row({attributes}) IS DISTINCT FROM lag(row({attributes})) OVER w))"""
+        QUALIFY offered
+            AND (row_number() OVER w = 1 OR row({attributes}) IS DISTINCT FROM lag(row({attributes})) OVER w))"""
 
 
 SALE_MEASURES = f"count(*) AS sale_count, {total('sale_amount')} AS revenue"
@@ -84,12 +85,12 @@ CSV_CELLS = r"""(
     FROM csv_drop)"""
 
 
-def parsed_lines(file_name: str) -> str:
+def parsed_lines(file_name: str, id_digits: int = 18) -> str:
     """The typed data lines of one kind of CSV file, with their verdict."""
 
     def value(name: str, cell: str) -> str:
         if name.endswith("_id"):
-            return rf"if(regexp_full_match({cell}, '-?\d{{1,18}}(\.0)?'), TRY_CAST(split_part({cell}, '.', 1) AS BIGINT), NULL)"
+            return rf"TRY_CAST(regexp_extract({cell}, '^(-?\d{{1,{id_digits}}})(\.0)?$', 1) AS BIGINT)"
         if name == "amount":
             return rf"if(regexp_full_match({cell}, '-?\d+(\.\d+)?'), TRY_CAST({cell} AS DECIMAL(10, 2)), NULL)"
         form = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
@@ -132,7 +133,8 @@ GEOGRAPHY = f"""(
            {tidy("ci.lookup_name")} AS city, {tidy("co.lookup_name")} AS country
     FROM address_snapshot AS a
     JOIN lookup_snapshot AS ci ON ci.kind = 'city' AND ci.batch_date = a.batch_date AND ci.lookup_id = a.city_id
-    JOIN lookup_snapshot AS co ON co.kind = 'country' AND co.batch_date = a.batch_date AND co.lookup_id = ci.country_id)"""
+    JOIN lookup_snapshot AS co
+        ON co.kind = 'country' AND co.batch_date = a.batch_date AND co.lookup_id = ci.country_id)"""
 
 FLAT_STORES = f"""(
     SELECT DISTINCT store_id, address, district, postal_code, city, country, batch_date AS insert_date

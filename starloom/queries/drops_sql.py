@@ -12,7 +12,7 @@ VALIDATE_RENTAL_DROP = f"SELECT * FROM {common.parsed_lines('rental.csv')}"
 
 CSV_CLEANED_SINK = f"SELECT {', '.join(common.RENTAL_COLUMNS)}, batch_date FROM ({VALIDATE_RENTAL_DROP}) WHERE accepted"
 
-CSV_SCAN_TYPED = f"SELECT {', '.join(common.PAYMENT_COLUMNS)} FROM ({VALIDATE_PAYMENT_DROP})"
+CSV_SCAN_TYPED = f"SELECT {', '.join(common.PAYMENT_COLUMNS)} FROM {common.parsed_lines('payment.csv', id_digits=19)}"
 
 VALIDATE_BATCH = f"""
 WITH judged AS (
@@ -54,7 +54,8 @@ SELECT file_id, file_name, batch_date,
        CASE WHEN names = declared THEN 'match'
             WHEN list_sort(names) = list_sort(declared) THEN 'reordered'
             ELSE 'different' END AS status,
-       coalesce(array_to_string(list_filter(declared, lambda x: NOT list_contains(names, x)), ','), '') AS missing_columns,
+       coalesce(array_to_string(list_filter(declared, lambda x: NOT list_contains(names, x)), ','), '')
+           AS missing_columns,
        len(cells)::INT AS header_cells,
        (SELECT count(*) FROM line AS l
         WHERE l.file_id = header.file_id AND l.line_no <> 1 AND l.line_text <> ''

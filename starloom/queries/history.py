@@ -32,7 +32,8 @@ def _latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the latest snapshot who have no identical stored row."""
-    return changes.changed_rows(_latest_customers(spark, data_dir), tidy_text(_versions(spark, data_dir)), "customer_id")
+    stored = tidy_text(_versions(spark, data_dir))
+    return changes.changed_rows(_latest_customers(spark, data_dir), stored, "customer_id")
 
 
 def changed_rows_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the version of its customer that was in force when it was paid."""
-    sales = read_input(spark, data_dir, "stored_sale").select("payment_id", "payment_date", "customer_id", "sale_amount")
+    shown = ["payment_id", "payment_date", "customer_id", "sale_amount"]
+    sales = read_input(spark, data_dir, "stored_sale").select(*shown)
     versions = _versions(spark, data_dir).select("customer_id", "insert_date", "active", "city", "country")
     return history.as_of_join(sales, versions, "customer_id", "payment_date")
 

@@ -12,7 +12,8 @@ _LATEST_CUSTOMERS = f"""(
 
 
 def _link(rows: str, key: str, target: str, *compared: str) -> str:
-    return f"SELECT DISTINCT batch_date, {key} AS id, {target} AS target, row({target}, {', '.join(compared)}) AS state FROM {rows}"
+    state = ", ".join(common.tidy(f"{name}::VARCHAR") for name in (target, *compared))
+    return f"SELECT DISTINCT batch_date, {key} AS id, {target} AS target, row({state}) AS state FROM {rows}"
 
 
 def _removals(entity: str) -> str:
@@ -52,10 +53,10 @@ CHANGED_ENTITIES = f"""
 WITH step AS (
     SELECT batch_date AS today, lag(batch_date) OVER (ORDER BY batch_date) AS before
     FROM (SELECT DISTINCT batch_date FROM customer_snapshot) QUALIFY before IS NOT NULL),
-person AS ({_link("customer_snapshot", "customer_id", "address_id", common.tidy("first_name"), common.tidy("last_name"), "active")}),
-home AS ({_link("address_snapshot", "address_id", "city_id", common.tidy("address"), common.tidy("district"))}),
-town AS ({_link("lookup_snapshot WHERE kind = 'city'", "lookup_id", "country_id", common.tidy("lookup_name"))}),
-land AS ({_link("lookup_snapshot WHERE kind = 'country'", "lookup_id", "0", common.tidy("lookup_name"))})
+person AS ({_link("customer_snapshot", "customer_id", "address_id", "first_name", "last_name", "active")}),
+home AS ({_link("address_snapshot", "address_id", "city_id", "address", "district")}),
+town AS ({_link("lookup_snapshot WHERE kind = 'city'", "lookup_id", "country_id", "lookup_name")}),
+land AS ({_link("lookup_snapshot WHERE kind = 'country'", "lookup_id", "0", "lookup_name")})
 SELECT today AS batch_date, p.id AS customer_id,
        CASE WHEN p0.id IS NULL THEN 'new'
             WHEN p.state IS DISTINCT FROM p0.state THEN 'customer'

@@ -41,7 +41,8 @@ def load_dim_film(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_store_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the snapshots append to the store and the customer dimension."""
-    snapshots = read_inputs(spark, data_dir, "store_snapshot", "customer_snapshot", "address_snapshot", "lookup_snapshot")
+    names = ("store_snapshot", "customer_snapshot", "address_snapshot", "lookup_snapshot")
+    snapshots = read_inputs(spark, data_dir, *names)
     warehouse = new_warehouse(spark, data_dir, "dim_customer")
     dimensions.load_stores_and_customers(warehouse, *snapshots, batch_dates(*snapshots))
     appended = {
@@ -75,7 +76,8 @@ def load_fact_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = lake.batches(*CSV_SCHEMAS)
     in_parallel(spark, *[partial(validate_csv_drop, lake, file_name, batches) for file_name in CSV_SCHEMAS])
     cleaned = [ValidatedDrop.of(lake, file_name).cleaned.read() for file_name in ("payment.csv", "rental.csv")]
-    facts.load_sales(warehouse, facts.SaleSources(*cleaned, *read_inputs(spark, data_dir, "inventory", "staff")), batches)
+    sources = facts.SaleSources(*cleaned, *read_inputs(spark, data_dir, "inventory", "staff"))
+    facts.load_sales(warehouse, sources, batches)
     return warehouse.fact_sale.read()
 
 

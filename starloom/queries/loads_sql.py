@@ -12,6 +12,9 @@ _ADDRESS_STATES = f"""(
     SELECT DISTINCT address_id, city_id, {common.tidied("address", "address2", "district", "postal_code", "phone")},
            batch_date AS insert_date
     FROM address_snapshot)"""
+_ADDRESS_ATTRIBUTES = "address, address2, district, city_id, postal_code, phone"
+_SOUND_FILMS = common.unambiguous(common.FLAT_FILMS, "film_id", "insert_date")
+_SOUND_PAYMENTS = common.unambiguous(common.VALID_PAYMENTS, "payment_id")
 _SOUND_RENTALS = common.unambiguous(common.COMPLETE_RENTALS, "rental_id")
 
 
@@ -28,8 +31,7 @@ SELECT {common.date_key("date")} AS datekey, date, {common.calendar("date")},
        if(bool_or(batch_date IS NULL), NULL, min(batch_date)) AS added_by
 FROM seen WHERE date IS NOT NULL GROUP BY date"""
 
-LOAD_DIM_FILM = f"""
-SELECT * FROM {common.new_versions(common.unambiguous(common.FLAT_FILMS, "film_id", "insert_date"), "film_id", _FILM_ATTRIBUTES)}"""
+LOAD_DIM_FILM = f"SELECT * FROM {common.new_versions(_SOUND_FILMS, 'film_id', _FILM_ATTRIBUTES)}"
 
 LOAD_DIM_STORE_CUSTOMER = f"""
 SELECT 'dim_customer' AS dimension, customer_id AS entity_id, first_name, last_name, active, address, district,
@@ -39,8 +41,7 @@ UNION ALL
 SELECT 'dim_store', store_id, NULL, NULL, NULL, address, district, postal_code, city, country, insert_date
 FROM {_NEW_STORES}"""
 
-LOAD_SCD2 = f"""
-SELECT * FROM {common.new_versions(_ADDRESS_STATES, "address_id", "address, address2, district, city_id, postal_code, phone")}"""
+LOAD_SCD2 = f"SELECT * FROM {common.new_versions(_ADDRESS_STATES, 'address_id', _ADDRESS_ATTRIBUTES)}"
 
 LOAD_FACT_SALE = f"SELECT * FROM {common.NEW_SALES}"
 
@@ -50,11 +51,12 @@ SELECT * FROM {common.matched_sales(_accepted("payment.csv"), _accepted("rental.
 LOAD_FACT_WITH_RENTAL_HISTORY = f"""
 WITH rental AS {_SOUND_RENTALS},
 payment AS (
-    SELECT * FROM {common.unambiguous(common.VALID_PAYMENTS, "payment_id")} AS p ANTI JOIN stored_sale USING (payment_id)
+    SELECT * FROM {_SOUND_PAYMENTS} AS p ANTI JOIN stored_sale USING (payment_id)
     QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY batch_date) = 1),
 due AS (
     SELECT *, greatest(batch_date, first_seen) AS insert_date
-    FROM payment JOIN (SELECT rental_id, min(batch_date) AS first_seen FROM rental GROUP BY ALL) AS f USING (rental_id)),
+    FROM payment
+    JOIN (SELECT rental_id, min(batch_date) AS first_seen FROM rental GROUP BY ALL) AS f USING (rental_id)),
 paired AS (
     SELECT due.*, r.inventory_id, r.rental_date, r.return_date
     FROM due JOIN rental AS r ON r.rental_id = due.rental_id AND r.batch_date <= due.insert_date
@@ -86,7 +88,8 @@ judged AS (
     UNION ALL
     SELECT batch_date, NULL, 'invalid' FROM {common.PRICED_PAYMENTS}
     WHERE {" OR ".join(f"{name} IS NULL" for name in common.PAYMENT_COLUMNS)})
-SELECT batch_date, outcome, count(*) AS row_count, sum(amount)::DECIMAL(20, 2) AS total_amount FROM judged GROUP BY ALL"""
+SELECT batch_date, outcome, count(*) AS row_count, sum(amount)::DECIMAL(20, 2) AS total_amount
+FROM judged GROUP BY ALL"""
 
 LOAD_INFERRED_CUSTOMERS = """
 WITH used AS (
@@ -121,6 +124,7 @@ WITH batch AS ({" UNION ".join(f"SELECT batch_date FROM {name}" for name in comm
 SELECT batch_date, table_name,
        count(id) FILTER (added_by = batch_date) AS rows_added,
        count(id) FILTER (added_by IS NULL OR added_by <= batch_date) AS rows_total,
-       if(table_name = 'fact_sale', {common.total("if(added_by = batch_date, sale_amount, NULL)")}, NULL) AS amount_added
+       if(table_name = 'fact_sale', {common.total("if(added_by = batch_date, sale_amount, NULL)")}, NULL)
+           AS amount_added
 FROM (SELECT * FROM batch, {STAR_TABLES} AS t) AS expected LEFT JOIN {STAR_ROWS} AS stored USING (table_name)
 GROUP BY batch_date, table_name"""

@@ -8,14 +8,16 @@ from starloom.operators import constraints, rows
 from starloom.operators.profile import flag_missing
 from starloom.plans import quality
 from starloom.plans.marts import dimension_keys
+from starloom.queries.staging import new_daily_job
 from starloom.schemas import DATED_SOURCES, SOURCE_DOMAINS, STORE_ADDRESS_DOMAINS
 from starloom.sources.inputs import read_input, read_inputs
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's addresses in the types of a relational store dimension, naming the values that do not convert."""
-    addresses = read_input(spark, data_dir, "address_snapshot").select("address_id", "batch_date", *STORE_ADDRESS_DOMAINS)
-    return rows.conform_types(addresses.distinct(), STORE_ADDRESS_DOMAINS)
+    addresses = read_input(spark, data_dir, "address_snapshot")
+    fields = addresses.select("address_id", "batch_date", *STORE_ADDRESS_DOMAINS).distinct()
+    return rows.conform_types(fields, STORE_ADDRESS_DOMAINS)
 
 
 def missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +52,19 @@ def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and days of the fact that lead to no dimension row. The days with a load stand in for ``dim_date``."""
-    sales, *dimensions = read_inputs(spark, data_dir, "stored_sale", "stored_customer", "film_snapshot", "store_snapshot")
+    sales = read_input(spark, data_dir, "stored_sale")
+    dimensions = read_inputs(spark, data_dir, "stored_customer", "film_snapshot", "store_snapshot")
     days = dict.fromkeys(["payment_date", "rental_date", "return_date"], sales.select("insert_date"))
     return constraints.foreign_key_violations(sales, ["payment_id", "payment_date"], dimension_keys(*dimensions) | days)
 
 
+def star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then count the rows that break each primary and foreign key of the star that it released."""
+    job = new_daily_job(spark, data_dir)
+    job.catch_up()
+    return quality.audit_star(job.mart.tables())
+
+
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source values that are too long or too large for the columns of a relational warehouse."""
     violations = {}

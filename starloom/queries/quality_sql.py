@@ -1,8 +1,11 @@
 """What the entry points in ``quality`` return, in DuckDB's SQL."""
 
 from starloom.queries import common_sql as common
+from starloom.queries import loads_sql
 from starloom.schemas import DOUBLE, FILM_SNAPSHOT, TEXT
 
+_DELIVERIES = [f"SELECT '{name}' AS table_name, batch_date, 1 AS one FROM {name}" for name in common.DATED_TABLES]
+
 
 def _missing_film_columns(missing_text: str) -> str:
     """The list of a film row's missing columns, given the pattern that missing text matches."""
@@ -29,7 +32,8 @@ def _no_money(table: str, key: str, column: str) -> str:
     return _violations(table, key, column, f"{column} IS NOT NULL AND {common.cents(column)} IS NULL")
 
 
-def _claimed_twice(table: str, key: str, current: str = "") -> str:
+def _claimed_twice(table: str, key: str, latest_batch_only: bool = False) -> str:
+    current = f"QUALIFY batch_date = max(batch_date) OVER (PARTITION BY {key})" if latest_batch_only else ""
     return f"""
     SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count
     FROM (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL {current}) GROUP BY {key} HAVING count(*) > 1"""
@@ -47,6 +51,14 @@ def _unknown_days(column: str) -> str:
     FROM stored_sale WHERE {column}::DATE NOT IN (SELECT insert_date FROM stored_sale)"""
 
 
+def _dangling(column: str) -> str:
+    is_day = column.endswith("_date")
+    value, dimension = (common.date_key(column), "date") if is_day else (column, column.removesuffix("_id"))
+    return f"""
+    SELECT 'fact_sale', 'foreign key {column}', count(*) FROM fact
+    WHERE {column} IS NOT NULL AND {value} NOT IN (SELECT id FROM star WHERE table_name = 'dim_{dimension}')"""
+
+
 CONFORM_TYPES = rf"""
 WITH judged AS (
     SELECT *, length(address) > 255 AS bad_address, length(district) > 255 AS bad_district,
@@ -67,8 +79,7 @@ FROM (SELECT *, {_missing_film_columns("^$|None|NULL")} AS loose, {_missing_film
 WHERE len(loose) > 0"""
 
 NONEMPTY_CHECK = f"""
-WITH delivered AS (
-    {" UNION ALL ".join(f"SELECT '{name}' AS table_name, batch_date, 1 AS one FROM {name}" for name in common.DATED_TABLES)}),
+WITH delivered AS ({" UNION ALL ".join(_DELIVERIES)}),
 expected AS (
     SELECT batch_date, unnest({common.DATED_TABLES}) AS table_name
     FROM (SELECT {common.days_between("min(batch_date)", "max(batch_date)")} AS batch_date FROM delivered))
@@ -90,8 +101,8 @@ FROM grouped WHERE payment_id IS NULL OR payment_date IS NULL OR row_count > 1""
 UNIQUE_CHECK = " UNION ALL ".join(
     [
         _claimed_twice("stored_sale", "payment_id"),
-        _claimed_twice("film_snapshot", "film_id", "QUALIFY batch_date = max(batch_date) OVER (PARTITION BY film_id)"),
-        _claimed_twice("rental_drop", "rental_id", "QUALIFY batch_date = max(batch_date) OVER (PARTITION BY rental_id)"),
+        _claimed_twice("film_snapshot", "film_id", latest_batch_only=True),
+        _claimed_twice("rental_drop", "rental_id", latest_batch_only=True),
     ]
 )
 
@@ -106,6 +117,15 @@ FOREIGN_KEY_CHECK = " UNION ALL ".join(
     ]
 )
 
+# The loads never repeat a primary key, so only foreign keys can have findings.
+STAR_AUDIT = " UNION ALL ".join(
+    [
+        f"""WITH star AS {loads_sql.STAR_ROWS}, fact AS (FROM stored_sale UNION ALL FROM {common.NEW_SALES})
+        SELECT table_name, 'primary key' AS constraint_name, 0::BIGINT AS bad_rows FROM {loads_sql.STAR_TABLES}""",
+        *map(_dangling, ["customer_id", "film_id", "store_id", "payment_date", "rental_date", "return_date"]),
+    ]
+)
+
 DOMAIN_CHECK = " UNION ALL ".join(
     [
         _too_long("film_snapshot", "film_id", "title", 255),
@@ -126,7 +146,8 @@ WITH resident AS (
     SELECT batch_date, 'store' AS entity, store_id AS entity_id, address_id FROM store_snapshot
     UNION SELECT batch_date, 'customer', customer_id, address_id FROM customer_snapshot)
 SELECT r.batch_date, entity, entity_id,
-       CASE WHEN a.address_id IS NULL THEN 'address' WHEN ci.kind IS NULL THEN 'city' ELSE 'country' END AS missing_link,
+       CASE WHEN a.address_id IS NULL THEN 'address'
+            WHEN ci.kind IS NULL THEN 'city' ELSE 'country' END AS missing_link,
        CASE WHEN a.address_id IS NULL THEN r.address_id
             WHEN ci.kind IS NULL THEN a.city_id ELSE ci.country_id END AS missing_id
 FROM resident AS r

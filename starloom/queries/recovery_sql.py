@@ -46,5 +46,6 @@ MERGE_PAYMENT_CORRECTIONS = f"""
 WITH correction AS (
     SELECT payment_id, amount, batch_date FROM {common.VALID_PAYMENTS}
     QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY batch_date DESC, amount DESC) = 1)
-SELECT payment_id, payment_date, insert_date, sale_amount AS old_amount, amount AS new_amount, batch_date AS corrected_on
+SELECT payment_id, payment_date, insert_date, sale_amount AS old_amount, amount AS new_amount,
+       batch_date AS corrected_on
 FROM stored_sale JOIN correction USING (payment_id) WHERE sale_amount IS DISTINCT FROM amount"""

@@ -10,6 +10,7 @@ from starloom.plans.facts import settle_payments
 from starloom.queries.staging import sale_sources
 from starloom.reports import customers, rentals, sales
 from starloom.reports.places import city_census
+from starloom.session import materialize
 from starloom.sources.inputs import read_input, read_inputs
 
 
@@ -22,9 +23,10 @@ def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = [f"{name}_snapshot" for name in ("film", "store", "address", "lookup")]
     films, stores, addresses, lookups = read_inputs(spark, data_dir, *snapshots)
     stored = _fact(spark, data_dir)
-    added = star.as_sales(settle_payments(sale_sources(spark, data_dir), stored).where("outcome = 'loaded'"))
+    settled = settle_payments(sale_sources(spark, data_dir), stored)
+    added = materialize(star.as_sales(settled.where("outcome = 'loaded'")))
     dimensions = {
-        "store": star.flatten_stores(stores, star.geography(addresses, lookups)),
+        "store": star.locate_stores(stores, addresses, lookups),
         "film": without_conflicts(star.flatten_films(films, lookups), ["film_id", "insert_date"]),
     }
     return sales.slice_star(stored.unionByName(added), dimensions, ["year", "month", "store_country", "film_rating"])

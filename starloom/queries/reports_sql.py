@@ -68,7 +68,8 @@ SELECT year, quarter, category_id,
 FROM earned QUALIFY film_rank <= 10"""
 
 STORE_DAILY_TREND = f"""
-WITH sale AS (SELECT store_id, payment_date::DATE AS sale_date, sale_amount FROM stored_sale WHERE store_id IS NOT NULL),
+WITH sale AS (
+    SELECT store_id, payment_date::DATE AS sale_date, sale_amount FROM stored_sale WHERE store_id IS NOT NULL),
 daily AS (
     SELECT store_id, sale_date, {_REVENUE} AS revenue
     FROM (SELECT store_id, {common.days_between("min(sale_date)", "max(sale_date)")} AS sale_date
@@ -76,8 +77,8 @@ daily AS (
     LEFT JOIN sale USING (store_id, sale_date) GROUP BY ALL),
 running AS (
     SELECT *,
-           (sum(revenue) OVER (PARTITION BY store_id ORDER BY sale_date RANGE INTERVAL 6 DAYS PRECEDING))::DECIMAL(20, 2)
-               AS revenue_7d,
+           (sum(revenue) OVER (PARTITION BY store_id ORDER BY sale_date RANGE INTERVAL 6 DAYS PRECEDING))
+               ::DECIMAL(20, 2) AS revenue_7d,
            (sum(revenue) OVER (PARTITION BY store_id, last_day(sale_date) ORDER BY sale_date))::DECIMAL(20, 2)
                AS month_to_date
     FROM daily)
@@ -144,7 +145,8 @@ subset AS (
     SELECT * FROM (SELECT basket, list_append(film_ids, film_id) AS longer
                    FROM subset JOIN item USING (basket) WHERE film_id > film_ids[-1])
     QUALIFY count(*) OVER (PARTITION BY longer) >= 3)
-SELECT film_ids, len(film_ids)::INT AS set_size, count(*) AS baskets, count(*) / (SELECT max(basket) FROM item) AS support
+SELECT film_ids, len(film_ids)::INT AS set_size, count(*) AS baskets,
+       count(*) / (SELECT max(basket) FROM item) AS support
 FROM subset WHERE len(film_ids) > 1 GROUP BY film_ids"""
 
 DUPLICATE_CUSTOMER_CLUSTERS = """
@@ -194,7 +196,8 @@ WITH loan AS (
 SELECT store_id, loan_date, count(*) FILTER (out_on = loan_date) AS checkouts,
        count(*) FILTER (back_on = loan_date) AS checkins,
        count(*) FILTER (out_on <= loan_date AND back_on > loan_date) AS on_loan
-FROM (SELECT store_id, {common.days_between("min(out_on)", "max(back_on)")} AS loan_date FROM loan GROUP BY store_id) AS d
+FROM (SELECT store_id, {common.days_between("min(out_on)", "max(back_on)")} AS loan_date
+      FROM loan GROUP BY store_id) AS d
 JOIN loan USING (store_id) GROUP BY ALL"""
 
 INVENTORY_UTILIZATION = f"""
@@ -207,7 +210,8 @@ loan AS (
     FROM {common.CURRENT_RENTALS} AS r, period WHERE rental_date IS NOT NULL),
 change AS (
     SELECT inventory_id, moment, sum(step) AS step
-    FROM (SELECT inventory_id, unnest([out_at, back_at]) AS moment, unnest([1, -1]) AS step FROM loan WHERE out_at < back_at)
+    FROM (SELECT inventory_id, unnest([out_at, back_at]) AS moment, unnest([1, -1]) AS step
+          FROM loan WHERE out_at < back_at)
     GROUP BY ALL),
 occupied AS (
     SELECT inventory_id, sum(micros) / 3600e6 AS hours FROM (
@@ -221,8 +225,8 @@ FROM inventory LEFT JOIN occupied USING (inventory_id) GROUP BY store_id, film_i
 
 OVERDUE_RENTALS = f"""
 WITH loan AS (
-    SELECT rental_id, customer_id, film_id, store_id, rental_date + to_days(rental_duration) AS due_at, replacement_cost,
-           (SELECT (max(batch_date) + 1)::TIMESTAMP FROM rental_drop) AS checked_at
+    SELECT rental_id, customer_id, film_id, store_id, rental_date + to_days(rental_duration) AS due_at,
+           replacement_cost, (SELECT (max(batch_date) + 1)::TIMESTAMP FROM rental_drop) AS checked_at
     FROM {common.CURRENT_RENTALS} AS r JOIN inventory USING (inventory_id)
     JOIN {common.FILM_LISTINGS} AS f USING (film_id)
     WHERE return_date IS NULL)

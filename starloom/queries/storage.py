@@ -7,13 +7,13 @@ import uuid
 from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total
 from starloom.operators.changes import new_keys
-from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.operators.rows import filter_not_null, labelled, preview
+from starloom.plans.daily import reset_warehouse
 from starloom.plans.marts import SalesMart, dimension_keys, wide_sales
 from starloom.plans.star import store_places
 from starloom.queries.staging import new_lake, new_warehouse
@@ -105,7 +105,7 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the fact and the customers; reports each table's rows and its new columns."""
     warehouse = new_warehouse(spark, data_dir, "fact_sale", "dim_customer")
     before = {name: table.read() for name, table in warehouse.star.items() if table.exists()}
-    warehouse.reset()
+    reset_warehouse(warehouse)
 
     def describe(name: str, after: DataFrame) -> DataFrame:
         rows_before = before[name].agg(F.count("*")).scalar() if name in before else F.lit(None).cast("long")
@@ -195,14 +195,15 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact's sound batches; returns each day's audit and the mart's rows up to that day."""
-    sales, *dimensions = read_inputs(spark, data_dir, "stored_sale", "stored_customer", "film_snapshot", "store_snapshot")
+    sales = read_input(spark, data_dir, "stored_sale")
+    dimensions = read_inputs(spark, data_dir, "stored_customer", "film_snapshot", "store_snapshot")
     mart = _new_mart(spark)
     mart.publish(sales, dimension_keys(*dimensions))
     audit = mart.audit.read().drop("withheld_for")
     received = mart.sales.read().groupBy(F.col("insert_date").alias("batch_date")).agg(F.count("*").alias("received"))
-    days = materialize(audit.join(received, "batch_date", "left"))
-    running = OrderedRows.of(days, [], ["batch_date"]).with_preceding(earlier=sum_of("received")).rows
-    return running.selectExpr(*audit.columns, "coalesce(earlier, 0) + coalesce(received, 0) AS mart_rows")
+    # This window sees one row per calendar day.
+    mart_rows = F.coalesce(F.sum("received").over(Window.orderBy("batch_date")), F.lit(0))
+    return audit.join(received, "batch_date", "left").select(*audit.columns, mart_rows.alias("mart_rows"))
 
 
 def refresh_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

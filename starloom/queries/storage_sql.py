@@ -44,7 +44,8 @@ FROM (SELECT min(batch_date) AS batch_date FROM payment_drop WHERE payment_id IS
 GROUP BY batch_date"""
 
 PREVIEW_ROWS = """
-SELECT (row_number() OVER (ORDER BY payment_date, payment_id))::INT AS row_no, * FROM stored_sale QUALIFY row_no <= 20"""
+SELECT (row_number() OVER (ORDER BY payment_date, payment_id))::INT AS row_no, *
+FROM stored_sale QUALIFY row_no <= 20"""
 
 SQL_OVER_VIEWS = """
 SELECT p.batch_date, s.store_id, count(*) AS joined_rows, count(DISTINCT payment_id) AS payments,

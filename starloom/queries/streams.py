@@ -11,7 +11,7 @@ from starloom.queries.staging import loaded_rows, new_lake, new_warehouse
 from starloom.session import in_parallel, scratch_folder
 from starloom.sources.inputs import read_input, stream_input
 from starloom.streaming import drain, live, loads
-from starloom.streaming.matching import MATCH, stream_matches
+from starloom.streaming.matching import payment_matches, stream_matches
 from starloom.streaming.validation import LineValidation
 
 
@@ -57,10 +57,10 @@ def stream_store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_rental_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments matched with the rental rows that arrive up to three days before or after them."""
-    path = scratch_folder(spark, "matches").path
+    warehouse = new_warehouse(spark, data_dir)
     payments, rentals = (stream_input(spark, data_dir, name) for name in ("payment_drop", "rental_drop"))
-    drain(stream_matches(payments, rentals, path, _new_checkpoint(spark)))
-    return spark.read.schema(MATCH).parquet(path)
+    drain(stream_matches(payments, rentals, warehouse, _new_checkpoint(spark)))
+    return payment_matches(warehouse).read()
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from starloom.queries import common_sql as common
 
 _ACCOUNT_STATES = f"""(
-    SELECT DISTINCT customer_id, {common.tidied("first_name", "last_name")}, active, address_id, batch_date AS insert_date
+    SELECT DISTINCT customer_id, {common.tidied("first_name", "last_name")}, active, address_id,
+           batch_date AS insert_date
     FROM customer_snapshot)"""
 
 STREAM_VALIDATE_DROPS = f"""

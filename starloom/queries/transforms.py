@@ -82,7 +82,7 @@ def dim_film(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's stores with their address, city and country."""
-    return star.flatten_stores(read_input(spark, data_dir, "store_snapshot"), _geography(spark, data_dir))
+    return star.locate_stores(*read_inputs(spark, data_dir, "store_snapshot", "address_snapshot", "lookup_snapshot"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

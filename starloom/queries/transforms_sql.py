@@ -10,7 +10,8 @@ FILTER_NOT_NULL = "SELECT * FROM rental_drop WHERE return_date IS NOT NULL"
 
 DROP_INCOMPLETE = f"SELECT * FROM {common.COMPLETE_PAYMENTS}"
 
-STAMP_BATCH = "SELECT *, (SELECT coalesce(max(batch_date), DATE '1970-01-01') FROM rental_drop) AS insert_date FROM inventory"
+STAMP_BATCH = """
+SELECT *, (SELECT coalesce(max(batch_date), DATE '1970-01-01') FROM rental_drop) AS insert_date FROM inventory"""
 
 NEW_KEYS = "SELECT * FROM payment_drop ANTI JOIN stored_sale USING (payment_id)"
 
@@ -19,7 +20,7 @@ SELECT batch_date, 'payment_date' AS role, payment_date AS moment FROM {common.C
 UNION ALL SELECT batch_date, 'rental_date', rental_date FROM {common.COMPLETE_RENTALS}
 UNION ALL SELECT batch_date, 'return_date', return_date FROM {common.COMPLETE_RENTALS}"""
 
-DISTINCT_DATES = f"SELECT DISTINCT batch_date, CAST(moment AS DATE) AS date FROM ({UNION_DATES}) WHERE moment IS NOT NULL"
+DISTINCT_DATES = f"SELECT DISTINCT batch_date, moment::DATE AS date FROM ({UNION_DATES}) WHERE moment IS NOT NULL"
 
 DATE_KEY = f"""
 SELECT payment_id, payment_date, {common.date_key("payment_date")} AS payment_datekey,

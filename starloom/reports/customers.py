@@ -1,4 +1,4 @@
-"""How customers behave. A shared walk-in account may hold a third of all sales, so no step gathers a customer's rows."""
+"""How customers behave. A shared walk-in account may hold a third of all sales, so nothing gathers its rows."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Sales by film, place and time.
 
-The fact is totalled by the dimension's key before the dimension is joined. That shrinks the join by orders of
-magnitude, and a hot film or store enters it with no more rows than any other.
+A report on one dimension totals the fact by that dimension's key before joining it. That shrinks the join, and a
+hot film, store or customer enters it with no more rows than any other.
 """
 
 from __future__ import annotations
@@ -45,23 +45,21 @@ def slice_star(
     Only the dimensions that are asked for are read.
     """
     wanted = list(dict.fromkeys([*by, *(where or {})]))
-    joins = {}
+    rows = sales
     for name, versions in dimensions.items():
-        offered = {f"{name}_{column}": column for column in versions.columns}
+        offered = {f"{name}_{column}": column for column in versions.columns if column != f"{name}_id"}
         chosen = [F.col(offered[attribute]).alias(attribute) for attribute in wanted if attribute in offered]
         if chosen:
-            joins[f"{name}_id"] = tidy_text(versions.select(f"{name}_id", "insert_date", *chosen))
+            history = tidy_text(versions.select(f"{name}_id", "insert_date", *chosen))
+            rows = as_of_join(rows, history, f"{name}_id", "payment_date", like=sales).drop("version_date")
+    rows = rows.withColumns(calendar_attributes("payment_date"))
 
-    rows = sales.groupBy(F.to_date("payment_date").alias("date"), *joins).agg(*measures.of_sales())
-    for key, versions in joins.items():
-        rows = as_of_join(rows, versions, key, "date").drop("version_date")
-    rows = rows.withColumns(calendar_attributes("date"))
     unknown = [attribute for attribute in wanted if attribute not in rows.columns]
     if unknown:
         raise ValueError(f"The star has no attributes {unknown}.")
     for attribute, values in (where or {}).items():
         rows = rows.where(F.col(attribute).isin(list(values)))
-    return rows.groupBy(*by).agg(*measures.of_subtotals())
+    return rows.groupBy(*by).agg(*measures.of_sales())
 
 
 def monthly_by_rating(sales: DataFrame, films: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ class CustomerReach:
 
     def add(self, sales: DataFrame) -> None:
         cell = ["store_id", "month_start"]
-        visits = filter_not_null(sales, "customer_id", "store_id").withColumn("month_start", month_start("payment_date"))
+        monthly = sales.withColumn("month_start", month_start("payment_date"))
+        visits = filter_not_null(monthly, "customer_id", "store_id")
         sketches = self.table.read().unionByName(distinct_sketches(visits, cell, "customer_id"))
         self.table.overwrite(sketches.groupBy(*cell).agg(F.hll_union_agg("sketch").alias("sketch")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.cells import parse_cell
+from starloom.functions.cells import SAFE_DIGITS, parse_cell
 from starloom.schemas import TEXT, columns
 from starloom.session import materialize
 
@@ -30,12 +30,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV files whose cells bind to ``schema`` by position; absent and unreadable cells become null.
 
-    Partition columns in the path, such as ``batch_date=...``, follow the declared columns.
+    Every 64-bit id is read exactly. Partition columns in the path, such as ``batch_date=...``, come last.
     """
     as_text = columns(**dict.fromkeys(schema.names, TEXT))
     cells = spark.read.options(**CSV_OPTIONS, mode="PERMISSIVE").schema(as_text).csv(path)
-    typed = [field for field in schema if field.dataType != TEXT]
-    return cells.withColumns({field.name: parse_cell(F.trim(field.name), field.dataType) for field in typed})
+    kinds = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    return cells.withColumns({name: parse_cell(F.trim(name), kind, SAFE_DIGITS + 1) for name, kind in kinds.items()})
 
 
 def read_csv_lines(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from typing import Any
@@ -122,7 +123,9 @@ class Lake:
     def _raw_writer(self, source: str, rows: DataFrame) -> DataFrameWriter:
         fresh = rows.where(~F.col("batch_date").isin(self.batches(source)))
         laid_out = fresh.hint("rebalance", "batch_date").withColumn("copy", F.lit("raw"))
-        return laid_out.write.partitionBy("batch_date", "copy").mode("append")
+        # With an attempt number of its own, this write does not commit what a crashed one left staged.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        return laid_out.write.options(**attempt).partitionBy("batch_date", "copy").mode("append")
 
 
 def _batch_of(folder: str) -> date:

@@ -18,7 +18,7 @@ from starloom.sources.table import Partition, StoredTable
 # Rows are filed under the batch that loaded them, so that one batch can be replaced without touching the others.
 LOAD_BATCH = Partition("load_batch", schemas.DATE, "insert_date")
 PAYMENT_HALF = Partition(
-    "payment_half", schemas.TEXT, "concat(year(payment_date), if(month(payment_date) <= 6, 'h1', 'h2'))"
+    "payment_half", schemas.TEXT, "lpad(year(payment_date), 4, '0') || if(month(payment_date) <= 6, 'h1', 'h2')"
 )
 
 
@@ -47,7 +47,7 @@ class Warehouse:
         """A table under the warehouse's root; jobs keep their rejects and their state in tables of their own."""
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partitions, **storage)
 
-    def reset(self) -> None:
+    def recreate_star(self) -> None:
         """Drop the five star tables, the fact first, and create them again, empty. Other tables stay."""
         for table in reversed(self.star.values()):
             table.drop()
@@ -79,10 +79,6 @@ class Mart:
         self._warehouse = warehouse
         self._releases = Journal(warehouse.spark, f"{warehouse.root}/_releases")
 
-    def released_through(self) -> date | None:
-        release = self._releases.latest()
-        return date.fromisoformat(release["batch_date"]) if release else None
-
     def versions(self) -> dict[str, int]:
         """The version of each table that analysts see; 0, the empty table, before the first release."""
         return self._releases.latest().get("versions", dict.fromkeys(self._warehouse.star, 0))
@@ -96,3 +92,10 @@ class Mart:
     def tables(self) -> dict[str, DataFrame]:
         """The five tables, all of the same release."""
         return {name: self._warehouse.star[name].read(version) for name, version in self.versions().items()}
+
+    def sales_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The sales paid on those days and between, read from the half-years that they span and no others."""
+        first_half, last_half = (f"{day.year:04d}h{1 if day.month <= 6 else 2}" for day in (first_day, last_day))
+        sales = self._warehouse.fact_sale.read(self.versions()["fact_sale"], layout=True)
+        spanned = sales.where(F.col(PAYMENT_HALF.name).between(first_half, last_half))
+        return spanned.where(F.to_date("payment_date").between(first_day, last_day)).select(*schemas.FACT_SALE.names)

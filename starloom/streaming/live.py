@@ -20,7 +20,8 @@ from starloom.streaming import for_each_increment
 
 def hourly_sales(warehouse: Warehouse) -> StoredTable:
     schema = columns(store_id=ID, hour_start=MOMENT, sale_count=COUNT, revenue=TOTAL)
-    return warehouse.table("hourly_sales", schema, [Partition("sale_month", DATE, "trunc(to_date(hour_start), 'month')")])
+    sale_month = Partition("sale_month", DATE, "trunc(to_date(hour_start), 'month')")
+    return warehouse.table("hourly_sales", schema, [sale_month])
 
 
 def stream_hourly_sales(sales: DataFrame, totals: StoredTable, checkpoint: str) -> DataStreamWriter:
@@ -32,9 +33,9 @@ def stream_hourly_sales(sales: DataFrame, totals: StoredTable, checkpoint: str)
     def upsert(updated: DataFrame) -> None:
         updated = materialize(updated)
         touched = totals.partitions_of(updated)
+        both = totals.read(only=touched).unionByName(updated)
         # Counts only grow, so the row with more sales is the newer one.
-        merged = greatest_per_key(totals.read(only=touched).unionByName(updated), ["store_id", "hour_start"], ["sale_count"])
-        totals.replace_partitions(touched, merged)
+        totals.replace_partitions(touched, greatest_per_key(both, ["store_id", "hour_start"], ["sale_count"]))
 
     hours = sales.groupBy("store_id", hour_start("payment_date").alias("hour_start")).agg(*measures.of_sales())
     return for_each_increment(hours, checkpoint, upsert).outputMode("update")

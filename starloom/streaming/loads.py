@@ -32,7 +32,8 @@ def stream_sales(lake: Lake, warehouse: Warehouse, checkpoint: str) -> DataStrea
 
 
 def unique_payments(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("unique_payment", columns(schemas.PAYMENT, batch_date=DATE), BY_BATCH, sort_by=["payment_id"])
+    schema = columns(schemas.PAYMENT, batch_date=DATE)
+    return warehouse.table("unique_payment", schema, BY_BATCH, sort_by=["payment_id"])
 
 
 def stream_first_deliveries(payments: DataFrame, target: StoredTable, checkpoint: str) -> DataStreamWriter:

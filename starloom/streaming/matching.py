@@ -1,49 +1,70 @@
-"""Matching the payment stream with the rental stream when either may be days ahead of the other."""
+"""Matching the payment stream with the rental stream when either may be days ahead of the other.
+
+Spark's stream-stream join keeps all rows of a key in one state partition and cannot split a hot one. So the rows
+seen so far are kept in a table by batch date instead, and each increment is an ordinary join with the few days of
+that table that it can reach.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.dates import date_key
-from starloom.operators.rows import filter_not_null
+from starloom.operators.calendar import batch_dates
+from starloom.operators.joins import lookup_join
+from starloom.operators.rows import filter_not_null, union_all
+from starloom.plans.loading import of_batches
 from starloom.schemas import DATE, ID, MOMENT, columns
+from starloom.session import materialize
+from starloom.sources.table import BY_BATCH, StoredTable
+from starloom.sources.warehouse import Warehouse
 
-MATCH = columns(payment_id=ID, payment_batch=DATE, rental_id=ID, rental_batch=DATE, inventory_id=ID, return_date=MOMENT)
-
+# A row of either stream: a payment has a ``payment_id``, a rental has none.
+_ARRIVAL = columns(rental_id=ID, batch_date=DATE, payment_id=ID, inventory_id=ID, return_date=MOMENT)
+_MATCH = columns(
+    payment_id=ID, payment_batch=DATE, rental_id=ID, rental_batch=DATE, inventory_id=ID, return_date=MOMENT
+)
 
-def _distinct_by_batch(rows: DataFrame, batch: str, clock: str) -> DataFrame:
-    """The stream without repeats, clocked by its batch date. The day of slack lets one batch span increments."""
-    return rows.withColumn(clock, F.timestamp_seconds(date_key(batch))).withWatermark(clock, "1 day").dropDuplicates()
 
+def payment_matches(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("payment_match", _MATCH)
 
-def match_streams(payments: DataFrame, rentals: DataFrame, max_days: int = 3, salts: int = 4) -> DataFrame:
-    """The distinct pairs of a payment and a row of its rental whose batches are at most ``max_days`` apart.
 
-    Each stream must arrive in batch date order. State is dropped by the watermark of the slower one, so their
-    relative speed does not matter. The payments of one rental are spread over ``salts`` state partitions, at the
-    price of keeping each rental row that many times; the number cannot change once a checkpoint exists.
-    """
-    paid = filter_not_null(payments, "payment_id", "rental_id").selectExpr(
-        "payment_id", "batch_date AS payment_batch", "rental_id AS paid_rental_id"
+def _new_matches(arrivals: DataFrame, max_days: int) -> DataFrame:
+    """The matches among distinct arrivals in which at least one side ``is_new``."""
+    paid = arrivals.where("payment_id IS NOT NULL").selectExpr(
+        "rental_id", "payment_id", "batch_date AS payment_batch", "is_new AS new_payment"
     )
-    rented = filter_not_null(rentals, "rental_id").selectExpr(
-        "rental_id", "batch_date AS rental_batch", "inventory_id", "return_date"
-    )
-    paid = _distinct_by_batch(paid, "payment_batch", "payment_clock")
-    rented = _distinct_by_batch(rented, "rental_batch", "rental_clock")
-    # Clocks are whole days apart, so the extra half day admits nothing more; it absorbs daylight saving changes.
-    reach = f"INTERVAL {24 * max_days + 12} HOURS"
-    condition = f"""paid_rental_id = rental_id AND payment_salt = rental_salt
-                    AND rental_clock >= payment_clock - {reach} AND rental_clock <= payment_clock + {reach}"""
-    return (
-        paid.withColumn("payment_salt", F.expr(f"int(pmod(xxhash64(payment_id), {salts}))"))
-        .join(rented.withColumn("rental_salt", F.expr(f"explode(sequence(0, {salts - 1}))")), F.expr(condition))
-        .select(*MATCH.names)
+    rented = arrivals.where("payment_id IS NULL").selectExpr(
+        "rental_id", "batch_date AS rental_batch", "inventory_id", "return_date", "is_new AS new_rental"
     )
+    is_match = f"(new_payment OR new_rental) AND abs(datediff(payment_batch, rental_batch)) <= {max_days}"
+    return lookup_join(paid, rented, ["rental_id"], "inner").where(is_match)
+
+
+def stream_matches(
+    payments: DataFrame, rentals: DataFrame, warehouse: Warehouse, checkpoint: str, max_days: int = 3
+) -> DataStreamWriter:
+    """Append the distinct pairs of a payment and a row of its rental, at most ``max_days`` apart, as they arise."""
+    matches, seen = payment_matches(warehouse), warehouse.table("match_arrival", _ARRIVAL, BY_BATCH)
 
+    def match(increment: DataFrame, number: int) -> None:
+        shifts = [timedelta(days=days) for days in range(-max_days, max_days + 1)]
+        reachable = sorted({day + shift for day in batch_dates(increment) for shift in shifts})
+        earlier = of_batches(seen.read(), reachable).withColumn("is_new", F.lit(False))
+        both = earlier.unionByName(increment.withColumn("is_new", F.lit(True)))
+        arrivals = materialize(both.groupBy(*_ARRIVAL.names).agg(F.bool_and("is_new").alias("is_new")))
+        # The note travels with the matches, so an increment that is delivered again does not append them twice.
+        progress = {"increment": f"{checkpoint}#{number}"}
+        if matches.notes() != progress:
+            matches.append(_new_matches(arrivals, max_days), progress)
+        seen.append(arrivals.where("is_new"))
 
-def stream_matches(payments: DataFrame, rentals: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Write matches to Parquet as they arise."""
-    return match_streams(payments, rentals).writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    sides = [
+        filter_not_null(payments, "rental_id", "payment_id").select("rental_id", "batch_date", "payment_id"),
+        filter_not_null(rentals, "rental_id").select("rental_id", "batch_date", "inventory_id", "return_date"),
+    ]
+    return union_all(sides, fill_missing=True).writeStream.option("checkpointLocation", checkpoint).foreachBatch(match)

@@ -32,8 +32,10 @@ class LineValidation:
             for file_name, rows in checked.items()
         ]
         skipped = lines.where(f"NOT ({IS_DATA_LINE})").where(F.col("file_name").isin(*CSV_SCHEMAS))
-        aside = [skipped.withColumn("reason", F.lit(_SKIPPED)), *(rows.where("NOT accepted") for rows in checked.values())]
-        return [*accepted, self._sink(union_all(rows.select(*CSV_DROP.names, "reason") for rows in aside), "quarantine")]
+        rejected = [rows.where("NOT accepted") for rows in checked.values()]
+        set_aside = [skipped.withColumn("reason", F.lit(_SKIPPED)), *rejected]
+        quarantine = union_all(rows.select(*CSV_DROP.names, "reason") for rows in set_aside)
+        return [*accepted, self._sink(quarantine, "quarantine")]
 
     def accepted(self, file_name: str) -> DataFrame:
         return self._spark.read.schema(self._typed(file_name)).parquet(f"{self._root}/accepted/{file_name}")

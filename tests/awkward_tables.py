@@ -147,10 +147,10 @@ class _Maker:
         return rows
 
     def csv_lines(self) -> list[dict]:
-        rows = []
+        rows, kinds = [], [("payment.csv", PAYMENT, self.payment), ("rental.csv", RENTAL, self.rental)]
         for file_id in range(24):
             batch = self.random.choice(BATCHES[:3])
-            name, schema, make = [("payment.csv", PAYMENT, self.payment), ("rental.csv", RENTAL, self.rental)][file_id % 2]
+            name, schema, make = kinds[file_id % 2]
             names = schema.names
             headers = [names, names, [f'" {cell.upper()}"' for cell in names], names[::-1], names[1:], names * 2, [""]]
             lines = [",".join(self.random.choice(headers))]

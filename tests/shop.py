@@ -39,7 +39,7 @@ def write_export(folder: Path, batch: date, rating: str = "PG") -> str:
     """One day's export: two sales, one payment without an amount, and the film with the given rating."""
     stamp, number = f"{batch} 09:30:00", 10 * batch.day
     tables = {
-        "payment": [f"{number + offset},5.0,3.0,{number}.0,{amount},{stamp}" for offset, amount in enumerate([4.99, 1, ""])],
+        "payment": [f"{number + step},5.0,3.0,{number}.0,{paid},{stamp}" for step, paid in enumerate([4.99, 1, ""])],
         "rental": [f"{number},{stamp},70.0,5.0,,3.0,{stamp}"],
         "inventory": [f"70,7.0,1.0,{stamp}"],
         "staff": ["3,Kim,Clerk,11.0,kim@shop.example,1.0"],

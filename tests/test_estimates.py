@@ -40,9 +40,10 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def test_distinct_customers_are_close_at_every_grain(spark, folder):
     exact = """SELECT store_id, date_trunc('month', payment_date)::DATE AS month, count(DISTINCT customer_id)
-               FROM stored_sale WHERE customer_id IS NOT NULL AND store_id IS NOT NULL GROUP BY CUBE (store_id, month)"""
+               FROM stored_sale WHERE customer_id IS NOT NULL AND store_id IS NOT NULL
+               GROUP BY CUBE (store_id, month)"""
     truth = {(store, month): count for store, month, count in duckdb_over(folder).execute(exact).fetchall()}
-    estimated = {(store, month): count for store, month, count in estimates.approx_distinct_customers(spark, folder).collect()}
+    estimated = {row[:2]: row.customers for row in estimates.approx_distinct_customers(spark, folder).collect()}
     assert estimated == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -163,7 +164,10 @@ def test_the_forecast_beats_last_week_and_the_recent_mean(spark, sample):
 
 @pytest.mark.parametrize(
     ("backtest", "start", "outcome"),
-    [(backtest_churn, estimates.TRAINED_BEFORE, "churned"), (backtest_revenue, estimates.FORECAST_FROM, "actual_revenue")],
+    [
+        (backtest_churn, estimates.TRAINED_BEFORE, "churned"),
+        (backtest_revenue, estimates.FORECAST_FROM, "actual_revenue"),
+    ],
 )
 def test_later_sales_do_not_influence_predictions(spark, sample, backtest, start, outcome):
     sales = read_input(spark, sample, "stored_sale")

@@ -58,7 +58,8 @@ def test_lines_split_at_commas_outside_quotes(spark):
     ],
 )
 def test_cells_are_read_strictly(spark, kind, readable, unreadable):
-    check(spark, "string", parse_cell(F.col("value"), kind), [*readable.items(), *((cell, None) for cell in unreadable)])
+    cases = [*readable.items(), *((cell, None) for cell in unreadable)]
+    check(spark, "string", parse_cell(F.col("value"), kind), cases)
 
 
 def test_null_words_match_substrings_unless_exact(spark):
@@ -91,4 +92,5 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, setting, zone):
 
 
 def test_the_week_starts_on_sunday(spark):
-    check(spark, "date", dates.calendar_attributes("value")["dayofweek"], [(day("2007-12-23"), 1), (day("2007-12-22"), 7)])
+    cases = [(day("2007-12-23"), 1), (day("2007-12-22"), 7)]
+    check(spark, "date", dates.calendar_attributes("value")["dayofweek"], cases)

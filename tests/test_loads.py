@@ -36,7 +36,8 @@ def test_validation_keeps_the_raw_drop_and_a_rerun_replaces_the_cleaned_copy(lak
     validate_csv_drop(lake, "payment.csv", [MONDAY])
     (copy,) = raw.parent.parent.glob("copy=payment_cleaned/*/*.csv")
     assert copy.read_text().splitlines() == [",".join(schemas.PAYMENT.names), "1,2,3,4,4.99,2007-12-17 12:00:00.000001"]
-    assert bag(drop.rejected.read().select("line_no", "reason")) == bag([(3, "missing or unreadable: customer_id,amount")])
+    (rejected,) = drop.rejected.read().collect()
+    assert (rejected.line_no, rejected.reason) == (3, "missing or unreadable: customer_id,amount")
     assert bag(drop.profile.read().where("missing_count > 0")) == bag([(MONDAY, "customer_id", 2, 1)])
     assert raw.read_text() == text
 
@@ -48,7 +49,8 @@ def test_validation_keeps_the_raw_drop_and_a_rerun_replaces_the_cleaned_copy(lak
 def test_films_load_day_by_day_with_rejects_and_reports(spark, warehouse, caplog):
     days = [MONDAY, TUESDAY, WEDNESDAY]
     names = [("language", 1, "English  "), ("category", 1, "Drama"), ("category", 2, "Comedy")]
-    lookups = frame(spark, "kind string, lookup_id long, lookup_name string, batch_date date", [(*name, batch) for name in names for batch in days])
+    daily_names = [(*name, batch) for name in names for batch in days]
+    lookups = frame(spark, "kind string, lookup_id long, lookup_name string, batch_date date", daily_names)
     listed = [(1, 1, "PG", MONDAY), (1, 1, "R", TUESDAY), (1, 1, "PG", WEDNESDAY)]
     listed += [(2, 1, None, MONDAY), (2, 2, None, MONDAY), (3, 9, None, MONDAY)]
     keys = ("film_id", "category_id", "rating", "batch_date")
@@ -57,7 +59,8 @@ def test_films_load_day_by_day_with_rejects_and_reports(spark, warehouse, caplog
     for batch in days:
         assert dimensions.load_films(warehouse, films, lookups, [batch]) == [BatchReport("dim_film", batch, 1, 1)]
     assert bag(warehouse.dim_film.read().select("rating", "insert_date")) == bag(zip(["PG", "R", "PG"], days))
-    assert bag(dimensions.rejected_films(warehouse).read()) == bag([(MONDAY, 2, "conflict"), (MONDAY, 3, "no_category")])
+    rejects = [(MONDAY, 2, "conflict"), (MONDAY, 3, "no_category")]
+    assert bag(dimensions.rejected_films(warehouse).read()) == bag(rejects)
 
     before, quiet_day = files_under(warehouse.dim_film.path), WEDNESDAY.replace(day=20)
     dimensions.load_films(warehouse, films, lookups, [*days, quiet_day])
@@ -80,7 +83,8 @@ def test_sales_load_once_and_every_discarded_payment_has_a_reason(spark, warehou
         payment(5, 11, MONDAY),
         payment(6, 10, MONDAY, staff_id=99),
     ]
-    sources = shop.sources(spark, payments, [rental(10, MONDAY), rental(10, TUESDAY), rental(11, MONDAY, inventory_id=99)])
+    rentals = [rental(10, MONDAY), rental(10, TUESDAY), rental(11, MONDAY, inventory_id=99)]
+    sources = shop.sources(spark, payments, rentals)
     for batch in (MONDAY, TUESDAY, MONDAY):
         facts.load_sales(warehouse, sources, [batch])
 

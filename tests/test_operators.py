@@ -97,7 +97,8 @@ def test_a_session_continues_across_exactly_the_gap(spark):
     start, gap = at("2007-03-10 12:00"), timedelta(minutes=30)
     long_session = [start + number * gap for number in range(500)]
     late = long_session[-1] + gap + timedelta(microseconds=1)
-    rows = frame(spark, "id long, moment timestamp_ntz", enumerate([*long_session, late, late])).withColumn("key", F.lit(1))
+    events = [(1, number, moment) for number, moment in enumerate([*long_session, late, late])]
+    rows = frame(spark, "key long, id long, moment timestamp_ntz", events)
     sessions = with_sessions(rows, ["key"], "moment", "id", gap // timedelta(microseconds=1))
     assert bag(sessions.groupBy("session_start").count()) == bag([(start, 500), (late, 2)])
 
@@ -149,6 +150,7 @@ def test_giant_baskets_count_towards_frequent_sets(spark):
     candidates = {items for basket in ordinary for size in range(2, 6) for items in combinations(sorted(basket), size)}
     counts = {items: sum(basket.issuperset(items) for basket in baskets) for items in candidates}
 
-    rows = frame(spark, "basket long, item long", [(number, item) for number, items in enumerate(baskets) for item in items])
+    contents = [(number, item) for number, items in enumerate(baskets) for item in items]
+    rows = frame(spark, "basket long, item long", contents)
     expected = [(items, count, count / len(baskets)) for items, count in counts.items() if count >= 3]
     assert bag(frequent_sets(rows, ["basket"], "item", 3)) == bag(expected)

@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import hot_key_hashes, lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.queries import catalogue
-from tests.support import assert_matches_sql, bag, data_dir, expected_sql
+from tests.support import assert_matches_sql, bag, data_dir, expected_sql, plan
 
 ROWS = 60_000
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-def plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_partition(rows: DataFrame) -> int:
     """The checksum makes every column needed, or the optimizer would drop the join or window under test."""
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.bit_xor(F.hash(*rows.columns)))

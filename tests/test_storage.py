@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.plans.daily import RunLog, reset_warehouse
 from starloom.schemas import DATE, ID, TEXT, columns
 from starloom.session import scratch_folder, shared_folder
 from starloom.sources.csv_files import read_csv_inferred, read_csv_lines, read_csv_typed
@@ -21,7 +23,8 @@ from starloom.sources.lake import Lake
 from starloom.sources.ranges import DateRange, range_partitioned_table
 from starloom.sources.table import BY_BATCH, StoredTable
 from starloom.sources.views import run_sql
-from tests.support import at, bag, day, files_under, frame
+from starloom.sources.warehouse import Mart
+from tests.support import at, bag, day, files_under, frame, plan
 
 ITEM = columns(id=ID, note=TEXT, batch_date=DATE)
 MONDAY, TUESDAY = day("2007-12-24"), day("2007-12-25")
@@ -48,7 +51,8 @@ def test_an_empty_append_writes_nothing(table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(1000).selectExpr("id", "if(id = 999, raise_error('lost'), 'x') AS note", "current_date() AS batch_date")
+    note = "if(id = 999, raise_error('lost'), 'x') AS note"
+    failing = spark.range(1000).selectExpr("id", note, "DATE '2008-01-01' AS batch_date")
     with pytest.raises(JOB_FAILURE):
         table.overwrite(failing)
     assert bag(table.read()) == bag(STORED)
@@ -76,7 +80,8 @@ def test_rows_of_another_type_are_refused(table):
 
 
 def test_files_are_sorted_so_that_their_statistics_prune(spark, table):
-    table.overwrite(spark.range(5000).selectExpr("xxhash64(id) AS id", "'x' AS note", "DATE '2008-01-01' AS batch_date"))
+    shuffled = spark.range(5000).selectExpr("xxhash64(id) AS id", "'x' AS note", "DATE '2008-01-01' AS batch_date")
+    table.overwrite(shuffled)
     (folder,) = table.folders()
     for file in Path(table.path, folder).glob("*.parquet"):
         ids = pq.ParquetFile(file).read()["id"].to_pylist()
@@ -98,12 +103,18 @@ def test_the_fact_has_a_half_year_for_every_payment(spark, warehouse):
     halves = warehouse.fact_sale.read(layout=True).groupBy("payment_half").count()
     assert dict(halves.collect()) == {"2007h1": 2, "2007h2": 2, "2039h1": 1}
 
+    Mart(warehouse).release(MONDAY)
+    late_june = Mart(warehouse).sales_between(day("2007-06-02"), day("2007-06-30"))
+    assert late_june.count() == 1 and re.search(r"PartitionFilters: \[[^]]*2007h1", plan(late_june))
+
 
 def test_a_reset_spares_other_tables(spark, warehouse):
     other = warehouse.table("notes", ITEM)
     other.append(frame(spark, ITEM, STORED))
     warehouse.dim_store.append(frame(spark, schemas.DIM_STORE, [{"store_id": 1, "insert_date": MONDAY}]))
-    warehouse.reset()
+    RunLog(warehouse).record("release_mart", "succeeded", {"release_mart": MONDAY})
+    reset_warehouse(warehouse)
+    assert RunLog(warehouse).progress() == {}
     assert all(table.exists() and table.read().isEmpty() for table in warehouse.star.values())
     assert bag(other.read()) == bag(STORED)
 
@@ -131,6 +142,13 @@ def test_a_batch_lands_once_and_is_read_alone(lake, payments):
     assert quiet_day.isEmpty() and quiet_day.dtypes == payments.dtypes
 
 
+def test_files_staged_by_a_crashed_landing_do_not_double_the_batch(lake, payments):
+    staged = f"{lake.root}/payment_drop/_temporary/0/task_0/batch_date={MONDAY}/copy=raw"
+    payments.drop("batch_date").write.parquet(staged)
+    lake.land("payment_drop", payments)
+    assert bag(lake.read("payment_drop")) == bag(payments)
+
+
 def test_expiry_hides_old_batches_but_removes_nothing_from_a_given_lake(spark, lake, payments):
     lake.land("payment_drop", payments)
     (expired,) = lake.expire(day("2008-01-08"))
@@ -151,7 +169,8 @@ def test_expiry_frees_the_space_in_a_lake_that_this_run_made(spark, payments):
 def test_landed_lines_come_back_verbatim(spark, lake):
     # Deliberately damaged lines, made up for the test.
     texts = ['"1","4,99"', ' 1 , "open', "#1,2", "back\\slash,é", ",,", " ", "tab\there"]
-    lake.land_lines("payment.csv", ["a", "b"], frame(spark, "batch_date date, line_text string", [(MONDAY, text) for text in texts]))
+    delivered = frame(spark, "batch_date date, line_text string", [(MONDAY, text) for text in texts])
+    lake.land_lines("payment.csv", ["a", "b"], delivered)
     lines = lake.read_lines("payment.csv").orderBy("line_no").collect()
     assert lines[0].line_text == "a,b" and sorted(line.line_text for line in lines[1:]) == sorted(texts)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from starloom.queries import streams_sql
 from starloom.sources.inputs import read_input, stream_input
 from starloom.sources.table import StoredTable
 from starloom.streaming import drain, live, loads
-from starloom.streaming.matching import MATCH, stream_matches
+from starloom.streaming.matching import payment_matches, stream_matches
 from starloom.streaming.validation import LineValidation
 from tests.awkward_tables import BATCHES
 from tests.support import assert_matches_sql
@@ -27,7 +29,7 @@ class Feed:
     def __init__(self, spark, source: str, inbox: Path, name: str, in_order: bool, parts: int = 2) -> None:
         table = pq.read_table(f"{source}/{name}.parquet")
         if in_order:
-            groups = [BATCHES[number * len(BATCHES) // parts : (number + 1) * len(BATCHES) // parts] for number in range(parts)]
+            groups = batched(BATCHES, math.ceil(len(BATCHES) / parts))
             self.parts = [table.filter(pc.field("batch_date").isin(group)) for group in groups]
         else:
             order = random.Random(0).sample(range(len(table)), len(table))
@@ -81,7 +83,8 @@ def test_sales_are_loaded_once(spark, awkward_dir, lake, warehouse, checkpoint,
     run_with_a_crash(
         lambda: lake.land("payment_drop", deliveries.pop(0)), lambda: loads.stream_sales(lake, warehouse, checkpoint)
     )
-    assert_matches_sql(warehouse.fact_sale.read(), f"FROM stored_sale UNION ALL {streams_sql.STREAM_FACT_LOAD}", awkward_dir)
+    expected = f"FROM stored_sale UNION ALL {streams_sql.STREAM_FACT_LOAD}"
+    assert_matches_sql(warehouse.fact_sale.read(), expected, awkward_dir)
 
 
 def test_payments_pass_once(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash):
@@ -92,7 +95,9 @@ def test_payments_pass_once(awkward_dir, feed, warehouse, checkpoint, run_with_a
 
 def test_versions_are_opened_once(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash):
     snapshots, history = feed("customer_snapshot", in_order=True), loads.account_history(warehouse)
-    run_with_a_crash(snapshots.deliver, lambda: loads.stream_versions(snapshots.stream, "customer_id", history, checkpoint))
+    run_with_a_crash(
+        snapshots.deliver, lambda: loads.stream_versions(snapshots.stream, "customer_id", history, checkpoint)
+    )
     expected = f"SELECT {', '.join(history.schema.names)} FROM ({streams_sql.STREAM_CUSTOMER_HISTORY})"
     assert_matches_sql(history.read(), expected, awkward_dir)
 
@@ -103,7 +108,7 @@ def test_late_sales_count_once(awkward_dir, feed, warehouse, checkpoint, run_wit
     assert_matches_sql(totals.read(), streams_sql.STREAM_STORE_HOURLY_SALES, awkward_dir)
 
 
-def test_a_return_closes_a_rental_whenever_the_checkout_arrives(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash):
+def test_a_return_closes_a_rental_for_good(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash):
     rentals = feed("rental_drop", in_order=False)
     run_with_a_crash(rentals.deliver, lambda: live.stream_rentals_out(rentals.stream, warehouse, checkpoint))
     assert_matches_sql(live.open_rentals(warehouse).read(), streams_sql.STREAM_OPEN_RENTALS, awkward_dir)
@@ -117,12 +122,15 @@ def test_lines_are_validated_in_any_order(spark, awkward_dir, feed, tmp_path):
     assert_matches_sql(validation.line_counts(), streams_sql.STREAM_VALIDATE_DROPS, awkward_dir)
 
 
-@pytest.mark.parametrize("arrivals", [["p", "ppr", "rr"], ["rrr", "p", "pp"]])
-def test_matches_do_not_depend_on_which_stream_is_ahead(spark, awkward_dir, feed, checkpoint, tmp_path, arrivals):
-    feeds = {"p": feed("payment_drop", in_order=True, parts=3), "r": feed("rental_drop", in_order=True, parts=3)}
-    path = str(tmp_path / "matches")
-    for arrival in arrivals:
-        for side in arrival:
-            feeds[side].deliver()
-        drain(stream_matches(feeds["p"].stream, feeds["r"].stream, path, checkpoint))
-    assert_matches_sql(spark.read.schema(MATCH).parquet(path), streams_sql.STREAM_PAYMENT_RENTAL_JOIN, awkward_dir)
+@pytest.mark.parametrize("parts_per_increment", [[(1, 2), (2, 1)], [(3, 0), (0, 3)]])
+def test_either_stream_may_be_ahead(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash, parts_per_increment):
+    payments, rentals = (feed(name, in_order=True, parts=3) for name in ("payment_drop", "rental_drop"))
+    increments = iter(parts_per_increment)
+
+    def deliver():
+        for side, parts in zip((payments, rentals), next(increments)):
+            for _ in range(parts):
+                side.deliver()
+
+    run_with_a_crash(deliver, lambda: stream_matches(payments.stream, rentals.stream, warehouse, checkpoint))
+    assert_matches_sql(payment_matches(warehouse).read(), streams_sql.STREAM_PAYMENT_RENTAL_JOIN, awkward_dir)

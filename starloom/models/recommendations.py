@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
-from starloom.operators.rows import filter_not_null, union_all
+from starloom.operators.rows import filter_not_null, in_fixed_order, union_all
 from starloom.schemas import DOUBLE, ID, INT, columns
 from starloom.session import materialize
 from starloom.sources.inputs import no_rows
@@ -43,7 +43,8 @@ def recommend_films(sales: DataFrame, as_of: date, count: int = 10, taste_groups
     if seen.isEmpty():
         return no_rows(sales.sparkSession, _RECOMMENDATION)
     films = _film_vectors(seen)
-    tastes = materialize(_customer_vectors(lookup_join(seen, films, ["film_id"], "inner")))
+    directions = _customer_vectors(lookup_join(seen, films, ["film_id"], "inner"))
+    tastes = materialize(in_fixed_order(directions, "customer_id"))
     points = tastes.withColumn("features", array_to_vector(F.array(*_AXES)))
     model = KMeans(k=taste_groups, seed=0, maxIter=8, predictionCol="taste").fit(points)
     customers = model.transform(points).select("customer_id", "films_seen", "taste")

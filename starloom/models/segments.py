@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.rows import in_fixed_order
 from starloom.reports.customers import customer_value
-from starloom.session import in_parallel
+from starloom.session import in_parallel, materialize
 
 _AXES = ("double(recency_days)", "ln(1 + frequency)", "ln(1 + greatest(spend, 0))")
 
@@ -20,7 +21,7 @@ def segment_customers(sales: DataFrame, segments: int = 5, attempts: int = 3) ->
 
     K-means can settle in a poor optimum, so it is started from several seeds and the tightest result is kept.
     """
-    customers = customer_value(sales)
+    customers = materialize(in_fixed_order(customer_value(sales), "customer_id"))
     moments = customers.agg(*[F.expr(f"array(avg({axis}), stddev_pop({axis}))") for axis in _AXES]).first()
     if moments[0][0] is None:
         return customers.withColumn("segment", F.lit(0))

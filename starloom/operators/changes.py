@@ -21,15 +21,16 @@ def new_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
-def keys_near(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored values of an integer key that share a block of 1024 with a delivered one, repeats included.
+def rows_near(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer key may be among the delivered ones: all that are, and few that are not.
 
-    These are all that a delivery can collide with. Ids are issued in sequence, so one day touches few blocks, and
-    years of stored keys are discarded at the scan instead of being shuffled.
+    Ids are issued in sequence, so one day's fall into a narrow range and few blocks of 1024. Files outside the range
+    are skipped by their statistics, and rows of other blocks are dropped at the scan instead of being shuffled.
     """
+    lowest, highest = delivered.agg(F.min(key), F.max(key)).first()
     block = F.shiftright(key, 10).alias("_block")
-    touched = delivered.select(block).distinct()
-    return lookup_join(stored.select(key, block), touched, ["_block"], "left_semi").select(key)
+    in_range = stored.where(F.col(key).between(lowest, highest)).select("*", block)
+    return lookup_join(in_range, delivered.select(block).distinct(), ["_block"], "left_semi").drop("_block")
 
 
 def changed_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -73,11 +73,10 @@ def header_drift(lines: DataFrame, declared: Mapping[str, Sequence[str]]) -> Dat
     ``status`` is ``match``, ``reordered`` or ``different``; ``ragged_lines`` counts the data lines that have more
     or fewer cells than the header.
     """
-    lines = lines.where(F.col("file_name").isin(*declared))
     expected = F.coalesce(*[F.when(F.col("file_name") == name, F.lit(list(names))) for name, names in declared.items()])
     found = F.transform(_line_cells(), lambda cell: F.lower(unwrap_cell(cell)))
     headers = (
-        lines.where("line_no = 1")
+        lines.where((F.col("line_no") == 1) & F.col("file_name").isin(*declared))
         .withColumns({"expected": expected, "found": found})
         .selectExpr(
             "file_id",

@@ -15,6 +15,7 @@ from starloom.functions.text import tidy
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordered import with_rank_in
+from starloom.operators.rows import labelled
 
 SINCE = "insert_date"
 
@@ -41,19 +42,20 @@ def mark_new_versions(snapshots: DataFrame, stored: DataFrame, key: str) -> Data
     It does if the key has no earlier version or differs from the latest earlier one, unless a stored version has
     that date already. A row that opens no version equals the version before it, so comparing neighbours in time
     gives the same answer as loading day by day, and any number of days takes one shuffle.
+
+    New rows come back with their text tidied. The others, nearly all, come back without their attributes.
     """
-    timeline = (
-        snapshots.withColumn("_stored", F.lit(False))
-        .unionByName(stored.withColumn("_stored", F.lit(True)))
-        .withColumn("_state", _state(snapshots, key))
-    )
-    stored_first = Window.partitionBy(key).orderBy(SINCE, F.desc("_stored"))
-    earlier = stored_first.rowsBetween(Window.unboundedPreceding, -1)
+    state = _state(snapshots, key).alias("_state")
+    timeline = labelled({"stored": stored, "offered": snapshots}, "_origin").select(key, SINCE, "_origin", state)
+    in_time = f"OVER (PARTITION BY `{key}` ORDER BY {SINCE}, _origin DESC)"
+    # Where a stored and an offered row share a date, the stored one comes first and is the state to compare with.
+    before = f"""if(lag({SINCE}) {in_time} = lag({SINCE}, 2) {in_time},
+                    lag(_state, 2) {in_time}, lag(_state) {in_time})"""
     return (
-        timeline.withColumn("_date_taken", F.lag(SINCE).over(stored_first).eqNullSafe(F.col(SINCE)))
-        .withColumn("_before", F.last(F.expr("if(_date_taken, NULL, _state)"), ignorenulls=True).over(earlier))
-        .where("NOT _stored")
-        .select(*snapshots.columns, F.expr("NOT _date_taken AND NOT _before <=> _state AS is_new"))
+        timeline.withColumn("is_new", F.expr(f"NOT lag({SINCE}) {in_time} <=> {SINCE} AND NOT {before} <=> _state"))
+        .where("_origin = 'offered'")
+        .withColumn("_state", F.expr("if(is_new, _state, NULL)"))
+        .select(key, "_state.*", SINCE, "is_new")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.domains import to_domain
 from starloom.functions.missing import is_absent
 from starloom.functions.text import names_where, tidy
+from starloom.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -35,6 +36,11 @@ def with_computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFra
     return generated.select(*dict.fromkeys([*rows.columns, *values]))
 
 
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows laid out by their unique ``key``, so that a seeded algorithm sees them alike however they arrived."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+
+
 def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the columns in ``names``, in that order, each under its new name."""
     return rows.select(*names).toDF(*names.values())

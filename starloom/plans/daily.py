@@ -34,13 +34,14 @@ RELEASE = "release_mart"
 
 
 def import_warehouse(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> None:
-    """Start a warehouse from the facts and customer versions of its predecessor."""
+    """Start a warehouse from the facts and customer versions of its predecessor, and release them."""
     in_parallel(
         warehouse.spark,
         lambda: import_history(warehouse.fact_sale, sales),
         lambda: import_history(warehouse.dim_customer, customers),
         lambda: import_history(warehouse.dim_date, dates_of_sales(sales)),
     )
+    Mart(warehouse).release()
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
@@ -129,7 +130,7 @@ class DailyJob:
         self.log.record("rewind", "started", {"rewinding": from_date, "skipped": [*skipped, *without]})
         reports = self.run(through)
         if not reports and through >= from_date:
-            self.mart.release(self.log.reached(RELEASE))
+            self.mart.release()
         return reports
 
     def growth(self) -> DataFrame:
@@ -192,11 +193,11 @@ class DailyJob:
         marks = {name: min(self.log.reached(name), eve) for stage in self._stages() for name in stage}
         self.log.record("rewind", "succeeded", {**marks, "rewinding": None})
 
-    def _cleaned_drops(self) -> list[DataFrame]:
-        return [ValidatedDrop.of(self.lake, source).cleaned.read() for source in TYPED_DROPS]
+    def _cleaned_drops(self, batches: Sequence[date]) -> list[DataFrame]:
+        return [ValidatedDrop.of(self.lake, source).cleaned.read_batches(batches) for source in TYPED_DROPS]
 
     def _load_dates(self, batches: Sequence[date]) -> list[BatchReport]:
-        return load_dates(self.warehouse, *self._cleaned_drops(), batches)
+        return load_dates(self.warehouse, *self._cleaned_drops(batches), batches)
 
     def _load_films(self, batches: Sequence[date]) -> list[BatchReport]:
         snapshots = [self.lake.read(f"{name}_snapshot", batches) for name in ("film", "lookup")]
@@ -207,9 +208,9 @@ class DailyJob:
         return load_stores_and_customers(self.warehouse, *snapshots, batches)
 
     def _load_sales(self, batches: Sequence[date]) -> list[BatchReport]:
-        sources = SaleSources(*self._cleaned_drops(), self.lake.read("inventory"), self.lake.read("staff"))
+        sources = SaleSources(*self._cleaned_drops(batches), self.lake.read("inventory"), self.lake.read("staff"))
         return load_sales(self.warehouse, sources, batches)
 
     def _release(self, batches: Sequence[date]) -> list[BatchReport]:
-        self.mart.release(batches[-1])
+        self.mart.release()
         return []

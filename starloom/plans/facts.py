@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import names_where
-from starloom.operators.changes import keys_near, new_keys
+from starloom.operators.changes import new_keys, rows_near
 from starloom.operators.dedup import collapse_copies, least_per_key, without_conflicts
 from starloom.operators.history import as_of_join
 from starloom.operators.joins import lookup_join
@@ -49,13 +49,13 @@ def settle_payments(sources: SaleSources, stored_sales: DataFrame) -> DataFrame:
     rentals = with_film(sound_rentals(sources.rentals), sources.inventory, like=sources.rentals)
     with_rental = lookup_join(payments, rentals, ["batch_date", "rental_id"], like=sources.payments)
     matched = with_store(with_rental, sources.staff, like=sources.payments)
-    stored = keys_near(stored_sales, sources.payments, "payment_id").distinct().withColumn("_stored", F.lit(True))
+    stored = rows_near(stored_sales, sources.payments, "payment_id").selectExpr("payment_id", "true AS _stored")
     loadable_on = F.expr("if(NOT conflict AND unmatched IS NULL, batch_date, NULL)")
     outcome = """CASE WHEN conflict THEN 'conflict'
                       WHEN _stored OR _loaded_on < batch_date THEN 'already_loaded'
                       ELSE coalesce(unmatched, 'loaded') END"""
     return (
-        matched.join(stored, "payment_id", "left")
+        matched.join(stored.distinct(), "payment_id", "left")
         .withColumn("_loaded_on", F.min(loadable_on).over(Window.partitionBy("payment_id")))
         .withColumn("outcome", F.expr(outcome))
         .drop("_stored", "_loaded_on")
@@ -135,14 +135,14 @@ def load_sales_with_history(warehouse: Warehouse, sources: SaleSources, batches:
         offered = union_all([unloaded.read(), delivered], fill_missing=True)
         first = least_per_key(offered, ["payment_id"], ["batch_date", F.isnull("unmatched")])
         ids = union_all(rows.select("payment_id") for rows in (unloaded.read(), sources.payments))
-        return materialize(new_keys(first, keys_near(warehouse.fact_sale.read(), ids, "payment_id"), ["payment_id"]))
+        return materialize(new_keys(first, rows_near(warehouse.fact_sale.read(), ids, "payment_id"), ["payment_id"]))
 
     open_payments, _ = in_parallel(
         warehouse.spark, first_deliveries, lambda: history.replace_batches(batches, sound_rentals(sources.rentals))
     )
     refused = open_payments.where("unmatched != 'no_rental'")
     waiting = open_payments.where("unmatched IS NULL OR unmatched = 'no_rental'").drop("unmatched")
-    awaited = history.read().join(waiting.select("rental_id").distinct(), "rental_id", "left_semi")
+    awaited = rows_near(history.read(), waiting, "rental_id")
     states = stamp_batch(with_film(awaited, sources.inventory, like=sources.rentals))
     matched = materialize(with_store(as_of_join(waiting, states, "rental_id", "batch_date"), sources.staff, waiting))
 

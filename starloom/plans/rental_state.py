@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.changes import rows_near
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.rows import filter_not_null
 from starloom.plans.star import RENTAL_RECENCY
@@ -25,7 +26,8 @@ def merge_rentals(state: StoredTable, rentals: DataFrame) -> None:
     The newest state wins wherever it came from, so batches may be merged in any order and any number of times.
     """
     delivered = filter_not_null(rentals, "rental_id").withColumn("first_batch", F.col("batch_date"))
-    known = state.read().join(delivered.select("rental_id").distinct(), "rental_id", "left_semi")
+    nearby = rows_near(state.read(), delivered, "rental_id")
+    known = nearby.join(delivered.select("rental_id").distinct(), "rental_id", "left_semi")
     touched = state.partitions_of(known)
     candidates = state.read(only=touched).unionByName(delivered)
     merged = greatest_per_key(candidates, ["rental_id"], RENTAL_RECENCY, first_batch=F.min("first_batch"))

@@ -49,7 +49,7 @@ class ValidatedDrop:
             cleaned = lake.cleaned_copy(source, name, schema, file_format="csv", options=CSV_OPTIONS)
         else:
             rejected = columns(schemas.DATED_SOURCES[source], reason=TEXT)
-            cleaned = lake.cleaned_copy(source, name, schemas.DATED_SOURCES[source])
+            cleaned = lake.cleaned_copy(source, name, schemas.DATED_SOURCES[source], rebalance=False)
         return cls(cleaned, lake.findings(source, "rejected", rejected), lake.findings(source, "profile", _PROFILE))
 
     def store(self, checked: DataFrame, profile: DataFrame, batches: Sequence[date]) -> list[BatchReport]:

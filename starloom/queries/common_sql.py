@@ -78,14 +78,20 @@ def new_versions(snapshots: str, key: str, attributes: str, stored: str | None =
 SALE_MEASURES = f"count(*) AS sale_count, {total('sale_amount')} AS revenue"
 PAYMENT_MONTH = "year(payment_date)::INT AS year, month(payment_date)::INT AS month"
 
-CSV_CELLS = r"""(
-    SELECT *, list_transform(
-        regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^,])*),', 1),
-        lambda cell: trim(regexp_replace(cell, '^"(.*)"$', '\1'), ' ')) AS cells
-    FROM csv_drop)"""
 
+def split_lines(cell: str = '(?:"[^"]*"|[^,])*') -> str:
+    """The CSV lines with their ``cells``, given the pattern of one cell."""
+    return rf"""(
+        SELECT *, list_transform(
+            regexp_extract_all(line_text || ',', '({cell}),', 1),
+            lambda cell: trim(regexp_replace(cell, '^"(.*)"$', '\1'), ' ')) AS cells
+        FROM csv_drop)"""
 
-def parsed_lines(file_name: str, id_digits: int = 18) -> str:
+
+CSV_CELLS = split_lines()
+
+
+def parsed_lines(file_name: str, id_digits: int = 18, lines: str = CSV_CELLS) -> str:
     """The typed data lines of one kind of CSV file, with their verdict."""
 
     def value(name: str, cell: str) -> str:
@@ -102,7 +108,7 @@ def parsed_lines(file_name: str, id_digits: int = 18) -> str:
     return f"""(
         SELECT *, {accepted} AS accepted FROM (
             SELECT file_id, line_no, batch_date, {values}
-            FROM {CSV_CELLS} WHERE file_name = '{file_name}' AND line_no <> 1 AND line_text <> ''))"""
+            FROM {lines} WHERE file_name = '{file_name}' AND line_no <> 1 AND line_text <> ''))"""
 
 
 COMPLETE_PAYMENTS = f"(SELECT * FROM payment_drop WHERE COLUMNS(*) IS NOT NULL AND NOT {is_nan('amount')})"

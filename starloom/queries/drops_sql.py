@@ -12,7 +12,10 @@ VALIDATE_RENTAL_DROP = f"SELECT * FROM {common.parsed_lines('rental.csv')}"
 
 CSV_CLEANED_SINK = f"SELECT {', '.join(common.RENTAL_COLUMNS)}, batch_date FROM ({VALIDATE_RENTAL_DROP}) WHERE accepted"
 
-CSV_SCAN_TYPED = f"SELECT {', '.join(common.PAYMENT_COLUMNS)} FROM {common.parsed_lines('payment.csv', id_digits=19)}"
+# Spark's CSV reader honours a quote only at the start of a cell.
+_EXPORTED_PAYMENTS = common.parsed_lines("payment.csv", id_digits=19, lines=common.split_lines('"[^"]*"|[^,]*'))
+
+CSV_SCAN_TYPED = f"SELECT {', '.join(common.PAYMENT_COLUMNS)} FROM {_EXPORTED_PAYMENTS}"
 
 VALIDATE_BATCH = f"""
 WITH judged AS (

@@ -37,6 +37,7 @@ DECLARED_RANGES = (
 )
 
 # What the raw, uncleaned sales join would hold. Repeats are multiplied as counts instead of being paired up.
+# The hint gives the rental totals a shuffle of their own, which adaptive execution needs to split a hot rental.
 RAW_SALES_JOIN = """
 WITH rental_counts AS (
     SELECT batch_date, rental_id, inventory_id, count(*) AS states, count_if(return_date IS NULL) AS unreturned
@@ -50,7 +51,7 @@ WITH rental_counts AS (
 ), paid AS (
     SELECT batch_date, rental_id, store_id, payment_id, deliveries FROM payment_counts JOIN staff USING (staff_id)
 ), rentals AS (
-    SELECT batch_date, rental_id, sum(states) AS states, sum(unreturned) AS unreturned
+    SELECT /*+ REBALANCE */ batch_date, rental_id, sum(states) AS states, sum(unreturned) AS unreturned
     FROM rented GROUP BY batch_date, rental_id
 ), joined AS (
     SELECT batch_date, store_id, payment_id, NULL AS film_id,

@@ -50,7 +50,7 @@ def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment rows whose id the fact does not hold."""
     payments, sales = read_inputs(spark, data_dir, "payment_drop", "stored_sale")
-    return changes.new_keys(payments, changes.keys_near(sales, payments, "payment_id"), ["payment_id"])
+    return changes.new_keys(payments, changes.rows_near(sales, payments, "payment_id"), ["payment_id"])
 
 
 def union_dates(spark: SparkSession, data_dir: str) -> DataFrame:

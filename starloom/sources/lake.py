@@ -101,13 +101,16 @@ class Lake:
     def expire(self, today: date, keep_days: int = REPLAY_DAYS) -> list[str]:
         """Expire the batches dated more than ``keep_days`` before ``today`` and return their folders.
 
-        Expired drops can no longer be read or replayed. Their folders are removed only from a lake that this run
-        created; in any other they are left for the storage's lifecycle rules to reclaim.
+        Expired drops and their cleaned copies can no longer be read or replayed. Their folders are removed only from
+        a lake that this run created; in any other they are left for the storage's lifecycle rules to reclaim.
         """
         horizon = today - timedelta(days=keep_days)
         if horizon > self.horizon():
             self._retention.add({"expired_before": horizon})
         expired = [name for name in self._folder.glob("*/batch_date=*") if _batch_of(name) < horizon]
+        for source in {name.partition("/")[0] for name in expired}:
+            cleaned_copy = StoredTable(self.spark, f"{self.root}/{source}", columns())
+            cleaned_copy.replace_batches([_batch_of(name) for name in expired], None)
         if isinstance(self._folder, TemporaryFolder):
             for name in expired:
                 self._folder.remove(name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -108,6 +109,10 @@ class StoredTable:
             rows = no_rows(self.spark, laid_out)
         return rows.select(*(laid_out if layout else declared).names)
 
+    def read_batches(self, batches: Collection[date]) -> DataFrame:
+        """The partitions whose first column is one of ``batches``; the other folders are not even listed."""
+        return self.read(only=self._partitions_of_batches(batches))
+
     def partitions_of(self, rows: DataFrame) -> set[PartitionValues]:
         """The partitions into which ``rows`` fall."""
         values = [self._partition_value(rows, partition).cast("string") for partition in self.partitions]
@@ -131,15 +136,14 @@ class StoredTable:
         return self._change(rows, lambda partition: True, notes)
 
     def replace_partitions(
-        self, partitions: Collection[PartitionValues], rows: DataFrame, notes: Mapping[str, Any] | None = None
+        self, partitions: Collection[PartitionValues], rows: DataFrame | None, notes: Mapping[str, Any] | None = None
     ) -> bool:
         """Swap those partitions for ``rows``. A partition for which there are no rows is cleared."""
         return self._change(rows, lambda partition: partition in partitions, notes)
 
-    def replace_batches(self, batches: Collection[object], rows: DataFrame) -> bool:
-        """Swap the partitions whose first column has one of the values in ``batches`` for ``rows``."""
-        replaced = {str(batch) for batch in batches}
-        return self._change(rows, lambda partition: partition[0] in replaced, None)
+    def replace_batches(self, batches: Collection[date], rows: DataFrame | None) -> bool:
+        """Swap the partitions whose first column is one of ``batches`` for ``rows``, or for nothing."""
+        return self.replace_partitions(self._partitions_of_batches(batches), rows)
 
     def replace_where(self, condition: Column, rows: DataFrame | None = None) -> bool:
         """Swap the rows that meet ``condition`` for ``rows``, rewriting only the partitions that hold any."""
@@ -147,6 +151,10 @@ class StoredTable:
         kept = self.read(layout=True, only=touched).where(~condition.eqNullSafe(True))
         return self.replace_partitions(touched, kept if rows is None else kept.unionByName(self._laid_out(rows)))
 
+    def _partitions_of_batches(self, batches: Collection[date]) -> set[PartitionValues]:
+        wanted = {batch.isoformat() for batch in batches}
+        return {values for values in map(_partition_values, self.folders()) if values[0] in wanted}
+
     def _partition_value(self, rows: DataFrame, partition: Partition) -> Column:
         derived = partition.rule is not None and partition.name not in rows.columns
         return F.expr(partition.rule if derived else f"`{partition.name}`")
@@ -184,14 +192,13 @@ class StoredTable:
         return self._folders_of_write(write_id)
 
     def _change(
-        self, rows: DataFrame, is_replaced: Callable[[PartitionValues], bool], notes: Mapping[str, Any] | None
+        self, rows: DataFrame | None, is_replaced: Callable[[PartitionValues], bool], notes: Mapping[str, Any] | None
     ) -> bool:
         version = self.version()
-        before = self._journal.read(version)
-        old_folders, old_notes = before.get("folders", []), before.get("notes", {})
-        folders = [name for name in old_folders if not is_replaced(_partition_values(name))] + self._write_files(rows)
-        new_notes = {**old_notes, **(notes or {})}
-        if folders == old_folders and new_notes == old_notes:
-            return False
-        self._journal.add({"schema": self.schema.jsonValue(), "folders": folders, "notes": new_notes}, after=version)
-        return True
+        before = {"schema": self.schema.jsonValue(), "folders": [], "notes": {}, **self._journal.read(version)}
+        kept = [name for name in before["folders"] if not is_replaced(_partition_values(name))]
+        written = [] if rows is None else self._write_files(rows)
+        after = {**before, "folders": kept + written, "notes": {**before["notes"], **(notes or {})}}
+        if after != before:
+            self._journal.add(after, after=version)
+        return after != before

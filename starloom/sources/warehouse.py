@@ -83,11 +83,11 @@ class Mart:
         """The version of each table that analysts see; 0, the empty table, before the first release."""
         return self._releases.latest().get("versions", dict.fromkeys(self._warehouse.star, 0))
 
-    def release(self, batch_date: date) -> None:
+    def release(self) -> None:
+        """Show analysts the warehouse as it is now."""
         versions = {name: table.version() for name, table in self._warehouse.star.items()}
-        release = {"batch_date": batch_date.isoformat(), "versions": versions}
-        if release != self._releases.latest():
-            self._releases.add(release)
+        if versions != self.versions():
+            self._releases.add({"versions": versions})
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables, all of the same release."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import hour_start
-from starloom.operators.changes import keys_near, new_keys
+from starloom.operators.changes import new_keys, rows_near
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.rows import filter_not_null
 from starloom.reports import measures
@@ -69,7 +69,7 @@ def stream_rentals_out(rentals: DataFrame, warehouse: Warehouse, checkpoint: str
             *[F.min(name).alias(name) for name in ("inventory_id", "customer_id", "out_since")],
             *[F.max(name).alias(name) for name in ("last_batch", "returned")],
         )
-        unsettled = materialize(new_keys(merged, keys_near(closed.read(), states, "rental_id"), ["rental_id"]))
+        unsettled = materialize(new_keys(merged, rows_near(closed.read(), states, "rental_id"), ["rental_id"]))
         # Closing comes first: a stop in between must not leave a return that neither table remembers.
         closed.append(unsettled.where("returned"))
         still_out.overwrite(unsettled.where("NOT returned"))

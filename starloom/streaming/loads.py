@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom import schemas
 from starloom.operators.calendar import batch_dates
-from starloom.operators.changes import keys_near, new_keys
+from starloom.operators.changes import new_keys, rows_near
 from starloom.operators.dedup import least_per_key
 from starloom.operators.history import mark_new_versions
 from starloom.operators.rows import stamp_batch, tidy_text
@@ -45,7 +45,7 @@ def stream_first_deliveries(payments: DataFrame, target: StoredTable, checkpoint
 
     def append_unseen(increment: DataFrame) -> None:
         first = least_per_key(valid_payments(increment), ["payment_id"], ["batch_date", "payment_date", "amount"])
-        target.append(new_keys(first, keys_near(target.read(), increment, "payment_id"), ["payment_id"]))
+        target.append(new_keys(first, rows_near(target.read(), increment, "payment_id"), ["payment_id"]))
 
     return for_each_increment(payments, checkpoint, append_unseen)
 

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.operators.calendar import batch_dates
 from starloom.operators.joins import lookup_join
 from starloom.operators.rows import filter_not_null, union_all
-from starloom.plans.loading import of_batches
 from starloom.schemas import DATE, ID, MOMENT, columns
 from starloom.session import materialize
 from starloom.sources.table import BY_BATCH, StoredTable
@@ -53,8 +52,8 @@ def stream_matches(
 
     def match(increment: DataFrame, number: int) -> None:
         shifts = [timedelta(days=days) for days in range(-max_days, max_days + 1)]
-        reachable = sorted({day + shift for day in batch_dates(increment) for shift in shifts})
-        earlier = of_batches(seen.read(), reachable).withColumn("is_new", F.lit(False))
+        reachable = {day + shift for day in batch_dates(increment) for shift in shifts}
+        earlier = seen.read_batches(reachable).withColumn("is_new", F.lit(False))
         both = earlier.unionByName(increment.withColumn("is_new", F.lit(True)))
         arrivals = materialize(both.groupBy(*_ARRIVAL.names).agg(F.bool_and("is_new").alias("is_new")))
         # The note travels with the matches, so an increment that is delivered again does not append them twice.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.churn import backtest_churn
 from starloom.models.forecast import backtest_revenue
+from starloom.models.recommendations import recommend_films
 from starloom.queries import estimates, reports_sql
 from starloom.reports.summaries import CustomerReach, SeenPayments
 from starloom.sources.inputs import read_input
@@ -122,6 +123,13 @@ def test_recommendations_beat_the_most_popular_films(spark, sample):
     assert len(recommended & later) > 1.5 * len(baseline & later)
 
 
+def test_recommendations_depend_neither_on_later_sales_nor_on_row_order(spark, awkward_dir):
+    sales, as_of = read_input(spark, awkward_dir, "stored_sale"), estimates.TRAINED_BEFORE
+    reordered_past = sales.where(F.to_date("payment_date") < as_of).repartition(5, "payment_id")
+    first, second = (bag(recommend_films(rows, as_of, taste_groups=3)) for rows in (sales, reordered_past))
+    assert first == second
+
+
 def test_segments_are_tight_clusters(spark, sample):
     segmented = estimates.customer_segments(spark, sample)
     assert_matches_sql(segmented.drop("segment"), reports_sql.CUSTOMER_VALUE, sample)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.changes import rows_near
 from starloom.operators.joins import hot_key_hashes, lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.queries import catalogue
+from starloom.sources.inputs import read_input
 from tests.support import assert_matches_sql, bag, data_dir, expected_sql, plan
 
 ROWS = 60_000
@@ -80,6 +82,14 @@ def test_plans_hold_no_cross_join_and_no_python(spark, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan(catalogue()[name](spark, data_dir("sf0.001"))))
 
 
+def test_the_delivered_id_range_reaches_the_scan_of_the_fact(spark, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    sales = read_input(spark, data_dir("sf0.001"), "stored_sale")
+    nearby = rows_near(sales, sales.where("insert_date = '2007-12-01'"), "payment_id")
+    assert 0 < len(nearby.collect()) < sales.count()
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(payment_id", plan(nearby))
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     scans = re.findall(r"ReadSchema: (\S+)", plan(catalogue()["sales_by_rating_month"](spark, data_dir("sf0.001"))))

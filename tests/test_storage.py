@@ -103,7 +103,7 @@ def test_the_fact_has_a_half_year_for_every_payment(spark, warehouse):
     halves = warehouse.fact_sale.read(layout=True).groupBy("payment_half").count()
     assert dict(halves.collect()) == {"2007h1": 2, "2007h2": 2, "2039h1": 1}
 
-    Mart(warehouse).release(MONDAY)
+    Mart(warehouse).release()
     late_june = Mart(warehouse).sales_between(day("2007-06-02"), day("2007-06-30"))
     assert late_june.count() == 1 and re.search(r"PartitionFilters: \[[^]]*2007h1", plan(late_june))
 
@@ -161,7 +161,10 @@ def test_expiry_frees_the_space_in_a_lake_that_this_run_made(spark, payments):
     folder = scratch_folder(spark, "lake")
     lake = Lake(spark, folder)
     lake.land("payment_drop", payments)
+    cleaned = lake.cleaned_copy("payment_drop", "payment_cleaned", schemas.PAYMENT_DROP)
+    cleaned.append(payments)
     lake.expire(day("2008-01-08"))
+    assert bag(cleaned.read()) == bag(lake.read("payment_drop"))
     assert folder.path.startswith(shared_folder(spark))
     assert folder.glob("payment_drop/batch_date=*") == [f"payment_drop/batch_date={TUESDAY}"]
 

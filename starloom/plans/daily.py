@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict
-from datetime import UTC, date, datetime, timedelta
+from dataclasses import asdict, replace
+from datetime import date
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +17,10 @@ from starloom.operators.rows import labelled, union_all
 from starloom.plans.dimensions import dates_of_sales, load_dates, load_films, load_stores_and_customers
 from starloom.plans.facts import SaleSources, load_sales
 from starloom.plans.loading import BatchReport
+from starloom.plans.run_log import Progress, RunLog
 from starloom.plans.validation import TYPED_DROPS, ValidatedDrop, validate_typed_drop
 from starloom.schemas import DATED_SOURCES
 from starloom.session import in_parallel
-from starloom.sources.files import Journal
 from starloom.sources.lake import Lake
 from starloom.sources.warehouse import LOAD_BATCH, Mart, Warehouse, import_history
 
@@ -46,39 +44,10 @@ def import_warehouse(warehouse: Warehouse, sales: DataFrame, customers: DataFram
 
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Empty the star and forget all progress, so that the next run starts from the lake's oldest batch."""
-    RunLog(warehouse).start_over()
+    RunLog(warehouse).record("reset", "started", lambda _: Progress())
     warehouse.recreate_star()
 
 
-class RunLog:
-    """The outcome of every task, on storage. Each entry also carries the progress so far, so a restart reads one file.
-
-    Progress maps each task to the last batch that it finished. Besides, ``started`` is the last batch that any run
-    took on, ``rewinding`` the date from which rows are being withdrawn, and ``skipped`` the batches ruled out.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._journal = Journal(warehouse.spark, f"{warehouse.root}/_runs")
-        self._lock = threading.Lock()
-
-    def entries(self) -> list[dict[str, Any]]:
-        return self._journal.records()
-
-    def progress(self) -> dict[str, Any]:
-        return self._journal.latest().get("progress", {})
-
-    def reached(self, mark: str) -> date:
-        return date.fromisoformat(self.progress().get(mark) or date.min.isoformat())
-
-    def record(self, task: str, status: str, progress: dict[str, Any], **details: Any) -> None:
-        with self._lock:
-            entry = {"task": task, "status": status, "at": datetime.now(UTC), **details}
-            self._journal.add({**entry, "progress": {**self.progress(), **progress}})
-
-    def start_over(self) -> None:
-        self._journal.add({"task": "reset", "status": "succeeded", "at": datetime.now(UTC), "progress": {}})
-
-
 class DailyJob:
     """Loads a warehouse from a lake. All that it knows between runs is on storage."""
 
@@ -93,17 +62,15 @@ class DailyJob:
 
         History must be loaded in order, so earlier batches that are still due come along in the same pass, and an
         interrupted run is completed. Finished tasks are not repeated. Any failure is recorded and raised, and leaves
-        the mart as it was.
+        the mart as it was. A batch that lands after later ones were loaded is refused, because it needs a ``replay``.
         """
         self._complete_rewind()
-        if batch_date <= self.log.reached(RELEASE):
-            return []
-        due = self._unreleased(through=max(batch_date, self.log.reached("started")))
+        due = self._due_batches(batch_date)
         if not due:
-            log.warning("The lake holds no batch that is due.")
+            log.info("No batch is due.")
             return []
 
-        self.log.record("run", "started", {"started": due[-1]}, batches=due)
+        self.log.record("run", "started", lambda progress: replace(progress, taken=sorted({*progress.taken, *due})))
         reports = []
         for stage in self._stages():
             steps = [partial(self._perform, name, task, due) for name, task in stage.items()]
@@ -125,11 +92,13 @@ class DailyJob:
             raise ValueError(f"Batches before {self.lake.horizon()} have left the lake and cannot be replayed.")
         if any(day < from_date for day in without):
             raise ValueError("Only replayed batches can be left out.")
-        through = self.log.reached("started")
-        skipped = [day for day in self.log.progress().get("skipped", []) if day < str(from_date)]
-        self.log.record("rewind", "started", {"rewinding": from_date, "skipped": [*skipped, *without]})
-        reports = self.run(through)
-        if not reports and through >= from_date:
+        self._complete_rewind()
+        before = self.log.progress()
+        skipped = [*(day for day in before.skipped if day < from_date), *without]
+        self.log.record("rewind", "started", lambda progress: replace(progress, rewinding=from_date, skipped=skipped))
+        reports = self.run(before.last_taken)
+        if not reports and from_date <= before.last_taken:
+            # Every withdrawn batch was left out, so no run has released the withdrawal.
             self.mart.release()
         return reports
 
@@ -152,10 +121,17 @@ class DailyJob:
         totals = added.select("batch_date", "table_name", "rows_added", rows_total.alias("rows_total"), "amount_added")
         return totals.where("batch_date IS NOT NULL")
 
-    def _unreleased(self, through: date) -> list[date]:
-        released, skipped = self.log.reached(RELEASE), self.log.progress().get("skipped", [])
-        landed = self.lake.batches(*DATED_SOURCES)
-        return [day for day in landed if released < day <= through and str(day) not in skipped]
+    def _due_batches(self, batch_date: date) -> list[date]:
+        progress = self.log.progress()
+        released = progress.reached(RELEASE)
+        if batch_date <= released:
+            return []
+        landed = [day for day in self.lake.batches(*DATED_SOURCES) if day not in progress.skipped]
+        furthest = max(progress.finished.values(), default=date.min)
+        overtaken = [day for day in landed if day <= furthest and day not in progress.taken]
+        if overtaken:
+            raise ValueError(f"Batch {overtaken[0]} landed after later ones were loaded; replay from that date.")
+        return [day for day in landed if released < day <= max(batch_date, progress.last_taken)]
 
     def _stages(self) -> list[dict[str, Task]]:
         """The tasks by name. Those of one stage are independent and run together."""
@@ -171,27 +147,25 @@ class DailyJob:
         ]
 
     def _perform(self, name: str, task: Task, due: Sequence[date]) -> list[BatchReport]:
-        finished = self.log.reached(name)
+        finished = self.log.progress().reached(name)
         batches = [day for day in due if day > finished]
         if not batches:
             return []
         try:
             reports = task(batches)
         except Exception as error:
-            self.log.record(name, "failed", {}, batches=batches, error=f"{type(error).__name__}: {error}")
+            self.log.record(name, "failed", batches=batches, error=f"{type(error).__name__}: {error}")
             raise
-        self.log.record(name, "succeeded", {name: batches[-1]}, batches=batches, reports=list(map(asdict, reports)))
+        details = {"batches": batches, "reports": [asdict(report) for report in reports]}
+        self.log.record(name, "succeeded", lambda progress: progress.with_finished(name, batches[-1]), **details)
         return reports
 
     def _complete_rewind(self) -> None:
-        if not self.log.progress().get("rewinding"):
-            return
-        from_date = self.log.reached("rewinding")
-        for table in reversed(self.warehouse.star.values()):
-            table.replace_where(F.col(LOAD_BATCH.name) >= from_date)
-        eve = from_date - timedelta(days=1)
-        marks = {name: min(self.log.reached(name), eve) for stage in self._stages() for name in stage}
-        self.log.record("rewind", "succeeded", {**marks, "rewinding": None})
+        from_date = self.log.progress().rewinding
+        if from_date:
+            for table in reversed(self.warehouse.star.values()):
+                table.replace_where(F.col(LOAD_BATCH.name) >= from_date)
+            self.log.record("rewind", "succeeded", Progress.rewound)
 
     def _cleaned_drops(self, batches: Sequence[date]) -> list[DataFrame]:
         return [ValidatedDrop.of(self.lake, source).cleaned.read_batches(batches) for source in TYPED_DROPS]

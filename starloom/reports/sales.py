@@ -97,14 +97,33 @@ def by_customer_place(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def calendar_totals(sales: DataFrame) -> DataFrame:
-    """Sales and exact distinct customers by day, month, quarter, year and in all; ``grain`` tells which."""
+    """Sales and exact distinct customers by day, month, quarter, year and in all; ``grain`` tells which.
+
+    A customer is counted for a period on their first day in it. That makes distinct customers add up over days, so
+    the subtotals come from the daily totals rather than from five copies of every customer's days.
+    """
     periods = ["year", "quarter", "month", "day"]
-    per_customer = sales.groupBy(*_paid_in(*periods), "customer_id").agg(*measures.of_sales())
-    totals = per_customer.rollup(*periods).agg(
-        *measures.of_subtotals(), F.count_distinct("customer_id").alias("customers")
+    previous = F.lag("date").over(Window.partitionBy("customer_id").orderBy("date"))
+    is_first_in = {
+        "day": F.lit(True),
+        **{unit: ~F.trunc(previous, unit).eqNullSafe(F.trunc("date", unit)) for unit in ("month", "quarter", "year")},
+        "all": previous.isNull(),
+    }
+    firsts = {f"first_in_{grain}": is_first & F.isnotnull("customer_id") for grain, is_first in is_first_in.items()}
+    daily = (
+        sales.groupBy("customer_id", F.to_date("payment_date").alias("date"))
+        .agg(*measures.of_sales())
+        .withColumns(firsts)
+        .groupBy("date")
+        .agg(*measures.of_subtotals(), *[F.count_if(name).alias(name) for name in firsts])
+    )
+    periods_left_out = F.bit_count(F.grouping_id())
+    totals = daily.withColumns(calendar_attributes("date")).rollup(*periods).agg(
+        F.lit(list(is_first_in))[periods_left_out].alias("grain"),
+        *measures.of_subtotals(),
+        F.array(*map(F.sum, firsts))[periods_left_out].alias("customers"),
     )
-    finest = [F.when(F.isnotnull(period), period) for period in reversed(periods)]
-    return totals.select(F.coalesce(*finest, F.lit("all")).alias("grain"), "*")
+    return totals.select("grain", *periods, "sale_count", "revenue", "customers")
 
 
 def by_weekday_and_hour(sales: DataFrame) -> DataFrame:

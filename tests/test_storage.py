@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.plans.daily import RunLog, reset_warehouse
+from starloom.plans.daily import reset_warehouse
+from starloom.plans.run_log import Progress, RunLog
 from starloom.schemas import DATE, ID, TEXT, columns
 from starloom.session import scratch_folder, shared_folder
 from starloom.sources.csv_files import read_csv_inferred, read_csv_lines, read_csv_typed
@@ -44,6 +46,12 @@ def payments(spark):
     return frame(spark, schemas.PAYMENT_DROP, [{"payment_id": 1, "batch_date": MONDAY}, {"batch_date": TUESDAY}])
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_an_empty_append_writes_nothing(table):
     before = files_under(table.path)
     assert not table.append(table.read().where("id < 0"))
@@ -112,9 +120,9 @@ def test_a_reset_spares_other_tables(spark, warehouse):
     other = warehouse.table("notes", ITEM)
     other.append(frame(spark, ITEM, STORED))
     warehouse.dim_store.append(frame(spark, schemas.DIM_STORE, [{"store_id": 1, "insert_date": MONDAY}]))
-    RunLog(warehouse).record("release_mart", "succeeded", {"release_mart": MONDAY})
+    RunLog(warehouse).record("load", "succeeded", lambda progress: progress.with_finished("load", MONDAY))
     reset_warehouse(warehouse)
-    assert RunLog(warehouse).progress() == {}
+    assert RunLog(warehouse).progress() == Progress()
     assert all(table.exists() and table.read().isEmpty() for table in warehouse.star.values())
     assert bag(other.read()) == bag(STORED)
 

@@ -12,11 +12,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,29 +37,30 @@ class Lake:
         self._retention = Journal(spark, f"{self.root}/_retention")
 
     def batches(self, *sources: str) -> list[date]:
-        """The dates, in order, for which any of the sources has a drop that has not expired."""
-        found = {_batch_of(name) for source in sources for name in self._folder.glob(f"{source}/*/copy=raw")}
+        """The dates, in order, for which any of the sources has a complete drop that has not expired."""
+        landed = {day for source in sources for day in self._on_storage(source) - self._unfinished(source)}
         horizon = self.horizon()
-        return sorted(day for day in found if day >= horizon)
+        return sorted(day for day in landed if day >= horizon)
 
     def land(self, source: str, rows: DataFrame) -> None:
         """Store a delivery: dated rows in their batches' folders, a current extract in place of the previous one.
 
-        A batch that is already in the lake is left as it is, so landing twice does not double it.
+        A batch that is already in the lake is left as it is, so landing twice does not double it. New batches
+        become readable only when the whole delivery is stored.
         """
         if source in CURRENT_EXTRACTS:
             self._extract(source).overwrite(rows)
         else:
-            self._raw_writer(source, rows.select(*INPUT_TABLES[source].names)).parquet(f"{self.root}/{source}")
+            self._land_batches(source, rows.select(*INPUT_TABLES[source].names), "parquet", {})
 
     def land_lines(self, file_name: str, header: Iterable[str], lines: DataFrame) -> None:
         """Store data lines (``batch_date``, ``line_text``) verbatim, packed into evenly sized CSV files.
 
         Each line is written as one unquoted cell, so the delimiter is set to something that no line holds.
         """
-        verbatim = {**CSV_OPTIONS, "sep": "\x1f\x1e\x1d", "quote": "", "escape": "", "escapeQuotes": "false"}
+        verbatim = {"sep": "\x1f\x1e\x1d", "quote": "", "escape": "", "escapeQuotes": "false", "comment": "\n"}
         headed = lines.select("batch_date", F.col("line_text").alias(",".join(header)))
-        self._raw_writer(file_name, headed).options(**verbatim, comment="\n").csv(f"{self.root}/{file_name}")
+        self._land_batches(file_name, headed, "csv", CSV_OPTIONS | verbatim)
 
     def read(self, source: str, batches: Collection[date] | None = None) -> DataFrame:
         """A source as delivered, with its declared schema. Only the folders of ``batches`` are opened."""
@@ -123,12 +124,38 @@ class Lake:
         days = [day for day in self.batches(source) if batches is None or day in batches]
         return [f"{self.root}/{source}/batch_date={day}/copy=raw" for day in days]
 
-    def _raw_writer(self, source: str, rows: DataFrame) -> DataFrameWriter:
-        fresh = rows.where(~F.col("batch_date").isin(self.batches(source)))
-        laid_out = fresh.hint("rebalance", "batch_date").withColumn("copy", F.lit("raw"))
-        # With an attempt number of its own, this write does not commit what a crashed one left staged.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        return laid_out.write.options(**attempt).partitionBy("batch_date", "copy").mode("append")
+    def _landings(self, source: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/{source}/_landings")
+
+    def _on_storage(self, source: str) -> set[date]:
+        return {_batch_of(name) for name in self._folder.glob(f"{source}/batch_date=*/copy=raw")}
+
+    def _unfinished(self, source: str) -> set[date]:
+        """The batches of a landing that has begun and not ended, whose folders may lack files."""
+        there_before = self._landings(source).latest().get("there_before")
+        if there_before is None:
+            return set()
+        return self._on_storage(source) - {date.fromisoformat(day) for day in there_before}
+
+    def _land_batches(self, source: str, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
+        partial = sorted(f"{self.root}/{source}/batch_date={day}" for day in self._unfinished(source))
+        if partial:
+            raise RuntimeError(f"An earlier landing stopped halfway; remove {', '.join(partial)} and land again.")
+        there_before = sorted(self._on_storage(source))
+        self._landings(source).add({"there_before": there_before})
+        (
+            rows.where(~F.col("batch_date").isin(there_before))
+            .hint("rebalance", "batch_date")
+            .withColumn("copy", F.lit("raw"))
+            .write.format(file_format)
+            .options(**options)
+            # With an attempt number of its own, this write does not commit what a crashed one left staged.
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+            .partitionBy("batch_date", "copy")
+            .mode("append")
+            .save(f"{self.root}/{source}")
+        )
+        self._landings(source).add({})
 
 
 def _batch_of(folder: str) -> date:

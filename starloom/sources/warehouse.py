@@ -93,6 +93,11 @@ class Mart:
         """The five tables, all of the same release."""
         return {name: self._warehouse.star[name].read(version) for name, version in self.versions().items()}
 
+    def reclaimable_folders(self) -> list[str]:
+        """The star's folders that neither this release nor any later state needs. Ask while no load is running."""
+        star = self._warehouse.star
+        return [folder for name, version in self.versions().items() for folder in star[name].retired_folders(version)]
+
     def sales_between(self, first_day: date, last_day: date) -> DataFrame:
         """The sales paid on those days and between, read from the half-years that they span and no others."""
         first_half, last_half = (f"{day.year:04d}h{1 if day.month <= 6 else 2}" for day in (first_day, last_day))

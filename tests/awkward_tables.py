@@ -19,7 +19,7 @@ from tests.support import arrow_table
 BATCHES = [date(2007, 12, day) for day in (20, 21, 23, 24, 26, 27, 28)] + [date(2008, 1, 2)]
 
 CUSTOMERS = [-(2**63), 0, *range(1, 20), 2**24 + 1, 2**63 - 1]
-TEXTS = ["Ann", "Ann  ", " Ann", "ann", "", " ", "None", "Nonesuch", "NULL", "Zoë", "Zoë", 'a,"b"', "x" * 256]
+TEXTS = ["Ann", "Ann  ", " Ann", "ann", "", " ", "None", "Nonesuch", "NULL", "Zo\xeb", "Zoe\u0308", 'a,"b"', "x" * 256]
 EMAILS = [*(f"user{number}@mail.example" for number in range(12)), " USER1@mail.example", "none", ""]
 AMOUNTS = [4.99, 4.98999977, 0.0, -0.0, -2.5, 0.125, 99999999.994, 99999999.996, 1e30, float("nan"), float("inf")]
 MOMENTS = [

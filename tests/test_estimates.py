@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.churn import backtest_churn
 from starloom.models.forecast import backtest_revenue
+from starloom.models.lateness import backtest_lateness
 from starloom.models.recommendations import recommend_films
 from starloom.queries import estimates, reports_sql
 from starloom.reports.summaries import CustomerReach, SeenPayments
@@ -157,6 +158,15 @@ def test_late_returns_are_predicted(spark, sample):
     assert area_under_curve(scored.is_late, scored.late_probability) >= 0.74
 
 
+def test_a_checkout_is_scored_without_knowing_its_return(spark, awkward_dir):
+    sales, films = (read_input(spark, awkward_dir, name) for name in ("stored_sale", "film_snapshot"))
+    is_scored = f"rental_date >= '{estimates.TRAINED_BEFORE}' AND return_date >= rental_date"
+    delayed = sales.withColumn("return_date", F.expr(f"return_date + make_dt_interval(if({is_scored}, 30, 0))"))
+    actual, all_late = (backtest_lateness(rows, films, estimates.TRAINED_BEFORE).collect() for rows in (sales, delayed))
+    assert all(row.is_late for row in all_late) and not all(row.is_late for row in actual)
+    assert {row[:2]: row[3] for row in actual} == pytest.approx({row[:2]: row[3] for row in all_late})
+
+
 def test_the_forecast_beats_last_week_and_the_recent_mean(spark, sample):
     forecast, sales = estimates.store_revenue_forecast(spark, sample).toPandas(), fact(sample)
     revenue = sales.groupby([sales.store_id, sales.payment_date.dt.date]).sale_amount.sum().to_dict()

@@ -23,7 +23,7 @@ def check(spark, kind, expression, cases):
 
 
 def test_tidy_removes_only_trailing_spaces(spark):
-    cases = [(" a  ", " a"), ("a\t", "a\t"), ("a ", "a "), ("  ", None), ("", None), (None, None)]
+    cases = [(" a  ", " a"), ("a\t", "a\t"), ("a\xa0", "a\xa0"), ("  ", None), ("", None), (None, None)]
     check(spark, "string", tidy("value"), cases)
 
 

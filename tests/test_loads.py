@@ -19,6 +19,17 @@ from tests import shop
 from tests.shop import MONDAY, NOON, TUESDAY, WEDNESDAY, payment, rental
 from tests.support import at, bag, files_under, frame
 
+DAYS = [MONDAY, TUESDAY, WEDNESDAY]
+
+
+def film_snapshots(spark, listed):
+    """Snapshots of the ``listed`` (film id, category id, rating, batch), and lookups that know categories 1 and 2."""
+    keys = ("film_id", "category_id", "rating", "batch_date")
+    films = frame(spark, schemas.FILM_SNAPSHOT, [{**dict(zip(keys, row)), "language_id": 1} for row in listed])
+    names = [("language", 1, "English  "), ("category", 1, "Drama"), ("category", 2, "Comedy")]
+    daily_names = [(*name, batch) for name in names for batch in DAYS]
+    return films, frame(spark, "kind string, lookup_id long, lookup_name string, batch_date date", daily_names)
+
 
 def sale(payment_id, batch, **changes):
     usual = {"store_id": 1, "payment_date": NOON, "sale_amount": Decimal("1.00")}
@@ -47,27 +58,31 @@ def test_validation_keeps_the_raw_drop_and_a_rerun_replaces_the_cleaned_copy(lak
 
 
 def test_films_load_day_by_day_with_rejects_and_reports(spark, warehouse, caplog):
-    days = [MONDAY, TUESDAY, WEDNESDAY]
-    names = [("language", 1, "English  "), ("category", 1, "Drama"), ("category", 2, "Comedy")]
-    daily_names = [(*name, batch) for name in names for batch in days]
-    lookups = frame(spark, "kind string, lookup_id long, lookup_name string, batch_date date", daily_names)
     listed = [(1, 1, "PG", MONDAY), (1, 1, "R", TUESDAY), (1, 1, "PG", WEDNESDAY)]
-    listed += [(2, 1, None, MONDAY), (2, 2, None, MONDAY), (3, 9, None, MONDAY)]
-    keys = ("film_id", "category_id", "rating", "batch_date")
-    films = frame(spark, schemas.FILM_SNAPSHOT, [{**dict(zip(keys, row)), "language_id": 1} for row in listed])
+    films, lookups = film_snapshots(spark, [*listed, (2, 1, None, MONDAY), (2, 2, None, MONDAY), (3, 9, None, MONDAY)])
 
-    for batch in days:
+    for batch in DAYS:
         assert dimensions.load_films(warehouse, films, lookups, [batch]) == [BatchReport("dim_film", batch, 1, 1)]
-    assert bag(warehouse.dim_film.read().select("rating", "insert_date")) == bag(zip(["PG", "R", "PG"], days))
+    assert bag(warehouse.dim_film.read().select("rating", "insert_date")) == bag(zip(["PG", "R", "PG"], DAYS))
     rejects = [(MONDAY, 2, "conflict"), (MONDAY, 3, "no_category")]
     assert bag(dimensions.rejected_films(warehouse).read()) == bag(rejects)
 
     before, quiet_day = files_under(warehouse.dim_film.path), WEDNESDAY.replace(day=20)
-    dimensions.load_films(warehouse, films, lookups, [*days, quiet_day])
+    dimensions.load_films(warehouse, films, lookups, [*DAYS, quiet_day])
     assert files_under(warehouse.dim_film.path) == before
     assert f"Batch {quiet_day} yields no rows for dim_film." in caplog.text
 
 
+def test_withdrawing_a_snapshot_spares_earlier_files_and_can_be_repeated(spark, warehouse):
+    films, lookups = film_snapshots(spark, [(1, 1, "PG", MONDAY), (1, 1, "R", TUESDAY), (1, 1, "R", WEDNESDAY)])
+    dimensions.load_films(warehouse, films, lookups, DAYS)
+    mondays_folder = warehouse.dim_film.folders()[0]
+    for _ in range(2):
+        repairs.withdraw_film_batch(warehouse, films, lookups, TUESDAY)
+        assert bag(warehouse.dim_film.read().select("rating", "insert_date")) == bag([("PG", MONDAY), ("R", WEDNESDAY)])
+    assert mondays_folder in warehouse.dim_film.folders()
+
+
 def test_dates_are_added_once(spark, warehouse):
     drops = shop.sources(spark, [payment(1, 1, MONDAY)], [rental(1, MONDAY, return_date=at("2039-01-01 10:00"))])
     added = [dimensions.load_dates(warehouse, drops.payments, drops.rentals, [MONDAY])[0].written for _ in range(2)]

@@ -157,6 +157,17 @@ def test_files_staged_by_a_crashed_landing_do_not_double_the_batch(lake, payment
     assert bag(lake.read("payment_drop")) == bag(payments)
 
 
+def test_a_half_landed_batch_is_neither_read_nor_taken_for_complete(lake, payments):
+    lake.land("payment_drop", payments.where(F.col("batch_date") == MONDAY))
+    with pytest.raises(JOB_FAILURE):
+        lake.land("payment_drop", payments.withColumn("staff_id", F.raise_error("lost").cast("long")))
+    payments.drop("batch_date").write.parquet(f"{lake.root}/payment_drop/batch_date={TUESDAY}/copy=raw")
+
+    assert lake.batches("payment_drop") == [MONDAY]
+    with pytest.raises(RuntimeError, match=f"stopped halfway.*{TUESDAY}"):
+        lake.land("payment_drop", payments)
+
+
 def test_expiry_hides_old_batches_but_removes_nothing_from_a_given_lake(spark, lake, payments):
     lake.land("payment_drop", payments)
     (expired,) = lake.expire(day("2008-01-08"))

@@ -49,6 +49,5 @@ def backtest_lateness(sales: DataFrame, films: DataFrame, as_of: date) -> DataFr
         described = lookup_join(described, habits, [key], like=loans)
         described = described.withColumn(f"{key}_habit", habit).drop("_excess", "_loans")
         features.append(f"{key}_habit")
-    described = materialize(described)
     probability = fit_probability(described.where("stay IS NOT NULL"), "is_late", features).alias("late_probability")
     return described.where("is_scored").select("payment_id", "payment_date", "is_late", probability)

@@ -79,10 +79,14 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database | None:
-    """The database named by ``spark.starloom.jdbc.url``; other settings with that prefix become JDBC options."""
+    """The database named by ``spark.starloom.jdbc.url``, if any.
+
+    ``spark.starloom.jdbc.connections`` bounds the connections; other settings with that prefix become JDBC options.
+    """
     settings = spark.conf.getAll.items()
     options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
-    return Database(spark, options.pop("url"), options) if "url" in options else None
+    url, connections = options.pop("url", None), int(options.pop("connections", Database.connections))
+    return Database(spark, url, options, connections) if url else None
 
 
 @contextmanager

@@ -41,6 +41,7 @@ def _new_matches(arrivals: DataFrame, max_days: int) -> DataFrame:
         "rental_id", "batch_date AS rental_batch", "inventory_id", "return_date", "is_new AS new_rental"
     )
     is_match = f"(new_payment OR new_rental) AND abs(datediff(payment_batch, rental_batch)) <= {max_days}"
+    # A rental with very many payments is salted; one with very many rows of its own is split by adaptive execution.
     return lookup_join(paid, rented, ["rental_id"], "inner").where(is_match)
 
 

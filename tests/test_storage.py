@@ -250,6 +250,7 @@ def test_connection_details_come_from_the_session_and_are_not_printed(spark, set
     # The address and the password are made up for the test.
     setting("spark.starloom.jdbc.url", "jdbc:postgresql://db.example/star")
     setting("spark.starloom.jdbc.password", "not-a-secret")
+    setting("spark.starloom.jdbc.connections", 3)
     database = configured_database(spark)
     assert database.properties == {"password": "not-a-secret"} and "not-a-secret" not in repr(database)
-    assert database.url == "jdbc:postgresql://db.example/star"
+    assert (database.url, database.connections) == ("jdbc:postgresql://db.example/star", 3)

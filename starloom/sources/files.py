@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Write a new file under a draft name and rename it, so that readers see all of it or nothing."""
         draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):

@@ -26,7 +26,7 @@ _SLOT = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, sizes: int = 512
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, sizes: int = 256
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 

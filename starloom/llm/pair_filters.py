@@ -47,7 +47,7 @@ class BlockJoin:
 
         With ``n_left``, only pairs of one of the first ``n_left`` sets with one of the others.
         """
-        for probe in range(len(self._sizes) - 1 if n_left is None else n_left):
+        for probe in np.flatnonzero(self._prefixes.lengths[: -1 if n_left is None else n_left]).tolist():
             others, needed = self.candidates(probe, probe + 1 if n_left is None else n_left)
             used = np.flatnonzero(self._bits[probe])
             common = self._bits[np.ix_(others, used)] & self._bits[probe, used]

@@ -89,11 +89,13 @@ def fit_toxicity(
 
     features = _telling_features(examples, max_features)
     matrix, grades = _training_matrix(examples, features, max_examples)
+    if not grades.any():
+        return ToxicityModel(features, OrdinalModel(np.zeros(len(features) + 1), np.array([np.inf])))
 
     def fitted(targets: np.ndarray) -> OrdinalModel:
         return fit_ordinal(matrix, targets, len(features) + 1, targets.max(initial=1) + 1, _L1, _L2)
 
-    if toxic_grades and grades.any():
+    if toxic_grades:
         evidence = matrix.times(fitted(np.sign(grades)).weights)
         limits = np.quantile(evidence[grades > 0], np.arange(1, toxic_grades) / toxic_grades)
         grades = np.where(grades > 0, 1 + np.searchsorted(limits, evidence), 0)

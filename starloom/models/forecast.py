@@ -19,9 +19,11 @@ from starloom.session import materialize
 # The age in days at which a day's revenue counts half towards a store's share.
 _SHARE_HALF_LIFE = 42
 
-# The trend is fitted to this many of the latest days, and only if there are at least the fewest.
-_TREND_DAYS = 182
-_FEWEST_TREND_DAYS = 56
+# The same for the trend, which is fitted to all days.
+_TREND_HALF_LIFE = 60
+
+# The slope shrinks smoothly towards zero as the series gets shorter; at eight weeks about half of it is left.
+_SLOPE_PENALTY = 10_000.0
 
 
 def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
@@ -35,13 +37,8 @@ def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
     typical = sum(means.values()) / max(len(means), 1)
     rhythm = F.lit([max(means.get(day, typical), 0.0) for day in range(7)])
 
-    relative = F.try_divide("revenue", rhythm[weekday])
-    count, mean, level, slope = (
-        chain.where(age <= _TREND_DAYS)
-        .agg(F.count(relative), F.avg(relative), F.regr_intercept(relative, -age), F.regr_slope(relative, -age))
-        .first()
-    )
-    trend = level + slope * F.col("ahead") if count >= _FEWEST_TREND_DAYS else F.lit(mean or 0.0)
+    level, slope = _trend(chain.select((-age).alias("day"), F.try_divide("revenue", rhythm[weekday]).alias("value")))
+    trend = level + slope * F.col("ahead")
 
     recent = F.greatest(F.sum(F.col("revenue") * F.pow(0.5, age / _SHARE_HALF_LIFE)), F.lit(0.0))
     stores = past.groupBy("store_id").agg(recent.alias("recent"))
@@ -59,3 +56,14 @@ def backtest_revenue(sales: DataFrame, start: date, days: int = 28) -> DataFrame
     actual = F.coalesce("revenue", F.lit(0)).cast(TOTAL).alias("actual_revenue")
     compared = forecast_revenue(daily, start, days).join(daily, ["store_id", "sale_date"], "left")
     return compared.select("store_id", "sale_date", actual, "forecast_revenue")
+
+
+def _trend(series: DataFrame) -> tuple[float, float]:
+    """The level on day 0 and the slope of a ridge regression of ``value`` on ``day``, with older days weighing less."""
+    weight = F.pow(0.5, -F.col("day") / _TREND_HALF_LIFE)
+    sums = [F.sum(weight * F.expr(term)) for term in ("1", "day", "value", "pow(day, 2)", "day * value")]
+    total, days, values, squares, products = series.where("value IS NOT NULL").agg(*sums).first()
+    if not total:
+        return 0.0, 0.0
+    slope = (products - days * values / total) / (squares - days * days / total + _SLOPE_PENALTY)
+    return (values - slope * days) / total, slope

@@ -3,7 +3,8 @@
 Scoring every film for every customer would grow with their product, and counting films that are rented together
 would pair up all films of the walk-in account. So customers are embedded by a randomised power iteration over the
 rental matrix, which takes only joins and sums, and clustered into taste groups. Each group ranks the films that its
-members rent, and a customer reads only as far down that ranking as is certain to hold enough unseen films.
+members rent. A customer reads that ranking and the overall one, each only as far down as is certain to hold enough
+unseen films.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from starloom.operators.joins import lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.operators.rows import filter_not_null, in_fixed_order, union_all
 from starloom.schemas import DOUBLE, ID, INT, columns
-from starloom.session import materialize
+from starloom.session import materialize, shuffle_partitions
 from starloom.sources.inputs import no_rows
 
 _AXES = [f"axis{index}" for index in range(16)]
@@ -27,9 +28,11 @@ _AXES = [f"axis{index}" for index in range(16)]
 # A group's liking for a film is shrunk towards everybody's, as if it had this many average members besides.
 _PRIOR_MEMBERS = 20
 
-# The ranking that fills up the lists of customers whose own group has rented too few films.
+# The ranking of all customers together, which everybody consults beside that of their own group.
 _EVERYBODY = -1
 
+_PLACES_PER_BLOCK = 256
+
 _RECOMMENDATION = columns(customer_id=ID, film_rank=INT, film_id=ID, score=DOUBLE)
 
 
@@ -102,14 +105,20 @@ def _rankings(seen: DataFrame, customers: DataFrame, films: DataFrame, customer_
     return materialize(placed.selectExpr("ranking", "coalesce(_above, 0) + 1 AS place", "film_id", "liking"))
 
 
+def places_to_read(customers: DataFrame, count: int) -> DataFrame:
+    """Each customer with every ``place`` from 1 to ``films_seen`` plus ``count``: linear in the rentals.
+
+    Blocks of places are dealt to the tasks before they are spelt out, so a shared account's are spread out.
+    """
+    last, step = f"films_seen + {count}", _PLACES_PER_BLOCK
+    blocks = customers.withColumn("_first", F.expr(f"explode(sequence(1L, {last}, {step}))"))
+    dealt = blocks.repartition(shuffle_partitions(customers.sparkSession), "customer_id", "_first")
+    places = f"explode(sequence(_first, least(_first + {step - 1}, {last}))) AS place"
+    return dealt.selectExpr(*customers.columns, places)
+
+
 def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """Each customer with as many leading films as they have seen, plus ``count``: linear in the rentals."""
-    lengths = rankings.groupBy(F.col("ranking").alias("taste")).agg(F.count("*").alias("ranked"))
-    consulted = f"if(ranked >= films_seen + {count}, array(taste), array(taste, {_EVERYBODY}))"
-    places = (
-        lookup_join(customers, lengths, ["taste"], "inner")
-        .withColumn("ranking", F.expr(f"explode({consulted})"))
-        .withColumn("place", F.expr(f"explode(sequence(1L, films_seen + {count}))"))
-    )
+    """Each customer with the leading films of both rankings."""
+    places = places_to_read(customers, count).withColumn("ranking", F.expr(f"explode(array(taste, {_EVERYBODY}))"))
     films = lookup_join(places, rankings, ["ranking", "place"], "inner")
     return films.groupBy("customer_id", "film_id").agg(F.max("liking").alias("liking"), F.max("taste").alias("taste"))

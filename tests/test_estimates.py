@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.models.churn import backtest_churn
-from starloom.models.forecast import backtest_revenue
+from starloom.models.forecast import backtest_revenue, forecast_revenue
 from starloom.models.lateness import backtest_lateness
 from starloom.models.recommendations import recommend_films
 from starloom.queries import estimates, reports_sql
 from starloom.reports.summaries import CustomerReach, SeenPayments
 from starloom.sources.inputs import read_input
-from tests.support import assert_matches_sql, bag, data_dir, duckdb_over
+from tests.support import assert_matches_sql, bag, data_dir, duckdb_over, frame
 
 CUTOFF = pd.Timestamp(estimates.TRAINED_BEFORE)
 
@@ -180,6 +180,26 @@ def test_the_forecast_beats_last_week_and_the_recent_mean(spark, sample):
     assert min(errors, key=errors.get) == "model"
 
 
+def mean_forecast(spark, revenues: list[float]) -> float:
+    """The mean of four weeks' forecasts for one store with these daily revenues up to the eve of the forecast."""
+    days = [estimates.FORECAST_FROM + timedelta(days=back) for back in range(-len(revenues), 0)]
+    daily = frame(spark, "sale_date date, revenue double", zip(days, revenues)).withColumn("store_id", F.lit(1))
+    return forecast_revenue(daily, estimates.FORECAST_FROM, 28).agg(F.avg("forecast_revenue")).first()[0]
+
+
+def test_the_trend_grows_smoothly_with_the_length_of_the_series(spark):
+    rising = [1000.0 + 10 * back for back in range(-90, 0)]
+    short, almost, eight_weeks, long = (mean_forecast(spark, rising[-days:]) for days in (28, 55, 56, 90))
+    assert almost == pytest.approx(eight_weeks, rel=0.01) and short < eight_weeks < long
+
+
+def test_days_long_past_still_count_towards_the_trend(spark):
+    def with_busy_week(start: int) -> list[float]:
+        return [9000.0 if start <= number < start + 7 else 100.0 for number in range(350)]
+
+    assert mean_forecast(spark, with_busy_week(0)) != pytest.approx(mean_forecast(spark, with_busy_week(70)), rel=0.01)
+
+
 @pytest.mark.parametrize(
     ("backtest", "start", "outcome"),
     [

@@ -1,50 +1,82 @@
-"""Frequent itemsets, mined by Spark ML's parallel FP-growth."""
+"""Frequent itemsets, mined level by level with joins.
+
+A row says that a basket holds a set: a ``prefix`` of items and one greater ``item``. Two rows of one basket and prefix
+make a row of the next level. No basket is ever an array and no list of items leaves the executors.
+
+Pairing up a giant basket, such as a shared account makes, would take the square of its size. But if a set is in ``n``
+baskets, the smallest of them is not among the ``n - 1`` largest baskets of any of its parts. So each set leaves its
+largest baskets out of the pairing, and they are only asked about the pairs that other baskets have proposed. The same
+step drops the sets that have too few baskets.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from starloom.functions.text import fingerprint
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import grid_join, lookup_join
+from starloom.operators.rows import union_all
 from starloom.session import materialize, shuffle_partitions
 
-_GIANT_BASKET_ROWS = 200
+_PAIR = ["prefix", "item", "partner"]
 
 
 def frequent_sets(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int) -> DataFrame:
     """Every set of two or more items that at least ``min_baskets`` baskets contain.
 
-    Gives the sorted ``items``, their number of ``baskets``, and ``support``, the share of all baskets. FP-growth
-    holds a basket in one array, so the few giant ones that a shared account makes are kept out of it and counted
-    by joins instead. Any number below ``min_baskets`` can be kept out without losing a set.
+    Gives the sorted ``items``, their number of ``baskets``, and ``support``, the share of all baskets.
+    """
+    contents = materialize(rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")).distinct())
+    # One number stands for a basket from here on.
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    numbered = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    held = lookup_join(contents, numbered.where("size > 1"), ["basket"], "inner").select(
+        F.array().cast(ArrayType(rows.schema[item].dataType)).alias("prefix"), "item", "number", "size"
+    )
+
+    levels = []
+    while not levels or not held.isEmpty():
+        held = materialize(_next_level(held, min_baskets))
+        levels.append(held.select(F.array_append("prefix", F.col("item")).alias("items")))
+    sets = union_all(levels).groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    return sets.withColumn("support", F.col("baskets") / numbered.agg(F.count("*")).scalar())
+
+
+def pairs_within_baskets(held: DataFrame) -> DataFrame:
+    """Each ``item`` with every greater ``partner`` of the same ``prefix`` and basket (``number``, ``size``).
+
+    A basket whose pairs would fill half a shuffle partition is spread over a grid; there are at most two a partition.
     """
-    rows = rows.select(*basket, item)
-    sizes = materialize(rows.groupBy(*basket).count())
-    giants = sizes.where(F.col("count") > _GIANT_BASKET_ROWS).orderBy(F.desc("count")).limit(min_baskets - 1)
-    sets = _mine(rows, basket, item, min_baskets, [row[0] for row in giants.select(fingerprint(*basket)).collect()])
-    return sets.withColumn("support", F.col("baskets") / sizes.agg(F.count("*")).scalar())
-
-
-def _mine(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, giants: Sequence[str]) -> DataFrame:
-    """A set is either frequent without the first giant, or lies within it and needs one basket less among the rest."""
-    if not giants:
-        return _fp_growth(rows.groupBy(*basket).agg(F.collect_set(item).alias("items")), min_baskets)
-    in_giant = fingerprint(*basket) == giants[0]
-    others = rows.where(~in_giant)
-    shared = lookup_join(others, rows.where(in_giant).select(item).distinct(), [item], "left_semi")
-    within = _mine(shared, basket, item, min_baskets - 1, giants[1:]).withColumn("baskets", F.col("baskets") + 1)
-    found = _mine(others, basket, item, min_baskets, giants[1:]).unionByName(within)
-    return found.groupBy("items").agg(F.max("baskets").alias("baskets"))
-
-
-def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    minable = materialize(baskets.select("items").where("size(items) > 1"))
-    # Spark takes the ceiling of share times baskets; the half keeps floating point from adding one.
-    share = min(1.0, (min_baskets - 0.5) / max(minable.count(), 1))
-    sets = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(minable).freqItemsets
-    frequent = sets.where(f"size(items) > 1 AND freq >= {min_baskets}")
-    return frequent.selectExpr("sort_array(items) AS items", "freq AS baskets")
+    key = ["prefix", "number", "size"]
+    work = held.groupBy(F.xxhash64(*key).alias("key")).agg(F.pow(F.count("*"), 2).alias("pairs"))
+    half_partition = work.agg(F.sum("pairs")).scalar() / (2 * shuffle_partitions(held.sparkSession))
+    hot = [row.key for row in work.where(F.col("pairs") >= half_partition).collect()]
+    return grid_join(held, _as_partners(held), key, hot).where("item < partner")
+
+
+def _next_level(held: DataFrame, min_baskets: int) -> DataFrame:
+    """All baskets of every frequent set that is one item longer, and of a few other sets."""
+    largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), "number")
+    ranked = held.withColumn("place", F.row_number().over(largest_first))
+    largest = materialize(ranked.where(F.col("place") < min_baskets).drop("place"))
+    others = materialize(held.join(largest, ["prefix", "item", "number"], "left_anti"))
+    proposed = materialize(pairs_within_baskets(others))
+
+    def asked(baskets: DataFrame, of: str, contents: DataFrame, about: str) -> DataFrame:
+        questions = lookup_join(proposed.select(*_PAIR).distinct(), baskets, ["prefix", of], "inner")
+        return lookup_join(questions, contents, ["prefix", about, "number"], "left_semi")
+
+    confirmed = [
+        asked(largest, "item", _as_partners(held), "partner"),
+        asked(_as_partners(largest), "partner", others, "item"),
+    ]
+    return union_all([proposed, *confirmed]).selectExpr(
+        "array_append(prefix, item) AS prefix", "partner AS item", "number", "size"
+    )
+
+
+def _as_partners(held: DataFrame) -> DataFrame:
+    return held.withColumnRenamed("item", "partner")

@@ -1,7 +1,8 @@
-"""Joining a large table to a lookup when a few keys may hold most of its rows."""
+"""Joining large tables when a few keys may hold most of their rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,40 @@ def lookup_join(
 
     Finding the hot keys takes a pass over ``rows``. If that is costly, give a table whose keys fall ``like`` theirs.
     """
+    lookup, needs_salt = sized_lookup(rows, lookup)
+    hot = hot_key_hashes(rows if like is None else like, keys) if needs_salt else []
+    return salted_join(rows, lookup, keys, how, hot)
+
+
+def sized_lookup(rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, marked for a broadcast if it measures small enough, and whether hot keys of ``rows`` still matter."""
     limit = broadcast_limit(rows.sparkSession)
     if input_bytes(rows) <= _ONE_TASK_FACTOR * limit or estimated_bytes(lookup) <= limit:
-        return rows.join(lookup, list(keys), how)
+        return lookup, False
     if limit > 0:
         lookup = materialize(lookup)
         if _measures_at_most(lookup, limit):
-            return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot_key_hashes(rows if like is None else like, keys))
+            return F.broadcast(lookup), False
+    return lookup, True
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """An inner equi-join of distinct rows in which both sides may have many rows of the ``hot`` keys.
+
+    The pairs of a hot key are formed on a square grid with a few cells for each shuffle partition. A left row goes to
+    one line of the grid and a right row to one column, so they meet exactly once and are copied only along a side.
+    """
+    if not hot:
+        return left.join(right, list(keys))
+    side = math.isqrt(min(4 * shuffle_partitions(left.sparkSession), _MOST_SALTS))
+    cells = F.when(hash_in(keys, hot), side).otherwise(1)
+
+    def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
+        on_line = rows.withColumn(own, F.pmod(F.hash(*rows.columns), cells))
+        return on_line.withColumn(every, F.explode(F.sequence(F.lit(0), cells - 1)))
+
+    grid = ["_line", "_column"]
+    return placed(left, *grid).join(placed(right, *reversed(grid)), [*keys, *grid]).drop(*grid)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.operators.calendar import batch_dates
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import grid_join, hot_key_hashes
 from starloom.operators.rows import filter_not_null, union_all
 from starloom.schemas import DATE, ID, MOMENT, columns
 from starloom.session import materialize
@@ -32,17 +32,22 @@ def payment_matches(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("payment_match", _MATCH)
 
 
-def _new_matches(arrivals: DataFrame, max_days: int) -> DataFrame:
-    """The matches among distinct arrivals in which at least one side ``is_new``."""
+def new_matches(arrivals: DataFrame, max_days: int) -> DataFrame:
+    """The matches among distinct arrivals in which at least one side ``is_new``.
+
+    A payment asks for its rental on each day within reach, so every pair that is formed is a new match.
+    """
+    reachable = f"explode(sequence(batch_date - {max_days}, batch_date + {max_days})) AS rental_batch"
     paid = arrivals.where("payment_id IS NOT NULL").selectExpr(
-        "rental_id", "payment_id", "batch_date AS payment_batch", "is_new AS new_payment"
+        "rental_id", "payment_id", "batch_date AS payment_batch", "is_new AS new_payment", reachable
     )
     rented = arrivals.where("payment_id IS NULL").selectExpr(
         "rental_id", "batch_date AS rental_batch", "inventory_id", "return_date", "is_new AS new_rental"
     )
-    is_match = f"(new_payment OR new_rental) AND abs(datediff(payment_batch, rental_batch)) <= {max_days}"
-    # A rental with very many payments is salted; one with very many rows of its own is split by adaptive execution.
-    return lookup_join(paid, rented, ["rental_id"], "inner").where(is_match)
+    key = ["rental_id", "rental_batch"]
+    hot = hot_key_hashes(paid, key) + hot_key_hashes(rented, key)
+    sides = [(paid.where("new_payment"), rented), (paid.where("NOT new_payment"), rented.where("new_rental"))]
+    return union_all(grid_join(payments, rentals, key, hot) for payments, rentals in sides)
 
 
 def stream_matches(
@@ -60,7 +65,7 @@ def stream_matches(
         # The note travels with the matches, so an increment that is delivered again does not append them twice.
         progress = {"increment": f"{checkpoint}#{number}"}
         if matches.notes() != progress:
-            matches.append(_new_matches(arrivals, max_days), progress)
+            matches.append(new_matches(arrivals, max_days), progress)
         seen.append(arrivals.where("is_new"))
 
     sides = [

@@ -143,10 +143,17 @@ def test_components_follow_long_chains(spark):
     assert bag(connected_components(frame(spark, "high long, low long", edges))) == bag(expected)
 
 
-def test_giant_baskets_count_towards_frequent_sets(spark):
+@pytest.mark.parametrize(
+    "giants",
+    [
+        [range(5, 5000), range(0, 9000, 2)],
+        [range(5, 20_000), range(0, 20_000, 2), [1, 2, *range(20_000, 40_000)], [2, 3, *range(20_000, 40_000)]],
+    ],
+)
+def test_giant_baskets_count_towards_frequent_sets(spark, giants):
     rng = random.Random(6)
     ordinary = [set(rng.sample(range(25), rng.randint(1, 5))) for _ in range(80)]
-    baskets = [*ordinary, set(range(5, 5000)), set(range(0, 9000, 2))]
+    baskets = [*ordinary, *map(set, giants)]
     candidates = {items for basket in ordinary for size in range(2, 6) for items in combinations(sorted(basket), size)}
     counts = {items: sum(basket.issuperset(items) for basket in baskets) for items in candidates}
 

@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.domains import text_limit, to_domain
 from starloom.operators.calendar import fill_days
-from starloom.operators.joins import lookup_join
-from starloom.operators.rows import filter_not_null, labelled
+from starloom.operators.joins import hot_key_hashes, lookup_join, salted_join, sized_lookup
+from starloom.operators.rows import filter_not_null, labelled, union_all
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str], batch: str = "batch_date") -> DataFrame:
@@ -53,17 +53,40 @@ def foreign_key_violations(rows: DataFrame, row_key: Sequence[str], targets: Map
     """One finding per row and column whose value is missing from that column's one-column table in ``targets``.
 
     Nulls pass. A target of dates is compared with the calendar day and gives ``orphan_date``; any other gives
-    ``orphan_id``. Each column is checked by an anti-join of its own that reads only that column and ``row_key``.
+    ``orphan_id``. All columns are checked in one pass. Small targets are joined at the scan, and the references to
+    the large ones are stacked and shuffled together; finding their hot keys takes one more pass.
     """
-    findings = {}
-    for name, target in targets.items():
-        is_day = target.dtypes[0][1] == "date"
-        orphan, value = ("orphan_date", F.to_date(name)) if is_day else ("orphan_id", F.col(name))
-        used = filter_not_null(rows, name).select(*row_key, value.alias(orphan))
-        findings[name] = lookup_join(used, target.toDF(orphan).distinct(), [orphan], "left_anti")
-    found = labelled(findings, "column_name")
-    orphans = [name for name in ("orphan_id", "orphan_date") if name in found.columns]
-    return found.select(*row_key, "column_name", *orphans)
+    kinds = {name: "orphan_date" if target.dtypes[0][1] == "date" else "orphan_id" for name, target in targets.items()}
+    values = {name: F.to_date(name) if kind == "orphan_date" else F.col(name) for name, kind in kinds.items()}
+    types = {kind: targets[name].schema[0].dataType for name, kind in kinds.items()}
+    shown = [kind for kind in ("orphan_id", "orphan_date") if kind in types]
+
+    def finding(name: str, value: Column) -> Column:
+        cells = [(value if kind == kinds[name] else F.lit(None)).cast(types[kind]).alias(kind) for kind in shown]
+        return F.struct(F.lit(name).alias("column_name"), *cells)
+
+    flagged, suspects, large = rows, [], []
+    for target, names in _by_target(targets):
+        known, is_large = sized_lookup(rows, target.toDF("_key").distinct())
+        for name in names:
+            is_suspect, match = values[name].isNotNull(), f"_known_{name}"
+            if is_large:
+                large.append(known.select(finding(name, F.col("_key")).alias("_finding")))
+            else:
+                flagged = flagged.join(known.toDF(match), values[name] == F.col(match), "left")
+                is_suspect &= F.isnull(match)
+            suspects.append(F.when(is_suspect, finding(name, values[name])))
+    findings = filter_not_null(flagged.select(*row_key, F.explode(F.array(*suspects)).alias("_finding")), "_finding")
+    if large:
+        hot = hot_key_hashes(findings, ["_finding"])
+        findings = salted_join(findings, union_all(large), ["_finding"], "left_anti", hot)
+    return findings.select(*row_key, "_finding.*")
+
+
+def _by_target(targets: Mapping[str, DataFrame]) -> list[tuple[DataFrame, list[str]]]:
+    """Each target once, with the columns that refer to it."""
+    distinct = {id(target): target for target in targets.values()}.values()
+    return [(target, [name for name in targets if targets[name] is target]) for target in distinct]
 
 
 def flag_orphans(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:

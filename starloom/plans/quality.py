@@ -11,7 +11,7 @@ from starloom.operators.calendar import fill_days
 from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.intervals import blocked_intervals
 from starloom.operators.joins import lookup_join
-from starloom.operators.rows import filter_not_null, labelled, union_all
+from starloom.operators.rows import filter_not_null, labelled
 from starloom.plans.star import current_rentals, name_list
 from starloom.schemas import PRIMARY_KEYS
 from starloom.sources.lake import REPLAY_DAYS
@@ -59,22 +59,30 @@ def broken_chains(
     return unplaced.unionByName(unlisted.withColumn("entity", F.lit("film")))
 
 
+def reference_targets(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The values that each of the fact's six references may take."""
+    ids = {f"{name}_id": star[f"dim_{name}"].select(f"{name}_id") for name in ("customer", "film", "store")}
+    return ids | dict.fromkeys(["payment_date", "rental_date", "return_date"], star["dim_date"].select("date"))
+
+
+def broken_keys(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, the ``bad_rows`` whose primary key holds a null or is shared."""
+    findings = {}
+    for name, rows in star.items():
+        claims = rows.groupBy(*PRIMARY_KEYS[name]).count()
+        broken = claims.where(" OR ".join(["count > 1", *(f"{column} IS NULL" for column in PRIMARY_KEYS[name])]))
+        findings[name] = broken.selectExpr("coalesce(sum(count), 0) AS bad_rows")
+    return labelled(findings, "table_name")
+
+
 def audit_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that break each primary key of the star and each of the fact's six foreign keys."""
-    findings = []
-    for name, key in PRIMARY_KEYS.items():
-        claims = star[name].groupBy(*key).count()
-        broken = claims.where(" OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)]))
-        findings.append((name, "primary key", broken.selectExpr("coalesce(sum(count), 0) AS bad_rows")))
-    targets = {f"{name}_id": star[f"dim_{name}"].select(f"{name}_id") for name in ("customer", "film", "store")}
-    targets |= {f"{role}_date": star["dim_date"].select("date") for role in ("payment", "rental", "return")}
-    for column, target in targets.items():
-        orphans = foreign_key_violations(star["fact_sale"], [], {column: target})
-        findings.append(("fact_sale", f"foreign key {column}", orphans.selectExpr("count(*) AS bad_rows")))
-    return union_all(
-        count.select(F.lit(name).alias("table_name"), F.lit(rule).alias("constraint_name"), "bad_rows")
-        for name, rule, count in findings
-    )
+    targets = reference_targets(star)
+    counts = [F.count_if(F.col("column_name") == name).alias(f"foreign key {name}") for name in targets]
+    findings = foreign_key_violations(star["fact_sale"], [], targets)
+    orphans = findings.agg(F.lit("fact_sale").alias("table_name"), *counts)
+    keys = broken_keys(star).selectExpr("table_name", "'primary key' AS constraint_name", "bad_rows")
+    return keys.unionByName(orphans.unpivot("table_name", None, "constraint_name", "bad_rows"))
 
 
 def volume_anomalies(sales: DataFrame) -> DataFrame:

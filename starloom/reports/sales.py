@@ -7,6 +7,7 @@ hot film, store or customer enters it with no more rows than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from starloom.plans.star import film_listings, name_list
 from starloom.reports import measures
 from starloom.schemas import TOTAL
 from starloom.session import materialize
+from starloom.sources.warehouse import PAYMENT_HALF, half_year
 
 # A film is in a class while the films before it hold less than this percentage of the revenue; the rest are in C.
 REVENUE_CLASSES = {"A": 80, "B": 95}
@@ -42,24 +44,52 @@ def slice_star(
 
     ``dimensions`` maps ``film``, ``customer`` or ``store`` to its versions. An attribute is a calendar attribute
     (``year``) or ``<dimension>_<column>`` (``store_country``). ``where`` lists the values to keep per attribute.
-    Only the dimensions that are asked for are read.
+    Only the dimensions that are asked for are read, and the sales are totalled by day and by those dimensions' keys
+    before they meet. Calendar filters reach the scan, and skip whole half-years if the sales show their partition.
     """
-    wanted = list(dict.fromkeys([*by, *(where or {})]))
-    rows = sales
+    where = where or {}
+    wanted, calendar = list(dict.fromkeys([*by, *where])), calendar_attributes("payment_date")
+    histories = {}
     for name, versions in dimensions.items():
         offered = {f"{name}_{column}": column for column in versions.columns if column != f"{name}_id"}
-        chosen = [F.col(offered[attribute]).alias(attribute) for attribute in wanted if attribute in offered]
-        if chosen:
-            history = tidy_text(versions.select(f"{name}_id", "insert_date", *chosen))
-            rows = as_of_join(rows, history, f"{name}_id", "payment_date", like=sales).drop("version_date")
-    rows = rows.withColumns(calendar_attributes("payment_date"))
-
-    unknown = [attribute for attribute in wanted if attribute not in rows.columns]
-    if unknown:
+        if chosen := [F.col(offered[attribute]).alias(attribute) for attribute in wanted if attribute in offered]:
+            histories[f"{name}_id"] = tidy_text(versions.select(f"{name}_id", "insert_date", *chosen))
+    known = {*sales.columns, *calendar, *(column for history in histories.values() for column in history.columns)}
+    if unknown := [attribute for attribute in wanted if attribute not in known]:
         raise ValueError(f"The star has no attributes {unknown}.")
-    for attribute, values in (where or {}).items():
-        rows = rows.where(F.col(attribute).isin(list(values)))
-    return rows.groupBy(*by).agg(*measures.of_sales())
+
+    def filtered(rows: DataFrame) -> DataFrame:
+        for attribute in where.keys() & rows.columns:
+            rows = rows.where(F.col(attribute).isin(list(where[attribute])))
+        return rows
+
+    chosen_sales = filtered(_within_periods(sales, where).withColumns(calendar))
+    grain = dict.fromkeys([*histories, *(attribute for attribute in by if attribute in chosen_sales.columns)])
+    rows = chosen_sales.groupBy(*grain, F.to_date("payment_date").alias("_paid_on")).agg(*measures.of_sales())
+    for key, history in histories.items():
+        rows = as_of_join(rows, history, key, "_paid_on", like=chosen_sales).drop("version_date")
+    return filtered(rows).groupBy(*by).agg(*measures.of_subtotals())
+
+
+def _within_periods(sales: DataFrame, where: Mapping[str, Sequence[object]]) -> DataFrame:
+    """What filters on year, quarter and month imply, as ranges that file statistics and partitions can answer."""
+    months = [month for month in range(1, 13) if month in where.get("month", [month])]
+    months = [month for month in months if (month + 2) // 3 in where.get("quarter", range(1, 5))]
+    if not months:
+        return sales
+    years = [year for year in where.get("year", []) if year in range(MINYEAR, MAXYEAR + 1)]
+    if years:
+        span = f"INTERVAL {months[-1] - months[0] + 1} MONTHS"
+        starts = [f"TIMESTAMP_NTZ '{date(year, months[0], 1)}'" for year in years]
+        periods = [f"payment_date >= {start} AND payment_date < {start} + {span}" for start in starts]
+        sales = sales.where(" OR ".join(periods))
+    if PAYMENT_HALF.name not in sales.columns:
+        return sales
+    if years:
+        halves = {half_year(date(year, month, 1)) for year in years for month in months}
+        return sales.where(F.col(PAYMENT_HALF.name).isin(sorted(halves)))
+    of_any_year = {half_year(date(MINYEAR, month, 1))[-2:] for month in months}
+    return sales.where(F.right(PAYMENT_HALF.name, F.lit(2)).isin(sorted(of_any_year)))
 
 
 def monthly_by_rating(sales: DataFrame, films: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ class Folder:
         paths = (found.getPath().toString() for found in self._fs.globStatus(self._child(pattern)) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count(self, pattern: str) -> int:
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -78,13 +78,24 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def last_number(self) -> int:
-        """The number of the latest record; 0 if there is none."""
-        return self._folder.count("[0-9]*.json")
+        """The number of the latest record; 0 if there is none.
+
+        Numbers have no gaps, so it is found in doubling steps from the last one seen, without listing the folder.
+        """
+        found, step = self._last_seen, 1
+        while step:
+            if self._folder.exists(_record_name(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = found
+        return found
 
     def read(self, number: int) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{number:010d}.json")) if number else {}
+        return json.loads(self._folder.read_text(_record_name(number))) if number else {}
 
     def latest(self) -> dict[str, Any]:
         return self.read(self.last_number())
@@ -95,4 +106,8 @@ class Journal:
     def add(self, record: dict[str, Any], after: int | None = None) -> None:
         """Add a record. With ``after``, fail unless it directly follows the record of that number."""
         number = (self.last_number() if after is None else after) + 1
-        self._folder.create_text(f"{number:010d}.json", json.dumps(record, default=str))
+        self._folder.create_text(_record_name(number), json.dumps(record, default=str))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -8,6 +8,7 @@ here; ``retired_folders`` names what the storage's own lifecycle rules may recla
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,9 @@ from starloom.sources.inputs import no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The column in which ``read_by_file`` names the file of each row.
+FILE = "stored_in"
+
 PartitionValues = tuple[str | None, ...]
 
 
@@ -44,6 +48,19 @@ def _partition_values(folder: str) -> PartitionValues:
     return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
+def _folder_of(file: str) -> str:
+    return unquote(file).rpartition("/")[0]
+
+
+def _is_among(files: Collection[str]) -> Column:
+    return F.expr(f"{FILE} IN ({', '.join(map(repr, files))})" if files else "false")
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files from which rows of ``read_by_file`` came."""
+    return [row[0] for row in rows.select(FILE).distinct().collect()]
+
+
 @dataclass
 class StoredTable:
     """A table of ``schema`` under ``path``, for one writer at a time.
@@ -84,12 +101,18 @@ class StoredTable:
     def folders(self) -> list[str]:
         return self._journal.latest().get("folders", [])
 
+    def batches(self) -> set[date]:
+        """The dates that have rows, in a table whose first partition column is a batch date."""
+        return {date.fromisoformat(values[0]) for values in map(_partition_values, self.folders()) if values[0]}
+
     def retired_folders(self, keep_from_version: int) -> list[str]:
-        """Folders of replaced or unfinished writes that no version from ``keep_from_version`` on lists."""
+        """Folders of replaced or unfinished writes, and replaced files, that no version from that one on needs."""
         versions = range(keep_from_version, self.version() + 1)
         needed = {name for number in versions for name in self._journal.read(number).get("folders", [])}
         needed.update(self.folders())
-        return [f"{self.path}/{name}" for name in self._folders_of_write("*") if name not in needed]
+        retired = [name for name in self._folders_of_write("*") if name not in needed]
+        files = self._journal.read(keep_from_version).get("replaced_files", [])
+        return [f"{self.path}/{name}" for name in [*retired, *map(unquote, files)]]
 
     def read(
         self, version: int | None = None, *, layout: bool = False, only: Collection[PartitionValues] | None = None
@@ -98,16 +121,20 @@ class StoredTable:
 
         ``layout`` adds the partition columns outside the schema; ``only`` restricts the read to those partitions.
         """
-        state = self._journal.latest() if version is None else self._journal.read(version)
-        declared = StructType.fromJson(state["schema"]) if "schema" in state else self.schema
-        laid_out = columns(declared, **{partition.name: partition.kind for partition in self.partitions})
-        folders = [name for name in state.get("folders", []) if only is None or _partition_values(name) in only]
-        if folders:
-            reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self.options)
-            rows = reader.schema(columns(laid_out, write=TEXT)).load([f"{self.path}/{name}" for name in folders])
-        else:
-            rows = no_rows(self.spark, laid_out)
-        return rows.select(*(laid_out if layout else declared).names)
+        rows, declared = self._scan(version, only)
+        return rows.drop(FILE) if layout else rows.select(*declared)
+
+    def read_by_file(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows with their partition columns and the name of their ``FILE``; only those ``files`` are opened."""
+        rows, _ = self._scan(None, None)
+        return rows if files is None else rows.where(_is_among(files))
+
+    def stamp(self, counts: Callable[[PartitionValues], bool]) -> str:
+        """A digest that changes whenever the rows do in a partition that ``counts``."""
+        state = self._journal.latest()
+        folders = [name for name in state.get("folders", []) if counts(_partition_values(name))]
+        files = [name for name in state.get("replaced_files", []) if counts(_partition_values(_folder_of(name)))]
+        return hashlib.sha256(repr(sorted(folders + files)).encode()).hexdigest()
 
     def read_batches(self, batches: Collection[date]) -> DataFrame:
         """The partitions whose first column is one of ``batches``; the other folders are not even listed."""
@@ -151,6 +178,24 @@ class StoredTable:
         kept = self.read(layout=True, only=touched).where(~condition.eqNullSafe(True))
         return self.replace_partitions(touched, kept if rows is None else kept.unionByName(self._laid_out(rows)))
 
+    def replace_files(self, files: Collection[str], rows: DataFrame, notes: Mapping[str, Any] | None = None) -> bool:
+        """Swap single ``files`` for ``rows``; the other files of their partitions stay as they are."""
+        return self._change(rows, lambda partition: False, notes, files)
+
+    def _scan(self, version: int | None, only: Collection[PartitionValues] | None) -> tuple[DataFrame, list[str]]:
+        """The rows with their partition columns and their file, and the names of the declared columns."""
+        state = self._journal.latest() if version is None else self._journal.read(version)
+        declared = StructType.fromJson(state["schema"]) if "schema" in state else self.schema
+        laid_out = columns(declared, **{partition.name: partition.kind for partition in self.partitions})
+        folders = [name for name in state.get("folders", []) if only is None or _partition_values(name) in only]
+        if not folders:
+            return no_rows(self.spark, columns(laid_out, **{FILE: TEXT})), declared.names
+        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self.options)
+        rows = reader.schema(columns(laid_out, write=TEXT)).load([f"{self.path}/{name}" for name in folders])
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partitions) - 2)
+        rows, replaced = rows.select(*laid_out.names, file.alias(FILE)), state.get("replaced_files")
+        return rows.where(~_is_among(replaced)) if replaced else rows, declared.names
+
     def _partitions_of_batches(self, batches: Collection[date]) -> set[PartitionValues]:
         wanted = {batch.isoformat() for batch in batches}
         return {values for values in map(_partition_values, self.folders()) if values[0] in wanted}
@@ -192,13 +237,21 @@ class StoredTable:
         return self._folders_of_write(write_id)
 
     def _change(
-        self, rows: DataFrame | None, is_replaced: Callable[[PartitionValues], bool], notes: Mapping[str, Any] | None
+        self,
+        rows: DataFrame | None,
+        is_replaced: Callable[[PartitionValues], bool],
+        notes: Mapping[str, Any] | None,
+        files: Collection[str] = (),
     ) -> bool:
         version = self.version()
-        before = {"schema": self.schema.jsonValue(), "folders": [], "notes": {}, **self._journal.read(version)}
-        kept = [name for name in before["folders"] if not is_replaced(_partition_values(name))]
-        written = [] if rows is None else self._write_files(rows)
-        after = {**before, "folders": kept + written, "notes": {**before["notes"], **(notes or {})}}
+        before = {"schema": self.schema.jsonValue(), "folders": [], "replaced_files": [], "notes": {}}
+        before |= self._journal.read(version)
+        kept = dict.fromkeys(name for name in before["folders"] if not is_replaced(_partition_values(name)))
+        after = before | {
+            "folders": [*kept, *([] if rows is None else self._write_files(rows))],
+            "replaced_files": [name for name in [*before["replaced_files"], *files] if _folder_of(name) in kept],
+            "notes": {**before["notes"], **(notes or {})},
+        }
         if after != before:
             self._journal.add(after, after=version)
         return after != before

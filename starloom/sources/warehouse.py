@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,14 @@ PAYMENT_HALF = Partition(
     "payment_half", schemas.TEXT, "lpad(year(payment_date), 4, '0') || if(month(payment_date) <= 6, 'h1', 'h2')"
 )
 
+# The batch whose release showed a checked sale to analysts.
+RELEASE_BATCH = Partition("release_batch", schemas.DATE)
+
+
+def half_year(day: date) -> str:
+    """The ``payment_half`` of the sales paid on that day."""
+    return f"{day.year:04d}h{1 if day.month <= 6 else 2}"
+
 
 class Warehouse:
     """The star's four dimensions and its fact, stored as Parquet under ``root``."""
@@ -56,8 +64,12 @@ class Warehouse:
 
 
 def append_in_bulk(table: StoredTable, rows: DataFrame) -> None:
-    """Append rows that no lake batch loaded: under a null ``load_batch``, not in a small folder for each past day."""
-    replace(table, rebalance=False).append(rows.withColumn(LOAD_BATCH.name, F.lit(None).cast("date")))
+    """Append rows that no lake batch loaded: under a null ``load_batch``, not in a small folder for each past day.
+
+    Each file gets one range of the table's sort key, so that loads can skip, and repairs spare, most of the files.
+    """
+    clustered = rows.repartitionByRange(*table.sort_by, "insert_date") if table.sort_by else rows
+    replace(table, rebalance=False).append(clustered.withColumn(LOAD_BATCH.name, F.lit(None).cast("date")))
 
 
 def import_history(table: StoredTable, rows: DataFrame) -> None:
@@ -72,35 +84,65 @@ class Mart:
     """The star as it stood after the last batch that succeeded as a whole.
 
     A release names one version of each warehouse table. Written files never change, so releasing copies nothing,
-    and all five tables move forward in a single step.
+    and all five tables move forward in a single step. A release whose keys were checked shows a version of the mart's
+    own ``checked_sales`` in place of the warehouse's fact, and the dimensions up to the checked batch.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._releases = Journal(warehouse.spark, f"{warehouse.root}/_releases")
+        self.checked_sales = warehouse.table(
+            "mart/fact_sale", schemas.FACT_SALE, [PAYMENT_HALF, RELEASE_BATCH], sort_by=["payment_id"]
+        )
 
     def versions(self) -> dict[str, int]:
         """The version of each table that analysts see; 0, the empty table, before the first release."""
-        return self._releases.latest().get("versions", dict.fromkeys(self._warehouse.star, 0))
+        return self._latest()["versions"]
 
-    def release(self) -> None:
-        """Show analysts the warehouse as it is now."""
-        versions = {name: table.version() for name, table in self._warehouse.star.items()}
-        if versions != self.versions():
-            self._releases.add({"versions": versions})
+    def checked(self) -> dict[str, Any] | None:
+        """What the checks recorded with the current release, if it had any."""
+        return self._latest()["checked"]
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five tables, all of the same release."""
-        return {name: self._warehouse.star[name].read(version) for name, version in self.versions().items()}
+    def release(self, checked: dict[str, Any] | None = None) -> None:
+        """Show analysts the warehouse as it is now. ``checked`` names the ``batch`` and the sales' ``version``."""
+        versions = {name: table.version() for name, table in self._warehouse.star.items()}
+        if (release := {"versions": versions, "checked": checked}) != self._latest():
+            self._releases.add(release)
+
+    def tables(self, paid_from: datetime | None = None, paid_before: datetime | None = None) -> dict[str, DataFrame]:
+        """The five tables, all of the same release.
+
+        The fact also shows its ``payment_half``, a filter on which skips the other half-years. Given either bound,
+        it holds only the sales paid in that range, and only the half-years that the range touches are read.
+        """
+        release, stored = self._latest(), self._warehouse.star
+        star = {name: stored[name].read(version, layout=True) for name, version in release["versions"].items()}
+        if checked := release["checked"]:
+            loaded = f"{LOAD_BATCH.name} IS NULL OR {LOAD_BATCH.name} <= DATE '{checked['batch']}'"
+            star = {name: rows.where(loaded) for name, rows in star.items()}
+            star["fact_sale"] = self.checked_sales.read(checked["version"], layout=True)
+        star["fact_sale"] = _paid_within(star["fact_sale"], paid_from, paid_before)
+        return {name: rows.drop(LOAD_BATCH.name, RELEASE_BATCH.name) for name, rows in star.items()}
 
     def reclaimable_folders(self) -> list[str]:
         """The star's folders that neither this release nor any later state needs. Ask while no load is running."""
-        star = self._warehouse.star
-        return [folder for name, version in self.versions().items() for folder in star[name].retired_folders(version)]
+        needed = [(self._warehouse.star[name], version) for name, version in self.versions().items()]
+        needed.append((self.checked_sales, (self.checked() or {}).get("version", self.checked_sales.version())))
+        return [folder for table, version in needed for folder in table.retired_folders(version)]
 
     def sales_between(self, first_day: date, last_day: date) -> DataFrame:
         """The sales paid on those days and between, read from the half-years that they span and no others."""
-        first_half, last_half = (f"{day.year:04d}h{1 if day.month <= 6 else 2}" for day in (first_day, last_day))
-        sales = self._warehouse.fact_sale.read(self.versions()["fact_sale"], layout=True)
-        spanned = sales.where(F.col(PAYMENT_HALF.name).between(first_half, last_half))
-        return spanned.where(F.to_date("payment_date").between(first_day, last_day)).select(*schemas.FACT_SALE.names)
+        bounds = (datetime.combine(day, time.min) for day in (first_day, last_day + timedelta(days=1)))
+        return self.tables(*bounds)["fact_sale"].select(*schemas.FACT_SALE.names)
+
+    def _latest(self) -> dict[str, Any]:
+        return {"versions": dict.fromkeys(self._warehouse.star, 0), "checked": None} | self._releases.latest()
+
+
+def _paid_within(sales: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    if start:
+        sales = sales.where(f"payment_date >= TIMESTAMP_NTZ '{start}' AND {PAYMENT_HALF.name} >= '{half_year(start)}'")
+    if end:
+        last_half = half_year(end - timedelta.resolution)
+        sales = sales.where(f"payment_date < TIMESTAMP_NTZ '{end}' AND {PAYMENT_HALF.name} <= '{last_half}'")
+    return sales

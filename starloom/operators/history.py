@@ -6,12 +6,13 @@ A key has at most one version per day, so the calendar bounds every window and a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_from_number, month_number
-from starloom.functions.text import tidy
+from starloom.functions.text import fingerprint, tidy
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordered import with_rank_in
@@ -36,23 +37,31 @@ def _state(versions: DataFrame, key: str) -> Column:
     return F.struct(*[value.alias(name) for name, value in _comparable(versions, key).items()])
 
 
-def mark_new_versions(snapshots: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def mark_new_versions(snapshots: DataFrame, stored: DataFrame, key: str, first_day: date = date.min) -> DataFrame:
     """Add ``is_new`` to snapshot rows (one per key and ``insert_date``): whether the row opens a version.
 
     It does if the key has no earlier version or differs from the latest earlier one, unless a stored version has
     that date already. A row that opens no version equals the version before it, so comparing neighbours in time
-    gives the same answer as loading day by day, and any number of days takes one shuffle.
+    gives the same answer as loading day by day, and any number of days takes one shuffle of the snapshots.
 
+    Stored versions travel as fingerprints, and of those before the snapshots' ``first_day`` only each key's latest.
     New rows come back with their text tidied. The others, nearly all, come back without their attributes.
     """
     state = _state(snapshots, key).alias("_state")
-    timeline = labelled({"stored": stored, "offered": snapshots}, "_origin").select(key, SINCE, "_origin", state)
+    digest = F.unhex(fingerprint("_state")).alias("_digest")
+    known = stored.select(key, SINCE, state).select(key, SINCE, digest)
+    latest = known.groupBy(key, F.expr(f"if({SINCE} >= DATE '{first_day}', {SINCE}, NULL)"))
+    sides = {
+        "stored": latest.agg(F.max(F.struct(SINCE, "_digest")).alias("_latest")).select(key, "_latest.*"),
+        "offered": snapshots.select(key, SINCE, state).select("*", digest),
+    }
     in_time = f"OVER (PARTITION BY `{key}` ORDER BY {SINCE}, _origin DESC)"
     # Where a stored and an offered row share a date, the stored one comes first and is the state to compare with.
     before = f"""if(lag({SINCE}) {in_time} = lag({SINCE}, 2) {in_time},
-                    lag(_state, 2) {in_time}, lag(_state) {in_time})"""
+                    lag(_digest, 2) {in_time}, lag(_digest) {in_time})"""
     return (
-        timeline.withColumn("is_new", F.expr(f"NOT lag({SINCE}) {in_time} <=> {SINCE} AND NOT {before} <=> _state"))
+        labelled(sides, "_origin")
+        .withColumn("is_new", F.expr(f"NOT lag({SINCE}) {in_time} <=> {SINCE} AND NOT {before} <=> _digest"))
         .where("_origin = 'offered'")
         .withColumn("_state", F.expr("if(is_new, _state, NULL)"))
         .select(key, "_state.*", SINCE, "is_new")

@@ -50,7 +50,11 @@ def load_dates(
 
 def load_versions(table: StoredTable, snapshots: DataFrame, key: str, batches: Sequence[date]) -> list[BatchReport]:
     """The Type 2 load: append those snapshot rows, one per key and ``insert_date``, that open a new version."""
-    return append_new_rows(table, materialize(mark_new_versions(snapshots, table.read(), key)), batches)
+    return append_new_rows(table, materialize(_marked(table, snapshots, key, batches)), batches)
+
+
+def _marked(table: StoredTable, snapshots: DataFrame, key: str, batches: Sequence[date]) -> DataFrame:
+    return mark_new_versions(snapshots, table.read(), key, min(batches, default=date.min))
 
 
 def rejected_films(warehouse: Warehouse) -> StoredTable:
@@ -66,17 +70,20 @@ def load_films(
     day. It goes to ``rejected_film``, as do the rows whose language or category is unknown.
     """
     films, lookups = of_batches(films, batches), of_batches(lookups, batches)
-    listed = materialize(collapse_copies(flatten_films(films, lookups), ["film_id", "insert_date"]))
+    listed = collapse_copies(flatten_films(films, lookups), ["film_id", "insert_date"])
     unambiguous = listed.where("NOT conflict").select(*schemas.DIM_FILM.names)
+    conflicts = listed.where("conflict").select("film_id", "insert_date", "conflict")
+    marked = _marked(warehouse.dim_film, unambiguous, "film_id", batches)
+    judged = materialize(union_all([marked, conflicts], fill_missing=True))
     rejects = union_all(
         [
-            listed.where("conflict").selectExpr("insert_date AS batch_date", "film_id", "'conflict' AS reason"),
+            judged.where("conflict").selectExpr("insert_date AS batch_date", "film_id", "'conflict' AS reason"),
             broken_film_links(films, lookups).selectExpr("batch_date", "film_id", "'no_' || missing_link AS reason"),
         ]
     )
     reports, _ = in_parallel(
         warehouse.spark,
-        lambda: load_versions(warehouse.dim_film, unambiguous, "film_id", batches),
+        lambda: append_new_rows(warehouse.dim_film, judged.where("conflict IS NULL"), batches),
         lambda: rejected_films(warehouse).replace_batches(batches, rejects),
     )
     return reports

@@ -101,11 +101,10 @@ def load_inferred_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_rental_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per rental, after merging first the backlog of drops and then the latest one."""
+    """One current row per rental, after merging the drops batch by batch."""
     rentals, state = read_input(spark, data_dir, "rental_drop"), rental_state(new_warehouse(spark, data_dir))
-    batches = batch_dates(rentals)
-    for delivery in (batches[:-1], batches[-1:]):
-        merge_rentals(state, of_batches(rentals, delivery))
+    for batch in batch_dates(rentals):
+        merge_rentals(state, of_batches(rentals, [batch]))
     return state.read()
 
 

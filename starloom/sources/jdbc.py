@@ -6,11 +6,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starloom.functions.text import fingerprint
 from starloom.operators.changes import new_keys
 from starloom.session import materialize, runs_in_one_process
 
@@ -19,6 +22,17 @@ SETTINGS_PREFIX = "spark.starloom.jdbc."
 # The SQL state with which Derby confirms that it dropped a database.
 _DATABASE_DROPPED = "08006"
 
+# java.sql.Connection.TRANSACTION_SERIALIZABLE
+_SERIALIZABLE = 8
+
+
+class Changes(NamedTuple):
+    """The rows that a table gained, had changed and lost, by primary key."""
+
+    inserted: int
+    updated: int
+    deleted: int
+
 
 @dataclass(frozen=True)
 class Database:
@@ -36,22 +50,35 @@ class Database:
         defaults = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
         return {**defaults, **self.properties, "url": self.url, "dbtable": table}
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The whole table, read over several connections that each take a range of the integer ``split_by``.
+    def read(self, table: str, split_by: str | None = None, between: tuple[int, int] | None = None) -> DataFrame:
+        """The table, read over several connections that each take a range of the integer ``split_by``.
 
-        The first and last range are open-ended and the first includes nulls, so the bounds cannot lose a row.
+        The ranges hold equally many rows, however the ids are spread. The first and last are open-ended and the first
+        includes nulls, so the bounds cannot lose a row. ``between`` keeps only those ids and the ones in between.
         """
         reader = self.spark.read.format("jdbc").options(**self._options(table))
         if split_by is None:
             return reader.load()
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        stored_name = {name.lower(): name for name in reader.load().columns}[split_by.lower()]
-        quoted = dialect.quoteIdentifier(stored_name)
-        low, high = self.read(f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds").first()
-        if low is None:
-            return reader.load()
-        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return reader.options(partitionColumn=stored_name, **ranges).load()
+        key = self._quoted({name.lower(): name for name in reader.load().columns}[split_by.lower()])
+        wanted = f"{key} BETWEEN {between[0]:d} AND {between[1]:d}" if between else "1 = 1"
+        cuts = self._even_cuts(f"{table} WHERE {wanted} AND {key} IS NOT NULL", key)
+        lower = [wanted, *(f"{wanted} AND {key} >= {cut}" for cut in cuts)]
+        upper = [*(f"{key} < {cut} OR {key} IS NULL" for cut in cuts), "1 = 1"]
+        ranges = [f"{low} AND ({high})" for low, high in zip(lower, upper)]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options(table))
+
+    def create(self, table: str, schema: StructType, key: Sequence[str]) -> None:
+        """Create the table with that primary key, unless it exists."""
+        helpers = self._jvm_class("JdbcUtils")
+        with self._connection(table) as connection:
+            if helpers.tableExists(connection, self._jvm_options(table)):
+                return
+        parts = []
+        for column in self.spark._jsparkSession.parseDataType(schema.json()).fields():
+            kind = helpers.getJdbcType(column.dataType(), self._dialect()).databaseTypeDefinition()
+            parts.append(f"{self._quoted(column.name())} {kind}{' NOT NULL' if column.name() in key else ''}")
+        parts.append(f"PRIMARY KEY ({', '.join(map(self._quoted, key))})")
+        self._execute(table, f"CREATE TABLE {table} ({', '.join(parts)})")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append at serializable isolation, one transaction per task, creating the table if need be.
@@ -70,13 +97,83 @@ class Database:
         adds exactly what is missing.
         """
         low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = self.read(table, split_by=keys[0]).where(F.col(keys[0]).between(low, high))
+        stored = self.read(table, split_by=keys[0], between=(low or 0, high or 0))
         unseen = materialize(new_keys(rows, stored, keys))
         count = unseen.count()
         if count:
             self.append(table, unseen.repartition(self.connections, *keys))
         return count
 
+    def synchronize(self, table: str, rows: DataFrame, key: Sequence[str]) -> Changes:
+        """Make the table hold exactly ``rows``, creating it with the primary ``key`` if need be. Null equals null.
+
+        Rows that are gone or differ are deleted, and then those that are new or differ are inserted. The difference is
+        taken from the database each time, so another call completes a failed one and writes nothing after a good one.
+        """
+        self.create(table, rows.schema, key)
+        digest = fingerprint(*rows.columns)
+        stored = self.read(table, split_by=key[0]).select(*key, digest.alias("stored"))
+        wanted = rows.select(*key, digest.alias("wanted"), F.struct(*rows.columns).alias("row"))
+        difference = materialize(wanted.join(stored, list(key), "full").where("NOT wanted <=> stored"))
+        counts = ("count_if(stored IS NULL)", "count_if(wanted != stored)", "count_if(wanted IS NULL)")
+        changes = Changes(*difference.selectExpr(*counts).first())
+        if changes.updated or changes.deleted:
+            self._delete(table, difference.where("stored IS NOT NULL").select(*key))
+        if changes.inserted or changes.updated:
+            missing = difference.where("wanted IS NOT NULL").select("row.*")
+            self.append(table, missing.repartition(self.connections, *key))
+        return changes
+
+    def _delete(self, table: str, keys: DataFrame) -> None:
+        """Spark cannot delete, so the executors write the keys to a table of this call's own and the database joins."""
+        listed = f"starloom_keys_{uuid.uuid4().hex[:12]}"
+        self.create(listed, keys.schema, keys.columns)
+        try:
+            self.append(listed, keys)
+            same = " AND ".join(f"{listed}.{name} = {table}.{name}" for name in map(self._quoted, keys.columns))
+            self._execute(table, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {listed} WHERE {same})")
+        finally:
+            self._execute(listed, f"DROP TABLE {listed}")
+
+    def _even_cuts(self, source: str, key: str) -> list[int]:
+        """The values of ``key`` that cut the rows into one part per connection, found by the database."""
+        with self._connection(source) as connection:
+
+            def first_value(query: str) -> int | None:
+                result = connection.createStatement().executeQuery(query)
+                return result.getLong(1) if result.next() else None
+
+            count, in_order = first_value(f"SELECT COUNT(*) FROM {source}"), f"SELECT {key} FROM {source} ORDER BY 1"
+            skips = {count * part // self.connections for part in range(1, self.connections)}
+            cuts = {first_value(f"{in_order} OFFSET {skip} ROWS FETCH FIRST 1 ROW ONLY") for skip in skips}
+            return sorted(cuts - {None})
+
+    def _execute(self, table: str, statement: str) -> None:
+        with self._connection(table) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _connection(self, table: str) -> Iterator[Any]:
+        """A connection for single statements that move no rows, each a serializable transaction."""
+        connection = self._dialect().createConnectionFactory(self._jvm_options(table)).apply(-1)
+        try:
+            connection.setTransactionIsolation(_SERIALIZABLE)
+            yield connection
+        finally:
+            connection.close()
+
+    def _quoted(self, name: str) -> str:
+        return self._dialect().quoteIdentifier(name)
+
+    def _dialect(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _jvm_options(self, table: str) -> Any:
+        return self._jvm_class("JdbcOptionsInWrite")(self.spark._jvm.PythonUtils.toScalaMap(self._options(table)))
+
+    def _jvm_class(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
+
 
 def configured_database(spark: SparkSession) -> Database | None:
     """The database named by ``spark.starloom.jdbc.url``, if any.

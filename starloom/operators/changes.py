@@ -139,3 +139,19 @@ def _link_states(link: Link, batches: Sequence[date]) -> DataFrame:
         )
         .where(F.col("_batch_no").between(2, len(batches)))
     )
+
+
+def changed_keys(snapshots: DataFrame, keys: Sequence[str], batches: Sequence[date]) -> DataFrame:
+    """``batch_date`` and ``keys`` wherever a key's set of rows differs from that in the preceding of the ``batches``.
+
+    Appearing and vanishing count, and in the first batch every key appears. Only fingerprints are shuffled, one for
+    each distinct row and task, however many batches repeat the row.
+    """
+    days = date_array(batches)
+    digest = F.unhex(fingerprint(*[name for name in snapshots.columns if name != "batch_date"])).alias("_digest")
+    numbered = snapshots.select(*keys, digest, F.array_position(days, F.col("batch_date")).alias("_no"))
+    listed = numbered.where("_no > 0").groupBy(*keys, "_digest").agg(F.collect_set("_no").alias("_listed"))
+    after = F.transform("_listed", lambda number: number + 1)
+    turns = F.concat(F.array_except("_listed", after), F.array_except(after, "_listed"))
+    changes = listed.select(*keys, F.explode(turns).alias("_no")).where(F.col("_no") <= len(batches))
+    return changes.select(F.element_at(days, F.col("_no").cast("int")).alias("batch_date"), *keys).distinct()

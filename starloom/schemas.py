@@ -83,6 +83,7 @@ FILM_SNAPSHOT = columns(FILM, category_id=ID, batch_date=DATE)
 CUSTOMER_SNAPSHOT = columns(CUSTOMER, batch_date=DATE)
 ADDRESS_SNAPSHOT = columns(ADDRESS, batch_date=DATE)
 STORE_SNAPSHOT = columns(STORE, batch_date=DATE)
+INVENTORY_SNAPSHOT = columns(inventory_id=ID, film_id=ID, store_id=ID, batch_date=DATE)
 LOOKUP_SNAPSHOT = columns(lookup_id=ID, kind=TEXT, lookup_name=TEXT, country_id=ID, last_update=MOMENT, batch_date=DATE)
 
 DIM_DATE = columns(date=DATE, datekey=ID, year=INT, month=INT, day=INT, quarter=INT, dayofweek=INT)
@@ -155,6 +156,9 @@ INPUT_TABLES = {
     "csv_drop": CSV_DROP,
     "stored_sale": FACT_SALE,
     "stored_customer": DIM_CUSTOMER,
+    "stored_film": DIM_FILM,
+    "stored_store": DIM_STORE,
+    "inventory_snapshot": INVENTORY_SNAPSHOT,
 }
 
 # The column types of a relational copy of the star, by the source column that feeds each.

@@ -146,6 +146,12 @@ class _Maker:
                 rows.append({"customer_id": customer, **state, "insert_date": since})
         return rows
 
+    def versions(self, key: str, ids, texts: list[str]) -> list[dict]:
+        """Stored versions of films or stores, some of them dated on or between the lake's batches."""
+        days = [date(2007, 3, 11), date(2007, 11, 4), date(2007, 12, 22), *BATCHES]
+        dated = [(identifier, since) for identifier in ids for since in self.random.sample(days, 2)]
+        return [{key: name, "insert_date": since} | {text: self.pick(TEXTS) for text in texts} for name, since in dated]
+
     def csv_lines(self) -> list[dict]:
         rows, kinds = [], [("payment.csv", PAYMENT, self.payment), ("rental.csv", RENTAL, self.rental)]
         for file_id in range(24):
@@ -196,5 +202,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         "lookup_snapshot": make.lookups(),
         "stored_sale": make.sales(),
         "stored_customer": make.customer_versions(),
+        "stored_film": make.versions("film_id", range(4, 10), ["title", "rating", "category"]),
+        "stored_store": make.versions("store_id", range(2), ["address", "city"]),
+        "inventory_snapshot": make.snapshots("inventory_id", range(40), film_id=range(3), store_id=range(3)),
     }
     return write_tables(folder, tables)

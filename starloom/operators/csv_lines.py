@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.cells import fitting_types, parse_cell, split_cells, unwrap_cell
+from starloom.functions.cells import SAFE_DIGITS, fitting_types, parse_cell, split_cells, unwrap_cell
 from starloom.functions.missing import is_missing_cell
 from starloom.functions.text import names_where
 from starloom.operators.rows import with_computed_once
@@ -24,9 +24,14 @@ def _line_cells() -> Column:
     return split_cells(F.col("line_text"))
 
 
+def header_names() -> Column:
+    """The cells of a header line as they are compared, in lower case."""
+    return F.transform(_line_cells(), lambda cell: F.lower(unwrap_cell(cell)))
+
+
 def bind_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines with their cells bound to text columns by position; absent cells are null."""
-    split = lines.where(IS_DATA_LINE).withColumn("_cells", _line_cells())
+    """The lines with their cells bound to text columns by position; absent cells are null."""
+    split = lines.withColumn("_cells", _line_cells())
     cells = {name: unwrap_cell(F.get("_cells", index)) for index, name in enumerate(names)}
     return split.withColumns(cells).drop("_cells")
 
@@ -35,14 +40,16 @@ def missing_cells(names: Sequence[str]) -> dict[str, Column]:
     return {name: is_missing_cell(F.col(name)) for name in names}
 
 
-def parse_lines(lines: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """The data lines with the typed values of ``schema``; a cell that cannot be read is null.
+def parse_lines(
+    lines: DataFrame, schema: StructType, optional: Collection[str] = (), id_digits: int = SAFE_DIGITS
+) -> DataFrame:
+    """The lines with the typed values of ``schema``; a cell that cannot be read is null.
 
     ``unreadable`` names the required columns that are null and ``accepted`` says that there is none. The struct
     ``missing`` tells for each column whether its cell was missing, as opposed to filled with something wrong.
     """
     missing = F.struct(*[flag.alias(name) for name, flag in missing_cells(schema.names).items()])
-    typed = {field.name: parse_cell(F.col(field.name), field.dataType) for field in schema}
+    typed = {field.name: parse_cell(F.col(field.name), field.dataType, id_digits) for field in schema}
     unreadable = names_where({name: F.isnull(name) for name in schema.names if name not in optional})
     parsed = with_computed_once(bind_cells(lines, schema.names).withColumn("missing", missing), typed)
     return parsed.withColumn("unreadable", unreadable).withColumn("accepted", F.expr("unreadable = ''"))
@@ -74,10 +81,9 @@ def header_drift(lines: DataFrame, declared: Mapping[str, Sequence[str]]) -> Dat
     or fewer cells than the header.
     """
     expected = F.coalesce(*[F.when(F.col("file_name") == name, F.lit(list(names))) for name, names in declared.items()])
-    found = F.transform(_line_cells(), lambda cell: F.lower(unwrap_cell(cell)))
     headers = (
         lines.where((F.col("line_no") == 1) & F.col("file_name").isin(*declared))
-        .withColumns({"expected": expected, "found": found})
+        .withColumns({"expected": expected, "found": header_names()})
         .selectExpr(
             "file_id",
             "file_name",

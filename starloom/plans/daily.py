@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_array
 from starloom.functions.money import total
 from starloom.operators.rows import labelled, union_all
+from starloom.plans.changed_entities import ChangedEntityLoad
+from starloom.plans.checked_release import CheckedRelease
 from starloom.plans.dimensions import dates_of_sales, load_dates, load_films, load_stores_and_customers
 from starloom.plans.facts import SaleSources, load_sales
 from starloom.plans.loading import BatchReport
 from starloom.plans.run_log import Progress, RunLog
-from starloom.plans.validation import TYPED_DROPS, ValidatedDrop, validate_typed_drop
-from starloom.schemas import DATED_SOURCES
+from starloom.plans.validation import CSV_DROPS, TYPED_DROPS, cleaned_rows, validate_deliveries
+from starloom.schemas import CURRENT_EXTRACTS, DATED_SOURCES
 from starloom.session import in_parallel
 from starloom.sources.lake import Lake
 from starloom.sources.warehouse import LOAD_BATCH, Mart, Warehouse, import_history
@@ -30,6 +32,8 @@ Task = Callable[[Sequence[date]], list[BatchReport]]
 
 RELEASE = "release_mart"
 
+SOURCES = (*DATED_SOURCES, *CSV_DROPS)
+
 
 def import_warehouse(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> None:
     """Start a warehouse from the facts and customer versions of its predecessor, and release them."""
@@ -43,34 +47,45 @@ def import_warehouse(warehouse: Warehouse, sales: DataFrame, customers: DataFram
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
-    """Empty the star and forget all progress, so that the next run starts from the lake's oldest batch."""
+    """Empty the star and the mart and forget all progress, so that the next run starts from the oldest batch."""
     RunLog(warehouse).record("reset", "started", lambda _: Progress())
     warehouse.recreate_star()
+    Mart(warehouse).release()
 
 
 class DailyJob:
-    """Loads a warehouse from a lake. All that it knows between runs is on storage."""
+    """Loads a warehouse from a lake. All that it knows between runs is on storage.
 
-    def __init__(self, lake: Lake, warehouse: Warehouse) -> None:
+    With ``check_keys``, every batch is released by a ``CheckedRelease``. With ``changed_only``, the dimensions are
+    loaded by a ``ChangedEntityLoad``, which gives the same versions.
+    """
+
+    def __init__(self, lake: Lake, warehouse: Warehouse, check_keys: bool = False, changed_only: bool = False) -> None:
         self.lake = lake
         self.warehouse = warehouse
         self.mart = Mart(warehouse)
         self.log = RunLog(warehouse)
+        self.check_keys = check_keys
+        self.changed_only = changed_only
 
     def run(self, batch_date: date) -> list[BatchReport]:
         """Bring the warehouse and the mart up to ``batch_date``.
 
         History must be loaded in order, so earlier batches that are still due come along in the same pass, and an
         interrupted run is completed. Finished tasks are not repeated. Any failure is recorded and raised, and leaves
-        the mart as it was. A batch that lands after later ones were loaded is refused, because it needs a ``replay``.
+        the mart as it was.
+
+        Nothing is loaded while a landing is unfinished. A batch, or one source of it, that lands after its date was
+        loaded is refused, because it needs a ``replay``. A source that delivers nothing is no failure.
         """
         self._complete_rewind()
-        due = self._due_batches(batch_date)
+        landed = self._landed(batch_date)
+        due = self._due_batches(landed, batch_date)
         if not due:
             log.info("No batch is due.")
             return []
 
-        self.log.record("run", "started", lambda progress: replace(progress, taken=sorted({*progress.taken, *due})))
+        self.log.record("run", "started", lambda progress: progress.with_taken(due, landed))
         reports = []
         for stage in self._stages():
             steps = [partial(self._perform, name, task, due) for name, task in stage.items()]
@@ -92,6 +107,7 @@ class DailyJob:
             raise ValueError(f"Batches before {self.lake.horizon()} have left the lake and cannot be replayed.")
         if any(day < from_date for day in without):
             raise ValueError("Only replayed batches can be left out.")
+        self.lake.require_complete(*SOURCES, *CURRENT_EXTRACTS)
         self._complete_rewind()
         before = self.log.progress()
         skipped = [*(day for day in before.skipped if day < from_date), *without]
@@ -99,7 +115,7 @@ class DailyJob:
         reports = self.run(before.last_taken)
         if not reports and from_date <= before.last_taken:
             # Every withdrawn batch was left out, so no run has released the withdrawal.
-            self.mart.release()
+            self._release([self.log.progress().reached(RELEASE)])
         return reports
 
     def growth(self) -> DataFrame:
@@ -109,7 +125,7 @@ class DailyJob:
             rows = table.read(layout=True)
             amounts = [column for column in rows.columns if column == "sale_amount"]
             stored[name] = rows.selectExpr(f"{LOAD_BATCH.name} AS batch_date", "true AS is_row", *amounts)
-        days = self.warehouse.spark.range(1).select(F.explode(date_array(self.lake.batches(*DATED_SOURCES))))
+        days = self.warehouse.spark.range(1).select(F.explode(date_array(self.lake.batches(*SOURCES))))
         every_batch = labelled(dict.fromkeys(stored, days.toDF("batch_date")), "table_name")
         amount = F.when(F.col("table_name") == self.warehouse.fact_sale.name, total("sale_amount"))
         added = (
@@ -121,26 +137,34 @@ class DailyJob:
         totals = added.select("batch_date", "table_name", "rows_added", rows_total.alias("rows_total"), "amount_added")
         return totals.where("batch_date IS NOT NULL")
 
-    def _due_batches(self, batch_date: date) -> list[date]:
+    def _landed(self, batch_date: date) -> dict[str, list[date]]:
+        """The batches of each source, provided that no landing is open or that the date is released already."""
+        landed = {source: self.lake.batches(source) for source in SOURCES}
+        if batch_date > self.log.progress().reached(RELEASE):
+            self.lake.require_complete(*SOURCES, *CURRENT_EXTRACTS)
+        return landed
+
+    def _due_batches(self, landed: Mapping[str, Sequence[date]], batch_date: date) -> list[date]:
         progress = self.log.progress()
-        released = progress.reached(RELEASE)
-        if batch_date <= released:
-            return []
-        landed = [day for day in self.lake.batches(*DATED_SOURCES) if day not in progress.skipped]
         furthest = max(progress.finished.values(), default=date.min)
-        overtaken = [day for day in landed if day <= furthest and day not in progress.taken]
-        if overtaken:
-            raise ValueError(f"Batch {overtaken[0]} landed after later ones were loaded; replay from that date.")
-        return [day for day in landed if released < day <= max(batch_date, progress.last_taken)]
+        drops = sorted((day, source) for source, days in landed.items() for day in days if day not in progress.skipped)
+        for day, source in drops:
+            if day <= furthest and day not in progress.taken:
+                raise ValueError(f"Batch {day} landed after later ones were loaded; replay from that date.")
+            if day <= furthest and day not in progress.sources.get(source, [day]):
+                raise ValueError(f"The {source} of {day} landed after that batch was loaded; replay from that date.")
+        released, last = progress.reached(RELEASE), max(batch_date, progress.last_taken)
+        return [] if batch_date <= released else sorted({day for day, _ in drops if released < day <= last})
 
     def _stages(self) -> list[dict[str, Task]]:
         """The tasks by name. Those of one stage are independent and run together."""
+        changed = ChangedEntityLoad(self.lake, self.warehouse)
         return [
-            {f"validate_{source}": partial(validate_typed_drop, self.lake, source) for source in TYPED_DROPS},
+            {f"validate_{drop}": partial(validate_deliveries, self.lake, drop) for drop in TYPED_DROPS},
             {
                 "load_dim_date": self._load_dates,
-                "load_dim_film": self._load_films,
-                "load_dim_store_customer": self._load_stores_and_customers,
+                "load_dim_film": changed.load_films if self.changed_only else self._load_films,
+                "load_dim_store_customer": changed.load_residents if self.changed_only else self._load_residents,
             },
             {"load_fact_sale": self._load_sales},
             {RELEASE: self._release},
@@ -165,10 +189,11 @@ class DailyJob:
         if from_date:
             for table in reversed(self.warehouse.star.values()):
                 table.replace_where(F.col(LOAD_BATCH.name) >= from_date)
+            ChangedEntityLoad(self.lake, self.warehouse).forget()
             self.log.record("rewind", "succeeded", Progress.rewound)
 
     def _cleaned_drops(self, batches: Sequence[date]) -> list[DataFrame]:
-        return [ValidatedDrop.of(self.lake, source).cleaned.read_batches(batches) for source in TYPED_DROPS]
+        return [cleaned_rows(self.lake, drop, batches) for drop in TYPED_DROPS]
 
     def _load_dates(self, batches: Sequence[date]) -> list[BatchReport]:
         return load_dates(self.warehouse, *self._cleaned_drops(batches), batches)
@@ -177,7 +202,7 @@ class DailyJob:
         snapshots = [self.lake.read(f"{name}_snapshot", batches) for name in ("film", "lookup")]
         return load_films(self.warehouse, *snapshots, batches)
 
-    def _load_stores_and_customers(self, batches: Sequence[date]) -> list[BatchReport]:
+    def _load_residents(self, batches: Sequence[date]) -> list[BatchReport]:
         snapshots = [self.lake.read(f"{name}_snapshot", batches) for name in ("store", "customer", "address", "lookup")]
         return load_stores_and_customers(self.warehouse, *snapshots, batches)
 
@@ -186,5 +211,9 @@ class DailyJob:
         return load_sales(self.warehouse, sources, batches)
 
     def _release(self, batches: Sequence[date]) -> list[BatchReport]:
-        self.mart.release()
+        if self.check_keys:
+            for batch in batches:
+                CheckedRelease(self.warehouse).release(batch)
+        else:
+            self.mart.release()
         return []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -12,20 +13,21 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.csv_lines import IS_DATA_LINE
 from starloom.operators.rows import labelled
-from starloom.plans.validation import CSV_SCHEMAS
-from starloom.schemas import DOUBLE, ID, MOMENT, TEXT, columns
+from starloom.plans.validation import CSV_DROPS, CSV_SCHEMAS
+from starloom.schemas import CURRENT_EXTRACTS, DATE, ID, MOMENT, TEXT, columns
 from starloom.session import in_parallel
-from starloom.sources.csv_files import read_csv_typed
+from starloom.sources.csv_files import read_csv_lines, read_csv_records, read_header
 from starloom.sources.lake import Lake
+from starloom.sources.table import StoredTable
 
-LOOKUP_KINDS = ("city", "country", "category", "language")
+log = logging.getLogger(__name__)
 
-_NAME_LIST = columns(lookup_id=ID, lookup_name=TEXT, last_update=MOMENT)
+LOOKUP_KINDS = ("city", "country", "category", "language")
 
 # The thirteen tables of the shops' operational database, with their columns in the order of its CSV export.
 EXPORT_SCHEMAS = {
-    "payment": columns(schemas.PAYMENT, amount=DOUBLE),
-    "rental": schemas.RENTAL,
+    "payment": CSV_DROPS["payment_export.csv"].schema,
+    "rental": CSV_DROPS["rental_export.csv"].schema,
     "inventory": schemas.INVENTORY,
     "staff": schemas.STAFF,
     "film": schemas.FILM,
@@ -33,12 +35,22 @@ EXPORT_SCHEMAS = {
     "customer": schemas.CUSTOMER,
     "address": schemas.ADDRESS,
     "store": schemas.STORE,
-    "city": columns(lookup_id=ID, lookup_name=TEXT, country_id=ID, last_update=MOMENT),
-    "country": _NAME_LIST,
-    "category": _NAME_LIST,
-    "language": _NAME_LIST,
+    "city": columns(city_id=ID, city=TEXT, country_id=ID, last_update=MOMENT),
+    "country": columns(country_id=ID, country=TEXT, last_update=MOMENT),
+    "category": columns(category_id=ID, name=TEXT, last_update=MOMENT),
+    "language": columns(language_id=ID, name=TEXT, last_update=MOMENT),
 }
 
+# A film export may have this one more column. A row that fills it in keeps that category and takes no links.
+FILM_WITH_CATEGORY = columns(schemas.FILM, category_id=ID)
+
+
+def land_csv_files(lake: Lake, lines: DataFrame) -> None:
+    """Land the kiosks' payment and rental files, given as numbered lines, as they are: headers and all."""
+    of_name = {name: lines.where(F.col("file_name") == name) for name in CSV_SCHEMAS}
+    with lake.delivery("the kiosks' files"):
+        in_parallel(lake.spark, *[partial(lake.land_files, name, rows) for name, rows in of_name.items()])
+
 
 def land_csv_lines(lake: Lake, lines: DataFrame, file_names: Iterable[str] = tuple(CSV_SCHEMAS)) -> None:
     """Pack the data lines of the kiosks' many small files, unparsed, into headed CSV files in dated folders."""
@@ -50,28 +62,63 @@ def land_csv_lines(lake: Lake, lines: DataFrame, file_names: Iterable[str] = tup
     in_parallel(lake.spark, *[partial(land, file_name) for file_name in file_names])
 
 
+def malformed_records(lake: Lake, table: str) -> StoredTable:
+    """The records of an exported table that were not landed, as text; those of an undated export have no batch."""
+    return lake.findings(f"{table}.csv", "malformed", columns(batch_date=DATE, record=TEXT, reason=TEXT))
+
+
 def land_export(lake: Lake, folder: str, batch_date: date | None = None) -> None:
     """Land a CSV export of the operational database: ``<folder>/<table>.csv``, a file or a folder, for each table.
 
     The export is of one ``batch_date``. Leave that out if the dated tables come in ``batch_date=...`` subfolders.
+    Payments and rentals land as raw text, for the daily job to validate. The other tables are typed here: a wrong
+    header fails the landing, and broken records go to ``malformed_records``. Until all of an export has landed, the
+    daily job refuses to run.
     """
 
-    def current(name: str) -> DataFrame:
-        return read_csv_typed(lake.spark, f"{folder}/{name}.csv", EXPORT_SCHEMAS[name])
-
-    def dated(name: str) -> DataFrame:
-        return current(name) if batch_date is None else current(name).withColumn("batch_date", F.lit(batch_date))
-
-    links = dated("film_category").select("batch_date", "film_id", "category_id").distinct()
-    deliveries = {
-        "payment_drop": dated("payment"),
-        "rental_drop": dated("rental"),
-        "inventory": current("inventory"),
-        "staff": current("staff"),
-        "film_snapshot": dated("film").distinct().join(links, ["batch_date", "film_id"], "left"),
-        "customer_snapshot": dated("customer"),
-        "address_snapshot": dated("address"),
-        "store_snapshot": dated("store"),
-        "lookup_snapshot": labelled({kind: dated(kind) for kind in LOOKUP_KINDS}, "kind"),
-    }
-    in_parallel(lake.spark, *[partial(lake.land, source, rows) for source, rows in deliveries.items()])
+    def dated(rows: DataFrame) -> DataFrame:
+        keeps_own = batch_date is None and "batch_date" in rows.columns
+        return rows if keeps_own else rows.withColumn("batch_date", F.lit(batch_date).cast("date"))
+
+    def records(name: str) -> DataFrame:
+        path = f"{folder}/{name}.csv"
+        is_wide = name == "film" and read_header(lake.spark, path) == FILM_WITH_CATEGORY.names
+        rows = read_csv_records(lake.spark, path, FILM_WITH_CATEGORY if is_wide else EXPORT_SCHEMAS[name])
+        return _without_malformed(dated(rows), malformed_records(lake, name))
+
+    def name_list(kind: str) -> DataFrame:
+        key, name, *_ = EXPORT_SCHEMAS[kind].names
+        return records(kind).withColumnsRenamed({key: "lookup_id", name: "lookup_name"})
+
+    def land_drop(name: str) -> None:
+        lake.land_files(f"{name}_export.csv", dated(read_csv_lines(lake.spark, [f"{folder}/{name}.csv"])))
+
+    def land_table(name: str) -> None:
+        lake.land(name if name in CURRENT_EXTRACTS else f"{name}_snapshot", records(name))
+
+    with lake.delivery(f"the export of {batch_date or folder}"):
+        in_parallel(
+            lake.spark,
+            *[partial(land_drop, name) for name in ("payment", "rental")],
+            *[partial(land_table, name) for name in (*CURRENT_EXTRACTS, "customer", "address", "store")],
+            lambda: lake.land("film_snapshot", _with_categories(records("film"), records("film_category"))),
+            lambda: lake.land("lookup_snapshot", labelled({kind: name_list(kind) for kind in LOOKUP_KINDS}, "kind")),
+        )
+
+
+def _without_malformed(records: DataFrame, set_aside: StoredTable) -> DataFrame:
+    """The records that have all their cells and a readable id, which comes first. The others are set aside."""
+    reason = F.when(F.isnotnull("malformed"), "wrong number of cells").when(F.isnull(records.columns[0]), "no id")
+    record = F.coalesce("malformed", F.to_json(F.struct(*records.columns)))
+    broken = records.select("batch_date", record.alias("record"), reason.alias("reason")).where("reason IS NOT NULL")
+    if not broken.isEmpty():
+        log.warning("Some exported records are malformed; see %s.", set_aside.path)
+        set_aside.replace_partitions(set_aside.partitions_of(broken), broken)
+    return records.where(reason.isNull()).drop("malformed")
+
+
+def _with_categories(films: DataFrame, links: DataFrame) -> DataFrame:
+    own = F.col("category_id") if "category_id" in films.columns else F.lit(None).cast(ID)
+    linked = links.selectExpr("batch_date", "film_id", "true AS takes_links", "category_id AS link").distinct()
+    joined = films.distinct().withColumn("takes_links", own.isNull()).join(linked, linked.columns[:3], "left")
+    return joined.withColumn("category_id", F.coalesce(own, "link"))

@@ -33,9 +33,9 @@ def of_batches(rows: DataFrame, batches: Sequence[date]) -> DataFrame:
     return rows.where(F.col("batch_date").isin(list(batches)))
 
 
-def report_batches(name: str, rows: DataFrame, batch: str, written: str, batches: Sequence[date]) -> list[BatchReport]:
-    """Count the rows per ``batch`` and those flagged ``written``. A batch without rows is logged, but is no failure."""
-    counts = {day: pair for day, *pair in rows.groupBy(batch).agg(F.count("*"), F.count_if(written)).collect()}
+def as_reports(name: str, counted: DataFrame, batches: Sequence[date]) -> list[BatchReport]:
+    """Reports from rows of (batch, yielded, written). A batch without rows is logged, but is no failure."""
+    counts = {day: pair for day, *pair in counted.collect()}
     for day in sorted(set(batches) - set(counts)):
         log.warning("Batch %s yields no rows for %s.", day, name)
     return [BatchReport(name, day, *counts.get(day, (0, 0))) for day in batches]
@@ -43,7 +43,7 @@ def report_batches(name: str, rows: DataFrame, batch: str, written: str, batches
 
 def append_new_rows(table: StoredTable, marked: DataFrame, batches: Sequence[date]) -> list[BatchReport]:
     """Append the rows flagged ``is_new``, skipping the write if there are none. ``marked`` is read twice."""
-    reports = report_batches(table.name, marked, "insert_date", "is_new", batches)
+    reports = as_reports(table.name, marked.groupBy("insert_date").agg(F.count("*"), F.count_if("is_new")), batches)
     if any(report.written for report in reports):
         table.append(marked.where("is_new"))
     return reports

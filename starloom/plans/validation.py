@@ -5,84 +5,165 @@ Every output is filed by batch, and validating a batch again replaces that batch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom import schemas
+from starloom.functions.cells import SAFE_DIGITS
 from starloom.functions.text import names_where
-from starloom.operators.csv_lines import bind_cells, missing_cells, parse_lines
-from starloom.operators.profile import count_missing
+from starloom.operators.csv_lines import IS_DATA_LINE, bind_cells, header_names, missing_cells, parse_lines
+from starloom.operators.joins import lookup_join
+from starloom.operators.profile import count_missing, missing_values
 from starloom.operators.rows import absent_values, union_all
-from starloom.plans.loading import BatchReport, of_batches, report_batches
+from starloom.plans.loading import BatchReport, as_reports, of_batches
 from starloom.plans.star import OPTIONAL_COLUMNS
-from starloom.schemas import COUNT, DATE, TEXT, columns
+from starloom.schemas import COUNT, DATE, DOUBLE, TEXT, columns
 from starloom.session import in_parallel, materialize
-from starloom.sources.csv_files import CSV_OPTIONS
+from starloom.sources.csv_files import CSV_OPTIONS, EXPORTED_DIGITS, with_line_numbers
 from starloom.sources.lake import Lake
 from starloom.sources.table import StoredTable
 
+log = logging.getLogger(__name__)
+
+
+class CsvDrop(NamedTuple):
+    """A kind of CSV file whose accepted rows stand for those of the typed drop that it ``feeds``."""
+
+    feeds: str
+    schema: StructType
+    id_digits: int = SAFE_DIGITS
+
+
 TYPED_DROPS = ("payment_drop", "rental_drop")
+
+# The kiosks' files.
 CSV_SCHEMAS = {"payment.csv": schemas.PAYMENT, "rental.csv": schemas.RENTAL}
 
+# The operational database exports the same tables with amounts in floating point and ids of full width.
+CSV_DROPS = {
+    "payment.csv": CsvDrop("payment_drop", schemas.PAYMENT),
+    "rental.csv": CsvDrop("rental_drop", schemas.RENTAL),
+    "payment_export.csv": CsvDrop("payment_drop", columns(schemas.PAYMENT, amount=DOUBLE), EXPORTED_DIGITS),
+    "rental_export.csv": CsvDrop("rental_drop", schemas.RENTAL, EXPORTED_DIGITS),
+}
+
 _PROFILE = columns(batch_date=DATE, column_name=TEXT, line_count=COUNT, missing_count=COUNT)
 _REJECTED_LINE = columns(schemas.CSV_DROP, file_path=TEXT, reason=TEXT)
 
 
 @dataclass(frozen=True)
 class ValidatedDrop:
-    """Where the outcome of validating one source is kept."""
+    """Where the outcome of validating one source is kept. ``quarantined`` has the lines of whole refused files."""
 
     cleaned: StoredTable
     rejected: StoredTable
     profile: StoredTable
+    quarantined: StoredTable
 
     @classmethod
     def of(cls, lake: Lake, source: str) -> ValidatedDrop:
         """The tables of a typed drop (``payment_drop``) or of a CSV drop (``payment.csv``), whose copy is CSV too."""
-        name = f"{source.removesuffix('.csv').removesuffix('_drop')}_cleaned"
-        if source in CSV_SCHEMAS:
-            schema, rejected = columns(CSV_SCHEMAS[source], batch_date=DATE), _REJECTED_LINE
+        name = f"{source.removesuffix('.csv').partition('_')[0]}_cleaned"
+        if source in CSV_DROPS:
+            schema, rejected = columns(CSV_DROPS[source].schema, batch_date=DATE), _REJECTED_LINE
             cleaned = lake.cleaned_copy(source, name, schema, file_format="csv", options=CSV_OPTIONS)
         else:
             rejected = columns(schemas.DATED_SOURCES[source], reason=TEXT)
             cleaned = lake.cleaned_copy(source, name, schemas.DATED_SOURCES[source], rebalance=False)
-        return cls(cleaned, lake.findings(source, "rejected", rejected), lake.findings(source, "profile", _PROFILE))
+        findings = {"rejected": rejected, "profile": _PROFILE, "quarantined": _REJECTED_LINE}
+        return cls(cleaned, **{kind: lake.findings(source, kind, schema) for kind, schema in findings.items()})
+
+    def store(
+        self, checked: DataFrame, rejects: DataFrame, missing: Mapping[str, Column], batches: Sequence[date]
+    ) -> list[BatchReport]:
+        """File the ``accepted`` rows and the ``rejects``. One aggregate counts the rows and the ``missing`` cells."""
+
+        def count() -> list[BatchReport]:
+            counts = materialize(count_missing(checked, ["batch_date"], {**missing, "accepted": F.col("accepted")}))
+            self.profile.replace_batches(batches, counts.where("column_name != 'accepted'"))
+            return as_reports(self.cleaned.name, counts.where("column_name = 'accepted'").drop("column_name"), batches)
 
-    def store(self, checked: DataFrame, profile: DataFrame, batches: Sequence[date]) -> list[BatchReport]:
-        """File rows that carry ``accepted`` and ``reason``, and count them."""
         *_, reports = in_parallel(
             checked.sparkSession,
             lambda: self.cleaned.replace_batches(batches, checked.where("accepted")),
-            lambda: self.rejected.replace_batches(batches, checked.where("NOT accepted")),
-            lambda: self.profile.replace_batches(batches, profile),
-            lambda: report_batches(self.cleaned.name, checked, "batch_date", "accepted", batches),
+            lambda: self.rejected.replace_batches(batches, rejects),
+            count,
         )
         return reports
 
 
+def sources_of(drop: str) -> list[str]:
+    """All the lake's sources that deliver a typed drop's rows: itself and the CSV drops that feed it."""
+    return [drop, *(source for source, kind in CSV_DROPS.items() if kind.feeds == drop)]
+
+
+def validate_deliveries(lake: Lake, drop: str, batches: Sequence[date]) -> list[BatchReport]:
+    """Validate whichever of the ``sources_of`` a drop have landed for the batches."""
+    landed = [source for source in sources_of(drop) if set(lake.batches(source)) & set(batches)]
+    return [report for source in landed or [drop] for report in validate_source(lake, source, batches)]
+
+
+def validate_source(lake: Lake, source: str, batches: Sequence[date]) -> list[BatchReport]:
+    """Validate a typed or a CSV drop as the daily job does, which includes the files' headers."""
+    if source in CSV_DROPS:
+        return validate_csv_drop(lake, source, batches, check_headers=True)
+    return validate_typed_drop(lake, source, batches)
+
+
+def cleaned_rows(lake: Lake, drop: str, batches: Sequence[date]) -> DataFrame:
+    """The batches' accepted rows from all ``sources_of`` a drop, in the drop's types."""
+    own, *others = (ValidatedDrop.of(lake, source).cleaned for source in sources_of(drop))
+    typed = [F.col(field.name).cast(field.dataType) for field in own.schema]
+    return union_all(copy.read_batches(batches).select(*typed) for copy in [own, *filter(StoredTable.exists, others)])
+
+
 def check_lines(lines: DataFrame, file_name: str) -> DataFrame:
     """The data lines of one kind of file, typed, with ``accepted`` and the ``reason`` if not. Works on streams."""
-    parsed = parse_lines(lines.where(F.col("file_name") == file_name), CSV_SCHEMAS[file_name], OPTIONAL_COLUMNS)
-    return parsed.withColumn("reason", F.expr("if(accepted, NULL, 'missing or unreadable: ' || unreadable)"))
+    return _judged(lines.where(F.col("file_name") == file_name).where(IS_DATA_LINE), CSV_DROPS[file_name])
+
+
+def validate_lines(lake: Lake, file_name: str, batches: Sequence[date], lines: DataFrame) -> DataFrame:
+    """Validate files that are given as numbered ``lines``; returns every data line with its values and its verdict."""
+    checked = materialize(check_lines(of_batches(lines, batches), file_name).withColumns(_if_rejected("line_text")))
+    rejects = checked.where("NOT accepted").withColumn("file_path", F.lit(None).cast("string"))
+    ValidatedDrop.of(lake, file_name).store(checked, rejects, _missing(CSV_DROPS[file_name]), batches)
+    return checked
 
 
-def validate_csv_drop(lake: Lake, file_name: str, batches: Sequence[date], lines: DataFrame | None = None) -> DataFrame:
-    """Validate the CSV files named ``file_name`` and return every data line with its values and its verdict.
+def validate_csv_drop(
+    lake: Lake, source: str, batches: Sequence[date], check_headers: bool = False
+) -> list[BatchReport]:
+    """Validate the CSV files in a source's dated folders. The first line of a file is its header.
 
-    The files are read from the lake's dated folders unless their ``lines`` are given.
+    With ``check_headers``, a file whose header does not name the declared columns in order is quarantined whole.
+    Lines are parsed at the scan. Only those that fail keep their text, and only those are given their line number.
     """
-    if lines is None:
-        lines = lake.read_lines(file_name, batches)
-    if "file_path" not in lines.columns:
-        lines = lines.withColumn("file_path", F.lit(None).cast("string"))
-    checked = materialize(check_lines(of_batches(lines, batches), file_name))
-    missing = {name: F.col(f"missing.{name}") for name in CSV_SCHEMAS[file_name].names}
-    ValidatedDrop.of(lake, file_name).store(checked, count_missing(checked, ["batch_date"], missing), batches)
-    return checked
+    kind, drop = CSV_DROPS[source], ValidatedDrop.of(lake, source)
+    lines = lake.scan_lines(source, batches).withColumn("file_name", F.lit(source))
+    scanned = materialize(_judged(lines, kind).withColumns(_if_rejected("line_text", "file_path")))
+
+    header = [F.min("position").alias("header_at"), F.min_by("line_text", "position").alias("line_text")]
+    is_sound = header_names().eqNullSafe(F.lit(kind.schema.names)) | F.lit(not check_headers)
+    headers = scanned.where("split_start = 0").groupBy("file_id").agg(*header)
+    files = materialize(headers.select("file_id", "header_at", is_sound.alias("is_sound")))
+
+    refused = None
+    if not files.where("NOT is_sound").isEmpty():
+        log.warning("Some %s files have the wrong header; see %s.", source, drop.quarantined.path)
+        whole = materialize(lookup_join(lines, files.where("NOT is_sound"), ["file_id"], "left_semi", like=scanned))
+        refused = with_line_numbers(whole, whole).withColumn("reason", F.lit("header differs from the declared one"))
+    drop.quarantined.replace_batches(batches, refused)
+
+    of_sound_files = lookup_join(scanned, files.where("is_sound"), ["file_id"], "inner")
+    checked = of_sound_files.where("position != header_at AND (accepted OR line_text != '')")
+    return drop.store(checked, with_line_numbers(checked.where("NOT accepted"), scanned), _missing(kind), batches)
 
 
 def validate_typed_drop(lake: Lake, source: str, batches: Sequence[date]) -> list[BatchReport]:
@@ -90,16 +171,30 @@ def validate_typed_drop(lake: Lake, source: str, batches: Sequence[date]) -> lis
     raw = lake.read(source, batches)
     absent = names_where(absent_values(raw, OPTIONAL_COLUMNS))
     checked = raw.withColumns({"accepted": absent == "", "reason": F.concat(F.lit("missing: "), absent)})
-    return ValidatedDrop.of(lake, source).store(checked, count_missing(raw, ["batch_date"]), batches)
+    missing = missing_values(raw.drop("batch_date"))
+    return ValidatedDrop.of(lake, source).store(checked, checked.where("NOT accepted"), missing, batches)
 
 
 def profile_csv_drops(lines: DataFrame) -> DataFrame:
     """The missing cells of every declared column, per batch and file name, without parsing any value."""
     return union_all(
         count_missing(
-            bind_cells(lines.where(F.col("file_name") == file_name), schema.names),
+            bind_cells(lines.where(F.col("file_name") == file_name).where(IS_DATA_LINE), schema.names),
             ["batch_date", "file_name"],
             missing_cells(schema.names),
         )
         for file_name, schema in CSV_SCHEMAS.items()
     )
+
+
+def _judged(lines: DataFrame, kind: CsvDrop) -> DataFrame:
+    parsed = parse_lines(lines, kind.schema, OPTIONAL_COLUMNS, kind.id_digits)
+    return parsed.withColumn("reason", F.expr("if(accepted, NULL, 'missing or unreadable: ' || unreadable)"))
+
+
+def _missing(kind: CsvDrop) -> dict[str, Column]:
+    return {name: F.col(f"missing.{name}") for name in kind.schema.names}
+
+
+def _if_rejected(*names: str) -> dict[str, Column]:
+    return {name: F.when(~F.col("accepted"), F.col(name)) for name in names}

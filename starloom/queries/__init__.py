@@ -19,6 +19,7 @@ THEMES = (
     "drops",
     "transforms",
     "loads",
+    "nightly",
     "recovery",
     "storage",
     "quality",

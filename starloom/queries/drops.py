@@ -16,7 +16,7 @@ from starloom.plans.validation import (
     TYPED_DROPS,
     ValidatedDrop,
     profile_csv_drops,
-    validate_csv_drop,
+    validate_lines,
     validate_typed_drop,
 )
 from starloom.queries.staging import new_lake
@@ -27,7 +27,7 @@ from starloom.sources.inputs import read_input
 
 def _validate(spark: SparkSession, data_dir: str, file_name: str) -> tuple[DataFrame, ValidatedDrop]:
     lake, lines = new_lake(spark, data_dir), read_input(spark, data_dir, "csv_drop")
-    checked = validate_csv_drop(lake, file_name, batch_dates(lines), lines)
+    checked = validate_lines(lake, file_name, batch_dates(lines), lines)
     verdicts = checked.select("file_id", "line_no", "batch_date", *CSV_SCHEMAS[file_name].names, "accepted")
     return verdicts, ValidatedDrop.of(lake, file_name)
 

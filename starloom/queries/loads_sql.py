@@ -2,10 +2,10 @@
 
 from starloom.queries import common_sql as common
 
-_FILM_ATTRIBUTES = """title, description, release_year, rental_duration, rental_rate, length, replacement_cost,
+FILM_ATTRIBUTES = """title, description, release_year, rental_duration, rental_rate, length, replacement_cost,
                       rating, language, category"""
-_NEW_STORES = common.new_versions(common.FLAT_STORES, "store_id", "address, district, postal_code, city, country")
-_NEW_CUSTOMERS = common.new_versions(
+NEW_STORES = common.new_versions(common.FLAT_STORES, "store_id", "address, district, postal_code, city, country")
+NEW_CUSTOMERS = common.new_versions(
     common.FLAT_CUSTOMERS, "customer_id", common.CUSTOMER_ATTRIBUTES, common.TIDY_STORED_CUSTOMERS
 )
 _ADDRESS_STATES = f"""(
@@ -13,7 +13,7 @@ _ADDRESS_STATES = f"""(
            batch_date AS insert_date
     FROM address_snapshot)"""
 _ADDRESS_ATTRIBUTES = "address, address2, district, city_id, postal_code, phone"
-_SOUND_FILMS = common.unambiguous(common.FLAT_FILMS, "film_id", "insert_date")
+SOUND_FILMS = common.unambiguous(common.FLAT_FILMS, "film_id", "insert_date")
 _SOUND_PAYMENTS = common.unambiguous(common.VALID_PAYMENTS, "payment_id")
 _SOUND_RENTALS = common.unambiguous(common.COMPLETE_RENTALS, "rental_id")
 
@@ -31,15 +31,15 @@ SELECT {common.date_key("date")} AS datekey, date, {common.calendar("date")},
        if(bool_or(batch_date IS NULL), NULL, min(batch_date)) AS added_by
 FROM seen WHERE date IS NOT NULL GROUP BY date"""
 
-LOAD_DIM_FILM = f"SELECT * FROM {common.new_versions(_SOUND_FILMS, 'film_id', _FILM_ATTRIBUTES)}"
+LOAD_DIM_FILM = f"SELECT * FROM {common.new_versions(SOUND_FILMS, 'film_id', FILM_ATTRIBUTES)}"
 
 LOAD_DIM_STORE_CUSTOMER = f"""
 SELECT 'dim_customer' AS dimension, customer_id AS entity_id, first_name, last_name, active, address, district,
        NULL AS postal_code, city, country, insert_date
-FROM {_NEW_CUSTOMERS}
+FROM {NEW_CUSTOMERS}
 UNION ALL
 SELECT 'dim_store', store_id, NULL, NULL, NULL, address, district, postal_code, city, country, insert_date
-FROM {_NEW_STORES}"""
+FROM {NEW_STORES}"""
 
 LOAD_SCD2 = f"SELECT * FROM {common.new_versions(_ADDRESS_STATES, 'address_id', _ADDRESS_ATTRIBUTES)}"
 
@@ -113,9 +113,9 @@ STAR_TABLES = "(SELECT unnest(['dim_date', 'dim_film', 'dim_store', 'dim_custome
 STAR_ROWS = f"""(
     SELECT 'fact_sale' AS table_name, payment_id AS id, insert_date AS added_by, sale_amount FROM {common.NEW_SALES}
     UNION ALL SELECT 'fact_sale', payment_id, NULL, sale_amount FROM stored_sale
-    UNION ALL SELECT 'dim_customer', customer_id, insert_date, NULL FROM {_NEW_CUSTOMERS}
+    UNION ALL SELECT 'dim_customer', customer_id, insert_date, NULL FROM {NEW_CUSTOMERS}
     UNION ALL SELECT 'dim_customer', customer_id, NULL, NULL FROM stored_customer
-    UNION ALL SELECT 'dim_store', store_id, insert_date, NULL FROM {_NEW_STORES}
+    UNION ALL SELECT 'dim_store', store_id, insert_date, NULL FROM {NEW_STORES}
     UNION ALL SELECT 'dim_film', film_id, insert_date, NULL FROM ({LOAD_DIM_FILM})
     UNION ALL SELECT 'dim_date', datekey, added_by, NULL FROM ({LOAD_DIM_DATE}))"""
 

@@ -1,7 +1,8 @@
-"""Throwaway lakes and warehouses, filled from the input tables."""
+"""Throwaway lakes, warehouses and databases, filled from the input tables."""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,17 @@ from starloom.plans.facts import SaleSources
 from starloom.schemas import CURRENT_EXTRACTS, DATED_SOURCES
 from starloom.session import in_parallel, scratch_folder
 from starloom.sources.inputs import read_input, read_inputs
+from starloom.sources.jdbc import Database, configured_database, embedded_database
 from starloom.sources.lake import Lake
 from starloom.sources.table import StoredTable
 from starloom.sources.warehouse import LOAD_BATCH, Warehouse, import_history
 
-_HISTORY_OF = {"fact_sale": "stored_sale", "dim_customer": "stored_customer"}
+_HISTORY_OF = {
+    "fact_sale": "stored_sale",
+    "dim_customer": "stored_customer",
+    "dim_film": "stored_film",
+    "dim_store": "stored_store",
+}
 
 
 def new_lake(spark: SparkSession, data_dir: str, *sources: str) -> Lake:
@@ -44,6 +51,12 @@ def new_daily_job(spark: SparkSession, data_dir: str) -> DailyJob:
     return DailyJob(lake, warehouse)
 
 
+def trial_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database of the ``spark.starloom.jdbc.*`` settings or, without them, an embedded one."""
+    configured = configured_database(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 def sale_sources(spark: SparkSession, data_dir: str) -> SaleSources:
     return SaleSources(*read_inputs(spark, data_dir, "payment_drop", "rental_drop", "inventory", "staff"))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +15,10 @@ from starloom.operators.rows import filter_not_null, labelled, preview
 from starloom.plans.daily import reset_warehouse
 from starloom.plans.marts import SalesMart, dimension_keys, wide_sales
 from starloom.plans.star import store_places
-from starloom.queries.staging import new_lake, new_warehouse
+from starloom.queries.staging import new_lake, new_warehouse, trial_database
 from starloom.schemas import DIM_CUSTOMER, FACT_SALE, TEXT
 from starloom.session import materialize, scratch_folder
 from starloom.sources.inputs import read_input, read_inputs
-from starloom.sources.jdbc import Database, configured_database, embedded_database
 from starloom.sources.ranges import UNROUTED, DateRange, range_partitioned_table
 from starloom.sources.views import run_sql
 
@@ -71,12 +69,6 @@ def _new_mart(spark: SparkSession) -> SalesMart:
     return SalesMart(spark, scratch_folder(spark, "mart").path)
 
 
-def _database(spark: SparkSession) -> AbstractContextManager[Database]:
-    """The database of the ``spark.starloom.jdbc.*`` settings or, without them, an embedded one."""
-    configured = configured_database(spark)
-    return nullcontext(configured) if configured else embedded_database(spark)
-
-
 def batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's payment drop, read from a lake without opening the other days' folders."""
     return new_lake(spark, data_dir, "payment_drop").read("payment_drop", [SCANNED_BATCH])
@@ -160,7 +152,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new database table with the customer dimension and describe, per date, what a parallel read returns."""
     texts = [field.name for field in DIM_CUSTOMER if field.dataType == TEXT]
     table = f"dim_customer_{uuid.uuid4().hex[:12]}"
-    with _database(spark) as database:
+    with trial_database(spark) as database:
         database.append(table, read_input(spark, data_dir, "stored_customer"))
         per_date = database.read(table, split_by="customer_id").groupBy("insert_date")
         return materialize(
@@ -179,7 +171,7 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_input(spark, data_dir, "stored_sale")
     is_offered = F.col("insert_date") >= SECOND_DELIVERY_FROM
     table = f"fact_sale_{uuid.uuid4().hex[:12]}"
-    with _database(spark) as database:
+    with trial_database(spark) as database:
         database.append(table, sales.where(~is_offered))
         for _ in range(2):
             database.append_unseen(table, sales.where(is_offered), ["payment_id"])

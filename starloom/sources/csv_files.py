@@ -1,4 +1,4 @@
-"""Headed CSV files: typed by a declared schema, typed by inference, or as numbered raw lines."""
+"""Headed CSV files: typed by a declared schema, typed by inference, or as raw lines."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.cells import SAFE_DIGITS, parse_cell
+from starloom.operators.joins import lookup_join
 from starloom.schemas import TEXT, columns
 from starloom.session import materialize
 
@@ -21,6 +22,11 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Exported ids may use all of their 64 bits.
+EXPORTED_DIGITS = SAFE_DIGITS + 1
+
+_SPLIT = ["file_id", "split_start"]
+
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file with the types that Spark infers, for exploring an unknown drop. It is read twice."""
@@ -30,36 +36,65 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV files whose cells bind to ``schema`` by position; absent and unreadable cells become null.
 
-    Every 64-bit id is read exactly. Partition columns in the path, such as ``batch_date=...``, come last.
+    A record is one line, so large files are read by many tasks. Every 64-bit id is read exactly. Partition columns
+    in the path, such as ``batch_date=...``, come last.
     """
-    as_text = columns(**dict.fromkeys(schema.names, TEXT))
-    cells = spark.read.options(**CSV_OPTIONS, mode="PERMISSIVE").schema(as_text).csv(path)
-    kinds = {field.name: field.dataType for field in schema if field.dataType != TEXT}
-    return cells.withColumns({name: parse_cell(F.trim(name), kind, SAFE_DIGITS + 1) for name, kind in kinds.items()})
+    return _typed(spark.read.options(**CSV_OPTIONS, mode="PERMISSIVE").schema(_as_text(schema)).csv(path), schema)
 
 
-def read_csv_lines(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:
-    """Every line of the files, unparsed: ``file_id``, ``file_path``, ``line_no``, ``line_text`` and partition columns.
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv_typed``, for files with text: quoted cells may hold line breaks, so one task reads each file.
 
-    A large file is still read by many tasks. Each numbers the lines of its own split, and the sizes of the splits
-    before it turn those into line numbers of the file. ``file_id`` is a hash of the path.
+    A file whose header does not name the schema's columns in order fails the read. ``malformed`` has the raw text of
+    a record with too few or too many cells, and is null for the others.
     """
-    reader = spark.read.option("basePath", base_path) if base_path else spark.read
-    split = ["file_path", "split_start"]
-    lines = materialize(
-        reader.text(list(paths)).selectExpr(
-            "*",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-        )
-    )
-    splits = lines.groupBy(*split).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    offsets = splits.select(*split, (lines_before - F.col("first_position") + 1).alias("offset"))
-    return (
-        lines.join(offsets, split)
-        .withColumns({"file_id": F.xxhash64("file_path"), "line_no": F.expr("CAST(position + offset AS INT)")})
-        .withColumnRenamed("value", "line_text")
-        .drop("split_start", "position", "offset")
+    strict = {"multiLine": "true", "enforceSchema": "false", "columnNameOfCorruptRecord": "malformed"}
+    cells = spark.read.options(**CSV_OPTIONS, **strict).schema(columns(_as_text(schema), malformed=TEXT)).csv(path)
+    # The parser judges a record only by the columns that it is asked for, so all are read once, here.
+    return materialize(_typed(cells, schema))
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first file; none if there is no file or no line."""
+    first = spark.read.text(path).first()
+    return [name.strip('" ').lower() for name in first.value.split(",")] if first else []
+
+
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line_text`` of the files below ``paths``, straight from the scan.
+
+    ``file_id`` is a hash of the ``file_path``, and ``batch_date`` comes from a ``batch_date=...`` folder in it. A large
+    file is read in splits; ``split_start`` and ``position`` let ``with_line_numbers`` number the lines later.
+    """
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
+        "value AS line_text",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
     )
+    folder_date = F.left(F.substring_index("file_path", "/batch_date=", -1), F.lit(len("yyyy-mm-dd")))
+    return lines.withColumns({"file_id": F.xxhash64("file_path"), "batch_date": folder_date.try_cast("date")})
+
+
+def with_line_numbers(some: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` to ``some`` of the rows of ``scanned``, which is materialized and has a row for every line."""
+    splits = scanned.groupBy(*_SPLIT).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("lines")
+    offsets = splits.select(*_SPLIT, (lines_before - F.col("first_position") + 1).alias("offset"))
+    numbered = lookup_join(some, offsets, _SPLIT, "inner")
+    return numbered.withColumn("line_no", F.expr("CAST(position + offset AS INT)")).drop("offset")
+
+
+def read_csv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``scan_lines`` with the ``line_no`` of every line. That takes a copy of all the text."""
+    scanned = materialize(scan_lines(spark, paths))
+    return with_line_numbers(scanned, scanned).drop("split_start", "position")
+
+
+def _as_text(schema: StructType) -> StructType:
+    return columns(**dict.fromkeys(schema.names, TEXT))
+
+
+def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
+    kinds = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    return cells.withColumns({name: parse_cell(F.trim(name), kind, EXPORTED_DIGITS) for name, kind in kinds.items()})

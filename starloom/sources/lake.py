@@ -12,7 +12,9 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable, Mapping
+import time
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from typing import Any
 
@@ -20,14 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.schemas import CSV_DROP, CURRENT_EXTRACTS, INPUT_TABLES, TEXT, columns
-from starloom.sources.csv_files import CSV_OPTIONS, read_csv_lines
+from starloom.schemas import CSV_DROP, CURRENT_EXTRACTS, DATE, ID, INPUT_TABLES, TEXT, columns
+from starloom.sources.csv_files import CSV_OPTIONS, read_csv_lines, scan_lines
 from starloom.sources.files import Folder, Journal, TemporaryFolder
 from starloom.sources.inputs import no_rows
 from starloom.sources.table import BY_BATCH, Partition, StoredTable
 
 REPLAY_DAYS = 14
 
+# A delivered file with more lines than this is stored in parts, so that no task has to write all of it.
+_LINES_PER_PART = 2_000_000
+
+_SCANNED_LINE = columns(line_text=TEXT, file_path=TEXT, split_start=ID, position=ID, file_id=ID, batch_date=DATE)
+
+
+class UnfinishedLandingError(RuntimeError):
+    """A delivery has begun to land and is not complete, so a batch may lack some of its rows."""
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str | Folder) -> None:
@@ -35,6 +46,7 @@ class Lake:
         self._folder = root if isinstance(root, Folder) else Folder(spark, root)
         self.root = self._folder.path
         self._retention = Journal(spark, f"{self.root}/_retention")
+        self._deliveries = Journal(spark, f"{self.root}/_deliveries")
 
     def batches(self, *sources: str) -> list[date]:
         """The dates, in order, for which any of the sources has a complete drop that has not expired."""
@@ -42,6 +54,21 @@ class Lake:
         horizon = self.horizon()
         return sorted(day for day in landed if day >= horizon)
 
+    @contextmanager
+    def delivery(self, name: str) -> Iterator[None]:
+        """Land several sources as one. If that fails, the delivery stays open until one of the same name succeeds."""
+        self._deliveries.add({"open": sorted({*self._open_deliveries(), name})})
+        yield
+        self._deliveries.add({"open": [other for other in self._open_deliveries() if other != name]})
+
+    def require_complete(self, *sources: str, patience: float = 0) -> None:
+        """Raise if a delivery, or a landing of one of the ``sources``, is still open after ``patience`` seconds."""
+        deadline = time.monotonic() + patience
+        while names := [*self._open_deliveries(), *(source for source in sources if self._landings(source).latest())]:
+            if time.monotonic() >= deadline:
+                raise UnfinishedLandingError(f"Not completely landed: {', '.join(names)}. Wait, or land it again.")
+            time.sleep(1)
+
     def land(self, source: str, rows: DataFrame) -> None:
         """Store a delivery: dated rows in their batches' folders, a current extract in place of the previous one.
 
@@ -49,9 +76,25 @@ class Lake:
         become readable only when the whole delivery is stored.
         """
         if source in CURRENT_EXTRACTS:
+            self._landings(source).add({"there_before": []})
             self._extract(source).overwrite(rows)
+            self._landings(source).add({})
         else:
-            self._land_batches(source, rows.select(*INPUT_TABLES[source].names), "parquet", {})
+            dated = rows.select(*INPUT_TABLES[source].names).hint("rebalance", "batch_date")
+            self._land_batches(source, dated, "parquet", {})
+
+    def land_files(self, source: str, lines: DataFrame) -> None:
+        """Store CSV files (``file_id``, ``batch_date``, ``line_no``, ``line_text``) with their text unchanged.
+
+        Each gets a folder ``file=<id>``. Every part of a long file begins with its header; an absent one is empty.
+        """
+        file = ["batch_date", "file"]
+        placed = lines.selectExpr("*", "file_id AS file", f"line_no div {_LINES_PER_PART} AS part")
+        header = F.expr("coalesce(min(if(line_no = 1, line_text, NULL)), '') AS line_text")
+        headers = placed.groupBy(*file).agg(header, F.collect_set("part").alias("parts"))
+        heads = headers.selectExpr(*file, "explode(parts) AS part", "NULL AS line_no", "line_text")
+        parts = heads.unionByName(placed.where("line_no != 1").select(*heads.columns)).repartition(*file, "part")
+        self._land_batches(source, parts, "text", {}, folders=["file", "part"], order="line_no")
 
     def land_lines(self, file_name: str, header: Iterable[str], lines: DataFrame) -> None:
         """Store data lines (``batch_date``, ``line_text``) verbatim, packed into evenly sized CSV files.
@@ -60,7 +103,7 @@ class Lake:
         """
         verbatim = {"sep": "\x1f\x1e\x1d", "quote": "", "escape": "", "escapeQuotes": "false", "comment": "\n"}
         headed = lines.select("batch_date", F.col("line_text").alias(",".join(header)))
-        self._land_batches(file_name, headed, "csv", CSV_OPTIONS | verbatim)
+        self._land_batches(file_name, headed.hint("rebalance", "batch_date"), "csv", CSV_OPTIONS | verbatim)
 
     def read(self, source: str, batches: Collection[date] | None = None) -> DataFrame:
         """A source as delivered, with its declared schema. Only the folders of ``batches`` are opened."""
@@ -77,14 +120,23 @@ class Lake:
         schema, folders = columns(CSV_DROP, file_path=TEXT), self._raw_folders(file_name, batches)
         if not folders:
             return no_rows(self.spark, schema)
-        lines = read_csv_lines(self.spark, folders, base_path=f"{self.root}/{file_name}")
+        lines = read_csv_lines(self.spark, folders)
         return lines.withColumn("file_name", F.lit(file_name)).select(*schema.names)
 
-    def read_stream(self, source: str) -> DataFrame:
-        """A source as a stream in which each increment holds all drops that landed since the one before."""
-        schema = INPUT_TABLES[source]
-        reader = self.spark.readStream.schema(columns(schema, copy=TEXT)).option("basePath", f"{self.root}/{source}")
-        return reader.parquet(f"{self.root}/{source}/batch_date=*/copy=raw").select(*schema.names)
+    def scan_lines(self, source: str, batches: Collection[date]) -> DataFrame:
+        """The same lines without their numbers, which costs no copy; see ``csv_files.scan_lines``."""
+        folders = self._raw_folders(source, batches)
+        return scan_lines(self.spark, folders) if folders else no_rows(self.spark, _SCANNED_LINE)
+
+    def arrivals(self, source: str) -> DataFrame:
+        """A stream of the ``batch_date`` of every row that appears in a source's folders.
+
+        It only says where to look. The rows may belong to an open landing or an expired batch, so an increment must
+        ``require_complete`` landings and then ``read`` its batches.
+        """
+        options = {"basePath": f"{self.root}/{source}", "ignoreMissingFiles": "true"}
+        reader = self.spark.readStream.schema(columns(INPUT_TABLES[source], copy=TEXT)).options(**options)
+        return reader.parquet(f"{self.root}/{source}/batch_date=*/copy=raw").select("batch_date")
 
     def cleaned_copy(self, source: str, name: str, schema: StructType, **storage: Any) -> StoredTable:
         """The cleaned copy of a source, which lies beside the raw drop in each batch's folder."""
@@ -124,6 +176,9 @@ class Lake:
         days = [day for day in self.batches(source) if batches is None or day in batches]
         return [f"{self.root}/{source}/batch_date={day}/copy=raw" for day in days]
 
+    def _open_deliveries(self) -> list[str]:
+        return self._deliveries.latest().get("open", [])
+
     def _landings(self, source: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{source}/_landings")
 
@@ -137,21 +192,32 @@ class Lake:
             return set()
         return self._on_storage(source) - {date.fromisoformat(day) for day in there_before}
 
-    def _land_batches(self, source: str, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
+    def _land_batches(
+        self,
+        source: str,
+        rows: DataFrame,
+        file_format: str,
+        options: Mapping[str, str],
+        folders: Sequence[str] = (),
+        order: str | None = None,
+    ) -> None:
+        """Write the new batches' rows, in sub-``folders`` if given. ``order`` sorts each file and is not written."""
         partial = sorted(f"{self.root}/{source}/batch_date={day}" for day in self._unfinished(source))
         if partial:
-            raise RuntimeError(f"An earlier landing stopped halfway; remove {', '.join(partial)} and land again.")
+            raise UnfinishedLandingError(f"A landing stopped halfway; remove {', '.join(partial)} and land again.")
         there_before = sorted(self._on_storage(source))
         self._landings(source).add({"there_before": there_before})
+        levels = ["batch_date", "copy", *folders]
+        # Were ``copy`` a constant, it would be dropped from the sort, and the writer would sort anew without ``order``.
+        copy = F.when(F.isnotnull("batch_date"), "raw")
+        new = rows.where(~F.col("batch_date").isin(there_before)).withColumn("copy", copy)
         (
-            rows.where(~F.col("batch_date").isin(there_before))
-            .hint("rebalance", "batch_date")
-            .withColumn("copy", F.lit("raw"))
+            (new.sortWithinPartitions(*levels, order).drop(order) if order else new)
             .write.format(file_format)
             .options(**options)
             # With an attempt number of its own, this write does not commit what a crashed one left staged.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .partitionBy("batch_date", "copy")
+            .partitionBy(*levels)
             .mode("append")
             .save(f"{self.root}/{source}")
         )

@@ -20,15 +20,20 @@ from starloom.sources.warehouse import LOAD_BATCH, Warehouse
 from starloom.streaming import for_each_increment
 
 
-def stream_sales(lake: Lake, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
-    """Load ``fact_sale`` as payment drops land. A batch's rentals must land before its payments."""
+def stream_sales(lake: Lake, warehouse: Warehouse, checkpoint: str, patience: float = 0) -> DataStreamWriter:
+    """Load ``fact_sale`` as payment drops land. A batch's rentals must land before its payments.
 
-    def load(payments: DataFrame) -> None:
-        batches = batch_dates(payments)
-        sources = SaleSources(payments, lake.read("rental_drop", batches), lake.read("inventory"), lake.read("staff"))
-        load_sales(warehouse, sources, batches)
+    Expired batches are passed over. An increment waits ``patience`` seconds for open landings; after that the stream
+    fails, and a restart takes the same increment up again.
+    """
+
+    def load(arrivals: DataFrame) -> None:
+        lake.require_complete("payment_drop", "rental_drop", "inventory", "staff", patience=patience)
+        batches = [day for day in batch_dates(arrivals) if day >= lake.horizon()]
+        drops = (lake.read(source, batches) for source in ("payment_drop", "rental_drop"))
+        load_sales(warehouse, SaleSources(*drops, lake.read("inventory"), lake.read("staff")), batches)
 
-    return for_each_increment(lake.read_stream("payment_drop"), checkpoint, load)
+    return for_each_increment(lake.arrivals("payment_drop"), checkpoint, load)
 
 
 def unique_payments(warehouse: Warehouse) -> StoredTable:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from starloom import schemas
 from starloom.plans.facts import SaleSources
+from starloom.plans.landing import EXPORT_SCHEMAS
 from tests.support import at, day, frame
 
 MONDAY, TUESDAY, WEDNESDAY = (day(f"2007-12-{number}") for number in (17, 18, 19))
@@ -56,6 +57,6 @@ def write_export(folder: Path, batch: date, rating: str = "PG") -> str:
     export = folder / f"export-{batch}"
     export.mkdir()
     for name, lines in tables.items():
-        header = ",".join(f"column{position}" for position in range(12))
+        header = ",".join(EXPORT_SCHEMAS[name].names)
         (export / f"{name}.csv").write_text("\n".join([header, *lines]))
     return str(export)

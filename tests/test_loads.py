@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from starloom import schemas
-from starloom.plans import dimensions, facts, repairs
+from starloom.plans import dimensions, facts, repairs, stock
+from starloom.plans.checked_release import BrokenKeyError, CheckedRelease
 from starloom.plans.loading import BatchReport
 from starloom.plans.marts import SalesMart
 from starloom.plans.rental_state import merge_rentals, rental_state
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
 from starloom.reports.sales import slice_star
-from starloom.sources.warehouse import import_history
+from starloom.sources.warehouse import Mart, import_history
 from tests import shop
 from tests.shop import MONDAY, NOON, TUESDAY, WEDNESDAY, payment, rental
 from tests.support import at, bag, files_under, frame
@@ -57,6 +58,24 @@ def test_validation_keeps_the_raw_drop_and_a_rerun_replaces_the_cleaned_copy(lak
     assert drop.cleaned.read().isEmpty() and drop.rejected.read().isEmpty()
 
 
+def test_a_file_with_the_wrong_header_is_quarantined_whole(lake, setting):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
+    folder = Path(lake.root, f"payment.csv/batch_date={MONDAY}/copy=raw")
+    folder.mkdir(parents=True)
+    # Made-up files: a sound one with one bad line far down, one with swapped columns, and one without a header.
+    header, line = schemas.PAYMENT.names, "1,2,3,4,4.99,2007-12-17 12:00:00"
+    files = {"sound": [",".join(header), *[line] * 200, "", "bad"], "swapped": [",".join(header[::-1]), line]}
+    for name, lines in (files | {"headless": [line]}).items():
+        (folder / name).write_text("\n".join(lines))
+
+    (report,) = validate_csv_drop(lake, "payment.csv", [MONDAY], check_headers=True)
+    drop = ValidatedDrop.of(lake, "payment.csv")
+    assert (report.yielded, report.written, drop.cleaned.read().count()) == (201, 200, 200)
+    assert bag(drop.rejected.read().select("line_no", "line_text")) == bag([(203, "bad")])
+    quarantined = drop.quarantined.read().select("line_no", "line_text")
+    assert bag(quarantined) == bag([*enumerate(files["swapped"], 1), (1, line)])
+
+
 def test_films_load_day_by_day_with_rejects_and_reports(spark, warehouse, caplog):
     listed = [(1, 1, "PG", MONDAY), (1, 1, "R", TUESDAY), (1, 1, "PG", WEDNESDAY)]
     films, lookups = film_snapshots(spark, [*listed, (2, 1, None, MONDAY), (2, 2, None, MONDAY), (3, 9, None, MONDAY)])
@@ -159,6 +178,74 @@ def test_corrections_change_only_amounts_and_only_once(spark, warehouse):
     assert bag(fact.read()) == bag(frame(spark, schemas.FACT_SALE, expected)) and fact.version() == 2
 
 
+def test_a_correction_leaves_the_other_files_of_imported_history_alone(spark, warehouse, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    fact = warehouse.fact_sale
+    import_history(fact, frame(spark, schemas.FACT_SALE, [sale(number * 7 % 800, MONDAY) for number in range(800)]))
+    before = files_under(fact.path)
+    repairs.correct_amounts(fact, frame(spark, schemas.PAYMENT_DROP, [payment(798, 1, MONDAY), payment(799, 1, MONDAY)]))
+
+    (written,) = (file for file in files_under(fact.path) - before if file.suffix == ".parquet")
+    assert spark.read.parquet(str(written)).count() < 200
+    assert bag(fact.read().groupBy("sale_amount").count()) == bag([(Decimal(1), 798), (Decimal("4.99"), 2)])
+    (retired,) = fact.retired_folders(fact.version())
+    assert Path(retired) in before and fact.read(version=1).where("sale_amount = 1").count() == 800
+
+
+def test_a_changed_batch_is_replaced_and_one_that_now_fails_is_withdrawn(spark, tmp_path):
+    mart, stores = SalesMart(spark, str(tmp_path)), {"store_id": spark.range(3)}
+    untouched, corrected = sale(1, MONDAY, store_id=2), sale(2, TUESDAY, sale_amount=Decimal("9.99"))
+    mart.publish(frame(spark, schemas.FACT_SALE, [untouched, sale(2, TUESDAY), sale(3, WEDNESDAY)]), stores)
+
+    changed = frame(spark, schemas.FACT_SALE, [untouched, corrected, sale(3, WEDNESDAY), sale(3, WEDNESDAY)])
+    mart.publish(changed, stores)
+    assert bag(mart.sales.read()) == bag(frame(spark, schemas.FACT_SALE, [untouched, corrected]))
+    verdicts = mart.audit.read().select("batch_date", "row_count", "published")
+    assert bag(verdicts) == bag([(MONDAY, 1, True), (TUESDAY, 1, True), (WEDNESDAY, 2, False)])
+
+    mart.publish(changed, {"store_id": spark.range(9).where("id != 2")})
+    assert bag(mart.sales.read()) == bag(frame(spark, schemas.FACT_SALE, [corrected]))
+
+
+def test_a_sale_is_held_until_its_store_is_known_and_a_broken_key_stops_the_release(spark, warehouse):
+    def load(table, *rows):
+        table.append(frame(spark, table.schema, rows))
+
+    def released():
+        return {row.payment_id for row in Mart(warehouse).tables()["fact_sale"].collect()}
+
+    checks = CheckedRelease(warehouse)
+    load(warehouse.fact_sale, sale(1, MONDAY), sale(2, MONDAY, store_id=2), sale(3, TUESDAY, film_id=9, store_id=9))
+    load(warehouse.dim_store, {"store_id": 1, "insert_date": MONDAY}, {"store_id": 2, "insert_date": TUESDAY})
+    with pytest.raises(BrokenKeyError, match="dim_date lacks"):
+        checks.release(MONDAY)
+    import_history(warehouse.dim_date, dimensions.dates_of_sales(warehouse.fact_sale.read()))
+    checks.release(MONDAY)
+    assert released() == {1} and Mart(warehouse).tables()["dim_store"].count() == 1
+
+    checks.release(TUESDAY)
+    before = files_under(warehouse.root)
+    checks.release(TUESDAY)
+    held = checks.held_sales.read(layout=True).select("batch_date", "payment_id", "reason")
+    assert bag(held) == bag([(MONDAY, 2, "no_store"), (TUESDAY, 3, "no_film,no_store")])
+    assert released() == {1, 2} and files_under(warehouse.root) == before
+
+    load(warehouse.fact_sale, sale(1, WEDNESDAY), sale(4, WEDNESDAY))
+    with pytest.raises(BrokenKeyError, match="'fact_sale': 2"):
+        checks.release(WEDNESDAY)
+    assert released() == {1, 2}
+
+
+def test_stock_is_loaded_night_by_night_and_a_quiet_night_writes_nothing(spark, lake, warehouse):
+    discs = [(1, 7, 1, MONDAY), (2, 7, 1, MONDAY), (3, 7, 1, MONDAY)]
+    discs += [(*disc, batch) for disc in [(1, 7, 1), (2, 7, None), (4, 7, None)] for batch in (TUESDAY, WEDNESDAY)]
+    lake.land(stock.SOURCE, frame(spark, schemas.INVENTORY_SNAPSHOT, discs * 2))
+    for batch in (*DAYS, TUESDAY):
+        stock.load_stock(lake, warehouse, [batch])
+    expected = [(MONDAY, 1, 7, 0, 3, 0, 0, 0, 3), (TUESDAY, 1, 7, 3, 0, 0, 1, 1, 1), (TUESDAY, None, 7, 0, 1, 1, 0, 0, 2)]
+    assert bag(stock.fact_stock(warehouse).read()) == bag(expected) and stock.fact_stock(warehouse).version() == 2
+
+
 def test_a_withheld_batch_is_published_once_it_is_repaired(spark, tmp_path):
     mart = SalesMart(spark, str(tmp_path))
     sales = frame(spark, schemas.FACT_SALE, [sale(1, MONDAY, store_id=2), sale(2, WEDNESDAY)])

@@ -104,6 +104,13 @@ def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     assert journal.records() == [{"writer": 1}]
 
 
+def test_a_journal_finds_its_last_record_whoever_wrote_it(spark, tmp_path):
+    reader = Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        Journal(spark, str(tmp_path)).add({"number": number})
+        assert number % 6 or reader.latest() == {"number": number}
+
+
 def test_the_fact_has_a_half_year_for_every_payment(spark, warehouse):
     moments = ["2007-06-01", "2007-06-30 23:59:59.999999", "2007-07-01", "2007-12-30", "2039-01-01"]
     sales = [{"payment_id": 1, "payment_date": at(moment), "insert_date": MONDAY} for moment in moments]
@@ -121,7 +128,9 @@ def test_a_reset_spares_other_tables(spark, warehouse):
     other.append(frame(spark, ITEM, STORED))
     warehouse.dim_store.append(frame(spark, schemas.DIM_STORE, [{"store_id": 1, "insert_date": MONDAY}]))
     RunLog(warehouse).record("load", "succeeded", lambda progress: progress.with_finished("load", MONDAY))
+    Mart(warehouse).release()
     reset_warehouse(warehouse)
+    assert Mart(warehouse).tables()["dim_store"].isEmpty() and len(Mart(warehouse).reclaimable_folders()) == 1
     assert RunLog(warehouse).progress() == Progress()
     assert all(table.exists() and table.read().isEmpty() for table in warehouse.star.values())
     assert bag(other.read()) == bag(STORED)
@@ -197,6 +206,15 @@ def test_landed_lines_come_back_verbatim(spark, lake):
     assert lines[0].line_text == "a,b" and sorted(line.line_text for line in lines[1:]) == sorted(texts)
 
 
+def test_a_long_file_lands_in_headed_parts_with_its_lines_in_order(spark, lake, monkeypatch):
+    monkeypatch.setattr("starloom.sources.lake._LINES_PER_PART", 40)
+    texts = ["a,b", *(f' "{number}",' * (number % 3) for number in range(99))]
+    lines = [(5, number, "payment.csv", MONDAY, text) for number, text in enumerate(texts, 1)]
+    lake.land_files("payment.csv", frame(spark, schemas.CSV_DROP, lines[::-1]).repartition(3))
+    parts = [file.read_text().splitlines() for file in sorted(Path(lake.root).glob("**/file=5/part=*/*.txt"))]
+    assert [part[0] for part in parts] == ["a,b"] * 3 and [line for part in parts for line in part[1:]] == texts[1:]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, setting, tmp_path):
     for name, count in (("large.csv", 3000), ("small.csv", 2)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, count + 1)))
@@ -236,6 +254,13 @@ def test_a_split_database_read_loses_nothing(spark):
         assert stored.rdd.getNumPartitions() > 1 and bag(stored) == bag(rows)
 
 
+def test_an_outlying_id_does_not_send_all_rows_through_one_connection(spark):
+    with embedded_database(spark) as database:
+        database.append("items", spark.range(400).selectExpr(f"if(id = 0, {2**62}, id) AS id"))
+        sizes = database.read("items", split_by="id").groupBy(F.spark_partition_id()).count()
+        assert [size for _, size in sizes.collect()] == [100] * 4
+
+
 def test_a_delivery_is_appended_once_and_errors_surface(spark):
     with embedded_database(spark) as database:
         database.append("items", frame(spark, ITEM, STORED[:1]))

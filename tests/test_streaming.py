@@ -19,8 +19,9 @@ from starloom.sources.table import StoredTable
 from starloom.streaming import drain, live, loads
 from starloom.streaming.matching import payment_matches, stream_matches
 from starloom.streaming.validation import LineValidation
+from tests import shop
 from tests.awkward_tables import BATCHES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag
 
 
 class Feed:
@@ -87,6 +88,21 @@ def test_sales_are_loaded_once(spark, awkward_dir, lake, warehouse, checkpoint,
     assert_matches_sql(warehouse.fact_sale.read(), expected, awkward_dir)
 
 
+def test_the_stream_skips_expired_batches_and_waits_for_open_landings(spark, lake, warehouse, checkpoint):
+    days = dict(enumerate([shop.MONDAY, shop.TUESDAY]))
+    payments = [shop.payment(number, number, batch) for number, batch in days.items()]
+    sources = shop.sources(spark, payments, [shop.rental(*numbered) for numbered in days.items()])
+    with lake.delivery("two days"):
+        lake.land("payment_drop", sources.payments)
+        with pytest.raises(StreamingQueryException, match="Not completely landed"):
+            drain(loads.stream_sales(lake, warehouse, checkpoint))
+        for source, rows in zip(("rental_drop", "inventory", "staff"), sources[1:]):
+            lake.land(source, rows)
+    lake.expire(shop.WEDNESDAY, keep_days=1)
+    drain(loads.stream_sales(lake, warehouse, checkpoint))
+    assert bag(warehouse.fact_sale.read().select("payment_id", "insert_date")) == bag([(1, shop.TUESDAY)])
+
+
 def test_payments_pass_once(awkward_dir, feed, warehouse, checkpoint, run_with_a_crash):
     payments, target = feed("payment_drop", in_order=True), loads.unique_payments(warehouse)
     run_with_a_crash(payments.deliver, lambda: loads.stream_first_deliveries(payments.stream, target, checkpoint))

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.models.recommendations import places_to_read
 from starloom.operators.changes import rows_near
+from starloom.operators.constraints import foreign_key_violations
+from starloom.operators.history import mark_new_versions
+from starloom.operators.itemsets import pairs_within_baskets
 from starloom.operators.joins import hot_key_hashes, lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.queries import catalogue
+from starloom.queries.staging import new_warehouse
+from starloom.reports.sales import slice_star
+from starloom.session import in_parallel
 from starloom.sources.inputs import read_input
-from tests.support import assert_matches_sql, bag, data_dir, expected_sql, plan
+from starloom.sources.warehouse import Mart
+from starloom.streaming.matching import new_matches
+from tests.support import assert_matches_sql, at, bag, data_dir, expected_sql, plan
 
 ROWS = 60_000
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -77,6 +87,88 @@ def test_results_do_not_depend_on_broadcasts(spark, setting, name):
     assert_matches_sql(query(spark, folder), expected_sql(query), folder)
 
 
+def test_the_writing_loads_do_not_depend_on_broadcasts(spark, setting):
+    setting(BROADCAST_LIMIT, -1)
+    names = ["load_dim_film", "load_dim_store_customer", "load_fact_sale", "load_fact_from_csv"]
+    names += ["merge_payment_corrections", "publish_mart", "build_wide_mart"]
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir("sf0.01")), expected_sql(query), data_dir("sf0.01"))
+
+    in_parallel(spark, *[partial(compare, catalogue()[name]) for name in names])
+
+
+def test_all_references_are_checked_in_three_passes_over_the_fact(spark, setting):
+    setting(BROADCAST_LIMIT, 10_000)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    days = [f"date_add(DATE '2007-01-01', CAST(id % {span} AS INT)) AS day{span}" for span in (30, 31, 32)]
+    plain = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id) AS customer", "id % 9000 AS film", *days)
+    fact = plain.mapInArrow(counted, plain.schema)
+    targets = {"customer": spark.range(ROWS - 3), "film": spark.range(1, 9000)}
+    targets |= dict.fromkeys(["day30", "day31", "day32"], fact.select("day30"))
+    found = dict(foreign_key_violations(fact, ["id"], targets).groupBy("column_name").count().collect())
+    assert found == {"customer": 2, "film": 7, "day31": ROWS // 31, "day32": ROWS // 16}
+    assert rows_read.value == 3 * ROWS
+
+
+def test_a_rental_with_a_third_of_both_streams_is_matched_in_all_partitions(spark, setting):
+    setting(BROADCAST_LIMIT, -1)
+    setting("spark.sql.adaptive.enabled", False)
+    arrivals = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 0, id DIV 6 + 1) AS rental_id",
+        "DATE '2007-12-20' AS batch_date",
+        "if(id % 2 = 0, id, NULL) AS payment_id",
+        "id AS inventory_id",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS return_date",
+        "true AS is_new",
+    )
+    matches = new_matches(arrivals, max_days=3)
+    assert matches.count() == 1500**2 + 1500 * 4 and largest_partition(matches) < 1500**2 / 3
+
+
+def test_a_basket_with_a_third_of_the_rows_is_paired_in_all_partitions(spark, setting):
+    setting(BROADCAST_LIMIT, -1)
+    setting("spark.sql.adaptive.enabled", False)
+    held = spark.range(3000).selectExpr("array(0) AS prefix", "id AS item", "if(id % 3 = 0, 0, id) AS number", "2 AS size")
+    pairs = pairs_within_baskets(held)
+    assert pairs.count() == 499_500 and largest_partition(pairs) < 499_500 / 3
+
+
+def test_the_places_that_a_shared_account_reads_are_spelt_out_in_all_partitions(spark):
+    customers = spark.range(4000).selectExpr("id AS customer_id", f"if(id = 0, {ROWS // 3}, 0) AS films_seen")
+    places = places_to_read(customers, 10)
+    assert places.distinct().count() == ROWS and largest_partition(places) < ROWS / 5
+
+
+def test_old_versions_are_shuffled_without_their_text(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    stored = read_input(spark, data_dir("sf0.001"), "stored_customer")
+    marked = mark_new_versions(stored.limit(1), stored, "customer_id", at("2007-12-20").date())
+    assert re.search(r"partial_max\(struct\(insert_date, insert_date#\d+, _digest", plan(marked))
+
+
+def test_a_slice_of_one_month_reads_one_half_year(spark, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    mart = Mart(new_warehouse(spark, data_dir("sf0.001"), "fact_sale", "dim_store"))
+    mart.release()
+    star = mart.tables()
+    whole, april = (
+        slice_star(star["fact_sale"], {"store": star["dim_store"]}, ["year", "month", "store_country"], where)
+        for where in (None, {"year": [2007], "month": [4]})
+    )
+    assert bag(april) and bag(april) == bag(whole.where("year = 2007 AND month = 4"))
+    for pruned in (april, mart.tables(at("2007-04-01"), at("2007-07-01"))["fact_sale"]):
+        (halves,) = {found for found in re.findall(r"PartitionFilters: \[([^]]*)", plan(pruned)) if "half" in found}
+        assert "2007h1" in halves and "2007h2" not in halves
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(payment_date,2007-04-01.*LessThan", plan(pruned))
+
+
 @pytest.mark.parametrize("name", catalogue("transforms", "quality", "history"))
 def test_plans_hold_no_cross_join_and_no_python(spark, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan(catalogue()[name](spark, data_dir("sf0.001"))))

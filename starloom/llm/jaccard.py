@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.pair_filters import BlockJoin
 from starloom.llm.ragged import Ragged
-from starloom.llm.runtime import doc_id, fingerprint, quoted, stored, unused_name, whole_text
+from starloom.llm.runtime import doc_id, fingerprint, quoted, spread_join, stored, unused_name, whole_text
 from starloom.llm.shingles import ordered_sets
 from starloom.operators.components import connected_components
-from starloom.operators.joins import hot_key_hashes, lookup_join, salted_join
+from starloom.operators.joins import hot_key_hashes, salted_join
 from starloom.session import materialize, shuffle_partitions
 
 # In a block, a text counts once more for every so many shingles that it has.
@@ -59,9 +59,10 @@ class JaccardJoin:
         Links are counted in the tiles, so a group of near copies costs time with the square of its size, but no rows.
         """
         found = materialize(self._summaries(self._routes(self._clusters())))
-        texts = self._with_components(found).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        texts = self._with_components(found).join(links, "node", "left")
         per_text = texts.select("fingerprint", "n_shingles", "leader.first_id", "copies", "links")
-        return lookup_join(self._members, per_text, ["fingerprint"], "inner").selectExpr(
+        return spread_join(self._members, per_text, ["fingerprint"]).selectExpr(
             "doc_id",
             "n_shingles",
             "if(n_shingles > 0, first_id, doc_id) AS component_id",
@@ -69,7 +70,7 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Every link between different texts, each named by its lowest id: ``left_id``, ``right_id`` and ``jaccard``."""
+        """Every link between different texts, named by their lowest ids: ``left_id``, ``right_id`` and ``jaccard``."""
 
         def list_pairs(tile: pa.Table, links: Links) -> pa.Table:
             found = [np.stack([np.full(len(others), probe), others, overlaps]) for probe, others, overlaps in links]
@@ -97,7 +98,7 @@ class JaccardJoin:
 
         key, verdict = unused_name(self._documents, "key"), unused_name(self._documents, "verdict")
         chosen = "n_shingles = 0 OR (fingerprint = leader.fingerprint AND doc_id <=> leader.first_id)"
-        judged = lookup_join(self._members, texts.select("fingerprint", "n_shingles", "leader"), ["fingerprint"])
+        judged = spread_join(self._members, texts.select("fingerprint", "n_shingles", "leader"), ["fingerprint"])
         staying = judged.where(chosen).select(F.struct("doc_id", "fingerprint").alias(key)).distinct()
         rest = F.to_json(F.struct(*[quoted(name) for name in self._documents.columns if name != "text"]))
         keyed = self._documents.withColumn(key, F.struct(doc_id(), fingerprint()))
@@ -122,11 +123,11 @@ class JaccardJoin:
         crowded = clusters.groupBy("cluster").agg(self._blocks_needed().alias("blocks")).where("blocks > 2")
         if crowded.isEmpty():
             return clusters.selectExpr("node", "node AS root").where("false")
-        crowds = lookup_join(clusters, crowded, ["cluster"], "left_semi").withColumn("other", F.col("cluster"))
+        crowds = spread_join(clusters, crowded, ["cluster"], "left_semi").withColumn("other", F.col("cluster"))
         edges = self._summaries(crowds, first_block_only=True).where("node != root")
         members = connected_components(edges.selectExpr("node AS high", "root AS low")).toDF("node", "root")
         large = materialize(members.groupBy("root").count().where(F.col("count") >= self._block_texts).select("root"))
-        in_large = lookup_join(members, large, ["root"], "left_semi")
+        in_large = spread_join(members, large, ["root"], "left_semi")
         return materialize(in_large.unionByName(large.withColumn("node", F.col("root"))))
 
     def _summaries(self, routes: DataFrame, first_block_only: bool = False) -> DataFrame:
@@ -144,11 +145,11 @@ class JaccardJoin:
         threshold, routes = self._threshold, materialize(routes)
         sides = routes.groupBy("cluster", "other").agg(self._blocks_needed().alias("blocks"))
         meetings = sides.join(sides.toDF("other", "cluster", "other_blocks"), ["cluster", "other"])
-        sized = salted_join(routes, meetings, ["cluster", "other"], "inner", hot_key_hashes(routes, ["cluster", "other"]))
+        sized = spread_join(routes, meetings, ["cluster", "other"])
         filled = sized.join(self._texts.select("node", "first_id", "copies", "shared"), "node")
 
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        last = F.when(block > 0, 0).otherwise(F.col("other_blocks") - 1) if first_block_only else F.col("other_blocks") - 1
+        last = F.when((block > 0) & F.lit(first_block_only), 0).otherwise(F.col("other_blocks") - 1)
         own = F.struct("cluster", block.alias("block"))
         their = F.struct(F.col("other").alias("cluster"), F.col("their_block").alias("block"))
         dealt = filled.withColumn("their_block", F.explode(F.sequence(F.lit(0), last))).select(
@@ -178,7 +179,7 @@ class JaccardJoin:
         texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
         leader = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint"))
         leaders = texts.groupBy("component").agg(leader.alias("leader"))
-        return salted_join(texts, leaders, ["component"], "inner", hot_key_hashes(texts, ["component"]))
+        return spread_join(texts, leaders, ["component"])
 
 
 def _summarize(tile: pa.Table, links: Links) -> pa.Table:

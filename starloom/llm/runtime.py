@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.words import text_slices
+from starloom.operators.joins import hot_key_hashes, salted_join
 from starloom.session import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parent.parent
@@ -44,6 +45,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a ``lookup`` that has few rows per key, salting the hot keys of ``rows``, which is read twice."""
+    return salted_join(rows, lookup, keys, how, hot_key_hashes(rows, keys))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as the operators see it: null is empty, and bytes that are not UTF-8 are replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

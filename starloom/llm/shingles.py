@@ -20,15 +20,24 @@ from pyspark.sql import functions as F
 
 from starloom.llm.ragged import Ragged, offsets_of, ranges
 from starloom.llm.runtime import doc_id, fingerprint, ship_library, whole_text
-from starloom.llm.words import SLICE_BYTES, hash_windows, split_folding_ascii
+from starloom.llm.words import SLICE_BYTES, hash_windows, split_folding_ascii, text_slices
 from starloom.operators.joins import hash_in, hot_key_hashes
 
 _SET = "fingerprint binary, first_id long, copies long, n_shingles long, shared binary, prefix array<long>"
 _HASH_BITS = 56
 
+# Splitting takes many times a text's size in memory, which an idle Python worker does not give back.
+_BYTES_AT_ONCE = 1 << 19
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The distinct hashes of each text's runs of ``width`` words. Fewer words are one shingle, and none are none."""
+    parts = [_shingle_slice(texts[part], width) for part in text_slices(texts, _BYTES_AT_ONCE)]
+    values, lengths = zip(*((part.values, part.lengths) for part in parts))
+    return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
+
+def _shingle_slice(texts: pa.Array, width: int) -> Ragged:
     words = split_folding_ascii(texts).hashed()
     counts = np.minimum(words.lengths, np.maximum(words.lengths - width + 1, 1))
     # Zeros after each text fill up the window of a short one.

@@ -32,8 +32,8 @@ class Words(NamedTuple):
         return self.mapped(hash_strings(self.vocabulary))
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    return slices_of_about(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
+    return slices_of_about(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 def split_at_spaces(texts: pa.Array) -> Words:

@@ -183,7 +183,7 @@ def test_a_correction_leaves_the_other_files_of_imported_history_alone(spark, wa
     fact = warehouse.fact_sale
     import_history(fact, frame(spark, schemas.FACT_SALE, [sale(number * 7 % 800, MONDAY) for number in range(800)]))
     before = files_under(fact.path)
-    repairs.correct_amounts(fact, frame(spark, schemas.PAYMENT_DROP, [payment(798, 1, MONDAY), payment(799, 1, MONDAY)]))
+    repairs.correct_amounts(fact, frame(spark, schemas.PAYMENT_DROP, [payment(n, 1, MONDAY) for n in (798, 799)]))
 
     (written,) = (file for file in files_under(fact.path) - before if file.suffix == ".parquet")
     assert spark.read.parquet(str(written)).count() < 200
@@ -242,7 +242,8 @@ def test_stock_is_loaded_night_by_night_and_a_quiet_night_writes_nothing(spark,
     lake.land(stock.SOURCE, frame(spark, schemas.INVENTORY_SNAPSHOT, discs * 2))
     for batch in (*DAYS, TUESDAY):
         stock.load_stock(lake, warehouse, [batch])
-    expected = [(MONDAY, 1, 7, 0, 3, 0, 0, 0, 3), (TUESDAY, 1, 7, 3, 0, 0, 1, 1, 1), (TUESDAY, None, 7, 0, 1, 1, 0, 0, 2)]
+    expected = [(MONDAY, 1, 7, 0, 3, 0, 0, 0, 3)]
+    expected += [(TUESDAY, 1, 7, 3, 0, 0, 1, 1, 1), (TUESDAY, None, 7, 0, 1, 1, 0, 0, 2)]
     assert bag(stock.fact_stock(warehouse).read()) == bag(expected) and stock.fact_stock(warehouse).version() == 2
 
 

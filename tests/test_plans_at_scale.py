@@ -135,7 +135,8 @@ def test_a_rental_with_a_third_of_both_streams_is_matched_in_all_partitions(spar
 def test_a_basket_with_a_third_of_the_rows_is_paired_in_all_partitions(spark, setting):
     setting(BROADCAST_LIMIT, -1)
     setting("spark.sql.adaptive.enabled", False)
-    held = spark.range(3000).selectExpr("array(0) AS prefix", "id AS item", "if(id % 3 = 0, 0, id) AS number", "2 AS size")
+    basket = ["if(id % 3 = 0, 0, id) AS number", "if(id % 3 = 0, 1000, 1) AS size"]
+    held = spark.range(3000).selectExpr("array(0) AS prefix", "id AS item", *basket)
     pairs = pairs_within_baskets(held)
     assert pairs.count() == 499_500 and largest_partition(pairs) < 499_500 / 3
 

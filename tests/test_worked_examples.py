@@ -121,7 +121,7 @@ def test_header_drift_tells_the_three_layouts_apart(result_of):
         ["customer_id,payment_id,staff_id,rental_id,amount,payment_date"],
         ["payment_id,staff_id,rental_id,total,payment_date", "1,2,3,4,5,6", "1,2,3,4,5,6"],
     ]
-    lines = [(n, line, "payment.csv", MONDAY, text) for n, file in enumerate(files) for line, text in enumerate(file, 1)]
+    lines = [(n, no, "payment.csv", MONDAY, text) for n, file in enumerate(files) for no, text in enumerate(file, 1)]
     shown = ["file_id", "status", "missing_columns", "header_cells", "ragged_lines"]
     expected = [(0, "match", "", 6, 1), (1, "reordered", "", 6, 0), (2, "different", "customer_id,amount", 5, 2)]
     assert result_of(drops.csv_header_drift, *shown, csv_drop=lines) == bag(expected)

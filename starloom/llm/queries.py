@@ -120,7 +120,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format rows of (``conv_id``, ``turn``, ``role``, ``text``) and describe each conversation from its output alone."""
+    """Format rows of (``conv_id``, ``turn``, ``role``, ``text``) and describe each conversation from the output."""
     formatted = format_reply_trees(chain_turns(turns))
     read_back = formatted.withColumns(
         {

@@ -78,7 +78,8 @@ def test_scores_equal_plain_counting_whichever_counts_are_joined(spark, common_w
 
     def probability(previous: str, token: str) -> float:
         source, target = class_of[previous], class_of[token]
-        kinds, usual = max(sum(steps[source, other] > 0 for other in range(6)), 1), (sizes[target] + 1) / (len(stream) + 6)
+        kinds = max(sum(steps[source, other] > 0 for other in range(6)), 1)
+        usual = (sizes[target] + 1) / (len(stream) + 6)
         transition = (steps[source, target] + kinds * usual) / (sizes[source] + kinds)
         return transition * (max(counts[token] - 0.75, 0) + 0.375) / max(sizes[target], 1)
 
@@ -86,7 +87,8 @@ def test_scores_equal_plain_counting_whichever_counts_are_joined(spark, common_w
     scored = model.score(with_clashing_columns(documents(spark, rows))).sort("doc_id").collect()
     for (_, text), row in zip(rows, scored, strict=True):
         assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(token in counts for token in tokens(text)))
-        assert row.score == pytest.approx(sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens(text)])))
+        expected = sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens(text)]))
+        assert row.score == pytest.approx(expected)
     assert model.score(given).count() == len(ODD_ROWS)
 
 

@@ -65,9 +65,7 @@ def test_odd_rows_and_a_crowd_of_one_length_are_packed_whole(spark, library_ids)
     )
     pieces = packed.collect()
     streams = [(name, [*library_ids(text), 2]) for name, text in rows]
-    expected = [
-        (name, start, len(ids), ids[start : start + 1000]) for name, ids in streams for start in range(0, len(ids), 1000)
-    ]
+    expected = [(name, at, len(ids), ids[at : at + 1000]) for name, ids in streams for at in range(0, len(ids), 1000)]
     found = [(row.doc_id, row.start, row.doc_tokens, np.frombuffer(row.ids, ID_TYPE).tolist()) for row in pieces]
     assert bag(found) == bag(expected) and max(sequence_lengths(pieces)) == 1000
     assert bag(again.drop("ids")) == bag(packed.drop("ids"))

@@ -71,9 +71,9 @@ def account_for_payments(payments: DataFrame, settled: DataFrame) -> DataFrame:
     is_valid = names_where(absent_values(priced)) == ""
     conflicts = settled.where("conflict").select(*_DELIVERY_KEY, "outcome")
     agreed = settled.where("NOT conflict")
+    refusal = F.when(is_valid, F.col("outcome")).otherwise("invalid")
     parts = [
-        priced.where(~is_valid).withColumn("outcome", F.lit("invalid")),
-        lookup_join(priced.where(is_valid), conflicts, _DELIVERY_KEY, "inner"),
+        lookup_join(priced, conflicts, _DELIVERY_KEY).withColumn("outcome", refusal).where("outcome IS NOT NULL"),
         agreed.where("copies > 1").withColumns({"outcome": F.lit("repeat"), "copies": F.expr("copies - 1")}),
         agreed.withColumn("copies", F.lit(1).cast("long")),
     ]

@@ -18,9 +18,11 @@ from starloom.operators.joins import hot_key_hashes, lookup_join
 from starloom.operators.ordered import OrderedRows, sum_of
 from starloom.queries import catalogue
 from starloom.queries.staging import new_warehouse
+from starloom.queries.storage import RAW_SALES_JOIN
 from starloom.reports.sales import slice_star
 from starloom.session import in_parallel
 from starloom.sources.inputs import read_input
+from starloom.sources.views import run_sql
 from starloom.sources.warehouse import Mart
 from starloom.streaming.matching import new_matches
 from tests.support import assert_matches_sql, at, bag, data_dir, expected_sql, plan
@@ -147,6 +149,24 @@ def test_the_places_that_a_shared_account_reads_are_spelt_out_in_all_partitions(
     assert places.distinct().count() == ROWS and largest_partition(places) < ROWS / 5
 
 
+def test_a_hot_rental_in_a_callers_sql_is_split_by_adaptive_execution(spark, setting):
+    setting(BROADCAST_LIMIT, -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    drop, hot = spark.range(ROWS).selectExpr("id", "DATE '2007-12-20' AS batch_date"), "if(id % 3 = 0, 0, id)"
+    tables = {
+        "payment_drop": drop.selectExpr("*", "id AS payment_id", "id AS staff_id", f"{hot} AS rental_id"),
+        "rental_drop": drop.selectExpr("*", "id AS rental_id", "id AS inventory_id", "NULL AS return_date"),
+        "inventory": spark.range(ROWS).selectExpr("id AS inventory_id", "id % 7 AS film_id"),
+        "staff": spark.range(ROWS).selectExpr("id AS staff_id", "1 AS store_id"),
+    }
+    answer = run_sql(spark, tables, RAW_SALES_JOIN)
+    assert answer.collect()[0][1:] == (1, ROWS, ROWS, 7, ROWS)
+    assert re.search(r"skew=true\) \[[^]]*rental_id", plan(answer))
+
+
 def test_old_versions_are_shuffled_without_their_text(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
     stored = read_input(spark, data_dir("sf0.001"), "stored_customer")

@@ -142,12 +142,12 @@ def _fails(rule: Rule, counts: Column) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side. Most texts have none, which is cheaper to find out first."""
+    """Sorting the windows' hashes puts equal ones side by side. Most texts have none, which is cheaper to ask first."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -156,12 +156,12 @@ def _words_in_repeats(words: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
     def in_repeats(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
         count = _let(_let(F.sort_array(numbered), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, _WINDOW)))
+    firsts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    all_windows = F.transform(firsts, lambda first: F.xxhash64(*[F.get(words, first + n) for n in range(_WINDOW)]))
     return F.when(F.size(words) > _WINDOW, _let(all_windows, in_repeats)).otherwise(0)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.calendar import batch_dates
 from starloom.schemas import CSV_DROP, CURRENT_EXTRACTS, DATE, ID, INPUT_TABLES, TEXT, columns
 from starloom.sources.csv_files import CSV_OPTIONS, read_csv_lines, scan_lines
 from starloom.sources.files import Folder, Journal, TemporaryFolder
@@ -66,22 +67,30 @@ class Lake:
         deadline = time.monotonic() + patience
         while names := [*self._open_deliveries(), *(source for source in sources if self._landings(source).latest())]:
             if time.monotonic() >= deadline:
-                raise UnfinishedLandingError(f"Not completely landed: {', '.join(names)}. Wait, or land it again.")
+                raise UnfinishedLandingError(f"Not completely landed: {', '.join(names)}. Land it again or abandon it.")
             time.sleep(1)
 
+    def abandon_landings(self) -> None:
+        """Give up all failed landings: what they should have brought counts as not delivered."""
+        for source in (name.partition("/")[0] for name in self._folder.glob("*/_landings")):
+            if self._landings(source).latest():
+                self._require_whole_folders(source)
+                self._landings(source).add({})
+        self._deliveries.add({"open": []})
+
     def land(self, source: str, rows: DataFrame) -> None:
         """Store a delivery: dated rows in their batches' folders, a current extract in place of the previous one.
 
         A batch that is already in the lake is left as it is, so landing twice does not double it. New batches
-        become readable only when the whole delivery is stored.
+        become readable only when the whole delivery is stored. A failed landing stays open until its batches have
+        landed or, if not even their dates could be read, until the source next lands; a ``delivery`` closes that gap.
         """
         if source in CURRENT_EXTRACTS:
             self._landings(source).add({"there_before": []})
             self._extract(source).overwrite(rows)
             self._landings(source).add({})
         else:
-            dated = rows.select(*INPUT_TABLES[source].names).hint("rebalance", "batch_date")
-            self._land_batches(source, dated, "parquet", {})
+            self._land_batches(source, rows.select(*INPUT_TABLES[source].names), "parquet", {})
 
     def land_files(self, source: str, lines: DataFrame) -> None:
         """Store CSV files (``file_id``, ``batch_date``, ``line_no``, ``line_text``) with their text unchanged.
@@ -93,7 +102,7 @@ class Lake:
         header = F.expr("coalesce(min(if(line_no = 1, line_text, NULL)), '') AS line_text")
         headers = placed.groupBy(*file).agg(header, F.collect_set("part").alias("parts"))
         heads = headers.selectExpr(*file, "explode(parts) AS part", "NULL AS line_no", "line_text")
-        parts = heads.unionByName(placed.where("line_no != 1").select(*heads.columns)).repartition(*file, "part")
+        parts = heads.unionByName(placed.where("line_no != 1").select(*heads.columns))
         self._land_batches(source, parts, "text", {}, folders=["file", "part"], order="line_no")
 
     def land_lines(self, file_name: str, header: Iterable[str], lines: DataFrame) -> None:
@@ -103,7 +112,7 @@ class Lake:
         """
         verbatim = {"sep": "\x1f\x1e\x1d", "quote": "", "escape": "", "escapeQuotes": "false", "comment": "\n"}
         headed = lines.select("batch_date", F.col("line_text").alias(",".join(header)))
-        self._land_batches(file_name, headed.hint("rebalance", "batch_date"), "csv", CSV_OPTIONS | verbatim)
+        self._land_batches(file_name, headed, "csv", CSV_OPTIONS | verbatim)
 
     def read(self, source: str, batches: Collection[date] | None = None) -> DataFrame:
         """A source as delivered, with its declared schema. Only the folders of ``batches`` are opened."""
@@ -202,18 +211,24 @@ class Lake:
         order: str | None = None,
     ) -> None:
         """Write the new batches' rows, in sub-``folders`` if given. ``order`` sorts each file and is not written."""
-        partial = sorted(f"{self.root}/{source}/batch_date={day}" for day in self._unfinished(source))
-        if partial:
-            raise UnfinishedLandingError(f"A landing stopped halfway; remove {', '.join(partial)} and land again.")
-        there_before = sorted(self._on_storage(source))
-        self._landings(source).add({"there_before": there_before})
+        self._require_whole_folders(source)
+        landings, there_before = self._landings(source), sorted(self._on_storage(source))
+        # The batches of a failed landing stay owed, so that landing other days does not make it look complete.
+        owed = landings.latest().get("owed", [])
+        landings.add({"there_before": there_before, "owed": owed})
+        owed = sorted({*owed, *map(str, batch_dates(rows))})
+        landings.add({"there_before": there_before, "owed": owed})
+
         levels = ["batch_date", "copy", *folders]
         # Were ``copy`` a constant, it would be dropped from the sort, and the writer would sort anew without ``order``.
         copy = F.when(F.isnotnull("batch_date"), "raw")
         new = rows.where(~F.col("batch_date").isin(there_before)).withColumn("copy", copy)
+        if order:
+            laid_out = new.repartition("batch_date", *folders).sortWithinPartitions(*levels, order).drop(order)
+        else:
+            laid_out = new.hint("rebalance", "batch_date")
         (
-            (new.sortWithinPartitions(*levels, order).drop(order) if order else new)
-            .write.format(file_format)
+            laid_out.write.format(file_format)
             .options(**options)
             # With an attempt number of its own, this write does not commit what a crashed one left staged.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
@@ -221,7 +236,12 @@ class Lake:
             .mode("append")
             .save(f"{self.root}/{source}")
         )
-        self._landings(source).add({})
+        owed = sorted(set(owed) - set(map(str, self._on_storage(source))))
+        landings.add({"owed": owed} if owed else {})
+
+    def _require_whole_folders(self, source: str) -> None:
+        if partial := sorted(f"{self.root}/{source}/batch_date={day}" for day in self._unfinished(source)):
+            raise UnfinishedLandingError(f"A landing stopped halfway; remove {', '.join(partial)} first.")
 
 
 def _batch_of(folder: str) -> date:

@@ -21,7 +21,7 @@ from starloom.session import scratch_folder, shared_folder
 from starloom.sources.csv_files import read_csv_inferred, read_csv_lines, read_csv_typed
 from starloom.sources.files import ConcurrentWriteError, Journal
 from starloom.sources.jdbc import configured_database, embedded_database
-from starloom.sources.lake import Lake
+from starloom.sources.lake import Lake, UnfinishedLandingError
 from starloom.sources.ranges import DateRange, range_partitioned_table
 from starloom.sources.table import BY_BATCH, StoredTable
 from starloom.sources.views import run_sql
@@ -177,6 +177,20 @@ def test_a_half_landed_batch_is_neither_read_nor_taken_for_complete(lake, paymen
         lake.land("payment_drop", payments)
 
 
+def test_a_failed_landing_stays_open_until_its_own_batch_lands_or_it_is_abandoned(spark, lake, payments, tmp_path):
+    payments.write.parquet(f"{tmp_path}/delivered")
+    delivered = spark.read.parquet(f"{tmp_path}/delivered")
+    monday, tuesday = (delivered.where(F.col("batch_date") == batch) for batch in (MONDAY, TUESDAY))
+    with pytest.raises(JOB_FAILURE):
+        lake.land("payment_drop", monday.withColumn("staff_id", F.raise_error("lost").cast("long")))
+    lake.land("payment_drop", tuesday)
+    with pytest.raises(UnfinishedLandingError, match="payment_drop"):
+        lake.require_complete("payment_drop")
+    lake.abandon_landings()
+    lake.require_complete("payment_drop")
+    assert lake.batches("payment_drop") == [TUESDAY]
+
+
 def test_expiry_hides_old_batches_but_removes_nothing_from_a_given_lake(spark, lake, payments):
     lake.land("payment_drop", payments)
     (expired,) = lake.expire(day("2008-01-08"))

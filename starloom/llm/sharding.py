@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.numbering import with_total_before
-from starloom.llm.runtime import doc_id, fingerprint, stored, unused_name, whole_text
-from starloom.operators.components import edges_by_shared_value
+from starloom.llm.runtime import doc_id, fingerprint, spread_join, stored, unused_name, whole_text
 from starloom.operators.joins import hot_key_hashes, salted_join
 from starloom.session import materialize
 
 # What a document takes besides its text: its id.
 ROW_OVERHEAD = 8
 
-# The moves between two shards are admitted in lots. There are about so many lots at most, whatever the data.
+# Moves are admitted in lots: at most so many or, with very many shards, one per pair of shards and level of gain.
 _LOTS = 1 << 16
 _GAIN_LEVELS = 4
 
@@ -46,8 +45,7 @@ def shard_documents(
     size = F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD
     rows = stored(documents.select(doc_id(), size.alias("size"), fingerprint()), "sizes")
     nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-    if links is None:
-        links = edges_by_shared_value(rows, "doc_id", "fingerprint")
+    links = _links_of_copies(rows) if links is None else links
     placed = propagate_labels(even_shards(nodes, shards), links, shards, slack, passes)
     numbered = with_total_before(placed, "first_slot", F.col("n_rows"), ["doc_id"], ["shard"])
 
@@ -127,6 +125,12 @@ def admit_lots(lots: pa.Table, loads: np.ndarray, least: float, most: float) ->
     return lots.filter(admitted), loads
 
 
+def _links_of_copies(rows: DataFrame) -> DataFrame:
+    """Each document is linked with the first that has its text, rather than with all."""
+    texts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    return spread_join(rows, texts.where("copies > 1"), ["fingerprint"]).select("doc_id", "first_id")
+
+
 def _independent_moves(edges: DataFrame, labels: DataFrame, hot: list[int], seed: int) -> DataFrame:
     """The nodes that would ``gain`` links in a ``target`` shard. Of two such neighbours, a hash lets only one go."""
     their_shards = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))

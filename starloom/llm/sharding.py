@@ -1,9 +1,9 @@
 """Shards of nearly equal size that keep linked documents together, by balanced label propagation.
 
-Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013. Documents start in even
-shards, chosen by a hash. In each pass every linked document asks for the shard that holds most of its neighbours, and
-as many are let in as the shards' quotas allow. No two neighbours move at once, so each move lowers the number of links
-between shards.
+Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013. Linked documents start in
+even shards, chosen by a hash. In each pass every one asks for the shard that holds most of its neighbours, and as many
+are let in as the shards' quotas allow. No two neighbours move at once, so each move lowers the number of links between
+shards. Documents without links can go anywhere, so they are placed last and fill the shards up evenly.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.llm.numbering import with_total_before
 from starloom.llm.runtime import doc_id, fingerprint, spread_join, stored, unused_name, whole_text
 from starloom.operators.joins import hot_key_hashes, salted_join
+from starloom.operators.ordered import with_rank_in
 from starloom.session import materialize
 
 # What a document takes besides its text: its id.
@@ -46,7 +47,7 @@ def shard_documents(
     rows = stored(documents.select(doc_id(), size.alias("size"), fingerprint()), "sizes")
     nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     links = _links_of_copies(rows) if links is None else links
-    placed = propagate_labels(even_shards(nodes, shards), links, shards, slack, passes)
+    placed = place_nodes(nodes, links, shards, slack, passes)
     numbered = with_total_before(placed, "first_slot", F.col("n_rows"), ["doc_id"], ["shard"])
 
     # Within a struct, a null id joins like any other.
@@ -64,37 +65,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def even_shards(nodes: DataFrame, shards: int) -> DataFrame:
-    """Lay the ``nodes`` (``doc_id``, ``size``) end to end in a hashed order, and cut that line into equal parts."""
-    total = nodes.agg(F.sum("size")).first()[0] or 1
-    middle = F.col("before") + F.col("size") / 2
-    lined_up = with_total_before(nodes, "before", F.col("size"), ["doc_id"])
-    shard = F.least(F.floor(middle / total * shards).cast("int"), F.lit(shards - 1))
-    return materialize(lined_up.select(*nodes.columns, shard.alias("shard")))
-
-
-def propagate_labels(placed: DataFrame, links: DataFrame, shards: int, slack: float, passes: int) -> DataFrame:
-    """``placed`` (``doc_id``, ``size``, ``shard``) with fewer ``links`` between shards. Only linked nodes take part."""
+def place_nodes(nodes: DataFrame, links: DataFrame, shards: int, slack: float, passes: int) -> DataFrame:
+    """The ``nodes`` (``doc_id``, ``size``) with their ``shard``."""
     ends = links.toDF("one", "other").where("one != other")
     edges = materialize(ends.selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)").distinct())
-    n_links, hot = edges.count() // 2, hot_key_hashes(edges, ["doc_id"])
-    labels = materialize(placed.select("doc_id", "size", "shard").join(edges.select("doc_id").distinct(), "doc_id"))
+    marked = materialize(nodes.join(edges.selectExpr("doc_id", "true AS is_linked").distinct(), "doc_id", "left"))
+    total, linked_total = (size or 0 for size in marked.selectExpr("sum(size)", "sum(if(is_linked, size, 0))").first())
 
-    loads = np.zeros(shards, np.int64)
-    for shard, load in placed.groupBy("shard").agg(F.sum("size")).collect():
-        loads[shard] = load
-    quota = (min(loads.min(), loads.mean() * (1 - slack)), max(loads.max(), loads.mean() * (1 + slack)))
+    # The slack is needed only as far as there are too few unlinked nodes to level the shards afterwards.
+    mean = total / shards
+    most = max(mean, linked_total / shards * (1 + slack))
+    quota = (mean * (1 - slack) if most > mean else 0, most)
+    start = materialize(_fill(marked.where("is_linked"), np.full(shards, linked_total / shards)))
+    linked, loads = _propagate(start, edges, shards, quota, passes)
 
-    for number in range(passes):
-        moves = materialize(_independent_moves(edges, labels, hot, number).withColumns(_lot(shards, number)))
-        lot = ["level", "lot", "shard", "target"]
-        lots = moves.groupBy(*lot).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).toArrow()
-        admitted, loads = admit_lots(lots.sort_by([(name, "ascending") for name in lot]), loads, *quota)
-        granted = moves.join(F.broadcast(placed.sparkSession.createDataFrame(admitted.select(lot))), lot)
-        labels = materialize(_moved(labels, granted.select("doc_id", "target")))
-        if admitted["gain"].to_numpy().sum() <= _WORTHWHILE * n_links:
-            break
-    return materialize(_moved(placed, labels.select("doc_id", F.col("shard").alias("target"))))
+    room = np.maximum(mean - loads, 0)
+    unlinked = _fill(marked.where("is_linked IS NULL"), room * (total - linked_total) / max(room.sum(), 1))
+    return materialize(linked.unionByName(unlinked).drop("is_linked"))
 
 
 def admit_lots(lots: pa.Table, loads: np.ndarray, least: float, most: float) -> tuple[pa.Table, np.ndarray]:
@@ -125,6 +112,37 @@ def admit_lots(lots: pa.Table, loads: np.ndarray, least: float, most: float) ->
     return lots.filter(admitted), loads
 
 
+def _fill(nodes: DataFrame, amounts: np.ndarray) -> DataFrame:
+    """Lay the nodes end to end in a hashed order, and cut that line into a part of the given size for each shard."""
+    lined_up = with_total_before(nodes, "before", F.col("size"), ["doc_id"]).withColumn("ends", F.lit(amounts.cumsum()))
+    last = len(amounts) - 1
+    cut = with_rank_in(lined_up, "shard", lambda index: f"get(ends, {index}) <= before + size / 2", last)
+    return cut.select(*nodes.columns, F.least("shard", F.lit(last)).alias("shard"))
+
+
+def _propagate(
+    labels: DataFrame, edges: DataFrame, shards: int, quota: tuple[float, float], passes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``labels`` with fewer edges between shards, and the shards' loads. The quota yields to the starting loads."""
+    n_links, hot = edges.count() // 2, hot_key_hashes(edges, ["doc_id"])
+    loads = np.zeros(shards, np.int64)
+    for shard, load in labels.groupBy("shard").agg(F.sum("size")).collect():
+        loads[shard] = load
+    least, most = min(loads.min(), quota[0]), max(loads.max(), quota[1])
+
+    for number in range(passes):
+        moves = materialize(_independent_moves(edges, labels, hot, number).withColumns(_lot(shards, number)))
+        lot = ["level", "lot", "shard", "target"]
+        lots = moves.groupBy(*lot).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).toArrow()
+        admitted, loads = admit_lots(lots.sort_by([(name, "ascending") for name in lot]), loads, least, most)
+        granted = moves.join(F.broadcast(labels.sparkSession.createDataFrame(admitted.select(lot))), lot)
+        moved = labels.join(granted.select("doc_id", "target"), "doc_id", "left")
+        labels = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        if admitted["gain"].to_numpy().sum() <= _WORTHWHILE * n_links:
+            break
+    return labels, loads
+
+
 def _links_of_copies(rows: DataFrame) -> DataFrame:
     """Each document is linked with the first that has its text, rather than with all."""
     texts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -154,7 +172,3 @@ def _lot(shards: int, seed: int) -> dict[str, Column]:
     per_level = max(_LOTS // (shards * shards * _GAIN_LEVELS), 1)
     level = F.least(F.floor(F.log2("gain")), F.lit(_GAIN_LEVELS - 1))
     return {"level": level, "lot": F.pmod(F.hash("doc_id", F.lit(seed)), F.lit(per_level))}
-
-
-def _moved(nodes: DataFrame, targets: DataFrame) -> DataFrame:
-    return nodes.join(targets, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")

@@ -52,7 +52,7 @@ def test_a_third_of_all_rows_in_one_group_does_not_upset_the_balance(spark, sett
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = documents(spark, [(name, "copy" if name % 3 == 0 else f"text {name}") for name in range(6000)])
     placed = shard_documents(rows, 8).collect()
-    assert_even_and_gapless(placed, 8, 0.02)
+    assert_even_and_gapless(placed, 8, 0)
     assert bag(placed) == bag(shard_documents(rows.repartition(3), 8))
 
 
@@ -71,11 +71,11 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
 def test_the_copies_of_the_sample_corpus_share_their_shards(spark):
     texts = dict(sample_rows(scale="sf0.01"))
     placed = queries.balanced_shards(spark, data_dir("sf0.01")).collect()
-    assert_even_and_gapless(placed, 24, 0.02)
+    assert_even_and_gapless(placed, 24, 0)
     expected = [(name, zlib.crc32(text.encode())) for name, text in texts.items()]
     assert bag((row.doc_id, row.text_crc32) for row in placed) == bag(expected)
     copies = len(texts) - len(set(texts.values()))
-    assert len({(texts[row.doc_id], row.shard) for row in placed}) - len(set(texts.values())) < 0.2 * copies
+    assert len({(texts[row.doc_id], row.shard) for row in placed}) - len(set(texts.values())) < 0.05 * copies
 
 
 def test_running_totals_of_a_hot_key_are_spread_and_gapless(spark, setting):

@@ -47,9 +47,9 @@ def split_folding_ascii(texts: pa.Array) -> Words:
 
 
 def split_normalized(texts: pa.Array) -> Words:
-    """Words are the runs of letters, marks and digits, in NFKC and lower case, so punctuation makes no difference."""
+    """Words are the runs of letters, marks and digits, in NFKD and lower case, so punctuation makes no difference."""
     chunks = split_at_spaces(texts)
-    folded = pc.utf8_lower(pc.utf8_normalize(chunks.vocabulary, "NFKC"))
+    folded = pc.utf8_lower(pc.utf8_normalize(chunks.vocabulary, "NFKD"))
     parts = split_at_spaces(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
     return Words(parts.vocabulary, chunks.codes.expanded(parts.codes))
 

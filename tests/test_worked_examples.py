@@ -141,3 +141,42 @@ def test_sales_reports_count_refunds_unknown_films_and_moves(result_of):
     shown = ["country", "sales_then", "revenue_then", "sales_now", "revenue_now"]
     by_place = result_of(reports.sales_by_customer_geography, *shown, stored_sale=sales, stored_customer=VERSIONS)
     assert by_place == bag([("North", 1, Decimal(4), 4, Decimal("5.5")), (None, 3, Decimal("1.5"), 0, Decimal(0))])
+
+
+# Store 1's only sales: customer, film, amount, rented, returned and paid at once. 2007-03-31 was a Saturday.
+TILL = [
+    (1, 7, 50, "2007-03-29 10:00", "2007-03-31 10:00"),
+    (1, 8, 15, "2007-03-29 10:01", "2007-03-31 10:30"),
+    (1, 9, 5, "2007-03-31 10:00", "2007-04-02 10:00"),
+    (2, 7, 30, "2007-03-29 10:00", "2007-04-02 10:00"),
+    (2, 8, 0, "2007-04-02 09:00", "2007-04-02 10:31"),
+]
+TILL_REPORTS = {
+    "sales_calendar_totals": {
+        "grain": ["all", "year", "quarter", "quarter", "month", "month", "day", "day"],
+        "revenue": [100, 100, 65, 35, 65, 35, 65, 35],
+        "customers": [2, 2, 1, 2, 1, 2, 1, 2],
+    },
+    "sales_by_weekday_hour": {"dayofweek": [7, 2], "hour": [10, 10], "store_share": [0.4, 0.6]},
+    "top_films_by_category": {"quarter": [1, 1, 2, 2], "film_rank": [1, 2, 1, 2], "revenue": [50, 15, 30, 0]},
+    "store_daily_trend": {"revenue": [65, 0, 35], "revenue_7d": [65, 65, 100], "month_to_date": [65, 0, 35]},
+    "film_revenue_classes": {"film_id": [7, 8, 9], "cumulative_revenue": [80, 95, 100], "revenue_class": "ABC"},
+    "customer_rfm": {"customer_id": [1, 2], "r_score": [1, 1], "f_score": [3, 1], "m_score": [3, 1]},
+    "cohort_retention": {"months_since": [0, 1, 0], "cohort_size": [1, 1, 1], "revenue": [65, 5, 30]},
+    "customer_visits": {"customer_id": [1, 1, 2, 2], "sale_count": [2, 1, 1, 1], "revenue": [65, 5, 30, 0]},
+    "next_film_transitions": {"film_id": [7], "next_film_id": [8], "customers": [2], "share": [1.0]},
+    "late_returns_by_store": {"month": [3, 4], "return_count": [2, 2], "late_count": [1, 1], "late_days": [1, 2]},
+    "discs_on_loan_daily": {"checkouts": [3, 0, 1, 0, 1], "checkins": [0, 0, 2, 0, 3], "on_loan": [3, 3, 2, 2, 0]},
+}
+
+
+@pytest.mark.parametrize("name", TILL_REPORTS)
+def test_a_report_on_five_sales(result_of, name):
+    films = [{"film_id": film, "category_id": 1, "rental_duration": 2, "batch_date": MONDAY} for film in (7, 8)]
+    drama = {"kind": "category", "lookup_id": 1, "lookup_name": "Drama", "batch_date": MONDAY}
+    sales = [
+        (number, customer, film, 1, at(paid), Decimal(amount), at(rented), at(paid), APRIL)
+        for number, (customer, film, amount, rented, paid) in enumerate(TILL)
+    ]
+    expected, tables = TILL_REPORTS[name], {"stored_sale": sales, "film_snapshot": films, "lookup_snapshot": [drama]}
+    assert result_of(getattr(reports, name), *expected, **tables) == bag(zip(*expected.values(), strict=True))

@@ -6,12 +6,16 @@
    shingles then tells a text which clusters it must meet: a few rows per text, however many near copies it has.
 3. A meeting of two clusters is cut into tiles of two bounded blocks. Every candidate pair lies in exactly one tile,
    where ``pair_filters.BlockJoin`` filters and verifies it. A tile reports a row per text, not per pair.
+
+A cluster of many blocks first has each block meet only its first. That finds a part of it that need not meet itself,
+so a crowd of close copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,27 @@ from starloom.session import materialize, shuffle_partitions
 # In a block, a text counts once more for every so many shingles that it has.
 _SHINGLES_PER_TEXT = 1024
 
-Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
+# A cluster of more blocks than this is a crowd.
+_CROWD_BLOCKS = 2
+
+_SUMMARY = "node long, root long, links long"
+
+
+class _Tile(NamedTuple):
+    """The ``texts`` of two blocks, ``n_low`` of the first and then the second's; None if a block meets itself."""
+
+    texts: pa.Table
+    n_low: int | None
+    threshold: Fraction
+
+    def column(self, name: str) -> np.ndarray:
+        return self.texts[name].to_numpy()
+
+    def shared(self) -> Ragged:
+        return Ragged.from_blobs(self.texts["shared"], np.int64)
+
+    def links(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        return BlockJoin(self.column("n_shingles"), self.shared(), self.threshold).links(self.n_low)
 
 
 class JaccardJoin:
@@ -39,6 +63,7 @@ class JaccardJoin:
     shingle is one shingle. A null text, or one without words, has an empty set and links with nothing. A pair exactly
     at the threshold links. Every row is a document, also if its id is null or repeats; other columns are ignored,
     and no rows give no rows. ``block_texts`` only bounds the work of one step and has no effect on the results.
+    ``documents`` is read more than once.
     """
 
     def __init__(self, documents: DataFrame, width: int = 5, threshold: float = 0.8, block_texts: int = 512) -> None:
@@ -56,9 +81,10 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, the lowest id that links lead to, and ``n_links``.
 
-        Links are counted in the tiles, so a group of near copies costs time with the square of its size, but no rows.
+        The core of a crowd, in which all pairs provably link, is counted without comparing them. The links of looser
+        near copies can only be counted pair by pair; that takes time, spread over all tasks, but no rows.
         """
-        found = materialize(self._summaries(self._routes(self._clusters())))
+        found = self._summaries(self._cores)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         texts = self._with_components(found).join(links, "node", "left")
         per_text = texts.select("fingerprint", "n_shingles", "leader.first_id", "copies", "links")
@@ -71,30 +97,16 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different texts, named by their lowest ids: ``left_id``, ``right_id`` and ``jaccard``."""
-
-        def list_pairs(tile: pa.Table, links: Links) -> pa.Table:
-            found = [np.stack([np.full(len(others), probe), others, overlaps]) for probe, others, overlaps in links]
-            one, other, overlaps = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
-            sizes, ids = tile["n_shingles"].to_numpy(), tile["first_id"]
-            jaccard = overlaps / (sizes[one] + sizes[other] - overlaps)
-            return pa.table({"one": ids.take(one), "other": ids.take(other), "jaccard": jaccard})
-
-        found = self._compare(self._routes(self._clusters()), list_pairs, "one long, other long, jaccard double")
+        found = self._compare(self._routes(self._clusters()), _list_pairs, "one long, other long, jaccard double")
         return found.selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id", "jaccard")
 
     def representatives(self) -> DataFrame:
         """One row of each class of ``classes``, the one with the lowest id, with its columns as they are.
 
-        Rows that agree in id and text count as one. No links are counted here, which spares the comparisons between
-        texts that are already known to be connected: a large group of close copies costs time in proportion to it.
+        Rows that agree in id and text count as one. No links are counted here, which also spares the comparisons
+        between loose near copies that are already known to be connected.
         """
-        clusters = self._clusters()
-        known = self._connect_crowds(clusters)
-        # The texts of a known class form a cluster of their own, with a negative name, which need not meet itself.
-        renamed = clusters.join(known, "node", "left").withColumn("cluster", F.expr("coalesce(-1 - root, cluster)"))
-        routes = self._routes(renamed.drop("root")).where("cluster != other OR cluster >= 0")
-        found = materialize(self._summaries(routes).select("node", "root").unionByName(known))
-        texts = self._with_components(found)
+        texts = self._with_components(self._summaries(self._connected_parts))
 
         key, verdict = unused_name(self._documents, "key"), unused_name(self._documents, "verdict")
         chosen = "n_shingles = 0 OR (fingerprint = leader.fingerprint AND doc_id <=> leader.first_id)"
@@ -118,30 +130,40 @@ class JaccardJoin:
         held = postings.select("shingle", F.col("cluster").alias("other")).distinct()
         return salted_join(postings, held, ["shingle"], "inner", self._hot_shingles).drop("shingle").distinct()
 
-    def _connect_crowds(self, clusters: DataFrame) -> DataFrame:
-        """``node`` and ``root`` of the large classes found by comparing each block of a cluster with the first only."""
-        crowded = clusters.groupBy("cluster").agg(self._blocks_needed().alias("blocks")).where("blocks > 2")
+    def _summaries(self, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows that connect each linked ``node`` with a lower or equal ``root``, and whose ``links`` add up to its own.
+
+        ``settle`` gives such rows for some parts of the crowds. Each part becomes a cluster with a negative name.
+        """
+        clusters = self._clusters()
+        sizes = clusters.groupBy("cluster").agg(self._blocks_needed().alias("blocks"))
+        crowded = sizes.where(F.col("blocks") > _CROWD_BLOCKS)
         if crowded.isEmpty():
-            return clusters.selectExpr("node", "node AS root").where("false")
+            return materialize(self._compare(self._routes(clusters), _summarize, _SUMMARY))
         crowds = spread_join(clusters, crowded, ["cluster"], "left_semi").withColumn("other", F.col("cluster"))
-        edges = self._summaries(crowds, first_block_only=True).where("node != root")
-        members = connected_components(edges.selectExpr("node AS high", "root AS low")).toDF("node", "root")
+        settled = materialize(settle(crowds))
+        renamed = clusters.join(settled, "node", "left").withColumn("cluster", F.expr("coalesce(-1 - root, cluster)"))
+        routes = self._routes(renamed.select(*clusters.columns)).where("cluster != other OR cluster >= 0")
+        return materialize(self._compare(routes, _summarize, _SUMMARY).unionByName(settled))
+
+    def _cores(self, crowds: DataFrame) -> DataFrame:
+        """The part of each crowd in which all pairs are certain to link."""
+        listed = self._compare(crowds, _list_core, "node long, cluster long, copies long", with_first=True)
+        members = materialize(listed)
+        cores = members.groupBy("cluster").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+        return spread_join(members, cores, ["cluster"]).selectExpr("node", "root", "total - copies AS links")
+
+    def _connected_parts(self, crowds: DataFrame) -> DataFrame:
+        """The large classes that links with the crowds' first blocks connect. Their links are not counted."""
+        members = _components(self._compare(crowds, _summarize, _SUMMARY, with_first=True)).toDF("node", "root")
         large = materialize(members.groupBy("root").count().where(F.col("count") >= self._block_texts).select("root"))
         in_large = spread_join(members, large, ["root"], "left_semi")
-        return materialize(in_large.unionByName(large.withColumn("node", F.col("root"))))
-
-    def _summaries(self, routes: DataFrame, first_block_only: bool = False) -> DataFrame:
-        """Per tile and linked ``node``: the lowest ``root`` that it is connected with there, and its ``links``."""
-        return self._compare(routes, _summarize, "node long, root long, links long", first_block_only)
+        return in_large.unionByName(large.withColumn("node", F.col("root"))).withColumn("links", F.lit(0))
 
     def _compare(
-        self,
-        routes: DataFrame,
-        report: Callable[[pa.Table, Links], pa.Table],
-        schema: str,
-        first_block_only: bool = False,
+        self, routes: DataFrame, report: Callable[[_Tile], pa.Table], schema: str, with_first: bool = False
     ) -> DataFrame:
-        """Deal the routed texts into tiles, and ``report`` on the links in each."""
+        """Deal the routed texts into tiles and ``report`` on each; ``with_first`` only into those of a first block."""
         threshold, routes = self._threshold, materialize(routes)
         sides = routes.groupBy("cluster", "other").agg(self._blocks_needed().alias("blocks"))
         meetings = sides.join(sides.toDF("other", "cluster", "other_blocks"), ["cluster", "other"])
@@ -149,7 +171,7 @@ class JaccardJoin:
         filled = sized.join(self._texts.select("node", "first_id", "copies", "shared"), "node")
 
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        last = F.when((block > 0) & F.lit(first_block_only), 0).otherwise(F.col("other_blocks") - 1)
+        last = F.when((block > 0) & F.lit(with_first), 0).otherwise(F.col("other_blocks") - 1)
         own = F.struct("cluster", block.alias("block"))
         their = F.struct(F.col("other").alias("cluster"), F.col("their_block").alias("block"))
         dealt = filled.withColumn("their_block", F.explode(F.sequence(F.lit(0), last))).select(
@@ -159,36 +181,65 @@ class JaccardJoin:
             *("node", "first_id", "copies", "n_shingles", "shared"),
         )
 
-        def compare_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("is_high")
-            n_low = None if tile["low"][0] == tile["high"][0] else int((~tile["is_high"].to_numpy()).sum())
-            join = BlockJoin(tile["n_shingles"].to_numpy(), Ragged.from_blobs(tile["shared"], np.int64), threshold)
-            return report(tile, join.links(n_low))
+        def compare_tile(texts: pa.Table) -> pa.Table:
+            n_low = None if texts["low"][0] == texts["high"][0] else int((~texts["is_high"].to_numpy()).sum())
+            return report(_Tile(texts.sort_by("is_high"), n_low, threshold))
 
         # A fixed number of partitions, because a tile's bytes say little about its work.
         spread = dealt.repartition(shuffle_partitions(routes.sparkSession), "low", "high")
         return spread.groupBy("low", "high").applyInArrow(compare_tile, schema)
 
     def _blocks_needed(self) -> Column:
-        return F.ceil(F.sum(F.expr(f"1 + n_shingles div {_SHINGLES_PER_TEXT}")) / self._block_texts)
+        weight = F.sum(F.expr(f"1 + n_shingles div {_SHINGLES_PER_TEXT}"))
+        return F.least(F.ceil(weight / self._block_texts), F.count("*"))
 
     def _with_components(self, found: DataFrame) -> DataFrame:
         """Every text with the ``leader`` of its class: the ``first_id`` and ``fingerprint`` of the lowest id's text."""
-        components = connected_components(found.where("node != root").selectExpr("node AS high", "root AS low"))
-        texts = self._texts.drop("shared", "prefix").join(components, "node", "left")
+        texts = self._texts.drop("shared", "prefix").join(_components(found), "node", "left")
         texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
         leader = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint"))
         leaders = texts.groupBy("component").agg(leader.alias("leader"))
         return spread_join(texts, leaders, ["component"])
 
 
-def _summarize(tile: pa.Table, links: Links) -> pa.Table:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+def _components(summaries: DataFrame) -> DataFrame:
+    return connected_components(summaries.where("node != root").selectExpr("node AS high", "root AS low"))
+
+
+def _summarize(tile: _Tile) -> pa.Table:
+    """Each linked text with the lowest one that it is connected with in the tile, and the documents it links with."""
+    nodes, copies = tile.column("node"), tile.column("copies")
     roots, counts = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for probe, others, _ in links:
+    for probe, others, _ in tile.links():
         counts[probe] += copies[others].sum()
         counts[others] += copies[probe]
         if (roots[others] != roots[probe]).any():
             joined = np.append(roots[others], roots[probe])
             roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"node": nodes, "root": roots, "links": counts}).filter(counts > 0)
+
+
+def _list_pairs(tile: _Tile) -> pa.Table:
+    found = [np.stack([np.full(len(others), probe), others, overlaps]) for probe, others, overlaps in tile.links()]
+    one, other, overlaps = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+    sizes, ids = tile.column("n_shingles"), tile.texts["first_id"]
+    jaccard = overlaps / (sizes[one] + sizes[other] - overlaps)
+    return pa.table({"one": ids.take(one), "other": ids.take(other), "jaccard": jaccard})
+
+
+def _list_core(tile: _Tile) -> pa.Table:
+    """The texts of the second block that are so close to the centre of the first that any two such texts link.
+
+    The centre has the shingles of most texts of the first block. Two texts share all of it but what either lacks, so
+    it is enough that each brings its own half of the overlap that a link needs.
+    """
+    shared, voters = tile.shared(), tile.n_low or len(tile.texts)
+    shingles, holders = np.unique(shared.values[: shared.offsets[voters]], return_counts=True)
+    centre = shingles[2 * holders > voters]
+    lacking = len(centre) - shared.holding(np.isin(shared.values, centre)).sums()
+    top, bottom = tile.threshold.numerator, tile.threshold.denominator
+    is_close = (len(centre) - 2 * lacking) * (top + bottom) >= 2 * top * tile.column("n_shingles")
+    # An empty first block gives its tiles no common centre.
+    is_listed = (np.arange(len(is_close)) >= (tile.n_low or 0)) & (tile.n_low != 0)
+    listing = tile.texts.flatten().select(["node", "low.cluster", "copies"])
+    return listing.rename_columns(["node", "cluster", "copies"]).filter(is_close & is_listed)

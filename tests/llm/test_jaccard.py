@@ -13,6 +13,7 @@ from starloom.llm import queries
 from starloom.llm.jaccard import JaccardJoin
 from starloom.llm.pair_filters import BlockJoin
 from starloom.llm.ragged import Ragged, offsets_of
+from starloom.session import in_parallel
 from tests.llm.corpus import ODD_ROWS, documents, edited, folded_words, prose, sample_rows, with_clashing_columns
 from tests.support import bag, data_dir
 
@@ -87,12 +88,20 @@ def test_classes_pairs_and_representatives_equal_those_of_all_pairs(spark, setti
     setting("spark.sql.autoBroadcastJoinThreshold", -1 if block_texts == 16 else 10**7)
     rows = tangled_corpus()
     join, expected = JaccardJoin(documents(spark, rows).repartition(3), block_texts=block_texts), expected_classes(rows)
-    assert bag(join.classes()) == bag(expected)
-    assert bag(join.representatives()) == bag(row for row, found in zip(rows, expected) if found[2] == row[0])
+    classes, representatives, links = in_parallel(spark, join.classes, join.representatives, join.pairs)
+    assert bag(classes) == bag(expected)
+    assert bag(representatives) == bag(row for row, found in zip(rows, expected) if found[2] == row[0])
 
     distinct = sorted({text: (name, text) for name, text in reversed(rows)}.values())
     pairs = [(distinct[i][0], distinct[j][0], share) for (i, j), share in all_links(distinct).items()]
-    assert 0.8 in {share for *_, share in pairs} and bag(join.pairs()) == bag(pairs)
+    assert 0.8 in {share for *_, share in pairs} and bag(links) == bag(pairs)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    # Comparing these 450 million pairs would take minutes.
+    crowd = spark.range(30_000).selectExpr("id AS doc_id", f"'{prose(0, 40)} ' || id AS text")
+    found = JaccardJoin(crowd).classes().groupBy("component_id", "n_links").count()
+    assert bag(found) == bag([(0, 29_999, 30_000)])
 
 
 def test_other_widths_and_thresholds_are_exact_too(spark):

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.exchange import class_bigrams, exchange_classes
 from starloom.llm.ragged import Ragged, offsets_of
-from starloom.llm.runtime import doc_id, over_texts, ship_library, stored, whole_text
+from starloom.llm.runtime import doc_id, over_texts, ship_library, spread_join, stored, whole_text
 from starloom.llm.words import Words, hash_strings, split_folding_ascii, text_slices
-from starloom.operators.joins import hot_key_hashes, salted_join
 
 _DISCOUNT = 0.75
 _UNIGRAM_PRIOR = 0.1
@@ -106,14 +105,15 @@ class ClassModel:
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
         rare = rows.select("row", F.explode("rare").alias("token"))
-        counted = salted_join(rare, self.vocabulary, ["token"], "left", hot_key_hashes(rare, ["token"]))
+        counted = spread_join(rare, self.vocabulary, ["token"], "left")
         count = F.coalesce("count", F.lit(0))
         rest = counted.groupBy("row").agg(
             F.count("count").alias("rare_n_known"),
             F.sum(F.log10(count + _UNIGRAM_PRIOR)).alias("rare_unigram"),
             F.sum(F.log10(F.greatest(count - _DISCOUNT, F.lit(0)) + _DISCOUNT / 2)).alias("rare_model"),
         )
-        n_known, unigram, model = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "unigram", "model"))
+        sums = ("n_known", "unigram", "model")
+        n_known, unigram, model = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums)
         unigram_total = np.log10(self.n_tokens + _UNIGRAM_PRIOR * (self.n_types + 1))
         return rows.join(rest, "row", "left").select(
             "doc_id",
@@ -174,8 +174,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(vocabulary: DataFrame, most: int) -> pd.Series:
-    """Counts by token, highest first. A histogram finds the lowest count needed, so few rows reach the final sort."""
-    histogram = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    """Counts by token, highest first. A coarse histogram bounds the counts needed, so few rows reach the final sort."""
+    bands = vocabulary.groupBy(F.floor(8 * F.log2("count")).alias("band")).agg(F.min("count"), F.count("*"))
+    histogram = sorted(bands.drop("band").collect(), reverse=True)
     higher = offsets_of([types for _, types in histogram])
     lowest = min((count for (count, _), before in zip(histogram, higher) if before < most), default=0)
     best = vocabulary.where(F.col("count") >= lowest).orderBy(F.desc("count"), "token").limit(most).toArrow()
@@ -183,7 +184,10 @@ def _most_frequent(vocabulary: DataFrame, most: int) -> pd.Series:
 
 
 def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each. Tasks count into a table of their own; its stripes are summed apart."""
+    """How often each unit follows each. Tasks count into a table of their own, and its stripes are summed apart.
+
+    A stripe takes cells at even steps, so that each has its share of the frequent units.
+    """
     stripe_cells = _UNITS_PER_STRIPE * units.size
     n_stripes = -(-units.size // _UNITS_PER_STRIPE)
     schema = "stripe long, cells binary, counts binary"
@@ -205,7 +209,7 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
         for tokens in _token_slices(batches):
             sequence = tokens.mapped(units.of(tokens.vocabulary, _hashes(tokens))).values
             np.add.at(table, np.roll(sequence, 1) * units.size + sequence, 1)
-        yield from packed(table, 0).to_batches()
+        yield from packed(table.reshape(stripe_cells, n_stripes).T.ravel(), 0).to_batches()
 
     def sum_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(stripe_cells, np.int64)
@@ -214,8 +218,9 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
         yield from packed(table, key[0].as_py()).to_batches()
 
     total = np.zeros(n_stripes * stripe_cells, np.int64)
-    add_to(total, 0, texts.mapInArrow(count_in_task, schema).groupBy("stripe").applyInArrow(sum_stripe, schema).toArrow())
-    return total[: units.size**2].reshape(units.size, units.size)
+    stripes = texts.mapInArrow(count_in_task, schema).groupBy("stripe").applyInArrow(sum_stripe, schema)
+    add_to(total, 0, stripes.toArrow())
+    return total.reshape(n_stripes, stripe_cells).T.ravel()[: units.size**2].reshape(units.size, units.size)
 
 
 def _log_steps(counts: np.ndarray) -> np.ndarray:

@@ -33,8 +33,8 @@ from starloom.session import materialize, shuffle_partitions
 # In a block, a text counts once more for every so many shingles that it has.
 _SHINGLES_PER_TEXT = 1024
 
-# A cluster of more blocks than this is a crowd.
-_CROWD_BLOCKS = 2
+# A cluster of more blocks than this is a crowd. A smaller one has too few tiles to repay a pass that spares some.
+_CROWD_BLOCKS = 8
 
 _SUMMARY = "node long, root long, links long"
 

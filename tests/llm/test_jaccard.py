@@ -83,9 +83,9 @@ def test_each_filter_turns_a_pair_away_before_it_is_verified():
     assert BlockJoin(shared.lengths, shared, Fraction(4, 5)).candidates(0, 1)[0].tolist() == [1]
 
 
-@pytest.mark.parametrize("block_texts", [16, 512])
+@pytest.mark.parametrize("block_texts", [5, 512])
 def test_classes_pairs_and_representatives_equal_those_of_all_pairs(spark, setting, block_texts):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1 if block_texts == 16 else 10**7)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1 if block_texts == 5 else 10**7)
     rows = tangled_corpus()
     join, expected = JaccardJoin(documents(spark, rows).repartition(3), block_texts=block_texts), expected_classes(rows)
     classes, representatives, links = in_parallel(spark, join.classes, join.representatives, join.pairs)

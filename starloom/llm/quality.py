@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.runtime import whole_text, with_fields
+from starloom.llm.runtime import let, whole_text, with_fields
 
 
 class Rule(NamedTuple):
@@ -53,9 +53,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is exactly that of ASCII.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
-_BLANKS = " \t\x0b\x0c\r"
+_OTHER_BLANKS = "\t\x0b\x0c\r"
 _PUNCTUATION = ".,;:!?\"'()"
 _BULLETS = ("•", "‣", "◦", "-", "*")
 _WINDOW = 5
@@ -88,7 +89,7 @@ def quality_verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Colum
         failed = F.array_compact(failures)
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    return _let(text_counts(whole_text(), stop_words), judged)
+    return let(text_counts(whole_text(), stop_words), judged)
 
 
 def text_counts(text: Column, stop_words: Collection[str]) -> Column:
@@ -106,13 +107,12 @@ def text_counts(text: Column, stop_words: Collection[str]) -> Column:
         return F.lower(F.btrim(word, F.lit(_PUNCTUATION))).isin(sorted(stop_words))
 
     def has_bullet(line: Column) -> Column:
-        return F.substring(F.btrim(line, F.lit(_BLANKS)), 1, 1).isin(*_BULLETS)
+        return F.substring(line, 1, 1).isin(*_BULLETS)
 
     def trails_off(line: Column) -> Column:
-        trimmed = F.btrim(line, F.lit(_BLANKS))
-        return trimmed.endswith("...") | trimmed.endswith("…")
+        return line.endswith("...") | line.endswith("…")
 
-    def counted(whole: Column, words: Column, lines: Column) -> Column:
+    def counted(whole: Column, words: Column, lines: Column, trimmed: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -121,17 +121,31 @@ def text_counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(F.filter(lines, has_bullet)),
-            "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
+            "n_bullet_lines": F.size(F.filter(trimmed, has_bullet)),
+            "n_ellipsis_lines": F.size(F.filter(trimmed, trails_off)),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
     def split_up(whole: Column) -> Column:
-        all_words = F.regexp_extract_all(whole, F.lit(_WORD), 0)
-        all_lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != "")
-        return _let(all_words, lambda words: _let(all_lines, lambda lines: counted(whole, words, lines)))
+        def with_lines(lines: Column) -> Column:
+            all_words = F.regexp_extract_all(whole, F.lit(_WORD), 0)
+            return let(all_words, lambda words: counted(whole, words, lines["whole"], lines["trimmed"]))
 
-    return _let(text, split_up)
+        return let(_lines_with_words(whole), with_lines)
+
+    return let(text, split_up)
+
+
+def _lines_with_words(text: Column) -> Column:
+    """Each such line ``whole`` and ``trimmed``. Trimming spaces alone is far cheaper than trimming a set of blanks."""
+
+    def both_forms(line: Column) -> Column:
+        spaced = line
+        for blank in _OTHER_BLANKS:
+            spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+        return F.struct(line.alias("whole"), F.trim(spaced).alias("trimmed"))
+
+    return F.filter(F.transform(F.split(text, "\n"), both_forms), lambda line: line["trimmed"] != "")
 
 
 def _fails(rule: Rule, counts: Column) -> Column:
@@ -157,14 +171,28 @@ def _words_in_repeats(words: Column) -> Column:
 
     def in_repeats(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
-        count = _let(_let(F.sort_array(numbered), repeated_starts), covered)
+        count = let(let(F.sort_array(numbered), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
-    firsts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
-    all_windows = F.transform(firsts, lambda first: F.xxhash64(*[F.get(words, first + n) for n in range(_WINDOW)]))
-    return F.when(F.size(words) > _WINDOW, _let(all_windows, in_repeats)).otherwise(0)
+    all_windows = let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    return F.when(F.size(words) > _WINDOW, let(all_windows, in_repeats)).otherwise(0)
+
+
+def _window_hashes(word_hashes: Column) -> Column:
+    """For each window, the exclusive or of its words' hashes, each shifted by its place in the window.
+
+    Runs are built from shorter runs, so a word is hashed once. Two different windows agree in one of 2 ** 60 cases.
+    """
+
+    def followed_by(runs: Column, width: int, following: Column) -> Column:
+        later = F.slice(following, width + 1, F.size(word_hashes))
+        return F.zip_with(runs, later, lambda run, rest: run.bitwiseXOR(F.shiftleft(rest, width)))
 
+    def runs_of(width: int) -> Column:
+        if width == 1:
+            return word_hashes
+        if width % 2:
+            return followed_by(runs_of(width - 1), width - 1, word_hashes)
+        return let(runs_of(width // 2), lambda halves: followed_by(halves, width // 2, halves))
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. A plain expression would be computed anew at every use."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.slice(runs_of(_WINDOW), 1, F.size(word_hashes) - _WINDOW + 1)

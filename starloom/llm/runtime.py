@@ -85,6 +85,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select(*others, F.inline_outer(F.array(record)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. A plain expression would be computed anew at every use."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, which may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

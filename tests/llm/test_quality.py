@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import duckdb
 import pyarrow.parquet as pq
@@ -40,6 +41,19 @@ def test_overlapping_repeats_and_blank_lines_are_counted_once(spark):
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (10, 13, 3, 1, 6)
 
 
+def test_windows_of_the_same_words_in_another_order_are_no_repeats(spark):
+    windows = [" ".join(words) for words in product("abc", repeat=5)]
+    text = " ".join(f"{window} gap{number}" for number, window in enumerate(windows))
+    judged = with_quality(documents(spark, [(1, text), (2, f"{text} {windows[7]}")]))
+    assert bag(judged.select("doc_id", "n_repeat_words")) == bag([(1, 0), (2, 10)])
+
+
+def test_every_ascii_blank_and_no_other_space_is_trimmed_from_a_line(spark):
+    text = "\t\x0b - a...\x0c\r\n \t\x0b\x0c\r\n\xa0- b...\x1c\n\u2003\nc\td\nc d"
+    (row,) = with_quality(documents(spark, [(1, text)])).collect()
+    assert (row.n_words, row.n_lines, row.n_bullet_lines, row.n_ellipsis_lines, row.n_dup_lines) == (9, 5, 1, 1, 0)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_verdicts_equal_sql(spark, tmp_path, tables):
     rng = random.Random(0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.reply_trees import best_paths
-from starloom.llm.runtime import whole_text
+from starloom.llm.runtime import let, whole_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -24,21 +24,33 @@ def format_reply_trees(
     """One conversation for each path that ``reply_trees.best_paths`` chooses; see there for odd trees and ties.
 
     The result has ``tree_id``, ``leaf_id``, ``path_rank``, ``path_score``, the formatted ``text``, and ``loss_spans``:
-    the ``start``, from 0, and ``length`` in code points of each text that one of the ``trained_roles`` said. A null
-    role or text is empty, nothing is cut, and no messages give no conversations.
+    the ``start``, from 0, and ``length`` in code points of each text that one of the ``trained_roles`` said, and the
+    same in UTF-8 as ``byte_start`` and ``n_bytes``. A null role or text is empty, nothing is cut, and no messages give
+    no conversations.
     """
+    return format_paths(best_paths(messages, per_tree), trained_roles)
+
+
+def format_paths(paths: DataFrame, trained_roles: Collection[str] = ("assistant",)) -> DataFrame:
+    """``format_reply_trees`` for ``paths`` that are chosen already, in the columns that ``best_paths`` gives."""
     path = ["tree_id", "leaf_id", "path_rank", "path_score"]
     header = F.concat(F.lit(TURN_START), F.replace(escape(whole_text("role")), F.lit("\n"), F.lit("&#10;")))
-    turns = best_paths(messages, per_tree).withColumn("body", escape(whole_text()))
-    turns = turns.select(
+    turns = paths.withColumn("body", escape(whole_text())).select(
         *path,
         "position",
         F.concat(header, F.lit("\n"), "body", F.lit(TURN_END)).alias("turn"),
         F.when(F.col("role").isin(list(trained_roles)), F.length("body").cast("long")).alias("length"),
+        F.octet_length("body").cast("long").alias("n_bytes"),
     )
-    turn_end = F.sum(F.length("turn")).over(Window.partitionBy("tree_id", "leaf_id").orderBy("position"))
-    placed = turns.withColumn("start", turn_end - len(TURN_END) - F.col("length"))
-    span = F.when(F.col("length").isNotNull(), F.struct("start", "length"))
+
+    def body_start(turn_size: Column, body_size: str) -> Column:
+        turn_end = F.sum(turn_size).over(Window.partitionBy("tree_id", "leaf_id").orderBy("position"))
+        return turn_end - len(TURN_END) - F.col(body_size)
+
+    placed = turns.withColumns(
+        {"start": body_start(F.length("turn"), "length"), "byte_start": body_start(F.octet_length("turn"), "n_bytes")}
+    )
+    span = F.when(F.col("length").isNotNull(), F.struct("start", "length", "byte_start", "n_bytes"))
     return placed.groupBy(*path).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
@@ -56,8 +68,12 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped text of each span."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
+    """The unescaped text of each span. It is cut by bytes: finding a code point means reading all text before it."""
+
+    def cut(encoded: Column, span: Column) -> Column:
+        return unescape(F.substring(encoded, span["byte_start"] + 1, span["n_bytes"]).cast("string"))
+
+    return let(formatted.cast("binary"), lambda encoded: F.transform(loss_spans, lambda span: cut(encoded, span)))
 
 
 def escape(text: Column) -> Column:

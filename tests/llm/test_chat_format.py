@@ -9,7 +9,14 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.chat_format import TURN_END, TURN_START, format_reply_trees, parse_turns, texts_under_loss
+from starloom.llm.chat_format import (
+    TURN_END,
+    TURN_START,
+    format_paths,
+    format_reply_trees,
+    parse_turns,
+    texts_under_loss,
+)
 from starloom.llm.queries import conversation_digests
 from starloom.llm.reply_trees import best_paths
 from tests.llm.corpus import with_clashing_columns
@@ -86,6 +93,21 @@ def test_no_text_forges_a_marker_and_every_text_comes_back(spark):
         assert trained == [said for role, said in expected if role == "assistant"]
 
 
+def test_the_spans_of_a_very_long_conversation_agree_in_code_points_and_bytes(spark):
+    # Reading the conversation from its start for each of these spans would take minutes.
+    n_turns = 120_000
+    path = spark.range(n_turns).selectExpr(
+        *("1 AS tree_id", "1 AS leaf_id", "1 AS path_rank", "0D AS path_score", "id AS position"),
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "'é𝄞 ' || id AS text",
+    )
+    read_back = format_paths(path).select("text", "loss_spans", texts_under_loss(F.col("text"), F.col("loss_spans")))
+    ((whole, spans, trained),) = read_back.collect()
+    encoded, expected = whole.encode(), [f"é𝄞 {position}" for position in range(1, n_turns, 2)]
+    assert trained == expected == [whole[span.start : span.start + span.length] for span in spans]
+    assert expected == [encoded[span.byte_start : span.byte_start + span.n_bytes].decode() for span in spans]
+
+
 def test_every_row_of_a_conversation_is_a_turn(spark):
     rows = [(1, None, "user", "last"), (1, 7, "assistant", "b"), (1, 7, "assistant", "b"), (1, 2, None, None)]
     (digest,) = conversation_digests(with_clashing_columns(frame(spark, TURN, rows))).collect()

@@ -20,10 +20,11 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     Every row becomes a message. Null turns come last, and rows of one turn are ordered by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*[F.asc_nulls_last(name) for name in ("turn", "role", "text")])
+    in_order = Window.partitionBy("tree_id").orderBy(*[F.asc_nulls_last(name) for name in ("turn", "role", "text")])
     position = F.row_number().over(in_order).cast("long")
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
+    # Named before the window, so that a later grouping by tree can reuse the window's shuffle.
+    return turns.selectExpr("conv_id AS tree_id", "turn", "role", "text").select(
+        "tree_id",
         position.alias("message_id"),
         F.when(position > 1, position - 1).alias("parent_id"),
         "role",
@@ -45,8 +46,10 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     text counts. Messages without an id, and those in or below a cycle, lie on no path.
     """
     content = F.struct("parent_id", F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"), "role", "text")
-    named = messages.where(F.col("message_id").isNotNull()).groupBy(F.struct("tree_id").alias("tree"), "message_id")
-    distinct = materialize(named.agg(F.min(content).alias("content")).select("tree", "message_id", "content.*"))
+    named = messages.where(F.col("message_id").isNotNull()).groupBy("tree_id", "message_id")
+    least = named.agg(F.min(content).alias("content"))
+    # Within a struct, a null tree id joins like any other.
+    distinct = materialize(least.select(F.struct("tree_id").alias("tree"), "message_id", "content.*"))
 
     reached, jumps = _climb(_first_pointers(distinct))
     chosen = _rank_leaves(reached, distinct)

@@ -18,7 +18,7 @@ from starloom.llm.chat_format import (
     texts_under_loss,
 )
 from starloom.llm.queries import conversation_digests
-from starloom.llm.reply_trees import best_paths
+from starloom.llm.reply_trees import best_paths, chain_turns
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, frame, plan
 
@@ -108,6 +108,11 @@ def test_the_spans_of_a_very_long_conversation_agree_in_code_points_and_bytes(sp
     assert expected == [encoded[span.byte_start : span.byte_start + span.n_bytes].decode() for span in spans]
 
 
+def test_chained_turns_are_grouped_by_message_without_a_second_shuffle(spark):
+    messages = chain_turns(frame(spark, TURN, [(1, 0, "user", "a"), (2, 0, "user", "b")]))
+    assert plan(messages.groupBy("tree_id", "message_id").agg(F.min("text"))).count("Exchange") == 1
+
+
 def test_every_row_of_a_conversation_is_a_turn(spark):
     rows = [(1, None, "user", "last"), (1, 7, "assistant", "b"), (1, 7, "assistant", "b"), (1, 2, None, None)]
     (digest,) = conversation_digests(with_clashing_columns(frame(spark, TURN, rows))).collect()

@@ -1,9 +1,10 @@
 """Scoring texts with a Brown class bigram model: ``P(word | previous) = P(class | previous class) P(word | class)``.
 
 Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end token per text. They are
-known by their 64-bit hashes. Every token of the corpus is counted, in a table that stays distributed. Classes are given
-to *units*: a frequent word is a unit, and the rarer words, which have too few neighbours to be placed alone, share a
-unit with those of the same ending. That also gives a class to a word that was never seen.
+known by their 64-bit hashes. Every token and every bigram of the corpus is counted, in tables that stay distributed,
+and every word is placed in a class by its own neighbours. The exchange starts from a quick clustering of *units*: a
+frequent word is a unit, and the others share one with those of the same ending. A word that was never seen has the
+class of its ending.
 
 Class transitions are smoothed by Witten-Bell interpolation. Emissions are smoothed by absolute discounting, with the
 freed mass spread over the class's known words and as many unknown ones, so the probabilities sum to one.
@@ -19,12 +20,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.exchange import class_bigrams, exchange_classes
+from starloom.llm.exchange import SWEEPS, exchange_classes
 from starloom.llm.ragged import Ragged, offsets_of
 from starloom.llm.runtime import doc_id, over_texts, ship_library, spread_join, stored, whole_text
+from starloom.llm.word_graph import Passage, cluster_words
 from starloom.llm.words import Words, hash_strings, split_folding_ascii, text_slices
 
 _DISCOUNT = 0.75
@@ -32,7 +34,8 @@ _UNIGRAM_PRIOR = 0.1
 _ENDING_LETTERS = 2
 _UNITS_PER_STRIPE = 8
 
-_PARTIAL = "n_tokens long, n_known long, unigram double, model double, rare array<long>"
+_RARE = "struct<token: long, if_unseen: int, previous: int, following: int>"
+_PARTIAL = f"n_tokens long, n_known long, unigram double, model double, rare array<{_RARE}>"
 
 
 class Units(NamedTuple):
@@ -59,32 +62,43 @@ class Tables(NamedTuple):
     """
 
     units: Units
-    classes: np.ndarray
+    unit_classes: np.ndarray
     log_steps: np.ndarray
-    common_counts: pd.Series
+    common: pd.DataFrame
 
     def partial_scores(self, texts: pa.Array) -> pa.Array:
-        """All that can be summed without the counts of the ``rare`` tokens, and those tokens."""
+        """All that can be summed without the counts and classes of the ``rare`` tokens, and those tokens.
+
+        Each comes with the class of its ending and those of its neighbours, or -1 for one that is rare or missing.
+        """
         tokens = _tokens(texts)
         hashes = _hashes(tokens)
-        at = self.common_counts.index.get_indexer(hashes)
-        counts, is_common = np.append(self.common_counts.to_numpy(), 0)[at], at >= 0
-        classes = tokens.mapped(self.classes[self.units.of(tokens.vocabulary, hashes)])
-        steps = classes.holding(self.log_steps[np.roll(classes.values, 1), classes.values])
-        rare = tokens.mapped(hashes).where(~is_common[tokens.codes.values])
+        at = self.common.index.get_indexer(hashes)
+        counts, is_common = np.append(self.common["count"], 0)[at], at >= 0
+        classes = tokens.mapped(np.append(self.common["word_class"], np.int32(-1))[at])
+        previous, following = np.roll(classes.values, 1), np.roll(classes.values, -1)
+        previous[classes.offsets[:-1]], following[classes.offsets[1:] - 1] = 0, -1
+        is_rare = classes.values < 0
+        steps = classes.holding(np.where(is_rare | (previous < 0), 0, self.log_steps[previous, classes.values]))
+        rare = tokens.codes.where(is_rare)
+        if_unseen = self.unit_classes[self.units.of(tokens.vocabulary, hashes)].astype(np.int32)
+        described = pa.StructArray.from_arrays(
+            [hashes[rare.values], if_unseen[rare.values], previous[is_rare], following[is_rare]],
+            ["token", "if_unseen", "previous", "following"],
+        )
         fields = {
             "n_tokens": classes.lengths,
             "n_known": classes.lengths - rare.lengths,
             "unigram": tokens.mapped(np.log10(counts + _UNIGRAM_PRIOR) * is_common).sums(),
             "model": steps.sums() + tokens.mapped(np.log10(_discounted(counts)) * is_common).sums(),
-            "rare": pa.ListArray.from_arrays(rare.offsets, rare.values),
+            "rare": pa.ListArray.from_arrays(rare.offsets, described),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``count`` of every ``token`` in the ``vocabulary``, their sum and number, and the classes."""
+    """The ``count`` and ``word_class`` of every ``token`` in the ``vocabulary``, and the counts' sum and number."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -104,13 +118,18 @@ class ClassModel:
         rows = documents.select(doc_id(), partial).select("doc_id", "partial.*")
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-        rare = rows.select("row", F.explode("rare").alias("token"))
+        rare = rows.select("row", F.posexplode("rare").alias("place", "rare")).select("row", "place", "rare.*")
         counted = spread_join(rare, self.vocabulary, ["token"], "left")
+        own = F.coalesce("word_class", "if_unseen")
+        last_rare = F.lag(own).over(Window.partitionBy("row").orderBy("place"))
+        counted = counted.withColumn("previous", F.when(F.col("previous") < 0, last_rare).otherwise(F.col("previous")))
+        step_out = F.when(F.col("following") >= 0, self._log_step(own, F.col("following"))).otherwise(0)
+        steps = self._log_step(F.col("previous"), own) + step_out
         count = F.coalesce("count", F.lit(0))
         rest = counted.groupBy("row").agg(
             F.count("count").alias("rare_n_known"),
             F.sum(F.log10(count + _UNIGRAM_PRIOR)).alias("rare_unigram"),
-            F.sum(F.log10(F.greatest(count - _DISCOUNT, F.lit(0)) + _DISCOUNT / 2)).alias("rare_model"),
+            F.sum(steps + F.log10(F.greatest(count - _DISCOUNT, F.lit(0)) + _DISCOUNT / 2)).alias("rare_model"),
         )
         sums = ("n_known", "unigram", "model")
         n_known, unigram, model = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums)
@@ -124,6 +143,10 @@ class ClassModel:
             F.pow(10.0, -model / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _log_step(self, source: Column, target: Column) -> Column:
+        cells = F.lit(" ".join(map(repr, self.tables.log_steps.ravel().tolist())))
+        return F.get(F.split(cells, " ").cast("array<double>"), source * len(self.tables.log_steps) + target)
+
 
 def fit_class_model(
     documents: DataFrame,
@@ -131,25 +154,36 @@ def fit_class_model(
     frequent_words: int = 2048,
     n_endings: int = 512,
     common_words: int = 1 << 19,
+    sweeps: int = SWEEPS,
 ) -> ClassModel:
-    """Count all tokens and all pairs of units of the ``text`` of ``documents``, and cluster the units.
+    """Count all tokens and all bigrams of the ``text`` of ``documents``, and cluster all words.
 
-    The counts of the ``common_words`` are sent to every task, and the others are joined; that limit does not change
-    any score. A null text is empty, repeated rows count as often as they occur, and without rows no word is known.
+    ``frequent_words`` and ``n_endings`` shape the start, from which every word may move in each of the ``sweeps``. The
+    counts and classes of the ``common_words`` are sent to every task, and the others are joined; that limit does not
+    change any score. A null text is empty, repeated rows count as often as they occur, and without rows no word is
+    known.
     """
     ship_library(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "token long, count long")
     vocabulary = stored(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    common = _most_frequent(vocabulary, max(common_words, frequent_words))
+    frequent = _most_frequent(vocabulary, frequent_words + 1).index
 
     end = _hashes(_tokens(pa.array([""])))[-1]
-    units = Units(common.index[common.index != end][:frequent_words].insert(0, end), n_endings)
-    bigrams = _count_bigrams(texts, units)
-    classes = exchange_classes(bigrams, n_classes)
-    log_steps = _log_steps(class_bigrams(bigrams, classes, n_classes))
-    return ClassModel(vocabulary, n_tokens, n_types, Tables(units, classes, log_steps, common.iloc[:common_words]))
+    units = Units(frequent[frequent != end][:frequent_words].insert(0, end), n_endings)
+    unit_classes = exchange_classes(_count_bigrams(texts, units), n_classes)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passage]:
+        for tokens in _token_slices(batches):
+            hashes = _hashes(tokens)
+            classes = unit_classes[units.of(tokens.vocabulary, hashes)]
+            yield Passage(hashes.view(np.uint64), classes, tokens.codes.values)
+
+    words, class_bigrams = cluster_words(texts, passages, n_tokens, n_classes, sweeps)
+    words = stored(words, "classes")
+    tables = Tables(units, unit_classes, _log_steps(class_bigrams), _most_frequent(words, common_words))
+    return ClassModel(words, n_tokens, n_types, tables)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -173,14 +207,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": _hashes(tokens), "count": counts}).filter(counts > 0)
 
 
-def _most_frequent(vocabulary: DataFrame, most: int) -> pd.Series:
-    """Counts by token, highest first. A coarse histogram bounds the counts needed, so few rows reach the final sort."""
+def _most_frequent(vocabulary: DataFrame, most: int) -> pd.DataFrame:
+    """Rows by token, highest count first. A coarse histogram bounds the counts needed, so few reach the final sort."""
     bands = vocabulary.groupBy(F.floor(8 * F.log2("count")).alias("band")).agg(F.min("count"), F.count("*"))
     histogram = sorted(bands.drop("band").collect(), reverse=True)
     higher = offsets_of([types for _, types in histogram])
     lowest = min((count for (count, _), before in zip(histogram, higher) if before < most), default=0)
     best = vocabulary.where(F.col("count") >= lowest).orderBy(F.desc("count"), "token").limit(most).toArrow()
-    return pd.Series(best["count"].to_numpy(), best["token"].to_numpy())
+    return best.to_pandas().set_index("token")
 
 
 def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:

@@ -2,15 +2,24 @@
 
 Brown et al., "Class-Based n-gram Models of Natural Language", 1992; Martin, Liermann and Ney, "Algorithms for bigram
 and trigram word clustering", 1998. Each word in turn moves to the class in which the corpus is most likely, until none
-moves. The input is a table of counts whose size is fixed by the model, not by the corpus.
+moves. ``exchange_classes`` does so for a small table of counts; ``best_classes`` makes the same choice for many words
+at once, wherever their counts lie.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
+
+SWEEPS = 8
+
+# Gains closer than this, for each token of the corpus, differ only by rounding.
+_ROUNDING = 1e-13
 
 
-def exchange_classes(bigrams: np.ndarray, n_classes: int, sweeps: int = 8) -> np.ndarray:
+def exchange_classes(bigrams: np.ndarray, n_classes: int, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each word, given how often word ``j`` follows word ``i``.
 
     Word 0 is the boundary between texts and has class 0 to itself. Every word must precede as often as it follows.
@@ -47,6 +56,65 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return counts
 
 
+def log_likelihood(counts: np.ndarray) -> float:
+    """The part of the corpus's log likelihood that depends on the classes, given the ``counts`` of their bigrams."""
+    return math.fsum(_x_log_x(counts).ravel()) - 2 * math.fsum(_x_log_x(counts.sum(axis=1)))
+
+
+def best_classes(counts: np.ndarray, classes: np.ndarray, neighbours: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """For each word, the class other than 0 in which the corpus is most likely if no other word moves. Ties stay.
+
+    ``counts`` are the class bigrams with the words in their ``classes``. ``neighbours[w, 0]`` and ``neighbours[w, 1]``
+    count the classes of the other words that follow and precede word ``w``, and ``loops`` how often it follows itself.
+    """
+    words, sizes, diagonal = np.arange(len(classes)), counts.sum(axis=1), counts.diagonal()
+    totals = neighbours[:, 0].sum(axis=1) + loops
+    at, distinct = pd.factorize(totals)
+    gains = (-2 * _rise(sizes, distinct[:, None]))[at]
+    gains[loops > 0] += _rise(diagonal, loops[loops > 0, None])
+    _add_rises(gains, np.concatenate([counts.T, counts]), neighbours.reshape(len(words), 2 * len(counts)))
+
+    # Where a word joins the class of a neighbour, several of its counts meet in the cells of the old and the new class.
+    own_after, own_ahead = neighbours[words, :, classes].T
+    word, new = np.nonzero(np.logical_or(neighbours[:, 0], neighbours[:, 1]))
+    old, (after, ahead), inner = classes[word], neighbours[word, :, new].T, diagonal[new]
+    gains[word, new] += (
+        _overlap(inner, after, ahead)
+        + _overlap(inner, after + ahead, loops[word])
+        + _overlap(counts[new, old], -ahead, own_after[word])
+        + _overlap(counts[old, new], -after, own_ahead[word])
+    )
+
+    leaving = (_rise(counts[old, new], -after) + _rise(counts[new, old], -ahead)) * (new != old)
+    staying = 2 * _rise(sizes[classes], -totals) - _rise(diagonal[classes], -own_after - own_ahead - loops)
+    gains[words, classes] = staying - np.bincount(word, leaving, len(words)) + _ROUNDING * sizes.sum()
+    return 1 + gains[:, 1:].argmax(axis=1)
+
+
+def _add_rises(gains: np.ndarray, lines: np.ndarray, amounts: np.ndarray) -> None:
+    """Add ``_rise(lines[j], amounts[w, j])`` over all ``j`` to ``gains[w]``; most are the same for many words."""
+    word, line = np.nonzero(amounts > 0)
+    at, distinct = pd.factorize(amounts[word, line].astype(np.int64) * len(lines) + line)
+    amount, raised = np.divmod(distinct, len(lines))
+    rises = _x_log_x(lines[raised] + amount[:, None]) - _x_log_x(lines)[raised]
+    lengths = np.bincount(word, minlength=len(gains))
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] += rises[at[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+
+
+def _overlap(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """By how much two changes of the same ``counts`` raise ``n log n`` more together than apart."""
+    extra, both = np.zeros(len(counts)), np.flatnonzero(np.logical_and(first, second))
+    extra[both] = _rise(counts[both] + first[both], second[both]) - _rise(counts[both], second[both])
+    return extra
+
+
+def _rise(counts: np.ndarray, change: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + change) - _x_log_x(counts)
+
+
 def _add(counts: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> None:
     counts[target] += after
     counts[:, target] += ahead

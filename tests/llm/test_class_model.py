@@ -14,7 +14,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.class_model import ClassModel, fit_class_model
-from starloom.llm.exchange import class_bigrams, exchange_classes
+from starloom.llm.exchange import best_classes, class_bigrams, exchange_classes
 from starloom.llm.words import hash_strings
 from tests.llm.corpus import ODD_ROWS, documents, folded_words, sample_rows, with_clashing_columns
 from tests.support import data_dir
@@ -34,8 +34,10 @@ def tokens(text: str | None) -> list[str]:
 
 def classes_of(model: ClassModel, words: list[str]) -> dict[str, int]:
     vocabulary = pa.array(words)
-    units = model.tables.units.of(vocabulary, hash_strings(vocabulary).view(np.int64))
-    return dict(zip(words, model.tables.classes[units].tolist()))
+    hashes = hash_strings(vocabulary).view(np.int64)
+    if_unseen = model.tables.unit_classes[model.tables.units.of(vocabulary, hashes)]
+    known = dict(model.vocabulary.select("token", "word_class").collect())
+    return dict(zip(words, map(known.get, hashes.tolist(), if_unseen.tolist())))
 
 
 def log_likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
@@ -55,6 +57,45 @@ def test_no_single_move_improves_the_final_classes():
         assert log_likelihood(bigrams, moved) <= log_likelihood(bigrams, classes) + 1e-6
 
 
+def test_words_weighed_together_choose_as_if_each_tried_every_class():
+    rng = np.random.default_rng(1)
+    for _ in range(10):
+        sequence, classes = rng.zipf(1.3, 300) % 25, rng.integers(1, 5, 25)
+        bigrams = np.zeros((25, 25), np.int64)
+        np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+        others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[classes]
+        neighbours = np.stack([others @ members, others.T @ members], axis=1)
+        chosen = best_classes(class_bigrams(bigrams, classes, 5), classes, neighbours, bigrams.diagonal())
+        for word in range(25):
+            tried = [log_likelihood(bigrams, np.where(np.arange(25) == word, to, classes)) for to in range(1, 5)]
+            assert tried[chosen[word] - 1] == pytest.approx(max(tried), abs=1e-8)
+
+
+def test_rare_words_of_one_ending_are_told_apart_by_their_neighbours(spark):
+    # The texts are made up for the test: nouns and verbs end alike, and none is among the frequent words.
+    texts = [text for n in range(20) for text in (f"the n{n}xx sleeps", f"we v{n}xx them", "we them")] * 3
+    model = fit_class_model(documents(spark, enumerate(texts)), n_classes=8, frequent_words=4)
+    probes = documents(spark, enumerate(["the n0xx sleeps", "the v0xx sleeps"]))
+    fitting, swapped = model.score(probes).sort("doc_id").collect()
+    assert fitting.unigram_score == pytest.approx(swapped.unigram_score)
+    assert fitting.score > swapped.score + 2
+
+
+def test_no_single_move_of_any_word_improves_the_fitted_model(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 30) % 40) for _ in range(20)]
+    given = documents(spark, enumerate(texts)).repartition(3)
+    model = fit_class_model(given, n_classes=5, frequent_words=3, n_endings=2, sweeps=50)
+    words, sequence = np.unique([token for text in texts for token in tokens(text)], return_inverse=True)
+    bigrams = np.zeros((len(words), len(words)), np.int64)
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    classes = np.array(list(classes_of(model, words.tolist()).values()))
+    assert words[classes == 0].tolist() == [END]
+    for word, target in np.ndindex(len(words) - 1, 4):
+        moved = np.where(np.arange(len(words)) == word + 1, target + 1, classes)
+        assert log_likelihood(bigrams, moved) <= log_likelihood(bigrams, classes) + 1e-6
+
+
 def test_classes_recover_a_grammar_and_punish_shuffled_words(spark):
     model = fit_class_model(documents(spark, [(seed, sentences(seed, 6)) for seed in range(60)]), n_classes=7)
     found = [set(classes_of(model, words).values()) for words in GRAMMAR]

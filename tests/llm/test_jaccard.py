@@ -104,6 +104,14 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
     assert bag(found) == bag([(0, 29_999, 30_000)])
 
 
+def test_crowds_and_chains_are_resolved_while_lookups_are_measured_for_broadcasts(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "256k")
+    setting("spark.sql.shuffle.partitions", 4)
+    rows = tangled_corpus()
+    kept = JaccardJoin(documents(spark, rows), block_texts=5).representatives()
+    assert bag(kept) == bag(row for row, found in zip(rows, expected_classes(rows)) if found[2] == row[0])
+
+
 def test_other_widths_and_thresholds_are_exact_too(spark):
     rng = random.Random(2)
     rows = [(name, " ".join(rng.choices("abcde", k=rng.randrange(12)))) for name in range(120)]

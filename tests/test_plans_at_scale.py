@@ -20,7 +20,7 @@ from starloom.queries import catalogue
 from starloom.queries.staging import new_warehouse
 from starloom.queries.storage import RAW_SALES_JOIN
 from starloom.reports.sales import slice_star
-from starloom.session import in_parallel
+from starloom.session import estimated_bytes, in_parallel, materialize
 from starloom.sources.inputs import read_input
 from starloom.sources.views import run_sql
 from starloom.sources.warehouse import Mart
@@ -76,6 +76,13 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(skewed, lookup, setting
     assert "Broadcast" not in plan(lookup_join(skewed, lookup, ["key"]))
 
 
+def test_size_estimates_stay_bounded_over_repeated_joins(spark):
+    rows = spark.range(100)
+    for _ in range(12):
+        rows = materialize(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63 and bag(rows) == bag(spark.range(100))
+
+
 def test_a_running_total_over_one_sequence_uses_all_partitions(skewed, setting):
     setting("spark.sql.adaptive.enabled", False)
     running = OrderedRows.of(skewed, [], ["id"]).with_preceding(total=sum_of("id")).rows

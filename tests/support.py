@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -47,6 +47,19 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, step: Callable[[], object]) -> int:
+    """What all the jobs of ``step`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    step()
+    return so_far() - before
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

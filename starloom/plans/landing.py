@@ -46,10 +46,13 @@ FILM_WITH_CATEGORY = columns(schemas.FILM, category_id=ID)
 
 
 def land_csv_files(lake: Lake, lines: DataFrame) -> None:
-    """Land the kiosks' payment and rental files, given as numbered lines, as they are: headers and all."""
-    of_name = {name: lines.where(F.col("file_name") == name) for name in CSV_SCHEMAS}
+    """Land the kiosks' payment and rental files, given as numbered lines, packed but as they are: headers and all."""
+
+    def land(file_name: str) -> None:
+        lake.land_files(file_name, lines.where(F.col("file_name") == file_name), packed=True)
+
     with lake.delivery("the kiosks' files"):
-        in_parallel(lake.spark, *[partial(lake.land_files, name, rows) for name, rows in of_name.items()])
+        in_parallel(lake.spark, *[partial(land, file_name) for file_name in CSV_SCHEMAS])
 
 
 def land_csv_lines(lake: Lake, lines: DataFrame, file_names: Iterable[str] = tuple(CSV_SCHEMAS)) -> None:

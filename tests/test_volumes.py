@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.day_sets import join_within_days
 from starloom.plans import dimensions
+from starloom.plans.landing import land_csv_files
+from starloom.plans.validation import ValidatedDrop, validate_csv_drop
 from tests.shop import MONDAY
-from tests.support import bag, shuffled_bytes
+from tests.support import bag, files_under, frame, shuffled_bytes
 
 DAYS = [MONDAY + timedelta(days=number) for number in range(14)]
 ENTITIES = 3000
@@ -62,3 +64,23 @@ def test_the_dimension_loads_shuffle_the_snapshots_text_about_once(spark, wareho
     ):
         assert 0 < shuffled_bytes(spark, load) < 2.5 * NOISE_BYTES
     assert warehouse.dim_film.read().count() == warehouse.dim_customer.read().count() == ENTITIES
+
+
+def test_many_small_files_land_in_few_and_are_still_judged_one_by_one(spark, lake):
+    header, line = ",".join(schemas.PAYMENT.names), "1,2,3,4,4.99,2007-12-17 12:00:00"
+    files = {name: {1: header, 2: line} for name in range(200)}
+    files |= {200: {1: header, 2: "", 3: ' "bad\t'}, 201: {1: "other,names", 2: line}, 202: {2: header}}
+    lines = [(name, number, "payment.csv", MONDAY, text) for name in files for number, text in files[name].items()]
+    land_csv_files(lake, frame(spark, schemas.CSV_DROP, lines).repartition(3))
+    assert len(files_under(f"{lake.root}/payment.csv/batch_date={MONDAY}")) < 20
+    landed = lake.read_lines("payment.csv")
+    assert bag(landed.select("line_no", "line_text")) == bag([(1, ""), *((row[1], row[4]) for row in lines)])
+    assert landed.select("file_id").distinct().count() == len(files)
+
+    validate_csv_drop(lake, "payment.csv", [MONDAY], check_headers=True)
+    drop = ValidatedDrop.of(lake, "payment.csv")
+    shown = ["substring_index(file_path, '=', -1)", "line_no", "line_text"]
+    assert drop.cleaned.read().count() == 200
+    assert bag(drop.rejected.read().selectExpr(*shown)) == bag([("200", 3, ' "bad\t')])
+    refused = [("201", 1, "other,names"), ("201", 2, line), ("202", 1, ""), ("202", 2, header)]
+    assert bag(drop.quarantined.read().selectExpr(*shown)) == bag(refused)

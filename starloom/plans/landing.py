@@ -74,7 +74,7 @@ def land_export(lake: Lake, folder: str, batch_date: date | None = None) -> None
     """Land a CSV export of the operational database: ``<folder>/<table>.csv``, a file or a folder, for each table.
 
     The export is of one ``batch_date``. Leave that out if the dated tables come in ``batch_date=...`` subfolders.
-    Payments and rentals land as raw text, for the daily job to validate. The other tables are typed here: a wrong
+    Payments and rentals land as raw lines, for the daily job to validate. The other tables are typed here: a wrong
     header fails the landing, and broken records go to ``malformed_records``. Until all of an export has landed, the
     daily job refuses to run.
     """
@@ -94,7 +94,7 @@ def land_export(lake: Lake, folder: str, batch_date: date | None = None) -> None
         return records(kind).withColumnsRenamed({key: "lookup_id", name: "lookup_name"})
 
     def land_drop(name: str) -> None:
-        lake.land_files(f"{name}_export.csv", dated(read_csv_lines(lake.spark, [f"{folder}/{name}.csv"])))
+        lake.land_files(f"{name}_export.csv", dated(read_csv_lines(lake.spark, [f"{folder}/{name}.csv"])), packed=True)
 
     def land_table(name: str) -> None:
         lake.land(name if name in CURRENT_EXTRACTS else f"{name}_snapshot", records(name))
@@ -123,5 +123,7 @@ def _without_malformed(records: DataFrame, set_aside: StoredTable) -> DataFrame:
 def _with_categories(films: DataFrame, links: DataFrame) -> DataFrame:
     own = F.col("category_id") if "category_id" in films.columns else F.lit(None).cast(ID)
     linked = links.selectExpr("batch_date", "film_id", "true AS takes_links", "category_id AS link").distinct()
-    joined = films.distinct().withColumn("takes_links", own.isNull()).join(linked, linked.columns[:3], "left")
+    keys = linked.columns[:3]
+    # One shuffle of the films serves both to drop their copies and to join them.
+    joined = films.withColumn("takes_links", own.isNull()).repartition(*keys).distinct().join(linked, keys, "left")
     return joined.withColumn("category_id", F.coalesce(own, "link"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.day_sets import join_within_days
 from starloom.plans import dimensions
-from starloom.plans.landing import land_csv_files
+from starloom.plans.landing import land_csv_files, land_export
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
-from tests.shop import MONDAY
+from tests.shop import MONDAY, write_export
 from tests.support import bag, files_under, frame, shuffled_bytes
 
 DAYS = [MONDAY + timedelta(days=number) for number in range(14)]
@@ -84,3 +85,15 @@ def test_many_small_files_land_in_few_and_are_still_judged_one_by_one(spark, lak
     assert bag(drop.rejected.read().selectExpr(*shown)) == bag([("200", 3, ' "bad\t')])
     refused = [("201", 1, "other,names"), ("201", 2, line), ("202", 1, ""), ("202", 2, header)]
     assert bag(drop.quarantined.read().selectExpr(*shown)) == bag(refused)
+
+
+def test_an_exports_raw_and_cleaned_payments_take_less_room_than_the_export(lake, tmp_path):
+    export = Path(write_export(tmp_path, MONDAY))
+    lines = [f"{number},{number % 97},3,{number},4.99,{MONDAY} 12:00:00" for number in range(20_000)]
+    size = (export / "payment.csv").write_text("\n".join([",".join(schemas.PAYMENT.names), *lines]))
+    land_export(lake, str(export), MONDAY)
+    validate_csv_drop(lake, "payment_export.csv", [MONDAY], check_headers=True)
+    assert sum(file.stat().st_size for file in files_under(f"{lake.root}/payment_export.csv")) < size
+    raw = lake.read_lines("payment_export.csv").where("line_no > 1")
+    assert bag(raw.select("line_no", "line_text")) == bag(enumerate(lines, 2))
+    assert ValidatedDrop.of(lake, "payment_export.csv").cleaned.read().distinct().count() == len(lines)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.day_sets import join_within_days
 from starloom.plans import dimensions
 from starloom.plans.landing import land_csv_files, land_export
@@ -97,3 +98,15 @@ def test_an_exports_raw_and_cleaned_payments_take_less_room_than_the_export(lake
     raw = lake.read_lines("payment_export.csv").where("line_no > 1")
     assert bag(raw.select("line_no", "line_text")) == bag(enumerate(lines, 2))
     assert ValidatedDrop.of(lake, "payment_export.csv").cleaned.read().distinct().count() == len(lines)
+
+
+def test_references_to_a_large_dimension_are_checked_without_shuffling_the_rows(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    rows = spark.range(0, 400_000, 1, 2).selectExpr("xxhash64(id) AS id", "id % 4000 AS customer")
+
+    def check(known: int) -> None:
+        found = foreign_key_violations(rows, ["id"], {"customer": spark.range(known)})
+        assert bag(found.select("id", "orphan_id")) == bag(rows.where(F.col("customer") >= known))
+
+    assert shuffled_bytes(spark, lambda: check(3998)) < 400_000
+    check(3300)

@@ -12,8 +12,10 @@ from starloom import schemas
 from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.day_sets import join_within_days
 from starloom.plans import dimensions
+from starloom.plans.checked_release import CheckedRelease
 from starloom.plans.landing import land_csv_files, land_export
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
+from starloom.sources.warehouse import import_history
 from tests.shop import MONDAY, write_export
 from tests.support import bag, files_under, frame, shuffled_bytes
 
@@ -110,3 +112,17 @@ def test_references_to_a_large_dimension_are_checked_without_shuffling_the_rows(
 
     assert shuffled_bytes(spark, lambda: check(3998)) < 400_000
     check(3300)
+
+
+def test_a_checked_release_shuffles_only_the_keys_of_the_sales_that_pass(spark, warehouse, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    dated = {"payment_date": f"'{MONDAY}'", "insert_date": f"'{MONDAY}'"}
+    sales = snapshots(spark, schemas.FACT_SALE, payment_id="xxhash64(n, day)", store_id="sign(n % 10)", **dated)
+    import_history(warehouse.fact_sale, sales)
+    import_history(warehouse.dim_date, dimensions.dates_of_sales(sales))
+    import_history(warehouse.dim_store, frame(spark, schemas.DIM_STORE, [{"store_id": 1, "insert_date": MONDAY}]))
+    checks, tenth = CheckedRelease(warehouse), sales.count() // 10
+    claims = warehouse.fact_sale.read().groupBy("payment_id", "payment_date").count()
+    keys = shuffled_bytes(spark, claims.where("count > 1").collect)
+    assert shuffled_bytes(spark, lambda: checks.release(MONDAY)) < 1.5 * keys
+    assert bag(checks.history([MONDAY]).select("mart_rows", "no_store")) == bag([(9 * tenth, tenth)])

@@ -17,15 +17,11 @@ from starloom.sources.warehouse import Warehouse
 
 SOURCE = "inventory_snapshot"
 
-# What discs did as seen from a shelf, by the measure that counts it.
-_MEASURES = {
-    "opening": ["stayed", "moved_out", "delisted"],
-    "listed": ["listed"],
-    "moved_in": ["moved_in"],
-    "moved_out": ["moved_out"],
-    "delisted": ["delisted"],
-    "closing": ["stayed", "moved_in", "listed"],
-}
+_SHELF = ("store_id", "film_id")
+
+# What a disc can do as seen from a shelf.
+_MOVES = ("listed", "moved_in", "moved_out", "delisted")
+_MEASURES = ("opening", *_MOVES, "closing")
 
 
 def fact_stock(warehouse: Warehouse) -> StoredTable:
@@ -50,24 +46,29 @@ def load_stock(lake: Lake, warehouse: Warehouse, batches: Sequence[date]) -> Non
 
 
 def stock_movements(snapshots: DataFrame, batches: Sequence[date]) -> DataFrame:
-    """The shelves that gained or lost a disc in each of the ``batches``; before the first there are no discs."""
+    """The shelves that gained or lost a disc in each of the ``batches``; before the first there are no discs.
+
+    Only moves are counted. A shelf's stock is their running total, so a disc that stays takes no room in an aggregate.
+    """
     days = date_array(batches)
     number = F.array_position(days, F.col("batch_date")).cast("int")
-    discs = snapshots.select("inventory_id", number.alias("number"), "store_id", "film_id").distinct()
-    # A disc has one shelf per batch, so the calendar bounds this window.
-    in_time, shelf = Window.partitionBy("inventory_id").orderBy("number"), F.struct("store_id", "film_id")
+    discs = snapshots.select("inventory_id", number.alias("number"), *_SHELF)
+    # A disc has one shelf per batch, so the calendar bounds this window, copies of a row aside.
+    in_time = Window.partitionBy("inventory_id").orderBy("number", *_SHELF)
 
-    def event(step: int, absent: str, elsewhere: str, same: str | None) -> Column:
-        is_there = F.lead("number", step).over(in_time).eqNullSafe(F.col("number") + step)
-        return F.when(~is_there, absent).when(F.lead(shelf, step).over(in_time) != shelf, elsewhere).otherwise(same)
+    def event(step: int, absent: str, elsewhere: str) -> Column:
+        gap = F.lead("number", step).over(in_time) - F.col("number")
+        same_store, same_film = (F.lead(name, step).over(in_time).eqNullSafe(F.col(name)) for name in _SHELF)
+        return F.when(gap.isin(0, step) & same_store & same_film, None).when(gap == step, elsewhere).otherwise(absent)
 
-    compared = discs.withColumns(
-        {"came": event(-1, "listed", "moved_in", "stayed"), "went": event(1, "delisted", "moved_out", None)}
-    )
-    events = compared.selectExpr("store_id", "film_id", "stack(2, number, came, number + 1, went) AS (number, event)")
+    compared = discs.withColumns({"came": event(-1, "listed", "moved_in"), "went": event(1, "delisted", "moved_out")})
+    events = compared.selectExpr(*_SHELF, "stack(2, number, came, number + 1, went) AS (number, event)")
+    gain = F.expr("listed + moved_in - moved_out - delisted")
+    closing = F.sum(gain).over(Window.partitionBy(*_SHELF).orderBy("number"))
     return (
         events.where(f"event IS NOT NULL AND number <= {len(batches)}")
-        .groupBy(F.try_element_at(days, "number").alias("batch_date"), "store_id", "film_id")
-        .agg(*[F.count_if(F.col("event").isin(counted)).alias(name) for name, counted in _MEASURES.items()])
-        .where("listed + moved_in + moved_out + delisted > 0")
+        .groupBy("number", *_SHELF)
+        .agg(*[F.count_if(F.col("event") == move).alias(move) for move in _MOVES])
+        .withColumns({"opening": closing - gain, "closing": closing})
+        .select(F.try_element_at(days, "number").alias("batch_date"), *_SHELF, *_MEASURES)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.day_sets import join_within_days
-from starloom.plans import dimensions
+from starloom.plans import dimensions, stock
 from starloom.plans.checked_release import CheckedRelease
 from starloom.plans.landing import land_csv_files, land_export
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
@@ -126,3 +126,20 @@ def test_a_checked_release_shuffles_only_the_keys_of_the_sales_that_pass(spark,
     keys = shuffled_bytes(spark, claims.where("count > 1").collect)
     assert shuffled_bytes(spark, lambda: checks.release(MONDAY)) < 1.5 * keys
     assert bag(checks.history([MONDAY]).select("mart_rows", "no_store")) == bag([(9 * tenth, tenth)])
+
+
+def test_discs_that_stay_on_their_shelves_are_shuffled_once_and_never_aggregated(spark):
+    store = "if(n = 0 AND day > 6, 2, 1)"
+    discs = snapshots(spark, schemas.INVENTORY_SNAPSHOT, inventory_id="n", film_id="n DIV 2", store_id=store)
+    moves = stock.stock_movements(discs, DAYS)
+    assert shuffled_bytes(spark, moves.collect) < 1.5 * shuffled_bytes(spark, discs.repartition("inventory_id").collect)
+    expected = [(DAYS[7], 1, 0, 2, 0, 0, 1, 0, 1), (DAYS[7], 2, 0, 0, 0, 1, 0, 0, 1)]
+    assert bag(moves.where(F.col("batch_date") > MONDAY)) == bag(expected)
+
+
+def test_a_large_day_of_discs_is_landed_by_several_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr("starloom.sources.lake._ROWS_PER_TASK", ENTITIES // 4)
+    discs = snapshots(spark, schemas.INVENTORY_SNAPSHOT, inventory_id="n").where(F.col("batch_date") == MONDAY)
+    lake.land(stock.SOURCE, discs)
+    sizes = dict(lake.read(stock.SOURCE).select(F.input_file_name().alias("file")).groupBy("file").count().collect())
+    assert sum(sizes.values()) == ENTITIES and max(sizes.values()) < ENTITIES / 2

@@ -13,6 +13,7 @@ from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.day_sets import join_within_days
 from starloom.plans import dimensions, stock
 from starloom.plans.checked_release import CheckedRelease
+from starloom.plans.daily import DailyJob
 from starloom.plans.landing import land_csv_files, land_export
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
 from starloom.sources.warehouse import import_history
@@ -143,3 +144,12 @@ def test_a_large_day_of_discs_is_landed_by_several_tasks(spark, lake, monkeypatc
     lake.land(stock.SOURCE, discs)
     sizes = dict(lake.read(stock.SOURCE).select(F.input_file_name().alias("file")).groupBy("file").count().collect())
     assert sum(sizes.values()) == ENTITIES and max(sizes.values()) < ENTITIES / 2
+
+
+def test_a_replay_shuffles_the_text_of_its_own_days_about_once(spark, lake, warehouse):
+    for name in ("film", "lookup"):
+        lake.land(f"{name}_snapshot", shop_snapshots(spark)[name])
+    job = DailyJob(lake, warehouse)
+    job.catch_up()
+    assert 0 < shuffled_bytes(spark, lambda: job.replay(DAYS[7])) < NOISE_BYTES
+    assert warehouse.dim_film.read().count() == ENTITIES

@@ -153,3 +153,11 @@ def test_a_replay_shuffles_the_text_of_its_own_days_about_once(spark, lake, ware
     job.catch_up()
     assert 0 < shuffled_bytes(spark, lambda: job.replay(DAYS[7])) < NOISE_BYTES
     assert warehouse.dim_film.read().count() == ENTITIES
+
+
+def test_a_restart_shuffles_the_text_of_the_remaining_days_about_once(spark, lake, warehouse):
+    for name in ("film", "lookup"):
+        lake.land(f"{name}_snapshot", shop_snapshots(spark)[name])
+    DailyJob(lake, warehouse).run(DAYS[6])
+    assert 0 < shuffled_bytes(spark, DailyJob(lake, warehouse).catch_up) < NOISE_BYTES
+    assert warehouse.dim_film.read().count() == ENTITIES

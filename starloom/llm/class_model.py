@@ -23,16 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.exchange import SWEEPS, exchange_classes
-from starloom.llm.ragged import Ragged, offsets_of
+from starloom.llm.exchange import SWEEPS, class_bigrams, exchange_classes
+from starloom.llm.ragged import offsets_of
 from starloom.llm.runtime import doc_id, over_texts, ship_library, spread_join, stored, whole_text
-from starloom.llm.word_graph import Passage, cluster_words
+from starloom.llm.word_graph import Passage, cluster_words, count_pairs, label_bigrams, most_frequent_words
 from starloom.llm.words import Words, hash_strings, split_folding_ascii, text_slices
 
 _DISCOUNT = 0.75
 _UNIGRAM_PRIOR = 0.1
 _ENDING_LETTERS = 2
-_UNITS_PER_STRIPE = 8
 
 _RARE = "struct<token: long, if_unseen: int, previous: int, following: int>"
 _PARTIAL = f"n_tokens long, n_known long, unigram double, model double, rare array<{_RARE}>"
@@ -49,10 +48,11 @@ class Units(NamedTuple):
         return len(self.frequent) + self.n_endings
 
     def of(self, vocabulary: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        endings = pc.utf8_slice_codeunits(vocabulary, -_ENDING_LETTERS).dictionary_encode()
-        buckets = (hash_strings(endings.dictionary) % np.uint64(self.n_endings)).astype(np.int64)
-        own = self.frequent.get_indexer(hashes)
-        return np.where(own >= 0, own, len(self.frequent) + buckets[endings.indices.to_numpy()])
+        return self.of_hashes(hashes, _ending_buckets(vocabulary, self.n_endings))
+
+    def of_hashes(self, hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        own = self.frequent.get_indexer(hashes.view(np.int64))
+        return np.where(own >= 0, own, len(self.frequent) + buckets.astype(np.int64))
 
 
 class Tables(NamedTuple):
@@ -163,26 +163,28 @@ def fit_class_model(
     change any score. A null text is empty, repeated rows count as often as they occur, and without rows no word is
     known.
     """
-    ship_library(documents.sparkSession)
-    texts = documents.select(whole_text().alias("text"))
-    counts = texts.mapInArrow(_count_tokens, "token long, count long")
-    vocabulary = stored(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = _most_frequent(vocabulary, frequent_words + 1).index
+    spark = documents.sparkSession
+    ship_library(spark)
 
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passage]:
+        for tokens in _token_slices(batches):
+            buckets = _ending_buckets(tokens.vocabulary, n_endings)
+            yield Passage(hash_strings(tokens.vocabulary), buckets, tokens.codes.values)
+
+    # The texts are split only here; the counts of words and of units follow from those of the pairs.
+    blocks = count_pairs(documents.select(whole_text().alias("text")), passages)
+    frequent = pd.Index(most_frequent_words(blocks, frequent_words + 1))
     end = _hashes(_tokens(pa.array([""])))[-1]
     units = Units(frequent[frequent != end][:frequent_words].insert(0, end), n_endings)
-    unit_classes = exchange_classes(_count_bigrams(texts, units), n_classes)
+    unit_classes, first_table = _clustered(label_bigrams(blocks, units.of_hashes, units.size), n_classes)
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passage]:
-        for tokens in _token_slices(batches):
-            hashes = _hashes(tokens)
-            classes = unit_classes[units.of(tokens.vocabulary, hashes)]
-            yield Passage(hashes.view(np.uint64), classes, tokens.codes.values)
+    def first_classes(hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        return unit_classes[units.of_hashes(hashes, buckets)]
 
-    words, class_bigrams = cluster_words(texts, passages, n_tokens, n_classes, sweeps)
+    words, table = cluster_words(spark, blocks, first_classes, first_table, sweeps)
     words = stored(words, "classes")
-    tables = Tables(units, unit_classes, _log_steps(class_bigrams), _most_frequent(words, common_words))
+    n_tokens, n_types = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    tables = Tables(units, unit_classes, _log_steps(table), _most_frequent(words, common_words))
     return ClassModel(words, n_tokens, n_types, tables)
 
 
@@ -201,10 +203,10 @@ def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     return (_tokens(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _token_slices(batches):
-        counts = np.bincount(tokens.codes.values)
-        yield pa.record_batch({"token": _hashes(tokens), "count": counts}).filter(counts > 0)
+def _ending_buckets(vocabulary: pa.Array, n_endings: int) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(vocabulary, -_ENDING_LETTERS).dictionary_encode()
+    buckets = (hash_strings(endings.dictionary) % np.uint64(n_endings)).astype(np.int64)
+    return buckets[endings.indices.to_numpy()]
 
 
 def _most_frequent(vocabulary: DataFrame, most: int) -> pd.DataFrame:
@@ -217,44 +219,10 @@ def _most_frequent(vocabulary: DataFrame, most: int) -> pd.DataFrame:
     return best.to_pandas().set_index("token")
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each. Tasks count into a table of their own, and its stripes are summed apart.
-
-    A stripe takes cells at even steps, so that each has its share of the frequent units.
-    """
-    stripe_cells = _UNITS_PER_STRIPE * units.size
-    n_stripes = -(-units.size // _UNITS_PER_STRIPE)
-    schema = "stripe long, cells binary, counts binary"
-
-    def packed(table: np.ndarray, first_stripe: int) -> pa.Table:
-        filled = np.flatnonzero(table)
-        stripes, firsts = np.unique(filled // stripe_cells, return_index=True)
-        cells = Ragged((filled % stripe_cells).astype(np.int32), np.append(firsts, len(filled)))
-        counts = cells.holding(table[filled]).to_blobs()
-        return pa.table({"stripe": first_stripe + stripes, "cells": cells.to_blobs(), "counts": counts})
-
-    def add_to(table: np.ndarray, first_stripe: int, parts: pa.Table | pa.RecordBatch) -> None:
-        cells = Ragged.from_blobs(parts["cells"], np.int32)
-        starts = np.repeat((parts["stripe"].to_numpy() - first_stripe) * stripe_cells, cells.lengths)
-        np.add.at(table, starts + cells.values, Ragged.from_blobs(parts["counts"], np.int64).values)
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(n_stripes * stripe_cells, np.int64)
-        for tokens in _token_slices(batches):
-            sequence = tokens.mapped(units.of(tokens.vocabulary, _hashes(tokens))).values
-            np.add.at(table, np.roll(sequence, 1) * units.size + sequence, 1)
-        yield from packed(table.reshape(stripe_cells, n_stripes).T.ravel(), 0).to_batches()
-
-    def sum_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(stripe_cells, np.int64)
-        for parts in batches:
-            add_to(table, key[0].as_py(), parts)
-        yield from packed(table, key[0].as_py()).to_batches()
-
-    total = np.zeros(n_stripes * stripe_cells, np.int64)
-    stripes = texts.mapInArrow(count_in_task, schema).groupBy("stripe").applyInArrow(sum_stripe, schema)
-    add_to(total, 0, stripes.toArrow())
-    return total.reshape(n_stripes, stripe_cells).T.ravel()[: units.size**2].reshape(units.size, units.size)
+def _clustered(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the bigrams of those classes."""
+    classes = exchange_classes(bigrams, n_classes)
+    return classes, class_bigrams(bigrams, classes, n_classes)
 
 
 def _log_steps(counts: np.ndarray) -> np.ndarray:

@@ -68,46 +68,57 @@ def best_classes(counts: np.ndarray, classes: np.ndarray, neighbours: np.ndarray
     count the classes of the other words that follow and precede word ``w``, and ``loops`` how often it follows itself.
     """
     words, sizes, diagonal = np.arange(len(classes)), counts.sum(axis=1), counts.diagonal()
+    n_classes, filled = len(counts), neighbours > 0
     totals = neighbours[:, 0].sum(axis=1) + loops
     at, distinct = pd.factorize(totals)
-    gains = (-2 * _rise(sizes, distinct[:, None]))[at]
+    gains = (-2 * _rise(sizes, distinct[:, None])).take(at, axis=0)
     gains[loops > 0] += _rise(diagonal, loops[loops > 0, None])
-    _add_rises(gains, np.concatenate([counts.T, counts]), neighbours.reshape(len(words), 2 * len(counts)))
+    cells = np.flatnonzero(filled)
+    _add_rises(gains, np.concatenate([counts.T, counts]), cells, neighbours.take(cells))
 
     # Where a word joins the class of a neighbour, several of its counts meet in the cells of the old and the new class.
     own_after, own_ahead = neighbours[words, :, classes].T
-    word, new = np.nonzero(np.logical_or(neighbours[:, 0], neighbours[:, 1]))
-    old, (after, ahead), inner = classes[word], neighbours[word, :, new].T, diagonal[new]
-    gains[word, new] += (
+    met = np.flatnonzero(filled[:, 0] | filled[:, 1])
+    word = met // n_classes
+    old, new = classes.astype(np.int64)[word], met - word * n_classes
+    after, ahead = (neighbours.take(met + (word + side) * n_classes) for side in (0, 1))
+    outward, inward, inner = old * n_classes + new, new * n_classes + old, diagonal[new]
+    gains.ravel()[met] += (
         _overlap(inner, after, ahead)
         + _overlap(inner, after + ahead, loops[word])
-        + _overlap(counts[new, old], -ahead, own_after[word])
-        + _overlap(counts[old, new], -after, own_ahead[word])
+        + _overlap(counts.take(inward), -ahead, own_after[word])
+        + _overlap(counts.take(outward), -after, own_ahead[word])
     )
 
-    leaving = (_rise(counts[old, new], -after) + _rise(counts[new, old], -ahead)) * (new != old)
+    leaving = (_rise_at(counts, outward, -after) + _rise_at(counts, inward, -ahead)) * (new != old)
     staying = 2 * _rise(sizes[classes], -totals) - _rise(diagonal[classes], -own_after - own_ahead - loops)
     gains[words, classes] = staying - np.bincount(word, leaving, len(words)) + _ROUNDING * sizes.sum()
-    return 1 + gains[:, 1:].argmax(axis=1)
+    gains[:, 0] = -np.inf
+    return gains.argmax(axis=1)
 
 
-def _add_rises(gains: np.ndarray, lines: np.ndarray, amounts: np.ndarray) -> None:
-    """Add ``_rise(lines[j], amounts[w, j])`` over all ``j`` to ``gains[w]``; most are the same for many words."""
-    word, line = np.nonzero(amounts > 0)
-    at, distinct = pd.factorize(amounts[word, line].astype(np.int64) * len(lines) + line)
+def _add_rises(gains: np.ndarray, lines: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
+    """Add ``_rise(lines[j], amount)`` to ``gains[w]`` for the ascending ``cells``, each ``w * len(lines) + j``.
+
+    Most rises are the same for many words. All words take their first one together, then their second, and so on.
+    """
+    word = cells // len(lines)
+    at, distinct = pd.factorize(cells + (amounts.astype(np.int64) - word) * len(lines))
     amount, raised = np.divmod(distinct, len(lines))
-    rises = _x_log_x(lines[raised] + amount[:, None]) - _x_log_x(lines)[raised]
+    rises = _x_log_x(lines.take(raised, axis=0) + amount[:, None]) - _x_log_x(lines).take(raised, axis=0)
     lengths = np.bincount(word, minlength=len(gains))
-    starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        gains[alike] += rises[at[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+    longest_first = np.argsort(-lengths, kind="stable")
+    starts, sums = (np.cumsum(lengths) - lengths)[longest_first], np.zeros_like(gains)
+    for turn, n_left in enumerate(len(gains) - np.cumsum(np.bincount(lengths))[:-1]):
+        sums[:n_left] += rises.take(at[starts[:n_left] + turn], axis=0)
+    gains += sums.take(np.argsort(longest_first), axis=0)
 
 
 def _overlap(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """By how much two changes of the same ``counts`` raise ``n log n`` more together than apart."""
-    extra, both = np.zeros(len(counts)), np.flatnonzero(np.logical_and(first, second))
-    extra[both] = _rise(counts[both] + first[both], second[both]) - _rise(counts[both], second[both])
+    extra, both = np.zeros(len(counts)), np.flatnonzero((first != 0) & (second != 0))
+    counts, first, second = counts[both], first[both], second[both]
+    extra[both] = _rise(counts + first, second) - _rise(counts, second)
     return extra
 
 
@@ -115,6 +126,10 @@ def _rise(counts: np.ndarray, change: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + change) - _x_log_x(counts)
 
 
+def _rise_at(counts: np.ndarray, cells: np.ndarray, change: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts.take(cells) + change) - _x_log_x(counts).take(cells)
+
+
 def _add(counts: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> None:
     counts[target] += after
     counts[:, target] += ahead

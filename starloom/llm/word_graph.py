@@ -2,7 +2,8 @@
 
 Words are dealt into blocks by their hashes, and a block holds the counts of all that follows or precedes its words. The
 blocks stay in their partitions. In each step they only tell each other the classes of their neighbours, and every word
-chooses its class against the table of class bigrams, which is all that is ever collected.
+chooses its class against the table of class bigrams, which is all that is ever collected. That table is counted once,
+and then corrected by the pairs of the words that moved.
 """
 
 from __future__ import annotations
@@ -17,27 +18,35 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.exchange import SWEEPS, best_classes, log_likelihood
 from starloom.llm.ragged import Ragged, offsets_of, ranges
 from starloom.llm.words import HASH_BASE
 
-# These bound the memory of a task: the tokens that it counts at once, and the words that it weighs at once.
+# These bound the memory of a task: the tokens that it counts at once, the words that it weighs at once, and its blocks.
 _BLOCK_TOKENS = 1 << 21
 _WORDS_AT_ONCE = 2048
+_BLOCKS_PER_TASK = 8
 
+# About the bytes of a word and its space. It only sets the number of blocks, on which no result depends.
+_TOKEN_BYTES = 7
+
+_LABELS_PER_STRIPE = 8
 _ALL_HASHES = 1 << 64
 
 # The labels of a block's own records. What other blocks tell it is labelled with their numbers.
-_COUNTS, _CLASSES = -2, -1
+_COUNTS, _CLASSES, _MOVES = -3, -2, -1
+
+# Gives words a small number each, from their hashes and their tags.
+Labelling = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Passage(NamedTuple):
-    """Whole texts as a ``sequence`` of positions in ``words``, which are unsigned hashes with their first classes."""
+    """Whole texts as a ``sequence`` of positions in ``words``: unsigned hashes, with ``tags`` from their spelling."""
 
     words: np.ndarray
-    classes: np.ndarray
+    tags: np.ndarray
     sequence: np.ndarray
 
 
@@ -45,18 +54,37 @@ class _Pairs(NamedTuple):
     """Each word has two runs of ``places`` in ``others``, with ``counts``: what follows it, and what precedes it."""
 
     words: np.ndarray
-    classes: np.ndarray
+    tags: np.ndarray
     others: np.ndarray
     lengths: np.ndarray
     places: np.ndarray
     counts: np.ndarray
 
 
+class _Moves(NamedTuple):
+    """Words that left their ``old`` classes for ``new`` ones, each with one run of its pairs."""
+
+    old: np.ndarray
+    new: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+    def change(self, of_others: np.ndarray, n_classes: int) -> np.ndarray:
+        """What the moves add to the counts of these pairs, by the class of the word and that of its neighbour."""
+        neighbours, counts = of_others.take(self.places), self.counts.astype(np.float64)
+        gained, lost = (
+            np.bincount(np.repeat(own.astype(np.int64) * n_classes, self.lengths) + neighbours, counts, n_classes**2)
+            for own in (self.new, self.old)
+        )
+        return (gained - lost).reshape(n_classes, n_classes)
+
+
 class _Block(NamedTuple):
     """Summed ``_Pairs``, with a word's repeats apart in ``loops``. ``routes`` lists the words that each block needs."""
 
     words: np.ndarray
-    first_classes: np.ndarray
+    tags: np.ndarray
     lengths: np.ndarray
     places: np.ndarray
     counts: np.ndarray
@@ -67,83 +95,161 @@ class _Block(NamedTuple):
     def totals(self) -> np.ndarray:
         return Ragged(self.counts.astype(np.int64), offsets_of(self.lengths)).sums()[::2] + self.loops
 
-    def class_bigrams(self, classes: np.ndarray, of_others: np.ndarray, n_classes: int) -> np.ndarray:
-        runs = (2 * classes.astype(np.int64)[:, None] + [0, 1]).ravel()
-        cells = np.repeat(runs * n_classes, self.lengths) + of_others[self.places]
-        following = np.bincount(cells, self.counts, 2 * n_classes**2).reshape(n_classes, 2, n_classes)[:, 0]
-        return following + np.diag(np.bincount(classes, self.loops, n_classes))
+    def add_bigrams(self, table: np.ndarray, labels: np.ndarray, of_others: np.ndarray) -> None:
+        lengths, lines = self.lengths[::2], labels.astype(np.int64) * len(table)
+        part = ranges(offsets_of(self.lengths)[:-1:2], lengths)
+        cells = np.repeat(lines, lengths) + of_others.take(self.places.take(part))
+        np.add.at(table.ravel(), cells, self.counts.take(part).astype(np.int64))
+        np.add.at(table.ravel(), lines + labels, self.loops.astype(np.int64))
 
     def choose(self, classes: np.ndarray, of_others: np.ndarray, table: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """The classes once the ``free`` words have chosen. Words with about as many pairs are weighed together."""
         chosen, starts, n_classes = classes.copy(), offsets_of(self.lengths)[::2], len(table)
-        for first in range(0, len(free), _WORDS_AT_ONCE):
-            at = free[first : first + _WORDS_AT_ONCE]
-            part, n_cells = ranges(starts[at], starts[at + 1] - starts[at]), 2 * len(at) * n_classes
+        n_pairs = np.diff(starts)
+
+        # Words that occur once choose alike if they and their two neighbours have the same classes.
+        is_single = (n_pairs[free] == 2) & (self.counts[starts[free]] == 1)
+        singles = free[is_single]
+        around = [classes[singles], *(of_others[self.places[starts[singles] + side]] for side in (0, 1))]
+        kinds, distinct = pd.factorize(np.ravel_multi_index(around, [n_classes] * 3))
+        examples = np.empty(len(distinct), np.int64)
+        examples[kinds] = singles
+
+        weighed = np.concatenate([examples, free[~is_single]])
+        weighed = weighed[np.argsort(n_pairs[weighed], kind="stable")]
+        for first in range(0, len(weighed), _WORDS_AT_ONCE):
+            at = weighed[first : first + _WORDS_AT_ONCE]
+            part, n_cells = ranges(starts[at], n_pairs[at]), 2 * len(at) * n_classes
             cells = np.repeat(np.arange(0, n_cells, n_classes), self.lengths.reshape(-1, 2)[at].ravel())
-            sums = np.bincount(cells + of_others[self.places[part]], self.counts[part], n_cells)
+            cells += of_others.take(self.places.take(part))
+            sums = np.bincount(cells, self.counts.take(part), n_cells)
             chosen[at] = best_classes(table, classes[at], sums.reshape(-1, 2, n_classes), self.loops[at])
+        chosen[singles] = chosen[examples[kinds]]
         return chosen
 
-    def messages(self, number: int, classes: np.ndarray, moved: int) -> Iterator[tuple[int, tuple[int, Any]]]:
+    def moves(
+        self, classes: np.ndarray, chosen: np.ndarray, of_others: np.ndarray, n_classes: int
+    ) -> tuple[np.ndarray, _Moves]:
+        """The change of the class bigrams if only each pair's second word moved, and the moves of the first words.
+
+        Those complete the change once they meet the new classes of what follows them.
+        """
+        moved, starts = np.flatnonzero(chosen != classes), offsets_of(self.lengths)
+        old, new, loops = classes[moved], chosen[moved], self.loops[moved]
+
+        def with_pairs(runs: np.ndarray) -> _Moves:
+            part = ranges(starts[runs], self.lengths[runs])
+            return _Moves(old, new, self.lengths[runs], self.places.take(part), self.counts.take(part))
+
+        repeats = np.diag(np.bincount(new, loops, n_classes) - np.bincount(old, loops, n_classes))
+        return with_pairs(2 * moved + 1).change(of_others, n_classes).T + repeats, with_pairs(2 * moved)
+
+    def messages(self, number: int, classes: np.ndarray) -> Iterator[tuple[int, tuple[int, Any]]]:
         """Both ends of a pair hold it, and both order words by hash, so the classes can travel without their words."""
-        yield number, (_CLASSES, (classes, moved))
+        yield number, (_CLASSES, classes)
         for target, needed in enumerate(Ragged(classes[self.routes], offsets_of(self.route_lengths))):
             if len(needed):
                 yield target, (number, needed)
 
 
 class _State(NamedTuple):
-    """The blocks with one choice of classes, its class bigrams, and how many words moved to reach it."""
+    """What tells the blocks one choice of classes, its class bigrams, and how many words moved to reach it."""
 
-    records: RDD
+    messages: RDD
     table: np.ndarray
     moved: int
 
 
+def count_pairs(texts: DataFrame, passages: Callable[[Iterator[pa.RecordBatch]], Iterator[Passage]]) -> RDD:
+    """The blocks of all word bigrams in the ``passages`` of the column ``text``."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()
+    n_blocks = max(math.ceil(n_bytes / (_TOKEN_BYTES * _BLOCK_TOKENS)), cores)
+    counted = _count_pairs(texts, passages, n_blocks).rdd.map(lambda row: (row.block, (_COUNTS, row.content)))
+    # Starting a task costs about as much as a block's step, so a task takes several.
+    blocks = counted.partitionBy(cores * math.ceil(n_blocks / (cores * _BLOCKS_PER_TASK)))
+    # Once the blocks lie in their partitions, the far larger pieces from which they were summed can go.
+    blocks.count()
+    counted.cleanShuffleDependencies()
+    return blocks
+
+
+def most_frequent_words(blocks: RDD, most: int) -> np.ndarray:
+    """The signed hashes of so many words, highest count first and then lowest hash."""
+
+    def best_of_block(record: tuple[int, tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
+        block = _Block(*_unpacked(record[1][1]))
+        words, ranks = block.words.view(np.int64), -block.totals()
+        best = np.lexsort([words, ranks])[:most]
+        return zip(ranks[best].tolist(), words[best].tolist())
+
+    return np.array([word for _, word in blocks.flatMap(best_of_block).takeOrdered(most)], np.int64)
+
+
+def label_bigrams(blocks: RDD, label: Labelling, n_labels: int) -> np.ndarray:
+    """How often each label follows each. Tasks count into a table of their own, and its stripes are summed apart.
+
+    A stripe takes cells at even steps, so that each has its share of the frequent labels.
+    """
+    n_stripes = math.ceil(n_labels / _LABELS_PER_STRIPE)
+
+    def count_in_task(opened: Iterator) -> Iterator[tuple[int, bytes]]:
+        table = np.zeros((n_labels, n_labels), np.int64)
+        for _, block, labels, of_others in opened:
+            block.add_bigrams(table, labels, of_others)
+        return ((stripe, _packed([table.ravel()[stripe::n_stripes].copy()])) for stripe in range(n_stripes))
+
+    def sum_stripes(parts: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        sums = defaultdict(int)
+        for stripe, content in parts:
+            sums[stripe] += _unpacked(content)[0].astype(np.int64)
+        return ((stripe, _packed([counts])) for stripe, counts in sums.items())
+
+    counted = _with_classes(blocks, _announced(blocks, label, n_labels)).mapPartitions(count_in_task)
+    total = np.zeros(n_labels**2, np.int64)
+    for stripe, content in counted.partitionBy(blocks.getNumPartitions()).mapPartitions(sum_stripes).collect():
+        total[stripe::n_stripes] = _unpacked(content)[0]
+    return total.reshape(n_labels, n_labels)
+
+
 def cluster_words(
-    texts: DataFrame,
-    passages: Callable[[Iterator[pa.RecordBatch]], Iterator[Passage]],
-    n_tokens: int,
-    n_classes: int,
-    sweeps: int = SWEEPS,
+    spark: SparkSession, blocks: RDD, first_classes: Labelling, first_table: np.ndarray, sweeps: int = SWEEPS
 ) -> tuple[DataFrame, np.ndarray]:
-    """Every ``token`` in the ``passages`` of ``texts`` with its ``count`` and ``word_class``, and the class bigrams.
+    """Every ``token`` in the ``blocks`` with its ``count`` and ``word_class``, and the class bigrams.
+
+    The words start in their ``first_classes``, whose bigrams are the ``first_table``.
 
     A sweep gives every word one turn, first one half of them and then the other; those of class 0 stay. Moves made at
     the same time can clash, so a step that does not make the corpus more likely is undone and halved again. The sweeps
     end early once no word moves.
     """
-    spark = texts.sparkSession
-    n_blocks = max(math.ceil(n_tokens / _BLOCK_TOKENS), spark.sparkContext.defaultParallelism)
-    counted = _count_pairs(texts, passages, n_blocks).rdd.map(lambda row: (row.block, (_COUNTS, row.content)))
-    blocks = counted.partitionBy(n_blocks)
+    n_classes, n_tasks = len(first_table), blocks.getNumPartitions()
 
-    def tally(records: Iterator) -> Iterator[np.ndarray]:
+    def tally(messages: Iterator) -> Iterator[np.ndarray]:
         sums = np.zeros(n_classes**2 + 1)
-        for _, block, classes, of_others, moved in _opened(records):
-            sums += np.append(block.class_bigrams(classes, of_others, n_classes), moved)
+        for _, parts, of_others in _by_block(messages):
+            if _MOVES in parts:
+                change, content = parts[_MOVES]
+                moves = _Moves(*_unpacked(content))
+                sums += np.append(change + moves.change(of_others, n_classes), len(moves.new))
         yield sums
 
-    def delivered(messages: RDD) -> _State:
-        # The union of equally partitioned records joins their partitions without another shuffle of the blocks.
-        records = blocks.union(messages.partitionBy(n_blocks))
-        sums = records.mapPartitions(tally).treeReduce(np.add, depth=math.ceil(math.log(n_blocks + 1, 512)))
-        return _State(records, sums[:-1].reshape(n_classes, n_classes), int(sums[-1]))
-
-    def begin(record: tuple[int, tuple[int, bytes]]) -> Iterator:
-        block = _Block(*_unpacked(record[1][1]))
-        return block.messages(record[0], block.first_classes, 0)
-
     def step(state: _State, sweep: int, low: int, high: int) -> _State:
         table = state.table
 
-        def move(records: Iterator) -> Iterator:
-            for number, block, classes, of_others, _ in _opened(records):
-                lots = block.words * np.uint64(pow(HASH_BASE, sweep + 1, _ALL_HASHES))
-                free = np.flatnonzero((classes > 0) & (lots >= low) & (lots <= high))
-                chosen = block.choose(classes, of_others, table, free)
-                yield from block.messages(number, chosen, np.count_nonzero(chosen != classes))
-
-        tried = delivered(state.records.mapPartitions(move))
+        def move(record: tuple) -> Iterator:
+            number, block, classes, of_others = record
+            lots = block.words * np.uint64(pow(HASH_BASE, sweep + 1, _ALL_HASHES))
+            free = np.flatnonzero((classes > 0) & (lots >= low) & (lots <= high))
+            chosen = block.choose(classes, of_others, table, free)
+            yield from block.messages(number, chosen)
+            if (chosen != classes).any():
+                change, moves = block.moves(classes, chosen, of_others, n_classes)
+                yield number, (_MOVES, (change, _packed(moves)))
+
+        messages = _with_classes(blocks, state.messages).flatMap(move).partitionBy(n_tasks)
+        sums = messages.mapPartitions(tally).treeReduce(np.add, depth=math.ceil(math.log(n_tasks + 1, 512)))
+        tried = _State(messages, table + sums[:-1].reshape(table.shape), int(sums[-1]))
         if not tried.moved:
             return state
         if tried.moved == 1 or log_likelihood(tried.table) > log_likelihood(table):
@@ -154,13 +260,12 @@ def cluster_words(
         middle = (low + high) // 2
         return step(step(state, sweep, low, middle), sweep, middle + 1, high)
 
-    state = delivered(blocks.flatMap(begin))
-    counted.cleanShuffleDependencies()
+    state = _State(_announced(blocks, first_classes, n_classes), first_table, 0)
     for sweep in range(sweeps):
         before, state = state, by_halves(state, sweep, 0, _ALL_HASHES - 1)
         if state is before:
             break
-    words = spark.createDataFrame(state.records.mapPartitions(_packed_words), "content binary")
+    words = spark.createDataFrame(_with_classes(blocks, state.messages).mapPartitions(_packed_words), "content binary")
     return words.mapInArrow(_listed_words, "token long, count long, word_class int"), state.table
 
 
@@ -209,13 +314,24 @@ def _united(lists: list[np.ndarray]) -> tuple[np.ndarray, Ragged]:
 
 def _united_words(parts: list[Passage] | list[_Pairs]) -> tuple[np.ndarray, np.ndarray, Ragged]:
     words, positions = _united([part.words for part in parts])
-    classes = np.zeros(len(words), np.int64)
-    classes[positions.values] = np.concatenate([part.classes for part in parts])
-    return words, classes, positions
+    tags = np.zeros(len(words), np.int64)
+    tags[positions.values] = np.concatenate([part.tags for part in parts])
+    return words, tags, positions
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal ``keys`` begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
+def _divided(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.divmod``, which is several times slower."""
+    quotients = keys // size
+    return quotients, keys - quotients * size
 
 
 def _dealt_pairs(passages: list[Passage], n_blocks: int) -> Iterator[tuple[int, _Pairs]]:
-    words, classes, positions = _united_words(passages)
+    words, tags, positions = _united_words(passages)
     offsets = offsets_of([2 * len(passage.sequence) for passage in passages])
     keys = np.empty(offsets[-1], np.int64)
     for passage, at, own in zip(passages, positions, Ragged(keys, offsets)):
@@ -227,17 +343,18 @@ def _dealt_pairs(passages: list[Passage], n_blocks: int) -> Iterator[tuple[int,
     for number, own in enumerate(Ragged(keys, np.searchsorted(keys, 2 * firsts * len(words)))):
         if len(own):
             start, stop = firsts[number : number + 2]
-            distinct, counts = np.unique(own, return_counts=True)
-            runs, neighbours = np.divmod(distinct, len(words))
+            distinct = _firsts(own)
+            counts = np.diff(distinct, append=len(own))
+            runs, neighbours = _divided(own[distinct], len(words))
             places, others = pd.factorize(neighbours)
             lengths = np.bincount(runs - 2 * start, minlength=2 * (stop - start)).reshape(-1, 2)
             seen = start + np.flatnonzero(lengths[:, 0])
             lengths = lengths[seen - start].ravel()
-            yield number, _Pairs(words[seen], classes[seen], words[others], lengths, places, counts)
+            yield number, _Pairs(words[seen], tags[seen], words[others], lengths, places, counts)
 
 
 def _summed(pieces: list[_Pairs]) -> _Pairs:
-    words, classes, positions = _united_words(pieces)
+    words, tags, positions = _united_words(pieces)
     others, places = _united([piece.others for piece in pieces])
     runs = (2 * positions.values[:, None] + [0, 1]).ravel()
     keys = np.repeat(runs * len(others), np.concatenate([piece.lengths for piece in pieces]))
@@ -245,10 +362,10 @@ def _summed(pieces: list[_Pairs]) -> _Pairs:
     counts = np.concatenate([piece.counts for piece in pieces])
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    keys, counts = keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
-    lengths = np.bincount(keys // len(others))
-    return _Pairs(words, classes, others, lengths, _narrow(keys % len(others)), _narrow(counts))
+    firsts = _firsts(keys)
+    runs, neighbours = _divided(keys[firsts], len(others))
+    counts = np.add.reduceat(counts, firsts, dtype=np.int64)
+    return _Pairs(words, tags, others, np.bincount(runs), _narrow(neighbours), _narrow(counts))
 
 
 def _routed(pairs: _Pairs, n_blocks: int) -> _Block:
@@ -257,23 +374,53 @@ def _routed(pairs: _Pairs, n_blocks: int) -> _Block:
     loops = np.zeros(len(pairs.words), np.int64)
     loops[owners[is_loop]] = pairs.counts[is_loop]
     needs = np.sort(_block_of(pairs.others, n_blocks)[pairs.places] * len(pairs.words) + owners)
-    targets, routes = np.divmod(needs[np.append(True, needs[1:] != needs[:-1])], len(pairs.words))
+    targets, routes = _divided(needs[_firsts(needs)], len(pairs.words))
     counts, route_lengths = pairs.counts * ~is_loop, np.bincount(targets)
-    return _Block(pairs.words, pairs.classes, pairs.lengths, pairs.places, counts, loops, routes, route_lengths)
+    return _Block(pairs.words, pairs.tags, pairs.lengths, pairs.places, counts, loops, routes, route_lengths)
+
+
+def _announced(blocks: RDD, label: Labelling, n_labels: int) -> RDD:
+    """The messages that give every word its label as its class."""
+
+    def announce(record: tuple[int, tuple[int, bytes]]) -> Iterator:
+        block = _Block(*_unpacked(record[1][1]))
+        return block.messages(record[0], label(block.words, block.tags).astype(np.min_scalar_type(n_labels)))
+
+    return blocks.flatMap(announce).partitionBy(blocks.getNumPartitions())
 
 
-def _opened(records: Iterator) -> Iterator[tuple[int, _Block, np.ndarray, np.ndarray, int]]:
-    """Of each block: its number, itself, the classes of its words and of their neighbours, and how many just moved."""
+def _with_classes(blocks: RDD, messages: RDD) -> RDD:
+    """The union of equally partitioned records joins their partitions without another shuffle of the blocks."""
+    return blocks.union(messages).mapPartitions(_opened)
+
+
+def _by_block(records: Iterator) -> Iterator[tuple[int, dict[int, Any], np.ndarray]]:
+    """Of each block: its number, its records by label, and the classes of its words' neighbours."""
     held = defaultdict(dict)
     for number, (label, content) in records:
         held[number][label] = content
-    for number, parts in held.items():
-        block, (classes, moved) = _Block(*_unpacked(parts.pop(_COUNTS))), parts.pop(_CLASSES)
-        yield number, block, classes, np.concatenate([parts[source] for source in sorted(parts)]), moved
+    while held:
+        number, parts = held.popitem()
+        yield number, parts, np.concatenate([parts[source] for source in sorted(parts) if source >= 0])
+
+
+def _opened(records: Iterator) -> Iterator[tuple[int, _Block, np.ndarray, np.ndarray]]:
+    """Of each block: its number, itself, and the classes of its words and of their neighbours."""
+    for number, parts, of_others in _by_block(records):
+        yield number, _Block(*_unpacked(parts[_COUNTS])), parts[_CLASSES], of_others
+
+
+def _changes(messages: Iterator) -> Iterator[tuple[np.ndarray, int]]:
+    """Of each block in which words moved: what that adds to the class bigrams, and how many they are."""
+    for _, parts, of_others in _by_block(messages):
+        if _MOVES in parts:
+            change, content = parts[_MOVES]
+            moves = _Moves(*_unpacked(content))
+            yield change + moves.change(of_others, len(change)), len(moves.new)
 
 
-def _packed_words(records: Iterator) -> Iterator[tuple[bytes]]:
-    return ((_packed([block.words, block.totals(), classes]),) for _, block, classes, _, _ in _opened(records))
+def _packed_words(opened: Iterator) -> Iterator[tuple[bytes]]:
+    return ((_packed([block.words, block.totals(), classes]),) for _, block, classes, _ in opened)
 
 
 def _listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from starloom.llm.class_model import ClassModel, fit_class_model
 from starloom.llm.exchange import best_classes, class_bigrams, exchange_classes
 from starloom.llm.words import hash_strings
 from tests.llm.corpus import ODD_ROWS, documents, folded_words, sample_rows, with_clashing_columns
-from tests.support import data_dir
+from tests.support import data_dir, tasks_run
 
 END = "\n"
 GRAMMAR = [["the", "a", "my"], ["cat", "dog", "bird", "fox"], ["sees", "bites", "likes"], ["us", "them"]]
@@ -96,6 +96,21 @@ def test_no_single_move_of_any_word_improves_the_fitted_model(spark):
         assert log_likelihood(bigrams, moved) <= log_likelihood(bigrams, classes) + 1e-6
 
 
+def test_more_blocks_share_the_same_tasks_and_give_the_same_model(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 99) % 500) for _ in range(20)]
+    given, models = documents(spark, enumerate(texts)), []
+
+    def fit() -> None:
+        models.append(fit_class_model(given, n_classes=5, frequent_words=30, n_endings=2, sweeps=1))
+
+    few = tasks_run(spark, fit)
+    monkeypatch.setattr("starloom.llm.word_graph._BLOCK_TOKENS", 140 // spark.sparkContext.defaultParallelism + 1)
+    assert tasks_run(spark, fit) < 1.5 * few
+    assert sorted(models[0].vocabulary.collect()) == sorted(models[1].vocabulary.collect())
+    assert np.array_equal(models[0].tables.log_steps, models[1].tables.log_steps)
+
+
 def test_classes_recover_a_grammar_and_punish_shuffled_words(spark):
     model = fit_class_model(documents(spark, [(seed, sentences(seed, 6)) for seed in range(60)]), n_classes=7)
     found = [set(classes_of(model, words).values()) for words in GRAMMAR]

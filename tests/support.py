@@ -49,11 +49,19 @@ def plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, step: Callable[[], object]) -> int:
     """What all the jobs of ``step`` write to shuffles."""
+    return _spent(spark, step, "totalShuffleWrite")
+
+
+def tasks_run(spark: SparkSession, step: Callable[[], object]) -> int:
+    return _spent(spark, step, "totalTasks")
+
+
+def _spent(spark: SparkSession, step: Callable[[], object], metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def so_far() -> int:
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+        return getattr(context.statusStore().executorSummary("driver"), metric)()
 
     before = so_far()
     step()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.constraints import foreign_key_violations
 from starloom.operators.day_sets import join_within_days
+from starloom.operators.dedup import collapse_copies
 from starloom.plans import dimensions, stock
 from starloom.plans.checked_release import CheckedRelease
 from starloom.plans.daily import DailyJob
@@ -161,3 +162,10 @@ def test_a_restart_shuffles_the_text_of_the_remaining_days_about_once(spark, lak
     DailyJob(lake, warehouse).run(DAYS[6])
     assert 0 < shuffled_bytes(spark, DailyJob(lake, warehouse).catch_up) < NOISE_BYTES
     assert warehouse.dim_film.read().count() == ENTITIES
+
+
+def test_looking_for_conflicts_shuffles_little_more_than_the_rows(spark):
+    values = [f"pmod(xxhash64(id, {number}), 100000) AS value{number}" for number in range(8)]
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", *values)
+    plain = shuffled_bytes(spark, rows.repartition("id").collect)
+    assert shuffled_bytes(spark, collapse_copies(rows, ["id"]).collect) < 1.3 * plain

@@ -17,6 +17,7 @@ from starloom.plans.checked_release import CheckedRelease
 from starloom.plans.daily import DailyJob
 from starloom.plans.landing import land_csv_files, land_export
 from starloom.plans.validation import ValidatedDrop, validate_csv_drop
+from starloom.queries.recovery import _star_totals
 from starloom.sources.warehouse import import_history
 from tests.shop import MONDAY, write_export
 from tests.support import bag, files_under, frame, shuffled_bytes
@@ -169,3 +170,13 @@ def test_looking_for_conflicts_shuffles_little_more_than_the_rows(spark):
     rows = spark.range(0, 20_000, 1, 2).selectExpr("id", *values)
     plain = shuffled_bytes(spark, rows.repartition("id").collect)
     assert shuffled_bytes(spark, collapse_copies(rows, ["id"]).collect) < 1.3 * plain
+
+
+def test_a_tables_ids_are_counted_exactly_without_shuffling_each(spark):
+    payment_id = "if(id % 1000 = 0, NULL, id DIV 2 - 50000) AS payment_id"
+    sales = spark.range(0, 200_000, 1, 2).selectExpr(payment_id, "nullif(id % 3, 0) * 0.25 AS sale_amount")
+    for rows in (sales, sales.where("payment_id % 97 = 0"), sales.limit(0)):
+        plain = ["'fact_sale'", "count(*)", "count(DISTINCT payment_id)", "coalesce(sum(sale_amount), 0)"]
+        totals = _star_totals({"fact_sale": rows}).select("table_name", "row_count", "id_count", "total_amount")
+        assert bag(totals) == bag(rows.selectExpr(*plain))
+    assert shuffled_bytes(spark, _star_totals({"fact_sale": sales}).collect) < 100_000

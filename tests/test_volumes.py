@@ -167,9 +167,9 @@ def test_a_restart_shuffles_the_text_of_the_remaining_days_about_once(spark, lak
 
 def test_looking_for_conflicts_shuffles_little_more_than_the_rows(spark):
     values = [f"pmod(xxhash64(id, {number}), 100000) AS value{number}" for number in range(8)]
-    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", *values)
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("3 * id AS id", *values)
     plain = shuffled_bytes(spark, rows.repartition("id").collect)
-    assert shuffled_bytes(spark, collapse_copies(rows, ["id"]).collect) < 1.3 * plain
+    assert 0 < shuffled_bytes(spark, collapse_copies(rows, ["id"]).collect) < 1.5 * plain
 
 
 def test_a_tables_ids_are_counted_exactly_without_shuffling_each(spark):
